@@ -1,0 +1,98 @@
+"""Declared schemas of the source tables."""
+
+from pyspark.sql import types as T
+
+TEXT = T.StringType()
+INT = T.IntegerType()
+LONG = T.LongType()
+FLAG = T.BooleanType()
+DATE = T.DateType()
+TIME = T.TimestampNTZType()
+AMOUNT = T.DecimalType(18, 2)
+FRACTION = T.DecimalType(9, 6)
+
+
+def record(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A struct with the fields of `bases` followed by the named ones."""
+    inherited = [field for base in bases for field in base]
+    return T.StructType([*inherited, *(T.StructField(name, kind) for name, kind in fields.items())])
+
+
+_ACCOUNT = record(dataset=TEXT, accountnumber=TEXT)
+
+ACCOUNTS = record(
+    _ACCOUNT, loatoassign=INT, removalreason=INT, reappcamp=TEXT, grouplevel=INT, groupcode=TEXT
+)
+WORKLIST = record(
+    _ACCOUNT,
+    loatoassign=INT,
+    currcamp=TEXT,
+    lastcampend=TEXT,
+    purpose=TEXT,
+    reappcamp=TEXT,
+    lastinvoice=TIME,
+    removalreason=INT,
+)
+INVOICES = record(
+    invoice_id=LONG,
+    dataset=TEXT,
+    invoiceaccount=TEXT,
+    invoicedate=TIME,
+    invoiceamount=AMOUNT,
+    invoicetype=INT,
+    purpose=TEXT,
+    awardsales=AMOUNT,
+    postedat=TIME,
+)
+CAMPAIGN_SALES = record(_ACCOUNT, campaign=TEXT, awardsales=AMOUNT)
+KPI_SNAPSHOT = record(_ACCOUNT, kpi_cd=TEXT, kpi_val_nr=AMOUNT, kpi_val_txt=TEXT, campaign=TEXT)
+KPI_HISTORY = record(_ACCOUNT, kpi_cd=TEXT, campaign=TEXT, kpi_value=AMOUNT, kpi_log=TEXT)
+KPI_EDITS = record(
+    edit_id=LONG,
+    dataset=TEXT,
+    accountnumber=TEXT,
+    kpi_cd=TEXT,
+    campaign=TEXT,
+    kpi_val_nr=AMOUNT,
+    kpi_val_txt=TEXT,
+    kpi_log=TEXT,
+    edited_at=TIME,
+)
+ORG_UNITS = record(
+    dataset=TEXT, unitlevel=INT, levelcode=TEXT, status=INT, mailplan=TEXT, parentlevel=INT, parentcode=TEXT
+)
+TIER_LADDER = record(dataset=TEXT, cycle_id=INT, rep_segment=INT, sales_threshold=AMOUNT)
+CAMPAIGN_CALENDAR = record(dataset=TEXT, campnumber=TEXT, enddate=DATE)
+MARKET_PARAMS = record(dataset=TEXT, parmcode=TEXT, pint=INT)
+SHOP_ORDERS = record(delivery_id=LONG, market_code=TEXT, sent_at=TIME, received_at=TIME, payload=TEXT)
+
+SOURCE_TABLES = {
+    "accounts": ACCOUNTS,
+    "worklist": WORKLIST,
+    "invoices": INVOICES,
+    "campaign_sales": CAMPAIGN_SALES,
+    "kpi_snapshot": KPI_SNAPSHOT,
+    "kpi_history": KPI_HISTORY,
+    "kpi_edits": KPI_EDITS,
+    "org_units": ORG_UNITS,
+    "tier_ladder": TIER_LADDER,
+    "campaign_calendar": CAMPAIGN_CALENDAR,
+    "market_params": MARKET_PARAMS,
+    "shop_orders": SHOP_ORDERS,
+}
+
+
+class SchemaError(ValueError):
+    """A table lacks a declared column or holds it under another type."""
+
+
+def require_columns(table: str, found: T.StructType, declared: T.StructType) -> None:
+    """Stop unless every declared column is there with its type. Further columns do no harm."""
+    types = {field.name: field.dataType.simpleString() for field in found}
+    problems = [
+        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
+        for field in declared
+        if types.get(field.name) != field.dataType.simpleString()
+    ]
+    if problems:
+        raise SchemaError(f"{table}: {'; '.join(problems)}")
