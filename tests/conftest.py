@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset and daylight saving exposes any time that is converted by accident.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -21,3 +21,7 @@ MARKET = "M02"
 MAILPLAN = "A"
 CLOSING_MAILPLANS = ("A", "B")
 MID_QUARTER_MAILPLAN = "C"
+
+# Models are cut off early enough for the tables to show how their predictions turned out.
+LAPSE_CUT = date(2022, 10, 1)
+RECOMMENDATION_CUT = datetime(2022, 12, 1)

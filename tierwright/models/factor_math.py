@@ -1,0 +1,96 @@
+"""The linear algebra of one batch of customers, for `recommendations`. It runs inside Spark tasks.
+
+The model is implicit-feedback matrix factorisation (Hu, Koren and Volinsky, 2008): a customer's liking for an
+item is the product of their two vectors, and a purchase counts `CONFIDENCE` times more than its absence.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+RANK = 16
+CONFIDENCE = 8.0
+# Per purchase, so that it weighs the same on data of any size.
+REGULARISATION = 1.0
+# Bounds the matrices of one step, in customers times items.
+_CELLS_PER_STEP = 500_000
+
+
+def _steps(batches: Iterator[pa.RecordBatch], items: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Small slices of customers, each with the customer and the item position of its purchases."""
+    size = max(_CELLS_PER_STEP // items, 1)
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            step = batch.slice(start, size)
+            counts = step["bought"].value_lengths().fill_null(0).to_numpy()
+            yield step, np.repeat(np.arange(len(step)), counts), step["bought"].flatten().to_numpy()
+
+
+def _moments(vectors: np.ndarray) -> np.ndarray:
+    """What each vector adds to the equations of whatever it is paired with: 1, itself, its outer product."""
+    outer = (vectors[:, :, None] * vectors[:, None, :]).reshape(len(vectors), -1)
+    return np.hstack([np.ones((len(vectors), 1)), vectors, outer])
+
+
+def solve(sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """The best vectors, given their partners' summed moments and the Gram matrix of the whole other side."""
+    count, linear, outer = sums[:, 0], sums[:, 1 : RANK + 1], sums[:, RANK + 1 :].reshape(-1, RANK, RANK)
+    left = gram + CONFIDENCE * outer + REGULARISATION * count[:, None, None] * np.eye(RANK)
+    return np.linalg.solve(left, (1 + CONFIDENCE) * linear[:, :, None])[:, :, 0]
+
+
+def gram_of(sums: np.ndarray) -> np.ndarray:
+    return sums[RANK + 1 :].reshape(RANK, RANK)
+
+
+def _fit_customers(batches: Iterator[pa.RecordBatch], item_vectors: np.ndarray) -> Iterator[tuple]:
+    """Per slice: its rows, their vectors, the items that it bought, and who bought which of those."""
+    gram = item_vectors.T @ item_vectors
+    for step, customers, items in _steps(batches, len(item_vectors)):
+        present, columns = np.unique(items, return_inverse=True)
+        purchases = np.zeros((len(step), len(present)))
+        purchases[customers, columns] = 1
+        yield step, solve(purchases @ _moments(item_vectors[present]), gram), present, purchases
+
+
+def item_equations(batches: Iterator[pa.RecordBatch], item_vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A partition's part of each item's equations. One position after the last item sums all customers."""
+    sums = np.zeros((len(item_vectors) + 1, 1 + RANK + RANK * RANK))
+    for _, vectors, present, purchases in _fit_customers(batches, item_vectors):
+        moments = _moments(vectors)
+        sums[present] += purchases.T @ moments
+        sums[-1] += moments.sum(axis=0)
+    (touched,) = sums[:, 0].nonzero()
+    yield pa.record_batch({"position": touched, "sums": _list_column(sums[touched])})
+
+
+def with_tastes(batches: Iterator[pa.RecordBatch], item_vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The customers with their own vector, `taste`."""
+    for step, vectors, _, _ in _fit_customers(batches, item_vectors):
+        yield step.append_column("taste", _list_column(vectors))
+
+
+def best_unbought(batches: Iterator[pa.RecordBatch], item_vectors: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
+    """For each customer, the `position` and `score` of up to `count` items that they have not bought."""
+    for step, customers, items in _steps(batches, len(item_vectors)):
+        # Rounded, so that equally liked items are told apart by position and not by floating-point noise.
+        scores = (matrix(step["taste"]) @ item_vectors.T).round(7)
+        scores[customers, items] = -np.inf
+        everyone, picks = np.arange(len(step)), []
+        for _ in range(count):
+            best = scores.argmax(axis=1)
+            picks.append((everyone, best, scores[everyone, best]))
+            scores[everyone, best] = -np.inf
+        rows, positions, values = map(np.concatenate, zip(*picks))
+        exists = np.isfinite(values)
+        chosen = step.drop_columns(["bought", "taste"]).take(rows[exists])
+        yield chosen.append_column("position", pa.array(positions[exists])).append_column("score", pa.array(values[exists]))
+
+
+def matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _list_column(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
