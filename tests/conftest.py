@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import write_tables
+from tests.messy_tables import MessyTables
 from tierwright.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -26,3 +28,13 @@ def spark():
 def sample_root() -> Path:
     """The folder that holds the sample tables at their different sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy_rows() -> dict[str, list[dict]]:
+    return MessyTables(seed=1).build()
+
+
+@pytest.fixture(scope="session")
+def messy_dir(messy_rows, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_rows)

@@ -1,13 +1,21 @@
-"""Comparing results as bags of rows, with each other or with SQL run by DuckDB."""
+"""Comparing results with each other or with SQL run by DuckDB, and running jobs under adverse conditions."""
 
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from tierwright.sources.files import Folder
 from tierwright.sources.schemas import SOURCE_TABLES
 
+NO_ROW = object()
+
 
 def comparable(value):
     """A hashable form in which structs, arrays and floats from either engine compare equal."""
@@ -46,3 +54,58 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> Non
         if not kind.startswith(("array", "struct")):
             assert (name, kind) == (name, spark_names.get(expected_kind, expected_kind))
     assert_same_rows(result, expected.fetchall())
+
+
+def by_account(result: DataFrame, *columns: str) -> dict:
+    """The result as a dict from account number to one column's value, or to a tuple of several."""
+    rows = result.select("accountnumber", *columns).collect()
+    found = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+    assert len(found) == len(rows), "an account has several rows"
+    return found
+
+
+def numbered(expected: list) -> dict:
+    """Expected values for accounts that are numbered by their place in a list of cases."""
+    return {str(number): value for number, value in enumerate(expected) if value is not NO_ROW}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def without_broadcasts(spark: SparkSession):
+    """Plan as if every table were too large to broadcast."""
+    return configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@contextmanager
+def stopped_at_publish(attempt: int, just_after: bool = False):
+    """Expect the job in the block to die with its data written, just before or after its n-th manifest."""
+    attempts, create_text = count(1), Folder.create_text
+
+    def failing(folder, name, text):
+        dies = next(attempts) == attempt
+        if just_after or not dies:
+            create_text(folder, name, text)
+        if dies:
+            raise RuntimeError("stopped for the test")
+
+    with patch.object(Folder, "create_text", failing), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -8,6 +8,8 @@ from enum import StrEnum
 
 # Account numbers and unit codes recur across markets, so the market (`dataset`) is in every key.
 ACCOUNT = ["dataset", "accountnumber"]
+# The same key for grouping and joining. Spark sorts fastest when the first column tells rows apart.
+BY_ACCOUNT = ["accountnumber", "dataset"]
 UNIT = ["dataset", "unitlevel", "levelcode"]
 SNAPSHOT_KEY = [*ACCOUNT, "kpi_cd"]
 HISTORY_KEY = [*SNAPSHOT_KEY, "campaign"]

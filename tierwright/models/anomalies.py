@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT
+from tierwright.domain import ACCOUNT, BY_ACCOUNT
 from tierwright.functions import campaigns, ladder
 from tierwright.functions.accounts import is_purchase
 from tierwright.functions.columns import holds
@@ -57,7 +57,7 @@ def invoice_anomaly_scores(
     context = context.select(
         *_CELL, "level", "market_variance", "purchases", "offsets", "offset_squares", "cushion", "enddate", "is_known"
     )
-    purchases = journal.dropna(subset="invoiceamount")
+    purchases = journal.where("invoiceamount IS NOT NULL")
     return _scored(join_lookup(purchases, materialize(context, "purchase-context"), _CELL, ["invoice_id"]))
 
 
@@ -67,8 +67,9 @@ def _with_habits(cells: DataFrame) -> DataFrame:
         F.expr("sum(sizes) / sum(n) AS level"),
         F.expr("sum(squares) / sum(n) - pow(sum(sizes) / sum(n), 2) AS market_variance"),
     )
-    account = Window.partitionBy(*ACCOUNT)
-    return cells.join(levels, ["dataset", "campaign_index"]).withColumns(
+    account = Window.partitionBy(*BY_ACCOUNT)
+    levels = materialize(levels, "campaign-levels")
+    return join_lookup(cells, levels, ["dataset", "campaign_index"], ["accountnumber"]).withColumns(
         {
             "purchases": F.sum("n").over(account),
             "offsets": F.expr("sum(sizes - n * level)").over(account),
@@ -80,12 +81,12 @@ def _with_habits(cells: DataFrame) -> DataFrame:
 def _with_stakes(cells: DataFrame, accounts: DataFrame, calendar: DataFrame, tier_ladder: DataFrame) -> DataFrame:
     """Add the quarter's last day and its `cushion`: the sales that it could lose and still earn its tier."""
     quarters = cells.withColumn("quarter_end", campaigns.quarter_end("campaign_index"))
-    quarters = quarters.withColumn("quarter_sales", F.sum("awards").over(Window.partitionBy(*ACCOUNT, "quarter_end")))
+    quarters = quarters.withColumn("quarter_sales", F.sum("awards").over(Window.partitionBy(*BY_ACCOUNT, "quarter_end")))
     needed = ladder.cheapest_way_to(F.col("earned_tier"))
     graded = with_quarter_rungs(quarters, tier_ladder).withColumn("earned_tier", ladder.grade("quarter_sales"))
     graded = graded.withColumn("cushion", F.when(needed > 0, F.col("quarter_sales") - needed))
     known = normalize_accounts(accounts).select(*ACCOUNT, F.lit(True).alias("is_known"))
-    return with_campaign_end(graded, calendar, campaigns.label("quarter_end")).join(known, ACCOUNT, "left")
+    return with_campaign_end(graded, calendar, campaigns.label("quarter_end")).join(known, BY_ACCOUNT, "left")
 
 
 def _scored(purchases: DataFrame) -> DataFrame:

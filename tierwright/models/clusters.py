@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT
+from tierwright.domain import ACCOUNT, BY_ACCOUNT
 from tierwright.functions.money import total
 from tierwright.models.fitting import feature_array
 from tierwright.operators.sales import dated_purchases
+from tierwright.operators.skew import join_lookup
 from tierwright.sources.scratch import materialize
 
 MEASURES = ["days_idle", "purchase_count", "amount"]
@@ -28,7 +29,7 @@ def account_clusters(invoices: DataFrame, year: int, clusters: int, seed: int) -
         dated_purchases(invoices)
         .where(F.year("invoicedate") == year)
         .distinct()
-        .groupBy(*ACCOUNT)
+        .groupBy(*BY_ACCOUNT)
         .agg(
             F.datediff(F.lit(date(year + 1, 1, 1)), F.to_date(F.max("invoicedate"))).alias("days_idle"),
             F.count("*").alias("purchase_count"),
@@ -38,7 +39,7 @@ def account_clusters(invoices: DataFrame, year: int, clusters: int, seed: int) -
     profiles = materialize(profiles, "buying-profiles")
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = materialize(_standardised(profiles), "buying-points").withColumn("features", array_to_vector("features"))
+    points = _standardised(profiles).withColumn("features", array_to_vector("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points)
     values = [centre[MEASURES.index("amount")] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)
@@ -56,5 +57,6 @@ def _standardised(profiles: DataFrame) -> DataFrame:
     for measure in MEASURES:
         mean, spread = F.col(f"{measure}_mean"), F.col(f"{measure}_spread")
         coordinates.append(F.when(spread > _NO_SPREAD, (F.log1p(measure) - mean) / spread).otherwise(0))
-    with_moments = profiles.join(profiles.groupBy("dataset").agg(*moments), "dataset")
+    markets = materialize(profiles.groupBy("dataset").agg(*moments), "market-moments")
+    with_moments = join_lookup(profiles, markets, ["dataset"], spread_by=["accountnumber"])
     return with_moments.select(*ACCOUNT, *MEASURES, feature_array(coordinates))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT
+from tierwright.domain import ACCOUNT, BY_ACCOUNT
 from tierwright.models.fitting import feature_array, with_chance
 from tierwright.operators.sales import dated_purchases
 from tierwright.sources.scratch import materialize
@@ -32,10 +32,9 @@ def _cases(invoices: DataFrame, cut: date, horizon: int) -> DataFrame:
         dated_purchases(invoices)
         .select(*ACCOUNT, F.datediff(F.lit(cut), F.to_date("invoicedate")).alias("days_before"))
         .where(F.col("days_before").between(1 - horizon, (TRAINING_CUTS + LOOK_BACK) * horizon))
-        .distinct()
-        .groupBy(*ACCOUNT)
+        .groupBy(*BY_ACCOUNT)
         # At most one entry for each day of the range above.
-        .agg(F.collect_list("days_before").alias("days"))
+        .agg(F.collect_set("days_before").alias("days"))
     )
     seen = days.select(*ACCOUNT, F.explode("days").alias("days_before")).withColumn(
         "cuts_ago", F.explode(F.lit(list(range(TRAINING_CUTS + 1))))
@@ -46,7 +45,7 @@ def _cases(invoices: DataFrame, cut: date, horizon: int) -> DataFrame:
         return F.when(age.between(1, span), age)
 
     known = within(LOOK_BACK * horizon)
-    cases = seen.groupBy(*ACCOUNT, "cuts_ago").agg(
+    cases = seen.groupBy(*BY_ACCOUNT, "cuts_ago").agg(
         F.min(known).alias("days_idle"),
         F.max(known).alias("days_known"),
         F.count(known).alias("buying_days"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.functions import order_map
-from tierwright.functions.accounts import local_time
+from tierwright.functions.times import local_time
 from tierwright.models import factor_math
 from tierwright.operators.merge import union_all
 from tierwright.operators.orders import current_versions

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, MODEL_START, Campaign
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, MODEL_START, Campaign
 from tierwright.functions import campaigns, ladder
 from tierwright.functions.columns import holds
 from tierwright.functions.cycles import CYCLE_LENGTH
@@ -53,7 +53,7 @@ def _quarter_cases(campaign_sales: DataFrame, known_through: Campaign) -> DataFr
 
     cases = (
         seen.where(age.between(-CYCLE_LENGTH, LOOK_BACK_CAMPAIGNS - 1))
-        .groupBy(*ACCOUNT, "quarters_ago")
+        .groupBy(*BY_ACCOUNT, "quarters_ago")
         .agg(
             sold(-3, -1).alias("actual_sales"),
             sold(0, 2).alias("previous_sales"),
@@ -88,9 +88,9 @@ def newcomer_chances(
     known = campaign_sales.where(F.col("campaign") < str(last_start + CYCLE_LENGTH))
     newcomers = (
         sales_per_campaign(known)
-        .withColumn("started", F.min("campaign_index").over(Window.partitionBy(*ACCOUNT)))
+        .withColumn("started", F.min("campaign_index").over(Window.partitionBy(*BY_ACCOUNT)))
         .where((is_scored | is_example) & (F.col("campaign_index") < started + CYCLE_LENGTH))
-        .groupBy(*ACCOUNT, "started")
+        .groupBy(*BY_ACCOUNT, "started")
         .agg(F.min_by("amount", "campaign_index").alias("first_sales"), total("amount").alias("cycle_sales"))
     )
     graded = with_rungs(newcomers, tier_ladder, campaigns.newcomer_cycle(started)).withColumns(

@@ -7,7 +7,7 @@ once with windows over each account's rows, of which there is one per campaign.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, Campaign
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, Campaign
 from tierwright.functions import campaigns, ladder
 from tierwright.functions.columns import holds
 from tierwright.functions.cycles import CYCLE_LENGTH
@@ -39,7 +39,7 @@ def replay_closes(
     decided = F.when(is_due, _standing(F.col("window_sales"), F.col("reviewed_tier"))).when(
         tenure < CYCLE_LENGTH, _standing(F.lit(0), F.lit(ladder.ENTRY_TIER))
     )
-    since_start = Window.partitionBy(*ACCOUNT, "started").orderBy(now)
+    since_start = Window.partitionBy(*BY_ACCOUNT, "started").orderBy(now)
     so_far = since_start.rowsBetween(Window.unboundedPreceding, 0)
     before = since_start.rowsBetween(Window.unboundedPreceding, -1)
     inherited_best = F.when(F.col("started") == F.col("carried_start"), F.col("carried_best"))
@@ -68,7 +68,7 @@ def _timeline(campaign_sales: DataFrame, replayed: DataFrame, first: Campaign, l
     """A row for every campaign of every started account, with `window_sales` and whether it `starts`."""
     bookings = (
         sales_per_campaign(in_campaigns(campaign_sales, first - LAPSE_CAMPAIGNS, last))
-        .groupBy(*ACCOUNT)
+        .groupBy(*BY_ACCOUNT)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("campaign_index", "amount"))).alias("booked"),
             F.min("campaign_index").alias("first_booking"),
@@ -81,7 +81,7 @@ def _timeline(campaign_sales: DataFrame, replayed: DataFrame, first: Campaign, l
         F.col("best_tier").alias("carried_best"),
     )
     begins = F.greatest(F.lit(first.index), F.coalesce("carried_start", "first_booking"))
-    rows = bookings.join(carried, ACCOUNT, "full").withColumn(
+    rows = bookings.join(carried, BY_ACCOUNT, "full").withColumn(
         "campaign_index", F.explode(F.sequence(begins, F.lit(last.index)))
     )
     booked = [F.try_element_at("booked", F.col("campaign_index") - ago) for ago in range(LAPSE_CAMPAIGNS + 1)]
@@ -95,6 +95,6 @@ def _timeline(campaign_sales: DataFrame, replayed: DataFrame, first: Campaign, l
 
 def _with_tenure(timeline: DataFrame) -> DataFrame:
     now = F.col("campaign_index")
-    so_far = Window.partitionBy(*ACCOUNT).orderBy(now).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*BY_ACCOUNT).orderBy(now).rowsBetween(Window.unboundedPreceding, 0)
     started = F.coalesce(F.max(F.when(F.col("starts"), now)).over(so_far), "carried_start")
     return timeline.withColumn("started", started).withColumn("tenure", now - F.col("started") + 1)

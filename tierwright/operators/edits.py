@@ -30,7 +30,7 @@ def usable_edits(edits: DataFrame) -> DataFrame:
 
 def rejected_edits(edits: DataFrame) -> DataFrame:
     """The other edits, once each and as they came, with a `reject_reason`."""
-    return _judged(edits).dropna(subset="reject_reason").distinct()
+    return _judged(edits).where("reject_reason IS NOT NULL").distinct()
 
 
 def snapshot_changes(edits: DataFrame) -> DataFrame:

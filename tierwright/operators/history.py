@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, MODEL_START, SNAPSHOT_KEY, Campaign, Kpi
+from tierwright.domain import BY_ACCOUNT, MODEL_START, SNAPSHOT_KEY, Campaign, Kpi
 from tierwright.functions import campaigns
 from tierwright.functions.columns import ColumnOrName, as_column, holds
 from tierwright.operators.merge import latest_per_key
@@ -26,7 +26,7 @@ def with_prior_notes(accounts: DataFrame, history: DataFrame, campaign: Campaign
         for kpi in kpis
     ]
     before = of_kpis(history, *kpis).where(F.col("campaign") == str(campaign - 1))
-    return accounts.join(before.groupBy(*ACCOUNT).agg(*notes), ACCOUNT, "left")
+    return accounts.join(before.groupBy(*BY_ACCOUNT).agg(*notes), BY_ACCOUNT, "left")
 
 
 def best_earlier_tiers(
@@ -40,9 +40,9 @@ def best_earlier_tiers(
     campaign = F.col("campaign")
     tiers = recorded(history, Kpi.OFFICIAL_TIER, "tier").where(campaign >= str(model_start))
     return (
-        tiers.join(accounts, ACCOUNT)
+        tiers.join(accounts, BY_ACCOUNT)
         .where((campaign >= F.col("reappcamp")) & (campaign < before))
-        .groupBy(*ACCOUNT)
+        .groupBy(*BY_ACCOUNT)
         .agg(F.max("tier").alias("best_earlier_tier"))
     )
 

@@ -46,9 +46,7 @@ def with_closed_sales(rows: DataFrame, queue: DataFrame, campaign_sales: DataFra
 
 
 def with_open_sales(rows: DataFrame, queue: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Attach `open_sales`. The earliest open campaign is found first, so the scan can skip older files."""
-    totals = sales.open_campaign_sales(invoices, queue.select(F.min("currcamp")).scalar())
-    joined = rows.join(totals, [*LEDGER_ACCOUNT, "currcamp"], "left")
+    joined = rows.join(sales.open_campaign_sales(queue, invoices), sales.OPEN_CAMPAIGN, "left")
     return joined.withColumn("open_sales", or_zero("open_sales"))
 
 
@@ -146,7 +144,7 @@ def scorecard(standings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def touched_accounts(worklist: DataFrame, new_invoices: DataFrame) -> DataFrame:
     """One queued row per account that any of the invoices belongs to, with their number."""
-    counts = new_invoices.groupBy("dataset", F.col("invoiceaccount").alias("ledger_number")).agg(
+    counts = new_invoices.groupBy(F.col("invoiceaccount").alias("ledger_number"), "dataset").agg(
         F.count("*").alias("new_invoices")
     )
     return queued(worklist).join(counts, LEDGER_ACCOUNT).distinct()
@@ -174,5 +172,5 @@ def snapshot_drift(scorecards: DataFrame, snapshot: DataFrame) -> DataFrame:
     return (
         new.join(old, SNAPSHOT_KEY, "left")
         .select(*SNAPSHOT_KEY, kind.alias("kind"), "old_nr", "old_txt", "new_nr", "new_txt")
-        .dropna(subset="kind")
+        .where("kind IS NOT NULL")
     )

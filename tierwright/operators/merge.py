@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.operators.ranking import top_per_group
+from tierwright.sources.scratch import materialize
 
 
 class RepeatedKeyError(ValueError):
@@ -30,7 +31,7 @@ def newer_than_stored(
 
     Only the key and version columns of `stored` are read. A stored row without a version always loses.
     """
-    known = stored.dropna(subset=list(version)).select(*key, F.struct(*version).alias("stored_version"))
+    known = stored.where(F.isnotnull(version[0])).select(*key, F.struct(*version).alias("stored_version"))
     return (
         latest_per_key(incoming, key, version)
         .join(known, list(key), "left")
@@ -39,20 +40,31 @@ def newer_than_stored(
     )
 
 
+def untouched(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key no change has."""
+    return stored.join(changes.select(*key), list(key), "left_anti").select(*stored.columns)
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each change replaces the whole stored row with its key, nulls included, or is added."""
-    untouched = stored.join(changes.select(*key), list(key), "left_anti")
-    return untouched.unionByName(changes).select(*stored.columns)
+    return untouched(stored, changes, key).unionByName(changes)
 
 
-def new_or_changed(after: DataFrame, before: DataFrame) -> DataFrame:
-    """The rows of `after` that `before` does not hold with the same value in every column."""
-    same = [F.equal_null(f"after.{name}", f"before.{name}") for name in after.columns]
+def new_or_changed(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `after` whose key `before` lacks, or holds with another value in any column."""
+    same = [F.expr(f"after.{name} {'=' if name in key else '<=>'} before.{name}") for name in after.columns]
     return after.alias("after").join(before.alias("before"), same, "left_anti")
 
 
 def require_unique_key(rows: DataFrame, key: Sequence[str], what: str) -> None:
-    """Stop with an example if any key occurs twice."""
-    repeated = rows.groupBy(*key).count().where("count > 1").select(*key).first()
-    if repeated is not None:
+    """Stop with an example if any key occurs twice.
+
+    Only a hash of each key is shuffled. The keys themselves are compared just where hashes repeat.
+    """
+    hashed = rows.select(*key, F.xxhash64(*key).alias("key_hash"))
+    suspects = hashed.groupBy("key_hash").count().where("count > 1")
+    if suspects.isEmpty():
+        return
+    counted = hashed.join(materialize(suspects, "repeated-hashes"), "key_hash", "left_semi").groupBy(*key).count()
+    if repeated := counted.where("count > 1").select(*key).first():
         raise RepeatedKeyError(f"{what}: more than one row for {repeated.asDict()}")

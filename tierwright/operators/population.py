@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, UNIT, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, UNIT, Kpi
 from tierwright.functions.accounts import is_active, is_open_unit, trimmed
 from tierwright.functions.columns import holds
 from tierwright.functions.cycles import is_newcomer_cycle, review_due
 from tierwright.operators.snapshot import has_row, stored_kpis, with_stored_kpis
 
 # Live sales are matched on the number exactly as the ledgers pad it; the KPI tables hold it trimmed.
-LEDGER_ACCOUNT = ["dataset", "ledger_number"]
+LEDGER_ACCOUNT = ["ledger_number", "dataset"]
 
 
 def normalize_accounts(rows: DataFrame) -> DataFrame:
@@ -24,15 +24,15 @@ def accounts_in_units(accounts: DataFrame, org_units: DataFrame) -> DataFrame:
     return placed.join(org_units.select(*UNIT, "status", "mailplan"), UNIT)
 
 
-def mailplan_accounts(accounts: DataFrame, org_units: DataFrame, mailplan: str) -> DataFrame:
-    """The accounts, removed or not, of the open units that close their campaigns under a mail plan."""
-    return accounts_in_units(accounts, org_units.where(is_open_unit() & (F.col("mailplan") == mailplan)))
+def mailplan_accounts(accounts: DataFrame, org_units: DataFrame, *mailplans: str) -> DataFrame:
+    """The accounts, removed or not, of the open units that close their campaigns under these mail plans."""
+    return accounts_in_units(accounts, org_units.where(is_open_unit() & F.col("mailplan").isin(*mailplans)))
 
 
 def newcomer_accounts(worklist: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The worklist rows of accounts whose stored cycle is a newcomer cycle."""
     newcomers = stored_kpis(snapshot, Kpi.CURRENT_CYCLE).where(is_newcomer_cycle("current_cycle"))
-    return normalize_accounts(worklist).join(newcomers, ACCOUNT, "left_semi")
+    return normalize_accounts(worklist).join(newcomers, BY_ACCOUNT, "left_semi")
 
 
 def mailplan_population(accounts: DataFrame, org_units: DataFrame, snapshot: DataFrame) -> DataFrame:

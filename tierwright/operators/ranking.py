@@ -23,38 +23,48 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
 
 
 def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], value: str, block: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    value: str,
+    block: Column,
+    is_large: Column | bool = True,
 ) -> DataFrame:
     """Add `running_total`: the sum of `value` over the group's rows up to and including this one.
 
-    `block` is a whole number that cuts a group into stretches and never falls along `order`. Stretches are
-    summed independently, and each then starts from the total of those before it. Where `block` is null
-    for a whole group, that group is known to be small and is summed in one piece.
+    `block` is a whole number that never falls along `order`, and cuts a group into stretches. These are summed
+    independently, and each then starts from the total of those before it. Such groups also get their
+    `group_total`. A group for which `is_large` is false is summed in one piece instead. Neither `block` nor
+    the group's columns may be null.
     """
     stretch = [*group, "block"]
-    rows = rows.withColumns({"is_cut": block.isNotNull(), "block": or_zero(block)})
-    earlier = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("block", F.when(F.lit(is_large), block).otherwise(0))
+    # The join below makes Spark add these filters to one side. With them on both, the sides share their input.
+    for column in stretch:
+        rows = rows.where(F.col(column).isNotNull())
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.where("is_cut")
+        rows.where(F.lit(is_large))
         .groupBy(*stretch)
         .agg(F.sum(value).alias("subtotal"))
-        .select(*stretch, F.sum("subtotal").over(earlier).alias("carried"))
+        .select(*stretch, F.sum("subtotal").over(earlier).alias("carried"), F.sum("subtotal").over(whole).alias("group_total"))
     )
     so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumn("running_total", F.sum(value).over(so_far))
         .join(carried, stretch, "left")
         .withColumn("running_total", or_zero("running_total") + or_zero("carried"))
-        .drop("is_cut", "block", "carried")
+        .drop("block", "carried")
     )
 
 
 def amount_distribution(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
     """One row per group and distinct amount: how many rows have it (`ties`) and how many `reach` it.
 
-    A row's rank from the top is ``reach - ties + 1``.
+    A row's rank from the top is ``reach - ties + 1``, among `group_total` rows.
     """
     counts = rows.groupBy(*group, amount).agg(F.count("*").alias("ties"))
-    band = F.floor(F.col(amount) / -_BAND_WIDTH)
+    band = F.floor(F.col(amount).cast("double") / -_BAND_WIDTH)
     ranked = with_running_total(counts, group, [F.desc(amount)], "ties", band)
     return ranked.withColumnRenamed("running_total", "reach")

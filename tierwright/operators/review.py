@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, HISTORY_KEY, MODEL_START, Campaign, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, HISTORY_KEY, MODEL_START, Campaign, Kpi
 from tierwright.functions import ladder
 from tierwright.functions.accounts import is_active
 from tierwright.functions.changes import NullChange, changed
@@ -69,7 +69,7 @@ def decide(rows: DataFrame, decisions: Sequence[Decision]) -> DataFrame:
             seen = F.when(is_emitted, emitted["kpi_value"]).otherwise(F.col(kpi.column))
             rows = rows.withColumns({kpi.column: seen, presence_column(kpi): has_row(kpi) | is_emitted})
     verdicts = F.array(*(_emitted_column(decision.kpi) for decision in decisions))
-    long = rows.select(*ACCOUNT, "campaign", F.inline(verdicts)).dropna(subset="kpi_cd")
+    long = rows.select(*ACCOUNT, "campaign", F.inline(verdicts)).where("kpi_cd IS NOT NULL")
     return long.select(*HISTORY_KEY, "kpi_value", "kpi_log")
 
 
@@ -130,11 +130,11 @@ def reset_decision(kpi: Kpi) -> Decision:
 
 def _closing(population: DataFrame, snapshot: DataFrame, campaign: Campaign, *kpis: Kpi) -> DataFrame:
     """No rule decides on an account without any stored KPI, so the join can be inner."""
-    return population.join(stored_kpis(snapshot, *kpis), ACCOUNT).withColumn("campaign", F.lit(str(campaign)))
+    return population.join(stored_kpis(snapshot, *kpis), BY_ACCOUNT).withColumn("campaign", F.lit(str(campaign)))
 
 
 def _with_window_sales(rows: DataFrame, campaign_sales: DataFrame, campaign: Campaign) -> DataFrame:
-    return rows.join(review_window_sales(campaign_sales, campaign), ACCOUNT, "left")
+    return rows.join(review_window_sales(campaign_sales, campaign), BY_ACCOUNT, "left")
 
 
 def _with_review_ladder(rows: DataFrame, tier_ladder: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def _with_best_tier(
     if not campaign.ends_quarter:
         return rows
     best = best_earlier_tiers(population, history, F.lit(str(campaign)), model_start)
-    return rows.join(best, ACCOUNT, "left")
+    return rows.join(best, BY_ACCOUNT, "left")
 
 
 def qualified_sales_close(
@@ -204,7 +204,7 @@ def reset_newcomers(worklist: DataFrame, snapshot: DataFrame, *kpis: Kpi) -> Dat
     """History rows that reset the KPIs, for each worklist row of a new or reappointed account."""
     cleared = [kpi for kpi in kpis if NEWCOMER_VALUES[kpi] is None]
     stored = stored_kpis(snapshot, Kpi.CURRENT_CYCLE, *cleared).where(is_newcomer_cycle("current_cycle"))
-    return decide(queued(worklist).join(stored, ACCOUNT), [reset_decision(kpi) for kpi in kpis])
+    return decide(queued(worklist).join(stored, BY_ACCOUNT), [reset_decision(kpi) for kpi in kpis])
 
 
 def first_time_tier_manual(
@@ -216,7 +216,7 @@ def first_time_tier_manual(
     rows = with_stored_kpis(queue, snapshot, Kpi.CURRENT_CYCLE, Kpi.OFFICIAL_TIER, kpi)
     mark = F.when(never_reached("official_tier"), F.col("official_tier")).otherwise(F.col(kpi.column))
     value = F.when(~holds(is_newcomer_cycle("current_cycle")), mark)
-    return _decide_one(rows.join(best, ACCOUNT, "left"), Decision(kpi, value, changed(kpi.column, value)))
+    return _decide_one(rows.join(best, BY_ACCOUNT, "left"), Decision(kpi, value, changed(kpi.column, value)))
 
 
 def as_snapshot_rows(review_rows: DataFrame) -> DataFrame:

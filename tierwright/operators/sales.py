@@ -6,10 +6,10 @@ invoices costs a join no more than any other account.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, Campaign
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, Campaign
 from tierwright.functions import campaigns
 from tierwright.functions.accounts import is_purchase, trimmed
 from tierwright.functions.columns import holds
@@ -17,11 +17,14 @@ from tierwright.functions.cycles import CYCLE_LENGTH, closed_window_start
 from tierwright.functions.money import total
 from tierwright.operators.population import LEDGER_ACCOUNT
 from tierwright.operators.settings import with_inactivity_cutoff
+from tierwright.operators.skew import narrowed_to
+
+OPEN_CAMPAIGN = [*LEDGER_ACCOUNT, "currcamp"]
 
 
 def by_account(rows: DataFrame, number: str = "accountnumber") -> DataFrame:
     """The rows that name an account, with its trimmed number in `accountnumber`."""
-    return rows.withColumn("accountnumber", trimmed(number)).dropna(subset="accountnumber")
+    return rows.withColumn("accountnumber", trimmed(number)).where("accountnumber IS NOT NULL")
 
 
 def in_valid_campaign(rows: DataFrame, campaign: str = "campaign") -> DataFrame:
@@ -47,62 +50,64 @@ def invoiced_sales(invoices: DataFrame) -> DataFrame:
 
 def dated_purchases(invoices: DataFrame) -> DataFrame:
     """The purchases that have an account and a date. Repeated journal rows are still repeated."""
-    purchases = by_account(invoices.where(is_purchase()).dropna(subset="invoicedate"), "invoiceaccount")
+    purchases = by_account(invoices.where(is_purchase()).where("invoicedate IS NOT NULL"), "invoiceaccount")
     return purchases.select("invoice_id", *ACCOUNT, "invoicedate", "invoiceamount")
 
 
 def sales_per_campaign(campaign_sales: DataFrame) -> DataFrame:
     """`amount` per account and `campaign_index`."""
-    return booked_sales(campaign_sales).groupBy(*ACCOUNT, "campaign_index").agg(total("awardsales").alias("amount"))
+    return booked_sales(campaign_sales).groupBy(*BY_ACCOUNT, "campaign_index").agg(total("awardsales").alias("amount"))
 
 
 def sales_per_quarter(campaign_sales: DataFrame) -> DataFrame:
     """`amount` per account and `quarter_end`, the index of the quarter's last campaign."""
     quarter = campaigns.quarter_end("campaign_index").alias("quarter_end")
-    return booked_sales(campaign_sales).groupBy(*ACCOUNT, quarter).agg(total("awardsales").alias("amount"))
+    return booked_sales(campaign_sales).groupBy(*BY_ACCOUNT, quarter).agg(total("awardsales").alias("amount"))
 
 
 def sales_in_quarter(campaign_sales: DataFrame, quarter_end: Campaign) -> DataFrame:
     """`amount` per account that has booked sales in one quarter."""
     quarter = in_campaigns(campaign_sales, quarter_end - (CYCLE_LENGTH - 1), quarter_end)
-    return booked_sales(quarter).groupBy(*ACCOUNT).agg(total("awardsales").alias("amount"))
+    return booked_sales(quarter).groupBy(*BY_ACCOUNT).agg(total("awardsales").alias("amount"))
 
 
 def review_window_sales(campaign_sales: DataFrame, campaign: Campaign) -> DataFrame:
     """`window_sales` per account with a booking in the closing campaign or the two before it."""
     window = in_campaigns(campaign_sales, campaign - (CYCLE_LENGTH - 1), campaign)
-    return by_account(window).groupBy(*ACCOUNT).agg(total("awardsales").alias("window_sales"))
+    return by_account(window).groupBy(*BY_ACCOUNT).agg(total("awardsales").alias("window_sales"))
 
 
 def closed_sales_in_window(queue: DataFrame, campaign_sales: DataFrame) -> DataFrame:
     """`closed_sales` per queued account: what was booked in the closed campaigns of its running cycle."""
-    windows = (
-        queue.select(*LEDGER_ACCOUNT, closed_window_start().alias("window_start"), "lastcampend")
-        .dropna(subset="window_start")
-        .distinct()
-    )
+    windows = queue.select(*LEDGER_ACCOUNT, closed_window_start().alias("window_start"), "lastcampend")
+    windows = windows.where("window_start IS NOT NULL")
+    recent = campaign_sales.where(F.col("campaign") >= windows.select(F.min("window_start")).scalar())
     booked = (
-        campaign_sales.where(F.col("campaign") >= windows.select(F.min("window_start")).scalar())
-        .groupBy("dataset", F.col("accountnumber").alias("ledger_number"), "campaign")
+        narrowed_to(recent.withColumnRenamed("accountnumber", "ledger_number"), windows, LEDGER_ACCOUNT)
+        .groupBy(*LEDGER_ACCOUNT, "campaign")
         .agg(F.sum("awardsales").alias("amount"))
     )
     return (
-        booked.join(windows, LEDGER_ACCOUNT)
+        booked.join(windows.distinct(), LEDGER_ACCOUNT)
         .where("campaign BETWEEN window_start AND lastcampend")
         .groupBy(*LEDGER_ACCOUNT)
         .agg(total("amount").alias("closed_sales"))
     )
 
 
-def open_campaign_sales(invoices: DataFrame, earliest_open: Column) -> DataFrame:
-    """`open_sales` and `open_invoices` per account and `currcamp`, from the earliest open campaign on.
+def open_campaign_sales(queue: DataFrame, invoices: DataFrame) -> DataFrame:
+    """`open_sales` and `open_invoices` by `OPEN_CAMPAIGN`, to be joined with the queue.
 
-    Invoices of every type and sign count. `invoices` may be a stream.
+    Invoices of every type and sign count, and they may be a stream. The earliest open campaign is found
+    first, so that the scan can skip the files of older ones.
     """
+    earliest = queue.select(F.min("currcamp"))
+    earliest = F.lit(earliest.first()[0] or "") if invoices.isStreaming else earliest.scalar()
+    recent = invoices.where(F.col("purpose") >= earliest)
+    recent = recent.withColumnsRenamed({"invoiceaccount": "ledger_number", "purpose": "currcamp"})
     return (
-        invoices.where(F.col("purpose") >= earliest_open)
-        .withColumnsRenamed({"invoiceaccount": "ledger_number", "purpose": "currcamp"})
-        .groupBy(*LEDGER_ACCOUNT, "currcamp")
+        narrowed_to(recent, queue, OPEN_CAMPAIGN)
+        .groupBy(*OPEN_CAMPAIGN)
         .agg(F.count("*").alias("open_invoices"), total("awardsales").alias("open_sales"))
     )
 

@@ -67,7 +67,7 @@ def with_dated_campaign(rows: DataFrame, calendar: DataFrame, day: str) -> DataF
     two or three candidates. Days before a market's first end date are looked up as that date.
     """
     ends = (
-        calendar.dropna(subset="enddate")
+        calendar.where("enddate IS NOT NULL")
         .groupBy(F.col("dataset").alias("market"), F.col("enddate").alias("last_day"))
         .agg(F.min("campnumber").alias("dated_campaign"))
     )

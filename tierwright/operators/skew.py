@@ -22,6 +22,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is not wanted, if that can be done before any shuffle.
+
+    It can when the wanted keys are within the session's broadcast limit. Otherwise all rows are kept, so this
+    only saves work ahead of an aggregation and never replaces the join that follows it.
+    """
+    keys = wanted.select(*key)
+    return rows.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else rows
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The keys too large for one task, each with the number of `slices` it needs, ready to broadcast."""
     largest = (
@@ -39,21 +49,22 @@ def join_lookup(
     lookup: DataFrame,
     key: Sequence[str],
     spread_by: Sequence[str],
+    how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Inner join of skewed `rows` with a `lookup` that has one row per key.
+    """Join skewed `rows` with a `lookup` that has few rows per key, in any way that keeps `rows` on the left.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it, the rows of each hot key are
     salted by a hash of `spread_by`, and only those keys' lookup rows are repeated for every salt.
     """
     key = list(key)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key)
+        return rows.join(F.broadcast(lookup), key, how)
     hot = hot_keys(rows, key, rows_per_task)
     slices = F.coalesce("slices", F.lit(1))
     salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), slices))
     repeated = lookup.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop("slices").join(repeated.drop("slices"), [*key, "salt"]).drop("salt")
+    return salted.drop("slices").join(repeated.drop("slices"), [*key, "salt"], how).drop("salt")
 
 
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:

@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, Kpi
 from tierwright.functions.columns import holds
 from tierwright.functions.money import MONEY
 
@@ -45,17 +45,17 @@ def stored_kpis(snapshot: DataFrame, *kpis: Kpi) -> DataFrame:
         matches = F.col("kpi_cd") == kpi.value
         columns.append(F.max(F.when(matches, F.col(_value_column(kpi)))).alias(kpi.column))
         columns.append(F.bool_or(matches).alias(presence_column(kpi)))
-    return rows.groupBy(*ACCOUNT).agg(*columns)
+    return rows.groupBy(*BY_ACCOUNT).agg(*columns)
 
 
 def with_stored_kpis(accounts: DataFrame, snapshot: DataFrame, *kpis: Kpi) -> DataFrame:
     """Attach the stored values, null where an account has none."""
-    return accounts.join(stored_kpis(snapshot, *kpis), ACCOUNT, "left")
+    return accounts.join(stored_kpis(snapshot, *kpis), BY_ACCOUNT, "left")
 
 
 def requiring_kpis(accounts: DataFrame, snapshot: DataFrame, *kpis: Kpi) -> DataFrame:
     """Attach the stored values and keep the accounts that have a row for every one of the KPIs."""
-    return accounts.join(stored_kpis(snapshot, *kpis).where(reduce(and_, map(has_row, kpis))), ACCOUNT)
+    return accounts.join(stored_kpis(snapshot, *kpis).where(reduce(and_, map(has_row, kpis))), BY_ACCOUNT)
 
 
 def snapshot_rows(wide: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwright.concurrency import map_concurrently
 from tierwright.domain import ACCOUNT, LIVE_KPIS, REVIEW_KPIS, SNAPSHOT_KEY, Campaign, Kpi
 from tierwright.operators import live, review
 from tierwright.operators.merge import require_unique_key
@@ -13,7 +14,7 @@ from tierwright.operators.population import mailplan_accounts
 from tierwright.operators.snapshot import snapshot_rows
 from tierwright.sources.outputs import HISTORY, SNAPSHOT
 from tierwright.sources.scratch import materialize
-from tierwright.sources.store import Store, open_store
+from tierwright.sources.store import Table, open_store
 from tierwright.sources.tables import in_market, read_tables
 
 STANDING_INPUTS = ("worklist", "invoices", "campaign_sales", "tier_ladder", "market_params")
@@ -30,13 +31,13 @@ class KpiRun:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, inputs: Iterable[str], out_dir: str | None, market: str | None = None
+        self, spark: SparkSession, data_dir: str, inputs: Iterable[str], out_dir: str | None = None, market: str | None = None
     ):
         names = list(dict.fromkeys(inputs))
         self._sources = dict(zip(names, read_tables(spark, data_dir, *names)))
         self._market = market
         initial = {table: self._sources[table.name] for table in (SNAPSHOT, HISTORY) if table.name in names}
-        self.store: Store = open_store(spark, data_dir, out_dir, initial)
+        self.store = open_store(spark, data_dir, out_dir, initial)
 
     def source(self, name: str) -> DataFrame:
         return in_market(self._sources[name], self._market)
@@ -47,16 +48,24 @@ class KpiRun:
     def history(self) -> DataFrame:
         return in_market(self.store.read(HISTORY), self._market)
 
+    def require_unique_keys(self) -> None:
+        def check(table: Table) -> None:
+            require_unique_key(self.store.read(table), table.key, table.name)
+
+        map_concurrently(self.store.spark, check, (SNAPSHOT, HISTORY))
+
     def scorecards(self, run_date: date) -> DataFrame:
         standings = live.standing(*map(self.source, STANDING_INPUTS), run_date)
         return live.scorecard(standings, self.source("campaign_calendar"))
 
-    def review_rows(self, campaign: Campaign, mailplan: str | None) -> DataFrame:
-        """What a review emits: a mail plan's close, or without a plan the resets between closes."""
-        if mailplan is None:
-            return review.reset_newcomers(self.source("worklist").distinct(), self.snapshot(), *REVIEW_KPIS)
+    def reset_rows(self) -> DataFrame:
+        """What the review between closes emits."""
+        return review.reset_newcomers(self.source("worklist").distinct(), self.snapshot(), *REVIEW_KPIS)
+
+    def close_rows(self, campaign: Campaign, *mailplans: str) -> DataFrame:
+        """What closing a campaign emits. No account is in two mail plans, so any number close in one pass."""
         return review.close_campaign(
-            mailplan_accounts(self.source("accounts"), self.source("org_units"), mailplan),
+            mailplan_accounts(self.source("accounts"), self.source("org_units"), *mailplans),
             self.snapshot(),
             self.history(),
             self.source("campaign_sales"),
@@ -78,6 +87,6 @@ class KpiRun:
         """
         rows = materialize(rows, "review-kpis")
         require_unique_key(rows, SNAPSHOT_KEY, "review KPIs")
-        changes = {SNAPSHOT: review.as_snapshot_rows(rows), HISTORY: rows.dropna(subset="campaign")}
+        changes = {SNAPSHOT: review.as_snapshot_rows(rows), HISTORY: rows.where("campaign IS NOT NULL")}
         self.store.publish(changes, **progress)
         return rows

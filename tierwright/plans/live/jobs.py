@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.defaults import LAST_REFRESH, RUN_DATE
-from tierwright.functions.accounts import local_time
+from tierwright.functions.times import local_time
 from tierwright.operators import live, snapshot
 from tierwright.plans.kpi_runs import REFRESH_INPUTS, STANDING_INPUTS, KpiRun
 from tierwright.sources.outputs import SNAPSHOT
@@ -71,14 +71,10 @@ def live_kpi_refresh(
 
 
 def snapshot_drift(
-    spark: SparkSession,
-    data_dir: str,
-    run_date: date = RUN_DATE,
-    market: str | None = None,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, market: str | None = None
 ) -> DataFrame:
     """A dry run of `live_kpi_refresh`: the KPIs that it would add or change, with old and new values."""
-    run = KpiRun(spark, data_dir, REFRESH_INPUTS, out_dir, market)
+    run = KpiRun(spark, data_dir, REFRESH_INPUTS, market=market)
     return live.snapshot_drift(run.scorecards(run_date), run.snapshot())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierwright.defaults import LAST_ORDER_LOAD
 from tierwright.domain import ORDER
 from tierwright.functions import order_map
-from tierwright.functions.accounts import local_time
+from tierwright.functions.times import local_time
 from tierwright.operators import orders
 from tierwright.operators.merge import newer_than_stored, union_all
 from tierwright.plans.inputs import accepted_orders

@@ -1,18 +1,17 @@
 """Campaign closes: each rule alone as a dry run, whole reviews that store their results, and the backfill."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright import defaults
-from tierwright.concurrency import map_concurrently
 from tierwright.defaults import CLOSING_CAMPAIGN, MAILPLAN
 from tierwright.domain import HISTORY_KEY, MODEL_START, Campaign, Kpi
 from tierwright.operators import population, review
 from tierwright.operators.backfill import replay_closes
-from tierwright.operators.merge import new_or_changed, require_unique_key
+from tierwright.operators.merge import new_or_changed
 from tierwright.operators.sales import in_campaigns
 from tierwright.plans.inputs import close_inputs
 from tierwright.plans.kpi_runs import CLOSE_INPUTS, REFRESH_INPUTS, RESET_INPUTS, KpiRun
@@ -103,7 +102,7 @@ def campaign_review(
     """
     closing = Campaign.parse(campaign)
     run = KpiRun(spark, data_dir, RESET_INPUTS if mailplan is None else CLOSE_INPUTS, out_dir, market)
-    return run.record_review(run.review_rows(closing, mailplan))
+    return run.record_review(run.reset_rows() if mailplan is None else run.close_rows(closing, mailplan))
 
 
 def reappointment_review(
@@ -124,7 +123,7 @@ def campaign_review_mid_quarter(
     """Close a campaign in which only graduates are graded, and return its history for all mail plans."""
     closing = Campaign.parse(campaign)
     run = KpiRun(spark, data_dir, CLOSE_INPUTS, out_dir, market)
-    run.record_review(run.review_rows(closing, mailplan))
+    run.record_review(run.close_rows(closing, mailplan))
     return run.history().where(F.col("campaign") == campaign)
 
 
@@ -139,27 +138,25 @@ def campaign_end_run(
     """The whole scheduled run: refresh the live KPIs, reset newcomers, then close each mail plan.
 
     A stage is recorded as finished in the same step that publishes its rows, and a run that is started
-    again skips such stages. Returns the stored rows that differ from the source folder's.
+    again skips such stages. The closes that are still to do share one pass over the tables. Returns the
+    stored rows that differ from the source folder's.
     """
     closing = Campaign.parse(campaign)
     run = KpiRun(spark, data_dir, (*REFRESH_INPUTS, *CLOSE_INPUTS), out_dir)
-    store = run.store
-    map_concurrently(spark, lambda table: require_unique_key(store.read(table), table.key, table.name), (SNAPSHOT, HISTORY))
-
-    def reviewing(mailplan: str | None) -> Callable[..., DataFrame]:
-        return lambda **progress: run.record_review(run.review_rows(closing, mailplan), **progress)
-
-    stages = {
-        "refresh": lambda **progress: run.record_live(run.scorecards(run_date), **progress),
-        "reset": reviewing(None),
-        **{f"close {mailplan}": reviewing(mailplan) for mailplan in mailplans},
-    }
-    run_name = f"{campaign} on {run_date}"
-    finished = store.progress["finished_stages"] if store.progress.get("campaign_end") == run_name else []
-    for name, stage in stages.items():
-        if name not in finished:
-            finished = [*finished, name]
-            stage(campaign_end=run_name, finished_stages=finished)
+    run.require_unique_keys()
+    run_name, progress = f"{campaign} on {run_date}", run.store.progress
+    finished = list(progress["finished_stages"]) if progress.get("campaign_end") == run_name else []
+
+    def finishing(*stages: str) -> dict:
+        finished.extend(stages)
+        return {"campaign_end": run_name, "finished_stages": finished}
+
+    if "refresh" not in finished:
+        run.record_live(run.scorecards(run_date), **finishing("refresh"))
+    if "reset" not in finished:
+        run.record_review(run.reset_rows(), **finishing("reset"))
+    if closes := {plan: f"close {plan}" for plan in mailplans if f"close {plan}" not in finished}:
+        run.record_review(run.close_rows(closing, *closes), **finishing(*closes.values()))
     return _changes_since_source(run, campaign)
 
 
@@ -167,8 +164,8 @@ def _changes_since_source(run: KpiRun, closed: str) -> DataFrame:
     """History is compared only from the earliest campaign that a close or a reset can have written to."""
     earliest = run.source("worklist").select(F.least(F.min("currcamp"), F.lit(closed))).scalar()
     in_reach = F.col("campaign") >= earliest
-    snapshot = new_or_changed(run.snapshot(), run.source(SNAPSHOT.name))
-    history = new_or_changed(run.history().where(in_reach), run.source(HISTORY.name).where(in_reach))
+    snapshot = new_or_changed(run.snapshot(), run.source(SNAPSHOT.name), SNAPSHOT.key)
+    history = new_or_changed(run.history().where(in_reach), run.source(HISTORY.name).where(in_reach), HISTORY.key)
     return snapshot.selectExpr(
         "'snapshot' AS store", *HISTORY_KEY, "kpi_val_nr AS kpi_value", "kpi_val_txt AS kpi_text"
     ).union(history.selectExpr("'history'", *HISTORY_KEY, "kpi_value", "kpi_log"))

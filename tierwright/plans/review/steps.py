@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.defaults import CLOSING_CAMPAIGN, MAILPLAN
-from tierwright.domain import ACCOUNT, Campaign, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, Campaign, Kpi
 from tierwright.functions import cycles, money
 from tierwright.functions.changes import NullChange, changed
 from tierwright.functions.columns import holds
@@ -42,7 +42,7 @@ def newcomer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_note(spark: SparkSession, data_dir: str, campaign: str = CLOSING_CAMPAIGN) -> DataFrame:
     """Each account's sales in the three campaigns under review, and the note that would quote them."""
     rows = sales.review_window_sales(read_table(spark, data_dir, "campaign_sales"), Campaign.parse(campaign))
-    return rows.withColumn("kpi_log", money.audit_note("window_sales"))
+    return rows.select(*ACCOUNT, "window_sales", money.audit_note("window_sales").alias("kpi_log"))
 
 
 def prior_campaign_lookup(
@@ -51,7 +51,8 @@ def prior_campaign_lookup(
     """The notes that a mail plan's accounts carry into this close unless they are reviewed."""
     accounts, history = close_inputs(spark, data_dir, mailplan, None, "kpi_history")
     noted = (Kpi.QUALIFIED_SALES, Kpi.OFFICIAL_TIER)
-    return past.with_prior_notes(accounts.select(*ACCOUNT), history, Campaign.parse(campaign), *noted)
+    rows = past.with_prior_notes(accounts, history, Campaign.parse(campaign), *noted)
+    return rows.select(*ACCOUNT, *map(past.prior_note_column, noted))
 
 
 def never_reached_before(spark: SparkSession, data_dir: str, campaign: str = CLOSING_CAMPAIGN) -> DataFrame:
@@ -59,8 +60,8 @@ def never_reached_before(spark: SparkSession, data_dir: str, campaign: str = CLO
     accounts, snapshot, history = read_tables(spark, data_dir, "accounts", "kpi_snapshot", "kpi_history")
     accounts = population.normalize_accounts(accounts)
     best = past.best_earlier_tiers(accounts, history, F.lit(str(Campaign.parse(campaign))))
-    holders = requiring_kpis(accounts, snapshot, Kpi.OFFICIAL_TIER).dropna(subset="official_tier")
-    firsts = holders.join(best, ACCOUNT, "left").where(past.never_reached("official_tier"))
+    holders = requiring_kpis(accounts, snapshot, Kpi.OFFICIAL_TIER).where("official_tier IS NOT NULL")
+    firsts = holders.join(best, BY_ACCOUNT, "left").where(past.never_reached("official_tier"))
     return firsts.select(*ACCOUNT, "official_tier", "best_earlier_tier")
 
 
@@ -77,13 +78,9 @@ def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_union(
-    spark: SparkSession,
-    data_dir: str,
-    campaign: str = CLOSING_CAMPAIGN,
-    mailplan: str = MAILPLAN,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, campaign: str = CLOSING_CAMPAIGN, mailplan: str = MAILPLAN
 ) -> DataFrame:
     """A dry run of both kinds of review: the rows that a close and a reset would each store now."""
-    run, closing = KpiRun(spark, data_dir, (*CLOSE_INPUTS, *RESET_INPUTS), out_dir), Campaign.parse(campaign)
-    kinds = {"close": mailplan, "reset": None}
-    return union_all([run.review_rows(closing, plan).withColumn("review_kind", F.lit(kind)) for kind, plan in kinds.items()])
+    run, closing = KpiRun(spark, data_dir, (*CLOSE_INPUTS, *RESET_INPUTS)), Campaign.parse(campaign)
+    kinds = {"close": run.close_rows(closing, mailplan), "reset": run.reset_rows()}
+    return union_all([rows.withColumn("review_kind", F.lit(kind)) for kind, rows in kinds.items()])

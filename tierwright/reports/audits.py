@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, Campaign, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, Campaign, Kpi
 from tierwright.functions import campaigns, ladder
 from tierwright.functions.changes import changed
 from tierwright.functions.columns import holds
@@ -39,7 +39,7 @@ def sales_reconciliation(invoices: DataFrame, campaign_sales: DataFrame, last_cl
 def audit_note_check(history: DataFrame) -> DataFrame:
     """Official tiers whose note is unreadable or does not quote the qualified sales recorded with them."""
     key = [*ACCOUNT, "campaign"]
-    notes = recorded(history, Kpi.OFFICIAL_TIER, "tier").dropna(subset="kpi_log")
+    notes = recorded(history, Kpi.OFFICIAL_TIER, "tier").where("kpi_log IS NOT NULL")
     qualified = recorded(history, Kpi.QUALIFIED_SALES, "qualified_sales").drop("kpi_log")
     problem = (
         F.when(F.isnull("noted_amount"), "unreadable")
@@ -50,7 +50,7 @@ def audit_note_check(history: DataFrame) -> DataFrame:
         notes.select(*key, "kpi_log", noted_amount("kpi_log").alias("noted_amount"))
         .join(qualified, key, "left")
         .withColumn("problem", problem)
-        .dropna(subset="problem")
+        .where("problem IS NOT NULL")
     )
 
 
@@ -67,7 +67,7 @@ def late_invoice_tier_changes(invoices: DataFrame, calendar: DataFrame, tier_lad
     quarters = (
         _by_quarter(invoices)
         .join(closes, ["dataset", "quarter_end"], "left")
-        .groupBy(*ACCOUNT, "quarter_end")
+        .groupBy(*BY_ACCOUNT, "quarter_end")
         .agg(total(F.when(~is_late, F.col("awardsales"))).alias("on_time_sales"), total("awardsales").alias("all_sales"))
         .where("on_time_sales != all_sales")
     )
@@ -88,10 +88,10 @@ def post_review_returns(invoices: DataFrame, tier_ladder: DataFrame) -> DataFram
     opening_return = F.when((campaigns.position("campaign_index") == 1) & (award < 0), -award)
     quarters = (
         _by_quarter(invoices)
-        .groupBy(*ACCOUNT, "quarter_end")
+        .groupBy(*BY_ACCOUNT, "quarter_end")
         .agg(total(award).alias("quarter_sales"), total(opening_return).alias("opening_returns"))
     )
-    in_time = Window.partitionBy(*ACCOUNT).orderBy(quarter)
+    in_time = Window.partitionBy(*BY_ACCOUNT).orderBy(quarter)
     is_followed = F.lead(quarter).over(in_time) == quarter + CYCLE_LENGTH
     returned = F.when(is_followed, F.lead("opening_returns").over(in_time))
     suspects = quarters.withColumn("returned_sales", returned).where("returned_sales > 0")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, Kpi
 from tierwright.functions.accounts import trimmed
 from tierwright.operators.merge import union_all
 from tierwright.operators.population import normalize_accounts
@@ -53,7 +53,7 @@ def _account_findings(tables: dict[str, DataFrame]) -> list[DataFrame]:
         union_all([rows.select(*key) for rows in numbered.values()])
         .distinct()
         .withColumn("accountnumber", trimmed("number"))
-        .join(master, ACCOUNT, "left")
+        .join(master, BY_ACCOUNT, "left")
         .where(~F.equal_null("number", "ledger_number"))
         .select(*key, F.isnull("ledger_number").alias("is_orphan"))
     )
@@ -71,7 +71,7 @@ def _setting_findings(tables: dict[str, DataFrame]) -> list[DataFrame]:
     units = tables["org_units"].selectExpr("dataset", "unitlevel AS grouplevel", "levelcode AS groupcode")
     unplaced = accounts.join(units, units.columns, "left_anti")
 
-    cycles = of_kpis(tables["kpi_snapshot"], Kpi.CURRENT_CYCLE).dropna(subset="kpi_val_nr")
+    cycles = of_kpis(tables["kpi_snapshot"], Kpi.CURRENT_CYCLE).where("kpi_val_nr IS NOT NULL")
     with_cycle = cycles.selectExpr("dataset", "accountnumber AS number")
     cycleless = accounts.withColumn("number", trimmed("accountnumber")).join(with_cycle, with_cycle.columns, "left_anti")
     ungradable = cycles.withColumn("cycle_id", F.col("kpi_val_nr")).join(rungs, ["dataset", "cycle_id"], "left_anti")

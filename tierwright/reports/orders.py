@@ -159,6 +159,7 @@ def field_drift(orders: DataFrame) -> DataFrame:
         .groupBy(*group, "member_name")
         .agg(F.count("*").alias("present_count"), F.count_if("is_null").alias("null_count"))
     )
+    counts = materialize(counts, "member-counts")
     # Every accepted delivery has an id.
     deliveries = counts.where("member_name = 'id'").selectExpr(*group, "present_count AS delivery_count")
     return counts.join(deliveries, group).withColumn("mapped", F.col("member_name").isin(list(order_documents.DETAIL)))

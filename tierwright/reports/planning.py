@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, UNIT, Campaign, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, UNIT, Campaign, Kpi
 from tierwright.functions import campaigns, ladder
 from tierwright.functions.accounts import is_active, is_open_unit
 from tierwright.functions.columns import holds
@@ -16,6 +16,7 @@ from tierwright.operators.live import with_next_tier_date
 from tierwright.operators.population import accounts_in_units
 from tierwright.operators.ranking import amount_distribution, top_per_group
 from tierwright.operators.settings import ladder_rungs, with_rungs
+from tierwright.operators.skew import join_lookup
 from tierwright.operators.snapshot import with_stored_kpis
 from tierwright.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ def near_next_tier(standings: DataFrame, accounts: DataFrame, org_units: DataFra
     """Each open unit's active sellers who lack the least to their next tier."""
     members = accounts_in_units(accounts.where(is_active()), org_units.where(is_open_unit()))
     climbing = standings.where("achieved_sales > 0 AND next_tier_gap IS NOT NULL")
-    candidates = climbing.join(members.select(*UNIT, "accountnumber"), ACCOUNT)
+    candidates = climbing.join(members.select(*UNIT, "accountnumber"), BY_ACCOUNT)
     closest = top_per_group(candidates, UNIT, ["next_tier_gap", "accountnumber"], calls)
     return closest.select(*UNIT, "place", "accountnumber", "achieved_tier", "next_tier_gap")
 
@@ -61,10 +62,9 @@ def ladder_what_if(
 
 def _candidate_thresholds(sellers: DataFrame, group: list[str], mix: Mapping[int, int]) -> DataFrame:
     """Every distinct amount as a threshold for every planned tier, with the accounts it would let in."""
-    amounts = amount_distribution(sellers, group, "amount")
-    sizes = sellers.groupBy(*group).agg(F.count("*").alias("sellers"))
+    amounts = amount_distribution(sellers, group, "amount").withColumnRenamed("group_total", "sellers")
     plan = F.array(*(F.struct(F.lit(tier).alias("tier"), F.lit(share).alias("percent")) for tier, share in mix.items()))
-    return amounts.join(sizes, group).select("*", F.inline(plan))
+    return amounts.select("*", F.inline(plan))
 
 
 def _first_to_admit(accounts: Column) -> Column:
@@ -117,7 +117,7 @@ def ladder_optimization(
     graded = with_rungs(sellers, tier_ladder, F.lit(quarter_end.quarter)).withColumn("tier_now", ladder.grade("amount"))
     holder, reaches_now = F.col("official_tier") == F.col("tier"), holds(F.col("tier_now") >= F.col("tier"))
     effects = (
-        graded.join(proposals, "dataset")
+        join_lookup(graded, materialize(proposals, "proposals"), ["dataset"], spread_by=["accountnumber"])
         .groupBy(*proposals.columns)
         .agg(
             F.count_if(reaches_now).alias("reach_now"),

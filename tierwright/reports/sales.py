@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, MODEL_START, UNIT, Campaign
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, MODEL_START, UNIT, Campaign
 from tierwright.functions import campaigns
 from tierwright.functions.accounts import is_active, is_open_unit
 from tierwright.functions.cycles import CYCLE_LENGTH
 from tierwright.functions.money import money, total
+from tierwright.functions.times import hour_number
 from tierwright.operators import sales
 from tierwright.operators.hierarchy import unit_ancestors
 from tierwright.operators.population import accounts_in_units
@@ -18,7 +19,7 @@ from tierwright.operators.skew import ROWS_PER_TASK, hot_keys
 
 def trailing_sales(campaign_sales: DataFrame) -> DataFrame:
     """For each campaign that an account sold in, the three-campaign figure that a review would use."""
-    window = Window.partitionBy(*ACCOUNT).orderBy("campaign_index").rangeBetween(1 - CYCLE_LENGTH, 0)
+    window = Window.partitionBy(*BY_ACCOUNT).orderBy("campaign_index").rangeBetween(1 - CYCLE_LENGTH, 0)
     return sales.sales_per_campaign(campaign_sales).select(
         *ACCOUNT,
         campaigns.label("campaign_index").alias("campaign"),
@@ -35,11 +36,11 @@ def sales_rollup(campaign_sales: DataFrame, accounts: DataFrame, org_units: Data
     distinct aggregation.
     """
     plans = accounts_in_units(accounts, org_units).select(*ACCOUNT, "mailplan")
-    is_first = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy("campaign_index")) == 1
+    is_first = F.row_number().over(Window.partitionBy(*BY_ACCOUNT).orderBy("campaign_index")) == 1
     cells = (
         sales.sales_per_campaign(campaign_sales)
         .withColumn("is_first", is_first)
-        .join(plans, ACCOUNT, "left")
+        .join(plans, BY_ACCOUNT, "left")
         .groupBy("dataset", "mailplan", "campaign_index")
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("sellers"), F.count_if("is_first").alias("entrants"))
     )
@@ -71,7 +72,7 @@ def org_sales_rollup(
     """
     own = (
         accounts_in_units(accounts, org_units)
-        .join(sales.sales_in_quarter(campaign_sales, quarter_end), ACCOUNT, "left")
+        .join(sales.sales_in_quarter(campaign_sales, quarter_end), BY_ACCOUNT, "left")
         .groupBy(*UNIT)
         .agg(F.count_if(is_active()).alias("active"), F.sum("amount").alias("amount"))
     )
@@ -90,7 +91,7 @@ def org_sales_rollup(
 def unit_leaderboard(campaign_sales: DataFrame, accounts: DataFrame, org_units: DataFrame, places: int) -> DataFrame:
     """Each open unit's best sellers per quarter, ties included, with their place in the whole market."""
     members = accounts_in_units(accounts, org_units.where(is_open_unit())).select(*UNIT, "accountnumber")
-    sellers = sales.sales_per_quarter(campaign_sales).where("amount > 0").join(members, ACCOUNT)
+    sellers = sales.sales_per_quarter(campaign_sales).where("amount > 0").join(members, BY_ACCOUNT)
     in_unit = Window.partitionBy(*UNIT, "quarter_end").orderBy(F.desc("amount"))
     winners = sellers.withColumn("place", F.rank().over(in_unit)).where(F.col("place") <= places)
     market = ["dataset", "quarter_end"]
@@ -108,7 +109,7 @@ def unit_leaderboard(campaign_sales: DataFrame, accounts: DataFrame, org_units:
 
 def newcomer_cohorts(campaign_sales: DataFrame, first_cohort: Campaign = MODEL_START) -> DataFrame:
     """How many of each campaign's first-time sellers sell again in each later campaign, and how much."""
-    started = F.min("campaign_index").over(Window.partitionBy(*ACCOUNT))
+    started = F.min("campaign_index").over(Window.partitionBy(*BY_ACCOUNT))
     ages = (
         sales.sales_per_campaign(campaign_sales)
         .where("amount > 0")
@@ -138,7 +139,7 @@ def activity_spells(invoices: DataFrame, market_params: DataFrame) -> DataFrame:
     days = (
         sales.dated_purchases(invoices)
         .distinct()
-        .groupBy(*ACCOUNT, F.to_date("invoicedate").alias("day"))
+        .groupBy(*BY_ACCOUNT, F.to_date("invoicedate").alias("day"))
         .agg(
             F.min("invoicedate").alias("first_purchase"),
             F.max("invoicedate").alias("last_purchase"),
@@ -146,7 +147,7 @@ def activity_spells(invoices: DataFrame, market_params: DataFrame) -> DataFrame:
             F.sum("invoiceamount").alias("amount"),
         )
     )
-    in_time = Window.partitionBy(*ACCOUNT).orderBy("day")
+    in_time = Window.partitionBy(*BY_ACCOUNT).orderBy("day")
     comebacks = F.count_if(F.col("pause") > F.col("limit_days")).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     return (
         with_inactivity_limit(days, market_params)
@@ -168,14 +169,14 @@ def tier_crossing_times(invoices: DataFrame, tier_ladder: DataFrame, rows_per_ta
 
     An account with more invoices in a quarter than one task should sort is summed hour by hour.
     """
-    group = [*ACCOUNT, "quarter_end"]
-    posted = sales.invoiced_sales(invoices.dropna(subset="invoicedate")).select(
+    group = [*BY_ACCOUNT, "quarter_end"]
+    posted = sales.invoiced_sales(invoices.where("invoicedate IS NOT NULL")).select(
         *ACCOUNT, campaigns.quarter_end("campaign_index").alias("quarter_end"), "invoicedate", "invoice_id", "awardsales"
     )
-    rows = posted.distinct().join(hot_keys(posted, group, rows_per_task), group, "left")
-    hour = F.unix_date(F.to_date("invoicedate")) * 24 + F.hour("invoicedate")
+    rows = posted.join(hot_keys(posted, group, rows_per_task), group, "left").distinct()
+    hour = hour_number("invoicedate")
     order = ["invoicedate", "invoice_id"]
-    running = with_running_total(rows, group, order, "awardsales", F.when(F.isnotnull("slices"), hour))
+    running = with_running_total(rows, group, order, "awardsales", hour, is_large=F.col("slices").isNotNull())
     moment = F.struct(F.col("invoicedate").alias("reached_at"), "invoice_id", money("running_total").alias("running_total"))
     crossings = (
         running.withColumn("cycle_id", campaigns.quarter("quarter_end"))

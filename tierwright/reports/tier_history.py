@@ -7,7 +7,7 @@ already counted per tier.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, MODEL_START, Campaign, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, MODEL_START, Campaign, Kpi
 from tierwright.functions import campaigns
 from tierwright.functions.columns import holds
 from tierwright.functions.cycles import CYCLE_LENGTH
@@ -19,11 +19,11 @@ from tierwright.operators.sales import in_campaigns, in_valid_campaign, invoiced
 
 
 def _in_time() -> Window:
-    return Window.partitionBy(*ACCOUNT).orderBy("campaign_index")
+    return Window.partitionBy(*BY_ACCOUNT).orderBy("campaign_index")
 
 
 def _held_tiers(history: DataFrame) -> DataFrame:
-    return in_valid_campaign(recorded(history, Kpi.OFFICIAL_TIER, "tier").dropna(subset="tier"))
+    return in_valid_campaign(recorded(history, Kpi.OFFICIAL_TIER, "tier").where("tier IS NOT NULL"))
 
 
 def _share_within(*group: str) -> Column:
@@ -36,7 +36,7 @@ def tier_distribution(history: DataFrame) -> DataFrame:
     group = ["dataset", "campaign", "tier"]
     counts = (
         recorded(history, Kpi.OFFICIAL_TIER, "tier")
-        .join(sales, [*ACCOUNT, "campaign"], "left")
+        .join(sales, [*BY_ACCOUNT, "campaign"], "left")
         .groupBy(*group)
         .agg(F.count("*").alias("account_count"), total("amount").alias("qualified_sales"))
     )
@@ -129,7 +129,7 @@ def tier_spells(history: DataFrame) -> DataFrame:
     opened = F.max(F.when(F.col("opens"), F.col("campaign_index"))).over(_in_time())
     spells = (
         marked.withColumn("opened", opened)
-        .groupBy(*ACCOUNT, "opened", "tier")
+        .groupBy(*BY_ACCOUNT, "opened", "tier")
         .agg(
             F.count("*").cast("int").alias("campaign_count"),
             F.min_by("tier_before", "campaign_index").alias("previous_tier"),
@@ -151,7 +151,7 @@ def tier_milestones(history: DataFrame, accounts: DataFrame, model_start: Campai
     counted_from = F.when(campaigns.is_valid("reappcamp"), F.col("reappcamp")).otherwise("").alias("counted_from")
     tiers = (
         _held_tiers(history.where(campaign >= str(model_start)))
-        .join(normalize_accounts(accounts).select(*ACCOUNT, counted_from), ACCOUNT)
+        .join(normalize_accounts(accounts).select(*ACCOUNT, counted_from), BY_ACCOUNT)
         .where(campaign >= F.col("counted_from"))
     )
     best = F.max("tier").over(_in_time().rowsBetween(Window.unboundedPreceding, -1))
@@ -168,7 +168,7 @@ def sales_by_tier_held(invoices: DataFrame, history: DataFrame) -> DataFrame:
     """
     sold = (
         invoiced_sales(invoices)
-        .groupBy(*ACCOUNT, "campaign_index")
+        .groupBy(*BY_ACCOUNT, "campaign_index")
         .agg(F.count("*").alias("invoices"), F.sum("awardsales").alias("amount"))
     )
     # Wrapped in a struct so that a null tier also replaces the tier before it.
@@ -176,12 +176,12 @@ def sales_by_tier_held(invoices: DataFrame, history: DataFrame) -> DataFrame:
         *ACCOUNT, "campaign_index", F.struct("tier").alias("assigned")
     )
     # A tier is assigned when its campaign closes, hence after that campaign's sales.
-    in_order = Window.partitionBy(*ACCOUNT).orderBy("campaign_index", F.isnotnull("assigned"))
+    in_order = Window.partitionBy(*BY_ACCOUNT).orderBy("campaign_index", F.isnotnull("assigned"))
     held = F.last("assigned", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     totals = (
         union_all([sold, assigned])
         .withColumn("tier", held["tier"])
-        .dropna(subset="invoices")
+        .where("invoices IS NOT NULL")
         .groupBy("dataset", "campaign_index", "tier")
         .agg(
             F.sum("invoices").alias("invoice_count"),

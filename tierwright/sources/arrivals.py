@@ -30,7 +30,7 @@ def replay_table(store: Store, data_dir: str, name: str, batches: int) -> DataFr
     if not store.holds(pieces):
         table = read_table(spark, data_dir, name)
         if (files := len(table.inputFiles())) >= max(batches, 2):
-            return read_arrivals(spark, table_path(data_dir, name), name, ceil(files / batches))
+            return read_arrivals(spark, table_path(spark, data_dir, name), name, ceil(files / batches))
         rows_per_file = ceil(table.count() / (batches * _FILES_PER_BATCH))
         store.publish({pieces: store.write(pieces, table, maxRecordsPerFile=rows_per_file)})
     files = len(store.read(pieces).inputFiles())

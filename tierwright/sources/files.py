@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
+        self._path = self._new_path(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property

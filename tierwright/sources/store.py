@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierwright.concurrency import map_concurrently
-from tierwright.operators.merge import latest_per_key, union_all, upsert
+from tierwright.operators.merge import latest_per_key, union_all, untouched, upsert
 from tierwright.sources.files import Folder
 from tierwright.sources.schemas import require_columns
 from tierwright.sources.scratch import new_folder
 
 # A table with more folders than this is consolidated by the write that exceeds the number.
 MAX_FOLDERS = 8
+# The entry of a store's progress that names the folder which its last job read.
+SOURCE_DIR = "source_dir"
 
 
 class Mode(Enum):
@@ -148,7 +150,8 @@ class Store:
         if len(later) == 1:
             return upsert(oldest, later[0], table.key)
         numbered = union_all([rows.withColumn("written", F.lit(n)) for n, rows in enumerate(later)])
-        return upsert(oldest, latest_per_key(numbered, table.key, ["written"]).drop("written"), table.key)
+        latest = latest_per_key(numbered, table.key, ["written"]).drop("written")
+        return untouched(oldest, numbered, table.key).unionByName(latest)
 
     def _latest_version(self) -> int:
         """Manifests are numbered without gaps, so a few probes find the last without listing them."""
@@ -169,8 +172,9 @@ def open_store(
     spark: SparkSession, data_dir: str, out_dir: str | None, initial: Mapping[Table, DataFrame] | None = None
 ) -> Store:
     """The store of a job that reads `data_dir`: at `out_dir`, or else in a new shared folder."""
-    if out_dir is None:
-        return Store(spark, new_folder(spark, "store"), initial)
-    if Folder(spark, out_dir).lies_within(Folder(spark, data_dir)):
+    source = Folder(spark, data_dir)
+    if out_dir is not None and Folder(spark, out_dir).lies_within(source):
         raise ValueError(f"the output folder {out_dir} must lie outside the input folder {data_dir}")
-    return Store(spark, out_dir, initial)
+    store = Store(spark, out_dir or new_folder(spark, "store"), initial)
+    store.progress[SOURCE_DIR] = source.uri
+    return store

@@ -1,14 +1,22 @@
-"""The source tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder."""
+"""The source tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder.
+
+A job's output folder can stand in for that folder. Its snapshot and history are then the ones last published,
+and all other tables come from the folder that the job read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.concurrency import map_concurrently
+from tierwright.sources.outputs import HISTORY, SNAPSHOT
 from tierwright.sources.schemas import SOURCE_TABLES, require_columns
+from tierwright.sources.store import SOURCE_DIR, Store
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the files of a table lie that no job changes."""
+    source_dir = Store(spark, data_dir).progress.get(SOURCE_DIR)
+    return table_path(spark, source_dir, name) if source_dir else f"{data_dir}/{name}.parquet"
 
 
 def in_market(rows: DataFrame, market: str | None) -> DataFrame:
@@ -24,7 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, market: str | None
     The stored schema is checked first, because Spark would read a missing column as nulls and the rules
     would then grade accounts without complaint.
     """
-    path, declared = table_path(data_dir, name), SOURCE_TABLES[name]
+    store = Store(spark, data_dir)
+    for table in (SNAPSHOT, HISTORY):
+        if table.name == name and store.holds(table):
+            return in_market(store.read(table), market)
+    if SOURCE_DIR in store.progress:
+        return read_table(spark, store.progress[SOURCE_DIR], name, market)
+    path, declared = f"{data_dir}/{name}.parquet", SOURCE_TABLES[name]
     require_columns(name, spark.read.parquet(path).schema, declared)
     return in_market(spark.read.schema(declared).parquet(path), market)
 

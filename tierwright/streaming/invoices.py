@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwright.domain import ACCOUNT, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, Kpi
 from tierwright.functions.accounts import dormant_from
 from tierwright.functions.columns import holds
 from tierwright.operators import live, sales
-from tierwright.operators.population import LEDGER_ACCOUNT
 from tierwright.operators.settings import with_inactivity_limit
 from tierwright.operators.snapshot import with_stored_kpis
 from tierwright.sources.outputs import LAST_PURCHASES, LIVE_TIERS
@@ -40,9 +39,7 @@ def track_tiers(
         standing.select(*ACCOUNT, "ledger_number", "currcamp", "campaign", "current_cycle", "closed_sales"),
         "closed-sales",
     )
-    (earliest_open,) = standing.select(F.min("currcamp")).first()
-    totals = sales.open_campaign_sales(invoices, F.lit(earliest_open or ""))
-    rows = live.with_achieved_sales(totals.join(standing, [*LEDGER_ACCOUNT, "currcamp"]))
+    rows = live.with_achieved_sales(sales.open_campaign_sales(standing, invoices).join(standing, sales.OPEN_CAMPAIGN))
     return upsert_batches(live.with_tier_progress(rows, tier_ladder), store, LIVE_TIERS, every)
 
 
@@ -50,7 +47,7 @@ def track_last_purchases(
     invoices: DataFrame, market_params: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `LAST_PURCHASES` current: each account's latest purchase and the day it would turn dormant."""
-    latest = sales.dated_purchases(invoices).groupBy(*ACCOUNT).agg(F.max("invoicedate").alias("last_purchase"))
+    latest = sales.dated_purchases(invoices).groupBy(*BY_ACCOUNT).agg(F.max("invoicedate").alias("last_purchase"))
     rows = with_inactivity_limit(latest, market_params).withColumn(
         "dormant_from", dormant_from(F.col("last_purchase"), "limit_days")
     )

@@ -2,15 +2,16 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwright.domain import ORDER
 from tierwright.functions import order_map
-from tierwright.functions.accounts import local_time
 from tierwright.functions.order_map import DEFAULTS, OrderDefaults
+from tierwright.functions.times import hour_number, hour_start, local_time
 from tierwright.operators import orders
+from tierwright.operators.skew import join_lookup
 from tierwright.sources.documents import ORDER_DOCUMENT
 from tierwright.sources.outputs import HOURLY_VOLUME, ORDER_PAYMENTS, ORDER_QUARANTINE, PAYMENT_EVENTS
 from tierwright.sources.schemas import TEXT, record
@@ -51,11 +52,10 @@ def track_volume(deliveries: DataFrame, store: Store, every: str | None = None)
     A redelivery may come at any distance, so every delivery id stays in the state. Payloads are reduced to
     flags before that shuffle.
     """
-    hour_start = F.timestamp_add("HOUR", F.hour("sent_at"), F.to_date("sent_at").cast("timestamp_ntz"))
     flags = orders.validated(deliveries).select(
         "delivery_id",
         "market_code",
-        hour_start.alias("hour_start"),
+        hour_start("sent_at").alias("hour_start"),
         (~orders.is_accepted()).alias("is_rejected"),
         (orders.is_accepted() & order_map.is_rush()).alias("is_rush"),
         (F.col("received_at") - F.col("sent_at") > F.lit(LATE_AFTER)).alias("is_late"),
@@ -87,20 +87,35 @@ def track_payments(deliveries: DataFrame, store: Store, every: str | None = None
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame | Written]:
         written = store.write(PAYMENT_EVENTS, batch.distinct())
         new = store.read_written(PAYMENT_EVENTS, written)
-        earlier = store.read(PAYMENT_EVENTS).join(new.select(*ORDER).distinct(), ORDER, "left_semi")
+        earlier = join_lookup(store.read(PAYMENT_EVENTS), new.select(*ORDER).distinct(), ORDER, ["sent_at"], "left_semi")
         return {PAYMENT_EVENTS: written, ORDER_PAYMENTS: match_payments(earlier.unionByName(new))}
 
     return publish_batches(events, store, ORDER_PAYMENTS.name, changes_of, every)
 
 
 def match_payments(events: DataFrame) -> DataFrame:
-    """Per order that was ever unpaid: `opened_at`, and `paid_at`, the first payment from then on."""
-    opened = events.where("NOT is_payment").groupBy(*ORDER).agg(F.min("sent_at").alias("opened_at"))
-    counted = F.when(F.col("sent_at") >= F.col("opened_at"), F.col("sent_at"))
+    """Per order that was ever unpaid: `opened_at`, and `paid_at`, the first payment from then on.
+
+    Within an hour only the first opening, the first payment and the first payment after that opening can
+    matter. Reducing to those first keeps an order with very many versions out of any single task.
+    """
+    sent_at, is_payment = F.col("sent_at"), F.col("is_payment")
+    hour = [*ORDER, "hour"]
+    hours = (
+        events.withColumn("hour", hour_number(sent_at))
+        .withColumn("opening", F.min(F.when(~is_payment, sent_at)).over(Window.partitionBy(*hour)))
+        .groupBy(*hour, "opening")
+        .agg(
+            F.min(F.when(is_payment, sent_at)).alias("first_payment"),
+            F.min(F.when(is_payment & (sent_at >= F.col("opening")), sent_at)).alias("payment_since"),
+        )
+    )
+    counted = F.when(F.col("first_payment") >= F.col("opened_at"), F.col("first_payment"))
     return (
-        opened.join(events.where("is_payment"), ORDER, "left")
+        hours.withColumn("opened_at", F.min("opening").over(Window.partitionBy(*ORDER)))
+        .where("opened_at IS NOT NULL")
         .groupBy(*ORDER, "opened_at")
-        .agg(F.min(counted).alias("paid_at"))
+        .agg(F.min(F.coalesce(counted, "payment_since")).alias("paid_at"))
     )
 
 

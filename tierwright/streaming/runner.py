@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tierwright.sources.scratch import is_local
 from tierwright.sources.store import Store, Table, Written
 
 # No row is ever dropped for being late, so state never expires. It belongs on disk, not on the heap.
@@ -33,7 +34,11 @@ def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream: `every` interval, like "1 minute", or once through what has arrived."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_configured(store.spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(store.spark):
+        # Spark's default would open 200 state stores on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
+    with _unless_configured(store.spark, settings):
         return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
 
 
