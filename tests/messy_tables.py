@@ -12,7 +12,7 @@ from tests.builders import NO_CAMPAIGN, discount, padded, price
 from tierwright.domain import REVIEW_KPIS, Campaign, Kpi
 
 MARKETS = ["M02", "m02", "M02 ", "", "7"]
-NUMBERS = [*map(str, range(1, 25)), "7 ", "\t7", " 7", "é", "\U0001f381", "ｚ", 'a,"b', "x\r\ny", "\\N", "%0A"]
+NUMBERS = [*map(str, range(1, 25)), "7 ", "\t7", "\u00a07", "é", "\U0001f381", "ｚ", 'a,"b', "x\r\ny", "\\N", "%0A"]
 CAMPAIGNS = [str(Campaign.parse("2020-11") + n) for n in range(28)]
 INVALID_CAMPAIGNS = [NO_CAMPAIGN, "", "2022-13", "2022-00", "202211", "2022-11 ", "2022-08\n", "2022-7", "２０２２-11"]
 NOTES = [None, "AWS: 250", "AWS: -.5", "AWS: 0", "AWS: ", "AWS: 5.", "AWS: 1,5", "AWS: 250\n", "aws: 1", "AWS: .", "手動"]
@@ -193,11 +193,12 @@ class MessyTables:
     def line(self):
         quantity = self.number(self.pick(1, 2, 3, 7, 0, -2, "4"), 1.5, 2.0, 1000000)
         item = {"id": self.pick(1, "x", None), "sku": self.pick(*"abcdeé", "A", "", None), "quantity": quantity}
-        amounts = self.mostly(price(self.money_text()), {}, {"price_set": None}) | self.pick({}, discount(self.money_text()))
+        amounts = self.mostly(price(self.money_text()), {}, {"price_set": None})
+        amounts |= self.pick({}, discount(self.money_text()))
         return item | amounts | self.taxes()
 
     def shipping(self):
-        title = self.pick("Standard", "NEXT DAY air", "Expressway", "next-day", "Next Day", "EXPREſſ", "", None)
+        title = self.pick("Standard", "NEXT DAY air", "Expressway", "next-day", "Next\u00a0Day", "EXPREſſ", "", None)
         return {"title": title} | price(self.money_text()) | self.taxes()
 
     def delivery(self, number):

@@ -42,7 +42,10 @@ def test_current_cycle(spark):
     )
     journal = [purchase(n, n, "2022-04-01") | other for n, other in enumerate(invoices) if other is not None]
     result = live.current_cycle(
-        worklist(spark, entries), frame(spark, "invoices", journal), frame(spark, "market_params", NINETY_DAYS), RUN_DATE
+        worklist(spark, entries),
+        frame(spark, "invoices", journal),
+        frame(spark, "market_params", NINETY_DAYS),
+        RUN_DATE,
     )
     assert by_account(result, "kpi_val_nr") == numbered(expected)
 
@@ -114,9 +117,12 @@ def test_achieved_tier_and_gap(spark):
     )
     rungs = ladder(0, 250, 1000, cycles=[1]) + ladder(10, None, 500, 300, cycles=[2])
     snapshot = [
-        row for n, case in enumerate(zip(cycles, amounts)) for row in stored(n, current_cycle=case[0], achieved_sales=case[1])
+        row
+        for n, (cycle, amount) in enumerate(zip(cycles, amounts))
+        for row in stored(n, current_cycle=cycle, achieved_sales=amount)
     ]
-    inputs = worklist(spark, [{}] * len(cycles)), frame(spark, "kpi_snapshot", snapshot), frame(spark, "tier_ladder", rungs)
+    queue = worklist(spark, [{}] * len(cycles))
+    inputs = queue, frame(spark, "kpi_snapshot", snapshot), frame(spark, "tier_ladder", rungs)
     assert by_account(live.achieved_tier(*inputs), "kpi_val_nr") == numbered(tiers)
     assert by_account(live.next_tier_gap(*inputs), "kpi_val_nr") == numbered(gaps)
 
@@ -133,7 +139,8 @@ def test_next_tier_date(spark):
         (9, 3, "2022-08", None),
     )
     entries = [{"loatoassign": tenure, "currcamp": campaign} for tenure, campaign in zip(tenures, open_campaigns)]
-    calendar = [{"campnumber": end[:7], "enddate": end} for end in ("2022-05-31", "2022-06-30", "2022-07-31", "2023-01-31")]
+    ends = ["2022-05-31", "2022-06-30", "2022-07-31", "2023-01-31"]
+    calendar = [{"campnumber": end[:7], "enddate": end} for end in ends]
     result = live.next_tier_date(
         worklist(spark, entries), stored_cycles(spark, cycles), frame(spark, "campaign_calendar", calendar)
     )

@@ -132,7 +132,7 @@ def test_priority(spark):
     titles, expected = zip(
         (["NEXT DAY air"], "HIGH"),
         (["Standard", None, "Expressway"], "HIGH"),
-        (["next-day", "Next  Day", "Next Day", "ＥＸＰＲＥＳＳ"], "NORMAL"),
+        (["next-day", "Next  Day", "Next\u00a0Day", "ＥＸＰＲＥＳＳ"], "NORMAL"),
         ([None], "NORMAL"),
         ([], "NORMAL"),
     )

@@ -20,7 +20,8 @@ def test_a_refresh_of_one_market_leaves_the_others_and_no_drift(spark, messy_dir
         FROM ({statement("live_kpi_refresh")}) WHERE dataset = 'M02' UNION ALL FROM kpi_snapshot WHERE dataset <> 'M02'
     """
     for _ in range(2):
-        assert_matches_sql(live.live_kpi_refresh(spark, messy_dir, market="M02", out_dir=str(tmp_path)), messy_dir, expected)
+        refreshed = live.live_kpi_refresh(spark, messy_dir, market="M02", out_dir=str(tmp_path))
+        assert_matches_sql(refreshed, messy_dir, expected)
     drifting = live.snapshot_drift(spark, str(tmp_path)).select("dataset").distinct()
     assert_same_rows(drifting, [("m02",), ("M02 ",), ("",), ("7",)])
 

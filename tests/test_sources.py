@@ -37,6 +37,9 @@ def test_upserts_replace_whole_rows_and_earlier_versions_stay_readable(spark, tm
         store.publish({SNAPSHOT: tiers(spark, change)})
     assert stored_tiers(Store(spark, str(tmp_path))) == {"1": None, "2": 4, "3": 1, "4": 2, "5": 4}
     assert stored_tiers(Store(spark, str(tmp_path), version=1)) == {"1": 2, "2": 1, "3": 1, "4": 2}
+    before = stored_tiers(store)
+    store.compact(SNAPSHOT)
+    assert by_account(spark.read.parquet(*store.paths(SNAPSHOT)), "kpi_val_nr") == before
 
 
 def test_many_small_changes_are_consolidated_without_rewriting_a_large_table(spark, tmp_path):
@@ -46,7 +49,8 @@ def test_many_small_changes_are_consolidated_without_rewriting_a_large_table(spa
     (base,) = store.paths(SNAPSHOT)
     for n in range(MAX_FOLDERS + 2):
         change = {"0": -n, str(n + 1): None}
-        store.publish({SNAPSHOT: tiers(spark, change), JOURNAL: frame(spark, "invoices", [purchase(n, 1, "2022-01-01")])})
+        invoices = frame(spark, "invoices", [purchase(n, 1, "2022-01-01")])
+        store.publish({SNAPSHOT: tiers(spark, change), JOURNAL: invoices})
         expected |= change
     store = Store(spark, str(tmp_path))
     assert store.paths(SNAPSHOT)[0] == base
@@ -87,7 +91,8 @@ def test_results_are_never_written_into_the_source_folder(spark, tmp_path):
 
 
 def test_an_output_folder_can_be_read_as_the_source_folder(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", kpi_snapshot=stored(1, official_tier=1), invoices=[purchase(1, 1, "2022-01-01")])
+    invoices = [purchase(1, 1, "2022-01-01")]
+    data_dir = write_tables(tmp_path / "in", kpi_snapshot=stored(1, official_tier=1), invoices=invoices)
     out_dir = str(tmp_path / "out")
     open_store(spark, data_dir, out_dir).publish({SNAPSHOT: tiers(spark, {1: 2})})
     assert by_account(read_table(spark, out_dir, "kpi_snapshot"), "kpi_val_nr") == {"1": 2}
@@ -96,9 +101,11 @@ def test_an_output_folder_can_be_read_as_the_source_folder(spark, tmp_path):
 
 def test_extracts_bring_back_every_value(spark, tmp_path):
     # Deliberately awkward text, made up for the test.
-    texts = [None, "", " ", " 7 ", "\\N", '""', 'a,"b"', "x\r\ny", "\0", "\x02", "\t", "%0A", "#1", "﻿", " é", "dataset"]
+    texts = [None, "", " ", " 7 ", "\\N", '""', 'a,"b"', "%0A", "#1", "dataset"]
+    texts += ["x\r\ny", "\0", "\x02", "\t", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}é"]
     rows = [
-        purchase(n, 1, "2022-03-13 02:30:00.000001", "-9999999999999999.99", invoiceaccount=text, purpose=text, dataset=text)
+        purchase(n, 1, "2022-03-13 02:30:00.000001", "-9999999999999999.99")
+        | dict.fromkeys(("dataset", "invoiceaccount", "purpose"), text)
         for n, text in enumerate(texts)
     ]
     invoices = frame(spark, "invoices", [*rows, {"invoice_id": -1}, purchase(-2, 1, "1899-12-31 23:59:59", "0.00")])
@@ -115,7 +122,8 @@ def test_a_wrong_header_or_a_damaged_line_stops_the_load(spark, tmp_path, text):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

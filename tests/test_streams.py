@@ -57,7 +57,8 @@ def test_each_delivery_is_mapped_or_rejected_exactly_once(spark, messy_dir, mess
         SELECT delivery_id, market_code, sent_at, received_at, payload, reject_reason
         FROM ({statement("judged_deliveries")}) WHERE reject_reason IS NOT NULL
     """
-    assert_same_rows(read_mapped(Store(spark, str(tmp_path / "out")), rejected=True), run_sql(messy_dir, rejects).fetchall())
+    rejected = read_mapped(Store(spark, str(tmp_path / "out")), rejected=True)
+    assert_same_rows(rejected, run_sql(messy_dir, rejects).fetchall())
 
 
 def test_a_replayed_table_comes_in_several_batches_and_only_once(spark, messy_dir, tmp_path):
@@ -73,7 +74,7 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, messy_dir, mess
         write_file(tmp_path / f"in/shop_orders.parquet/{n}.parquet", "shop_orders", rows)
     hours = jobs.order_volume_stream(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
     assert_matches_sql(hours, messy_dir, statement("order_volume_stream"))
-    assert list(Store(spark, str(tmp_path / "out")).folders) == ["hourly_order_volume"]
+    assert "shop_orders_arrivals" not in Store(spark, str(tmp_path / "out")).folders
 
 
 def test_a_late_opening_lets_an_earlier_payment_count_in_a_running_stream(spark, tmp_path):

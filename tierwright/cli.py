@@ -10,6 +10,7 @@ from typing import Any, get_args, get_origin
 from tierwright.plans.catalog import Job, all_jobs
 from tierwright.session import build_session
 
+_FORMATS = ["parquet", "orc", "json", "csv"]
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -36,7 +37,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         for parameter in parameters:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder, not the screen")
-        command.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet", help="for --save")
+        command.add_argument("--format", choices=_FORMATS, default="parquet", help="the file format for --save")
     return parser
 
 

@@ -81,7 +81,8 @@ def _with_habits(cells: DataFrame) -> DataFrame:
 def _with_stakes(cells: DataFrame, accounts: DataFrame, calendar: DataFrame, tier_ladder: DataFrame) -> DataFrame:
     """Add the quarter's last day and its `cushion`: the sales that it could lose and still earn its tier."""
     quarters = cells.withColumn("quarter_end", campaigns.quarter_end("campaign_index"))
-    quarters = quarters.withColumn("quarter_sales", F.sum("awards").over(Window.partitionBy(*BY_ACCOUNT, "quarter_end")))
+    quarter = Window.partitionBy(*BY_ACCOUNT, "quarter_end")
+    quarters = quarters.withColumn("quarter_sales", F.sum("awards").over(quarter))
     needed = ladder.cheapest_way_to(F.col("earned_tier"))
     graded = with_quarter_rungs(quarters, tier_ladder).withColumn("earned_tier", ladder.grade("quarter_sales"))
     graded = graded.withColumn("cushion", F.when(needed > 0, F.col("quarter_sales") - needed))

@@ -85,11 +85,12 @@ def best_unbought(batches: Iterator[pa.RecordBatch], item_vectors: np.ndarray, c
         rows, positions, values = map(np.concatenate, zip(*picks))
         exists = np.isfinite(values)
         chosen = step.drop_columns(["bought", "taste"]).take(rows[exists])
-        yield chosen.append_column("position", pa.array(positions[exists])).append_column("score", pa.array(values[exists]))
+        chosen = chosen.append_column("position", pa.array(positions[exists]))
+        yield chosen.append_column("score", pa.array(values[exists]))
 
 
 def matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
 
 
 def _list_column(rows: np.ndarray) -> pa.Array:

@@ -64,7 +64,9 @@ def _score_small_catalogue(purchases: DataFrame, names: list[str], count: int, s
     customers = materialize(_bought_positions(purchases, catalogue), "customers")
     vectors = np.random.default_rng(seed).normal(size=(len(names), factor_math.RANK)) / np.sqrt(factor_math.RANK)
     for _ in range(PASSES):
-        parts = _with_vectors(customers.select("bought"), vectors, factor_math.item_equations, "position long, sums array<double>")
+        parts = _with_vectors(
+            customers.select("bought"), vectors, factor_math.item_equations, "position long, sums array<double>"
+        )
         totals = parts.groupBy("position").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
         sums = factor_math.matrix(totals.toArrow().sort_by("position")["sums"].combine_chunks())
         vectors = factor_math.solve(sums[:-1], factor_math.gram_of(sums[-1]))
@@ -121,7 +123,8 @@ def _catalogue(purchases: DataFrame, names: list[str]) -> DataFrame:
 
 def _bought_positions(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per customer, the positions of what they bought: a list no longer than the catalogue."""
-    return purchases.join(F.broadcast(catalogue), "itemId").groupBy(*CUSTOMER).agg(F.collect_list("position").alias("bought"))
+    located = purchases.join(F.broadcast(catalogue), "itemId")
+    return located.groupBy(*CUSTOMER).agg(F.collect_list("position").alias("bought"))
 
 
 def _with_vectors(customers: DataFrame, vectors: np.ndarray, step: Callable, schema: str, *arguments: int) -> DataFrame:
@@ -131,4 +134,5 @@ def _with_vectors(customers: DataFrame, vectors: np.ndarray, step: Callable, sch
 
 def _best_unbought(customers: DataFrame, catalogue: DataFrame, vectors: np.ndarray, count: int) -> DataFrame:
     schema = f"{_CUSTOMER_COLUMNS}, position long, score double"
-    return _with_vectors(customers, vectors, factor_math.best_unbought, schema, count).join(F.broadcast(catalogue), "position")
+    best = _with_vectors(customers, vectors, factor_math.best_unbought, schema, count)
+    return best.join(F.broadcast(catalogue), "position")

@@ -48,7 +48,8 @@ def with_running_total(
         rows.where(F.lit(is_large))
         .groupBy(*stretch)
         .agg(F.sum(value).alias("subtotal"))
-        .select(*stretch, F.sum("subtotal").over(earlier).alias("carried"), F.sum("subtotal").over(whole).alias("group_total"))
+        .withColumns({"carried": F.sum("subtotal").over(earlier), "group_total": F.sum("subtotal").over(whole)})
+        .drop("subtotal")
     )
     so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -14,7 +14,9 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     areas = [import_module(f"{plans.__name__}.{area.name}") for area in iter_modules(plans.__path__) if area.ispkg]
-    modules = [import_module(f"{area.__name__}.{entry.name}") for area in areas for entry in iter_modules(area.__path__)]
+    modules = [
+        import_module(f"{area.__name__}.{entry.name}") for area in areas for entry in iter_modules(area.__path__)
+    ]
     return {
         name: function
         for module in modules

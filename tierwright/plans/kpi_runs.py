@@ -31,7 +31,12 @@ class KpiRun:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, inputs: Iterable[str], out_dir: str | None = None, market: str | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        inputs: Iterable[str],
+        out_dir: str | None = None,
+        market: str | None = None,
     ):
         names = list(dict.fromkeys(inputs))
         self._sources = dict(zip(names, read_tables(spark, data_dir, *names)))

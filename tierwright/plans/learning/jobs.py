@@ -11,7 +11,9 @@ from tierwright.plans.inputs import accepted_orders
 from tierwright.sources.tables import read_table, read_tables
 
 
-def lapse_prediction(spark: SparkSession, data_dir: str, cut: date = defaults.LAPSE_CUT, horizon_days: int = 90) -> DataFrame:
+def lapse_prediction(
+    spark: SparkSession, data_dir: str, cut: date = defaults.LAPSE_CUT, horizon_days: int = 90
+) -> DataFrame:
     """Each buying representative's chance of buying nothing more, so that they can be reached in time."""
     return lapse.lapse_scores(read_table(spark, data_dir, "invoices"), cut, horizon_days)
 

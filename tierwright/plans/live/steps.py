@@ -105,7 +105,8 @@ def _quarters_on_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ladder_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier that each account's booked sales earn in each quarter."""
-    return _quarters_on_ladder(spark, data_dir).select(*ACCOUNT, "period", "amount", ladder.grade("amount").alias("tier"))
+    earned = ladder.grade("amount").alias("tier")
+    return _quarters_on_ladder(spark, data_dir).select(*ACCOUNT, "period", "amount", earned)
 
 
 def ladder_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:

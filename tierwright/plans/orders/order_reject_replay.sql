@@ -7,5 +7,6 @@ SELECT delivery_id, reject_reason AS first_reason, if(recovered, NULL, reject_re
        if(recovered, market_code || '-' || (d ->> 'id'), NULL) AS targetOrderId,
        if(recovered, replace(d ->> 'subtotal_price', ',', '.'), NULL)::DECIMAL(18, 2) AS orderSubtotalAmount,
        (orderSubtotalAmount + coalesce(list_sum(list_transform(
-           shipping, lambda a: try_cast(replace(a, ',', '.') AS DECIMAL(18, 2)))), 0))::DECIMAL(18, 2) AS orderGrandTotal
+           shipping, lambda a: try_cast(replace(a, ',', '.') AS DECIMAL(18, 2)))), 0))::DECIMAL(18, 2)
+           AS orderGrandTotal
 FROM retried

@@ -40,7 +40,8 @@ def order_line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _taxes_of(spark: SparkSession, data_dir: str, parents: Column, number: str) -> DataFrame:
-    return orders.numbered(accepted_orders(spark, data_dir), parents, number).select("delivery_id", number, F.inline("taxLines"))
+    numbered = orders.numbered(accepted_orders(spark, data_dir), parents, number)
+    return numbered.select("delivery_id", number, F.inline("taxLines"))
 
 
 def order_line_taxes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,8 @@ def approx_purchase_quantiles(
     return estimates.purchase_quantiles(read_table(spark, data_dir, "invoices", market), percentiles)
 
 
-def approx_heavy_accounts(spark: SparkSession, data_dir: str, share: float = 0.002, market: str | None = None) -> DataFrame:
+def approx_heavy_accounts(
+    spark: SparkSession, data_dir: str, share: float = 0.002, market: str | None = None
+) -> DataFrame:
     """The accounts with an outsized share of their market's invoices, such as house accounts."""
     return estimates.heavy_accounts(read_table(spark, data_dir, "invoices", market), share)

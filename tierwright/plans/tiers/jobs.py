@@ -27,7 +27,8 @@ def tier_migration(
     spark: SparkSession, data_dir: str, last_review: str = LAST_REVIEW, market: str | None = None
 ) -> DataFrame:
     """Promotions, demotions and exits from each quarter-end review to the next."""
-    return tier_history.tier_migration(read_table(spark, data_dir, "kpi_history", market), parse_quarter_end(last_review))
+    past = read_table(spark, data_dir, "kpi_history", market)
+    return tier_history.tier_migration(past, parse_quarter_end(last_review))
 
 
 def tier_mix_projection(
@@ -57,11 +58,14 @@ def near_next_tier(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, calls: int = 10, market: str | None = None
 ) -> DataFrame:
     """A call list for each org unit: its active representatives who are closest to their next tier."""
-    *inputs, accounts, org_units = read_tables(spark, data_dir, *STANDING_INPUTS, "accounts", "org_units", market=market)
+    names = (*STANDING_INPUTS, "accounts", "org_units")
+    *inputs, accounts, org_units = read_tables(spark, data_dir, *names, market=market)
     return planning.near_next_tier(live.standing(*inputs, run_date), accounts, org_units, calls)
 
 
-def demotion_risk(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, market: str | None = None) -> DataFrame:
+def demotion_risk(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, market: str | None = None
+) -> DataFrame:
     """Active representatives on course to lose their tier, with the amount missing and the deadline."""
     names = (*STANDING_INPUTS, "kpi_snapshot", "campaign_calendar")
     *inputs, snapshot, calendar = read_tables(spark, data_dir, *names, market=market)

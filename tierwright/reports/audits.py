@@ -68,7 +68,10 @@ def late_invoice_tier_changes(invoices: DataFrame, calendar: DataFrame, tier_lad
         _by_quarter(invoices)
         .join(closes, ["dataset", "quarter_end"], "left")
         .groupBy(*BY_ACCOUNT, "quarter_end")
-        .agg(total(F.when(~is_late, F.col("awardsales"))).alias("on_time_sales"), total("awardsales").alias("all_sales"))
+        .agg(
+            total(F.when(~is_late, F.col("awardsales"))).alias("on_time_sales"),
+            total("awardsales").alias("all_sales"),
+        )
         .where("on_time_sales != all_sales")
     )
     graded = with_quarter_rungs(quarters, tier_ladder).select(

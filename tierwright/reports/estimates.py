@@ -58,5 +58,6 @@ def heavy_accounts(invoices: DataFrame, share: float) -> DataFrame:
         .groupBy("dataset")
         .agg(frequent.alias("frequent"), F.count("*").alias("market_invoices"))
     )
-    accounts = markets.select("dataset", F.inline("frequent").alias("accountnumber", "invoice_estimate"), "market_invoices")
+    counted = F.inline("frequent").alias("accountnumber", "invoice_estimate")
+    accounts = markets.select("dataset", counted, "market_invoices")
     return accounts.where(F.col("invoice_estimate") >= 0.75 * share * F.col("market_invoices"))

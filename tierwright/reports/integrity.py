@@ -42,7 +42,7 @@ def _report(rows: DataFrame, table: str, check: str | Column) -> DataFrame:
 
 
 def _account_findings(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """Judge each distinct number once, then fetch only the rows that carry a failing one."""
+    """Look up each distinct number once, then fetch only the rows that carry a failing one."""
     key = ["dataset", "number"]
     numbered = {
         name: tables[name].withColumn("number", F.coalesce(column, F.lit("")))
@@ -73,7 +73,8 @@ def _setting_findings(tables: dict[str, DataFrame]) -> list[DataFrame]:
 
     cycles = of_kpis(tables["kpi_snapshot"], Kpi.CURRENT_CYCLE).where("kpi_val_nr IS NOT NULL")
     with_cycle = cycles.selectExpr("dataset", "accountnumber AS number")
-    cycleless = accounts.withColumn("number", trimmed("accountnumber")).join(with_cycle, with_cycle.columns, "left_anti")
+    numbered = accounts.withColumn("number", trimmed("accountnumber"))
+    cycleless = numbered.join(with_cycle, with_cycle.columns, "left_anti")
     ungradable = cycles.withColumn("cycle_id", F.col("kpi_val_nr")).join(rungs, ["dataset", "cycle_id"], "left_anti")
 
     below = Window.partitionBy("dataset", "cycle_id").orderBy("rep_segment").rowsBetween(Window.unboundedPreceding, -1)

@@ -91,7 +91,11 @@ def discount_code_usage(orders: DataFrame) -> DataFrame:
     per_customer = (
         current.withColumn("code", F.explode("codes"))
         .groupBy(*code, "customer")
-        .agg(F.count("*").alias("orders"), F.sum("discount").alias("discount"), F.sum("grand_total").alias("grand_total"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("discount").alias("discount"),
+            F.sum("grand_total").alias("grand_total"),
+        )
     )
     return per_customer.groupBy(*code).agg(
         F.sum("orders").alias("order_count"),

@@ -169,15 +169,16 @@ def tier_crossing_times(invoices: DataFrame, tier_ladder: DataFrame, rows_per_ta
 
     An account with more invoices in a quarter than one task should sort is summed hour by hour.
     """
-    group = [*BY_ACCOUNT, "quarter_end"]
+    group, order = [*BY_ACCOUNT, "quarter_end"], ["invoicedate", "invoice_id"]
     posted = sales.invoiced_sales(invoices.where("invoicedate IS NOT NULL")).select(
-        *ACCOUNT, campaigns.quarter_end("campaign_index").alias("quarter_end"), "invoicedate", "invoice_id", "awardsales"
+        *ACCOUNT, campaigns.quarter_end("campaign_index").alias("quarter_end"), *order, "awardsales"
     )
     rows = posted.join(hot_keys(posted, group, rows_per_task), group, "left").distinct()
     hour = hour_number("invoicedate")
-    order = ["invoicedate", "invoice_id"]
     running = with_running_total(rows, group, order, "awardsales", hour, is_large=F.col("slices").isNotNull())
-    moment = F.struct(F.col("invoicedate").alias("reached_at"), "invoice_id", money("running_total").alias("running_total"))
+    moment = F.struct(
+        F.col("invoicedate").alias("reached_at"), "invoice_id", money("running_total").alias("running_total")
+    )
     crossings = (
         running.withColumn("cycle_id", campaigns.quarter("quarter_end"))
         .join(ladder_rungs(tier_ladder).where("threshold > 0"), ["dataset", "cycle_id"])

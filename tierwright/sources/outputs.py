@@ -51,18 +51,14 @@ LIVE_TIERS = Table(
     ACCOUNT,
 )
 LAST_PURCHASES = Table("last_purchases", record(_ACCOUNT, last_purchase=TIME, dormant_from=DATE), Mode.UPSERT, ACCOUNT)
-HOURLY_VOLUME = Table(
-    "hourly_order_volume",
-    record(
-        market_code=TEXT,
-        hour_start=TIME,
-        delivery_count=LONG,
-        reject_count=LONG,
-        high_priority_count=LONG,
-        late_count=LONG,
-    ),
+_HOUR = record(market_code=TEXT, hour_start=TIME)
+_VOLUMES = ["delivery_count", "reject_count", "high_priority_count", "late_count"]
+HOURLY_VOLUME = Table("hourly_order_volume", record(_HOUR, **dict.fromkeys(_VOLUMES, LONG)), Mode.UPSERT, _HOUR.names)
+VOLUME_SLICES = Table(
+    "order_volume_slices",
+    record(_HOUR, id_range=LONG, **dict.fromkeys(_VOLUMES, INT)),
     Mode.UPSERT,
-    ["market_code", "hour_start"],
+    [*_HOUR.names, "id_range"],
 )
 PAYMENT_EVENTS = Table("payment_events", record(_ORDER, sent_at=TIME, is_payment=FLAG), Mode.APPEND)
 ORDER_PAYMENTS = Table("order_payments", record(_ORDER, opened_at=TIME, paid_at=TIME), Mode.UPSERT, ORDER)

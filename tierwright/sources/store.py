@@ -112,8 +112,14 @@ class Store:
     def publish(self, changes: Mapping[Table, DataFrame | Written], **progress: Any) -> None:
         """Make all changes and the notes on progress visible at once. Upserted keys must not repeat."""
         written = map_concurrently(self.spark, lambda table: self._apply(table, changes[table]), changes)
-        folders = self.folders | {table.name: paths for table, paths in zip(changes, written)}
-        progress = self.progress | progress
+        self._commit({table.name: folders for table, folders in zip(changes, written)}, progress)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table as one folder, which reads without a join and which any Parquet reader can use."""
+        self._commit({table.name: [self.write(table, self.read(table)).folder]}, {})
+
+    def _commit(self, folders: dict[str, list[str]], progress: dict[str, Any]) -> None:
+        folders, progress = self.folders | folders, self.progress | progress
         text = json.dumps({"folders": folders, "progress": progress}, indent=2)
         self._files.create_text(_manifest(self.version + 1), text)
         self.version, self.folders, self.progress = self.version + 1, folders, progress
@@ -123,6 +129,9 @@ class Store:
         if table.mode is Mode.UPSERT and table in self._initial and not self.holds(table):
             rows = self.read_written(table, change) if isinstance(change, Written) else change
             change = upsert(self._initial[table], rows.select(*table.schema.names), table.key)
+        elif table.mode is Mode.UPSERT and table.partition_by and isinstance(change, DataFrame):
+            # Otherwise every task would leave a tiny file in every partition that the change touches.
+            change = change.hint("rebalance", table.partition_by)
         written = change if isinstance(change, Written) else self.write(table, change)
         if table.mode is Mode.REPLACE:
             return [written.folder]

@@ -14,7 +14,8 @@ from tierwright.streaming.runner import publish_batches
 
 def never_edited(snapshot: DataFrame) -> DataFrame:
     """A snapshot as the initial content of `EDITED_SNAPSHOT`."""
-    return snapshot.withColumns({name: F.lit(None).cast(EDITED_SNAPSHOT.schema[name].dataType) for name in EDIT_VERSION})
+    no_version = {name: F.lit(None).cast(EDITED_SNAPSHOT.schema[name].dataType) for name in EDIT_VERSION}
+    return snapshot.withColumns(no_version)
 
 
 def apply_edits(edits: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -11,9 +11,10 @@ from tierwright.functions import order_map
 from tierwright.functions.order_map import DEFAULTS, OrderDefaults
 from tierwright.functions.times import hour_number, hour_start, local_time
 from tierwright.operators import orders
+from tierwright.operators.merge import upsert
 from tierwright.operators.skew import join_lookup
 from tierwright.sources.documents import ORDER_DOCUMENT
-from tierwright.sources.outputs import HOURLY_VOLUME, ORDER_PAYMENTS, ORDER_QUARANTINE, PAYMENT_EVENTS
+from tierwright.sources.outputs import HOURLY_VOLUME, ORDER_PAYMENTS, ORDER_QUARANTINE, PAYMENT_EVENTS, VOLUME_SLICES
 from tierwright.sources.schemas import TEXT, record
 from tierwright.sources.store import Store, Table, Written
 from tierwright.streaming.runner import publish_batches, start, upsert_batches
@@ -25,6 +26,8 @@ PAYMENT_TERM = timedelta(days=1)
 UNPAID_STATUSES = ["pending", "authorized"]
 PAID_STATUS = "paid"
 
+# 1,024 delivery ids to a range.
+_ID_RANGE_BITS = 10
 _DOCUMENTS = "order_documents"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -49,28 +52,32 @@ def read_mapped(store: Store, rejected: bool = False) -> DataFrame:
 def track_volume(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `HOURLY_VOLUME` current: deliveries, rejects, rush orders and late arrivals per market and hour.
 
-    A redelivery may come at any distance, so every delivery id stays in the state. Payloads are reduced to
-    flags before that shuffle.
+    A redelivery may come at any distance, so the state remembers every delivery id. It holds them as sets, one
+    for each hour and range of ids. Repeats then vanish before the shuffle, no set can outgrow its range, and a
+    busy hour is spread over many tasks. An hour's totals are the sum of its `VOLUME_SLICES`.
     """
-    flags = orders.validated(deliveries).select(
-        "delivery_id",
-        "market_code",
-        hour_start("sent_at").alias("hour_start"),
-        (~orders.is_accepted()).alias("is_rejected"),
-        (orders.is_accepted() & order_map.is_rush()).alias("is_rush"),
-        (F.col("received_at") - F.col("sent_at") > F.lit(LATE_AFTER)).alias("is_late"),
+    counted_if = {
+        "delivery_count": F.lit(True),
+        "reject_count": ~orders.is_accepted(),
+        "high_priority_count": orders.is_accepted() & order_map.is_rush(),
+        "late_count": F.col("received_at") - F.col("sent_at") > F.lit(LATE_AFTER),
+    }
+    id_range = F.shiftright("delivery_id", _ID_RANGE_BITS)
+    place = {"hour_start": hour_start("sent_at"), "id_range": id_range}
+    slices = (
+        orders.project(orders.validated(deliveries), place | counted_if, "market_code")
+        .groupBy(*VOLUME_SLICES.key)
+        .agg(*(F.size(F.collect_set(F.when(F.col(name), F.col("delivery_id")))).alias(name) for name in counted_if))
     )
-    hours = (
-        flags.dropDuplicates(["delivery_id"])
-        .groupBy("market_code", "hour_start")
-        .agg(
-            F.count("*").alias("delivery_count"),
-            F.count_if("is_rejected").alias("reject_count"),
-            F.count_if("is_rush").alias("high_priority_count"),
-            F.count_if("is_late").alias("late_count"),
-        )
-    )
-    return upsert_batches(hours, store, HOURLY_VOLUME, every)
+
+    def changes_of(batch: DataFrame) -> dict[Table, DataFrame | Written]:
+        written, hour = store.write(VOLUME_SLICES, batch), HOURLY_VOLUME.key
+        changed = store.read_written(VOLUME_SLICES, written)
+        current = upsert(store.read(VOLUME_SLICES).join(changed, hour, "left_semi"), changed, VOLUME_SLICES.key)
+        totals = current.groupBy(*hour).agg(*(F.sum(name).alias(name) for name in counted_if))
+        return {VOLUME_SLICES: written, HOURLY_VOLUME: totals}
+
+    return publish_batches(slices, store, HOURLY_VOLUME.name, changes_of, every)
 
 
 def track_payments(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -87,7 +94,8 @@ def track_payments(deliveries: DataFrame, store: Store, every: str | None = None
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame | Written]:
         written = store.write(PAYMENT_EVENTS, batch.distinct())
         new = store.read_written(PAYMENT_EVENTS, written)
-        earlier = join_lookup(store.read(PAYMENT_EVENTS), new.select(*ORDER).distinct(), ORDER, ["sent_at"], "left_semi")
+        mentioned = new.select(*ORDER).distinct()
+        earlier = join_lookup(store.read(PAYMENT_EVENTS), mentioned, ORDER, spread_by=["sent_at"], how="left_semi")
         return {PAYMENT_EVENTS: written, ORDER_PAYMENTS: match_payments(earlier.unionByName(new))}
 
     return publish_batches(events, store, ORDER_PAYMENTS.name, changes_of, every)
