@@ -1,8 +1,7 @@
 """Comparing results with each other or with SQL run by DuckDB, and running jobs under adverse conditions."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -53,7 +52,9 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> Non
     for (name, kind), expected_kind in zip(result.dtypes, (str(kind).lower() for kind in expected.types)):
         if not kind.startswith(("array", "struct")):
             assert (name, kind) == (name, spark_names.get(expected_kind, expected_kind))
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "an empty result would prove nothing"
+    assert_same_rows(result, rows)
 
 
 def by_account(result: DataFrame, *columns: str) -> dict:
@@ -106,6 +107,4 @@ def stopped_at_publish(attempt: int, just_after: bool = False):
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -1,6 +1,7 @@
 """Models are judged on outcomes that they could not see, against the obvious rule of thumb."""
 
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from random import Random
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import delivery, frame, ladder, padded, purchase, write_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, without_broadcasts
 from tierwright import defaults
 from tierwright.domain import Campaign
 from tierwright.models import lapse, recommendations, sales_outlook
@@ -86,9 +87,11 @@ def assert_better_than(rule_of_thumb: pd.Series, outcome: pd.Series, score: pd.S
     assert ((score - outcome) ** 2).mean() < 0.85 * outcome.var(ddof=0)
 
 
+@pytest.mark.parametrize("planning", [nullcontext, without_broadcasts])
 @pytest.mark.parametrize("job", FACTS)
-def test_every_candidate_of_messy_tables_gets_a_prediction(spark, messy_dir, job):
-    result, facts = job(spark, messy_dir), run_sql(messy_dir, FACTS[job])
+def test_every_candidate_of_messy_tables_gets_a_prediction(spark, messy_dir, job, planning):
+    with planning(spark):
+        result, facts = job(spark, messy_dir), run_sql(messy_dir, FACTS[job])
     (prediction,) = {"score", "forecast_sales", "cluster_id"} & set(result.columns)
     predicted = result.where(f"{prediction} >= 0 AND NOT isnan({prediction})")
     assert_same_rows(predicted.select(*facts.columns), facts.fetchall())

@@ -23,20 +23,20 @@ def operators(plan: str) -> Counter:
     return Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, how):
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id > 1010 THEN id END AS account")
-    lookup = spark.range(2500).selectExpr("id AS account", "-id AS value")
+def test_a_hot_key_stays_spread_in_a_join_even_if_its_rows_are_copies(spark):
+    rows = spark.range(0, 3000, 1, 6).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id > 9 THEN id END AS key")
+    lookup = spark.range(2500).selectExpr("id AS key", "-id AS value")
     with without_broadcasts(spark), configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join_lookup(rows, lookup, ["account"], ["id"], how, rows_per_task=25)
-        assert_same_rows(joined, rows.join(lookup, "account", how))
-        tasks = joined.select("account", F.spark_partition_id()).collect()
-    assert max(Counter(task for account, task in tasks if account == 0).values()) < 350
+        joined = join_lookup(rows, lookup, ["key"], rows_per_task=25)
+        assert_same_rows(joined, rows.join(lookup, "key"))
+        tasks = joined.select("key", F.spark_partition_id()).collect()
+    assert max(Counter(task for key, task in tasks if key == 0).values()) < 200
 
 
-@pytest.mark.parametrize("rows_per_task", [1, 20])
-def test_crossings_are_the_same_when_accounts_are_summed_in_stretches(spark, messy_dir, rows_per_task):
+@pytest.mark.parametrize("rows_per_task", [10, 100])
+def test_crossings_are_the_same_when_accounts_are_summed_in_ranges(spark, messy_dir, rows_per_task):
     crossings = sales.tier_crossing_times(*read_tables(spark, messy_dir, "invoices", "tier_ladder"), rows_per_task)
+    assert "ordered-blocks" in " ".join(crossings.inputFiles())
     assert_matches_sql(crossings, messy_dir, statement("tier_crossing_times"))
 
 

@@ -75,4 +75,4 @@ def quarter_end(period: ColumnOrName) -> Column:
 
 def newcomer_cycle(period: ColumnOrName) -> Column:
     """The cycle of an account that starts selling in this campaign."""
-    return as_column(period) % 12 + FIRST_NEWCOMER_CYCLE
+    return F.pmod(period, F.lit(12)) + FIRST_NEWCOMER_CYCLE

@@ -14,8 +14,3 @@ def local_time(moment: datetime) -> Column:
 
 def hour_start(time: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
-
-
-def hour_number(time: ColumnOrName) -> Column:
-    """Whole hours since 1970."""
-    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)

@@ -58,7 +58,7 @@ def invoice_anomaly_scores(
         *_CELL, "level", "market_variance", "purchases", "offsets", "offset_squares", "cushion", "enddate", "is_known"
     )
     purchases = journal.where("invoiceamount IS NOT NULL")
-    return _scored(join_lookup(purchases, materialize(context, "purchase-context"), _CELL, ["invoice_id"]))
+    return _scored(join_lookup(purchases, materialize(context, "purchase-context"), _CELL))
 
 
 def _with_habits(cells: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _with_habits(cells: DataFrame) -> DataFrame:
     )
     account = Window.partitionBy(*BY_ACCOUNT)
     levels = materialize(levels, "campaign-levels")
-    return join_lookup(cells, levels, ["dataset", "campaign_index"], ["accountnumber"]).withColumns(
+    return join_lookup(cells, levels, ["dataset", "campaign_index"]).withColumns(
         {
             "purchases": F.sum("n").over(account),
             "offsets": F.expr("sum(sizes - n * level)").over(account),

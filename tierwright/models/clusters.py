@@ -39,7 +39,8 @@ def account_clusters(invoices: DataFrame, year: int, clusters: int, seed: int) -
     profiles = materialize(profiles, "buying-profiles")
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = _standardised(profiles).withColumn("features", array_to_vector("features"))
+    # K-means reads its input twice within one task, which a table allows and a sort-merge join does not.
+    points = materialize(_standardised(profiles), "buying-points").withColumn("features", array_to_vector("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points)
     values = [centre[MEASURES.index("amount")] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)
@@ -58,5 +59,5 @@ def _standardised(profiles: DataFrame) -> DataFrame:
         mean, spread = F.col(f"{measure}_mean"), F.col(f"{measure}_spread")
         coordinates.append(F.when(spread > _NO_SPREAD, (F.log1p(measure) - mean) / spread).otherwise(0))
     markets = materialize(profiles.groupBy("dataset").agg(*moments), "market-moments")
-    with_moments = join_lookup(profiles, markets, ["dataset"], spread_by=["accountnumber"])
+    with_moments = join_lookup(profiles, markets, ["dataset"])
     return with_moments.select(*ACCOUNT, *MEASURES, feature_array(coordinates))

@@ -1,12 +1,15 @@
 """Top lists, running totals and ranks that never sort a large group in one task."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierwright.functions.columns import ColumnOrName
 from tierwright.functions.money import or_zero
+from tierwright.operators.skew import ROWS_PER_TASK, split_hot
+from tierwright.sources.scratch import materialize
 
 # Width, in currency units, of the bands in which amounts are ranked: at most 100,000 distinct amounts.
 _BAND_WIDTH = 1000
@@ -25,47 +28,64 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
 def with_running_total(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[ColumnOrName],
+    order: Sequence[str],
     value: str,
-    block: Column,
-    is_large: Column | bool = True,
+    hot: DataFrame,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add `running_total`: the sum of `value` over the group's rows up to and including this one.
 
-    `block` is a whole number that never falls along `order`, and cuts a group into stretches. These are summed
-    independently, and each then starts from the total of those before it. Such groups also get their
-    `group_total`. A group for which `is_large` is false is summed in one piece instead. Neither `block` nor
-    the group's columns may be null.
+    Groups are summed in one piece, except those in `hot` (see `skew.hot_keys`). These are cut into even ranges
+    of `order`, which are written out because Spark draws the boundaries afresh each time it computes them.
     """
-    stretch = [*group, "block"]
-    rows = rows.withColumn("block", F.when(F.lit(is_large), block).otherwise(0))
-    # The join below makes Spark add these filters to one side. With them on both, the sides share their input.
-    for column in stretch:
-        rows = rows.where(F.col(column).isNotNull())
-    whole = Window.partitionBy(*group)
-    earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.where(F.lit(is_large))
-        .groupBy(*stretch)
-        .agg(F.sum(value).alias("subtotal"))
-        .withColumns({"carried": F.sum("subtotal").over(earlier), "group_total": F.sum("subtotal").over(whole)})
-        .drop("subtotal")
-    )
-    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.withColumn("running_total", F.sum(value).over(so_far))
-        .join(carried, stretch, "left")
-        .withColumn("running_total", or_zero("running_total") + or_zero("carried"))
-        .drop("block", "carried")
-    )
+
+    def in_one_piece(part: DataFrame) -> DataFrame:
+        return part.withColumn("running_total", or_zero(F.sum(value).over(_so_far(group, order))))
+
+    (hot_rows,) = hot.select(F.sum("count")).first()
+    if not hot_rows:
+        return in_one_piece(rows)
+    large, small = split_hot(rows, materialize(hot, "hot-groups"), group)
+    ranges = large.repartitionByRange(ceil(hot_rows / rows_per_task), *group, *order)
+    blocks = materialize(ranges.withColumn("block", F.spark_partition_id()), "ordered-blocks")
+    return in_one_piece(small).unionByName(_summed_by_block(blocks, group, order, value).drop("group_total"))
 
 
 def amount_distribution(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
     """One row per group and distinct amount: how many rows have it (`ties`) and how many `reach` it.
 
-    A row's rank from the top is ``reach - ties + 1``, among `group_total` rows.
+    A row's rank from the top is ``reach - ties + 1``, among `group_total` rows. No key or amount may be null.
     """
     counts = rows.groupBy(*group, amount).agg(F.count("*").alias("ties"))
-    band = F.floor(F.col(amount).cast("double") / -_BAND_WIDTH)
-    ranked = with_running_total(counts, group, [F.desc(amount)], "ties", band)
-    return ranked.withColumnRenamed("running_total", "reach")
+    bands = counts.withColumn("block", F.floor(F.col(amount).cast("double") / -_BAND_WIDTH))
+    return _summed_by_block(bands, group, [F.desc(amount)], "ties").withColumnRenamed("running_total", "reach")
+
+
+def _so_far(group: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _summed_by_block(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], value: str) -> DataFrame:
+    """`running_total` and `group_total` for rows whose `block` number never falls along `order`.
+
+    Blocks are summed independently, and each then starts from the total of those before it.
+    """
+    block = [*group, "block"]
+    # The join below makes Spark add these filters to one side. With them on both, the sides share their input.
+    rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in block))
+    subtotal = F.col("subtotal")
+    offsets = (
+        rows.groupBy(*block)
+        .agg(or_zero(F.sum(value)).alias("subtotal"))
+        .select(
+            *block,
+            (F.sum(subtotal).over(_so_far(group, ["block"])) - subtotal).alias("carried"),
+            F.sum(subtotal).over(Window.partitionBy(*group)).alias("group_total"),
+        )
+    )
+    return (
+        rows.withColumn("running_total", or_zero(F.sum(value).over(_so_far(block, order))))
+        .join(offsets, block)
+        .withColumn("running_total", F.col("running_total") + F.col("carried"))
+        .drop("block", "carried")
+    )

@@ -119,7 +119,8 @@ def with_recent_purchase(
     buyers = (
         with_inactivity_cutoff(invoices.where(is_purchase()), market_params, run_date)
         .where("invoicedate > cutoff")
-        .selectExpr("dataset", "invoiceaccount AS ledger_number", "true AS bought_recently")
-        .distinct()
+        .withColumnRenamed("invoiceaccount", "ledger_number")
+        .groupBy(*LEDGER_ACCOUNT)
+        .agg(F.lit(True).alias("bought_recently"))
     )
     return queue.join(buyers, LEDGER_ACCOUNT, "left").withColumn("bought_recently", holds("bought_recently"))

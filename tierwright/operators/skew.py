@@ -1,10 +1,12 @@
-"""Joins that stay balanced when one key, such as a house account, holds much of a table."""
+"""Keeping tasks even: size checks before broadcasts, and joins in which one key holds much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwright.sources.scratch import materialize
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 1_000_000
 # Bounds the list of hot keys, which is broadcast. A key that misses the list is still processed in full,
@@ -33,38 +35,36 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The keys too large for one task, each with the number of `slices` it needs, ready to broadcast."""
-    largest = (
+    """The keys with too many rows for one task, and their `count`. There are never too many to broadcast."""
+    return (
         rows.groupBy(*key)
         .count()
         .where(F.col("count") > rows_per_task)
         .orderBy(F.desc("count"), *key)
         .limit(MAX_HOT_KEYS)
     )
-    return F.broadcast(largest.select(*key, F.ceil(F.col("count") / rows_per_task).alias("slices")))
+
+
+def split_hot(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the `hot_keys`, and all other rows, without shuffling either."""
+    keys = F.broadcast(hot.select(*key))
+    return rows.join(keys, list(key), "left_semi"), rows.join(keys, list(key), "left_anti")
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Join skewed `rows` with a `lookup` that has few rows per key, in any way that keeps `rows` on the left.
+    """Inner join of skewed `rows` with a `lookup` that has few rows per key.
 
-    A lookup within the session's broadcast limit is broadcast. Beyond it, the rows of each hot key are
-    salted by a hash of `spread_by`, and only those keys' lookup rows are repeated for every salt.
+    A lookup within the session's broadcast limit is broadcast. Of a larger one only the rows of the hot keys
+    are, so those keys never move, and the remaining keys are joined by an even shuffle.
     """
     key = list(key)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows, key, rows_per_task)
-    slices = F.coalesce("slices", F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), slices))
-    repeated = lookup.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop("slices").join(repeated.drop("slices"), [*key, "salt"], how).drop("salt")
+        return rows.join(F.broadcast(lookup), key)
+    hot = materialize(hot_keys(rows, key, rows_per_task), "hot-keys")
+    (hot_rows, other_rows), (hot_lookup, _) = split_hot(rows, hot, key), split_hot(lookup, hot, key)
+    return other_rows.join(lookup, key).unionByName(hot_rows.join(F.broadcast(hot_lookup), key))
 
 
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:

@@ -61,7 +61,7 @@ def _account_findings(tables: dict[str, DataFrame]) -> list[DataFrame]:
     reports = []
     for name, (_, orphan, padding) in _ACCOUNT_LINKS.items():
         failing = suspects if padding else suspects.where("is_orphan")
-        rows = join_lookup(numbered[name], failing, key, spread_by=tables[name].columns)
+        rows = join_lookup(numbered[name], failing, key)
         reports.append(_report(rows, name, F.when(F.col("is_orphan"), orphan).otherwise(padding)))
     return reports
 

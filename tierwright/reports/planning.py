@@ -117,7 +117,7 @@ def ladder_optimization(
     graded = with_rungs(sellers, tier_ladder, F.lit(quarter_end.quarter)).withColumn("tier_now", ladder.grade("amount"))
     holder, reaches_now = F.col("official_tier") == F.col("tier"), holds(F.col("tier_now") >= F.col("tier"))
     effects = (
-        join_lookup(graded, materialize(proposals, "proposals"), ["dataset"], spread_by=["accountnumber"])
+        join_lookup(graded, materialize(proposals, "proposals"), ["dataset"])
         .groupBy(*proposals.columns)
         .agg(
             F.count_if(reaches_now).alias("reach_now"),

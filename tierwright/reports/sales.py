@@ -8,7 +8,6 @@ from tierwright.functions import campaigns
 from tierwright.functions.accounts import is_active, is_open_unit
 from tierwright.functions.cycles import CYCLE_LENGTH
 from tierwright.functions.money import money, total
-from tierwright.functions.times import hour_number
 from tierwright.operators import sales
 from tierwright.operators.hierarchy import unit_ancestors
 from tierwright.operators.population import accounts_in_units
@@ -167,15 +166,14 @@ def activity_spells(invoices: DataFrame, market_params: DataFrame) -> DataFrame:
 def tier_crossing_times(invoices: DataFrame, tier_ladder: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The invoice with which an account's running sales in a quarter first met each threshold.
 
-    An account with more invoices in a quarter than one task should sort is summed hour by hour.
+    An account with more invoices in a quarter than one task should sort is summed in several.
     """
     group, order = [*BY_ACCOUNT, "quarter_end"], ["invoicedate", "invoice_id"]
     posted = sales.invoiced_sales(invoices.where("invoicedate IS NOT NULL")).select(
         *ACCOUNT, campaigns.quarter_end("campaign_index").alias("quarter_end"), *order, "awardsales"
     )
-    rows = posted.join(hot_keys(posted, group, rows_per_task), group, "left").distinct()
-    hour = hour_number("invoicedate")
-    running = with_running_total(rows, group, order, "awardsales", hour, is_large=F.col("slices").isNotNull())
+    hot = hot_keys(posted, group, rows_per_task)
+    running = with_running_total(posted.distinct(), group, order, "awardsales", hot, rows_per_task)
     moment = F.struct(
         F.col("invoicedate").alias("reached_at"), "invoice_id", money("running_total").alias("running_total")
     )

@@ -4,7 +4,7 @@ Windows here run over one account's history, which has at most one row per campa
 already counted per tier.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierwright.domain import ACCOUNT, BY_ACCOUNT, MODEL_START, Campaign, Kpi
@@ -18,7 +18,7 @@ from tierwright.operators.population import normalize_accounts
 from tierwright.operators.sales import in_campaigns, in_valid_campaign, invoiced_sales
 
 
-def _in_time() -> Window:
+def _in_time() -> WindowSpec:
     return Window.partitionBy(*BY_ACCOUNT).orderBy("campaign_index")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tierwright.concurrency import map_concurrently
 from tierwright.operators.merge import latest_per_key, union_all, untouched, upsert
+from tierwright.operators.skew import spread_if_small
 from tierwright.sources.files import Folder
 from tierwright.sources.schemas import require_columns
 from tierwright.sources.scratch import new_folder
@@ -93,8 +94,10 @@ class Store:
         """Write the table's columns of the rows to a new folder."""
         require_columns(table.name, rows.schema, table.schema)
         folder = f"{table.name}/{uuid4().hex}"
-        writer = rows.select(*table.schema.names).write.options(**options)
-        writer.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
+        rows = rows.select(*table.schema.names)
+        if table.partition_by:
+            rows = spread_if_small(rows, table.partition_by)
+        rows.write.options(**options).parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         return Written(folder)
 
     def write_apart(self, rows: DataFrame, rejected: Column) -> tuple[Written, Written]:

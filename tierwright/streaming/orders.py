@@ -2,22 +2,23 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwright.domain import ORDER
 from tierwright.functions import order_map
 from tierwright.functions.order_map import DEFAULTS, OrderDefaults
-from tierwright.functions.times import hour_number, hour_start, local_time
+from tierwright.functions.times import hour_start, local_time
 from tierwright.operators import orders
-from tierwright.operators.merge import upsert
+from tierwright.operators.merge import union_all, upsert
 from tierwright.operators.skew import join_lookup
 from tierwright.sources.documents import ORDER_DOCUMENT
 from tierwright.sources.outputs import HOURLY_VOLUME, ORDER_PAYMENTS, ORDER_QUARANTINE, PAYMENT_EVENTS, VOLUME_SLICES
 from tierwright.sources.schemas import TEXT, record
+from tierwright.sources.scratch import materialize
 from tierwright.sources.store import Store, Table, Written
-from tierwright.streaming.runner import publish_batches, start, upsert_batches
+from tierwright.streaming.runner import publish_batches, start
 
 LATE_AFTER = timedelta(hours=1)
 PAYMENT_TERM = timedelta(days=1)
@@ -94,37 +95,23 @@ def track_payments(deliveries: DataFrame, store: Store, every: str | None = None
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame | Written]:
         written = store.write(PAYMENT_EVENTS, batch.distinct())
         new = store.read_written(PAYMENT_EVENTS, written)
-        mentioned = new.select(*ORDER).distinct()
-        earlier = join_lookup(store.read(PAYMENT_EVENTS), mentioned, ORDER, spread_by=["sent_at"], how="left_semi")
-        return {PAYMENT_EVENTS: written, ORDER_PAYMENTS: match_payments(earlier.unionByName(new))}
+        payments = store.read(PAYMENT_EVENTS).unionByName(new).where("is_payment")
+        return {PAYMENT_EVENTS: written, ORDER_PAYMENTS: _matched(_openings(new, store.read(ORDER_PAYMENTS)), payments)}
 
     return publish_batches(events, store, ORDER_PAYMENTS.name, changes_of, every)
 
 
-def match_payments(events: DataFrame) -> DataFrame:
-    """Per order that was ever unpaid: `opened_at`, and `paid_at`, the first payment from then on.
+def _openings(events: DataFrame, known: DataFrame) -> DataFrame:
+    """`opened_at` of each order that the events mention and that has ever been unpaid."""
+    mentioned = events.groupBy(*ORDER).agg(F.min(F.when(~F.col("is_payment"), F.col("sent_at"))).alias("unpaid_at"))
+    earliest = mentioned.join(known, ORDER, "left").select(*ORDER, F.least("opened_at", "unpaid_at").alias("opened_at"))
+    return materialize(earliest.where("opened_at IS NOT NULL"), "order-openings")
 
-    Within an hour only the first opening, the first payment and the first payment after that opening can
-    matter. Reducing to those first keeps an order with very many versions out of any single task.
-    """
-    sent_at, is_payment = F.col("sent_at"), F.col("is_payment")
-    hour = [*ORDER, "hour"]
-    hours = (
-        events.withColumn("hour", hour_number(sent_at))
-        .withColumn("opening", F.min(F.when(~is_payment, sent_at)).over(Window.partitionBy(*hour)))
-        .groupBy(*hour, "opening")
-        .agg(
-            F.min(F.when(is_payment, sent_at)).alias("first_payment"),
-            F.min(F.when(is_payment & (sent_at >= F.col("opening")), sent_at)).alias("payment_since"),
-        )
-    )
-    counted = F.when(F.col("first_payment") >= F.col("opened_at"), F.col("first_payment"))
-    return (
-        hours.withColumn("opened_at", F.min("opening").over(Window.partitionBy(*ORDER)))
-        .where("opened_at IS NOT NULL")
-        .groupBy(*ORDER, "opened_at")
-        .agg(F.min(F.coalesce(counted, "payment_since")).alias("paid_at"))
-    )
+
+def _matched(openings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add `paid_at`, the order's first payment at or after its opening."""
+    counted = join_lookup(payments, openings, ORDER).where("sent_at >= opened_at")
+    return union_all([openings, counted]).groupBy(*ORDER, "opened_at").agg(F.min("sent_at").alias("paid_at"))
 
 
 def with_payment_outcome(payments: DataFrame, now: datetime) -> DataFrame:
