@@ -12,7 +12,12 @@ def test_options_are_typed_like_the_parameters_of_the_job():
     command = "campaign_end_run --data-dir in --run-date 2023-04-02 --mailplans C D --out-dir out"
     parsed = build_parser(all_jobs()).parse_args(command.split())
     assert (parsed.run_date, parsed.mailplans) == (date(2023, 4, 2), ["C", "D"])
-    assert (parsed.campaign, parsed.out_dir) == ("2022-12", "out")
+    assert parsed.out_dir == "out" and "campaign" not in parsed
+
+
+def test_a_run_that_keeps_its_results_must_name_its_campaign_and_mail_plan():
+    with pytest.raises(SystemExit, match="also give --campaign and --mailplan"):
+        main(["campaign_review", "--data-dir", "in", "--out-dir", "out"])
 
 
 def test_a_job_runs_for_one_market_and_saves_its_result(spark, messy_dir, tmp_path, monkeypatch):

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import delivery, frame, ladder, padded, purchase, write_tables
+from tests.builders import booking, delivery, frame, ladder, padded, purchase, write_tables
 from tests.support import assert_same_rows, run_sql, without_broadcasts
 from tierwright import defaults
 from tierwright.domain import Campaign
@@ -72,6 +72,26 @@ def large_dir(sample_root):
     return str(sample_root / "sf0.1")
 
 
+@pytest.fixture(scope="module", params=["invented", "sample"])
+def sales_dir(request, large_dir, tmp_path_factory):
+    """Tables with habits to learn: accounts buy at their own pace and size for a while, in two currencies."""
+    if request.param == "sample":
+        return large_dir
+    random, invoices, booked, rates = Random(0), [], [], {"M1": 1, "M2": 8}
+    for number in range(2000):
+        market, pace, size = random.choice(list(rates)), random.uniform(5, 70), random.lognormvariate(4, 0.7)
+        day = random.uniform(0, 740)
+        last_day = min(day + random.expovariate(1 / 300), 745)
+        while day < last_day:
+            amount = f"{size * rates[market] * random.uniform(0.5, 1.5):.2f}"
+            when = datetime(2021, 1, 1) + timedelta(day)
+            invoices.append(purchase(len(invoices), number, when, amount, dataset=market))
+            booked.append(booking(number, f"{when:%Y-%m}", amount) | {"dataset": market})
+            day += random.expovariate(1 / pace)
+    rungs = [row | {"dataset": market} for market, rate in rates.items() for row in ladder(0, 100 * rate, 250 * rate)]
+    return write_tables(tmp_path_factory.mktemp("habits"), invoices=invoices, campaign_sales=booked, tier_ladder=rungs)
+
+
 def as_pandas(result) -> pd.DataFrame:
     return pd.DataFrame(result.collect(), columns=result.columns)
 
@@ -97,26 +117,26 @@ def test_every_candidate_of_messy_tables_gets_a_prediction(spark, messy_dir, job
     assert_same_rows(predicted.select(*facts.columns), facts.fetchall())
 
 
-def test_lapse_scores_beat_idle_days(spark, large_dir):
-    result = as_pandas(jobs.lapse_prediction(spark, large_dir))
+def test_lapse_scores_beat_idle_days(spark, sales_dir):
+    result = as_pandas(jobs.lapse_prediction(spark, sales_dir))
     assert_better_than(result.days_idle, result.lapsed, result.score)
 
 
-def test_newcomer_scores_beat_first_sales(spark, large_dir):
-    result = as_pandas(jobs.newcomer_tier_prediction(spark, large_dir))
+def test_newcomer_scores_beat_first_sales(spark, sales_dir):
+    result = as_pandas(jobs.newcomer_tier_prediction(spark, sales_dir))
     assert_better_than(result.first_sales, result.reached, result.score)
 
 
-def test_the_forecast_beats_repeating_last_quarter(spark, large_dir):
-    result = as_pandas(jobs.quarter_sales_forecast(spark, large_dir))
+def test_the_forecast_beats_repeating_last_quarter(spark, sales_dir):
+    result = as_pandas(jobs.quarter_sales_forecast(spark, sales_dir))
     forecast, previous, actual = (
         np.log1p(result[f"{kind}_sales"].astype(float)) for kind in ("forecast", "previous", "actual")
     )
     assert np.linalg.norm(forecast - actual) < 0.92 * np.linalg.norm(previous - actual)
 
 
-def test_clusters_are_tight_and_settled(spark, large_dir):
-    result = as_pandas(jobs.account_clusters(spark, large_dir))
+def test_clusters_are_tight_and_settled(spark, sales_dir):
+    result = as_pandas(jobs.account_clusters(spark, sales_dir))
     logs = np.log1p(result[["days_idle", "purchase_count", "amount"]].astype(float))
     points = logs.groupby(result.dataset).transform(lambda values: (values - values.mean()) / values.std(ddof=0))
     centres = points.groupby(result.cluster_id).mean()
@@ -208,7 +228,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 @pytest.mark.parametrize("max_broadcast_items", [100, 3])
 def test_customers_who_own_most_of_the_catalogue_get_what_is_left(spark, messy_dir, max_broadcast_items):
     orders = accepted_orders(spark, messy_dir)
-    result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5, 0, max_broadcast_items)
+    with without_broadcasts(spark):
+        result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5, 0, max_broadcast_items)
     checked_lists(result, shopping(spark, messy_dir)[0])
 
 

@@ -40,6 +40,16 @@ def test_crossings_are_the_same_when_accounts_are_summed_in_ranges(spark, messy_
     assert_matches_sql(crossings, messy_dir, statement("tier_crossing_times"))
 
 
+def test_spells_are_the_same_when_accounts_are_totalled_per_day(spark, messy_dir):
+    spells = sales.activity_spells(*read_tables(spark, messy_dir, "invoices", "market_params"), rows_per_task=8)
+    assert_matches_sql(spells, messy_dir, statement("activity_spells"))
+
+
+@pytest.mark.parametrize("name", ["activity_spells", "tier_crossing_times"])
+def test_invoices_of_ordinary_accounts_are_shuffled_once(spark, messy_dir, name):
+    assert operators(physical_plan(JOBS[name](spark, messy_dir)))["Exchange"] == 1
+
+
 def test_ranks_carry_over_from_band_to_band(spark):
     amounts = [-1000, "-0.01", 0, 0, "999.99", 1000, 1000, "1000.01", 5000]
     amounts += ["9999999999999999.98", "9999999999999999.99"]

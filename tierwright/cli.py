@@ -12,19 +12,31 @@ from tierwright.session import build_session
 
 _FORMATS = ["parquet", "orc", "json", "csv"]
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_HELP = {
+    "data_dir": "the folder of the source tables, or an output folder that stands in for it",
+    "out_dir": "the folder that keeps the job's tables and progress from run to run",
+    "arrivals_dir": "the folder in which new Parquet files appear",
+    "extract_dir": "the folder of the CSV extracts",
+    "export_dir": "the new folder for the documents",
+    "market": "only this market",
+}
+# Harmless defaults for a trial run, but never what a run that keeps its results should fall back on.
+_EXPLICIT_WITH_OUT_DIR = ("run_date", "campaign", "last_campaign", "mailplan", "mailplans")
+
+
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
-    kind, option = parameter.annotation, {}
+    kind = parameter.annotation
+    option = {"default": argparse.SUPPRESS, "required": parameter.default is parameter.empty}
     if get_origin(kind) is UnionType:
         (kind,) = set(get_args(kind)) - {NoneType}
     if get_origin(kind) is Sequence:
         (kind,), option["nargs"] = get_args(kind), "+"
-    if parameter.default is parameter.empty:
-        option["required"] = True
-    elif parameter.default is not None:
-        option |= {"default": parameter.default, "help": "default: %(default)s"}
-    return option | {"type": _READERS.get(kind, kind)}
+    default = "" if parameter.default in (None, parameter.empty) else f"(default: {parameter.default})"
+    return option | {"type": _READERS.get(kind, kind), "help": f"{_HELP.get(parameter.name, '')} {default}".strip()}
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -35,7 +47,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            command.add_argument(_flag(parameter.name), **_option(parameter))
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder, not the screen")
         command.add_argument("--format", choices=_FORMATS, default="parquet", help="the file format for --save")
     return parser
@@ -45,6 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     arguments = vars(build_parser(jobs).parse_args(argv))
     name, folder, file_format = (arguments.pop(option) for option in ("job", "save", "format"))
+    left_open = inspect.signature(jobs[name]).parameters.keys() - arguments.keys()
+    if "out_dir" in arguments and (missing := [_flag(each) for each in _EXPLICIT_WITH_OUT_DIR if each in left_open]):
+        raise SystemExit(f"tierwright {name}: with --out-dir, also give {' and '.join(missing)}")
     try:
         result = jobs[name](build_session(f"tierwright {name}"), **arguments)
     except ValueError as refusal:

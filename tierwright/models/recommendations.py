@@ -24,7 +24,7 @@ from tierwright.models import factor_math
 from tierwright.operators.merge import union_all
 from tierwright.operators.orders import current_versions
 from tierwright.operators.ranking import top_per_group
-from tierwright.operators.skew import join_lookup
+from tierwright.operators.skew import join_lookup, spread_if_small
 from tierwright.sources.scratch import materialize
 
 # Sent along with each task, so that executors need not have this package installed.
@@ -61,7 +61,7 @@ def recommend_items(
 
 def _score_small_catalogue(purchases: DataFrame, names: list[str], count: int, seed: int) -> DataFrame:
     catalogue = _catalogue(purchases, names)
-    customers = materialize(_bought_positions(purchases, catalogue), "customers")
+    customers = materialize(_bought_positions(spread_if_small(purchases, "customerAccount"), catalogue), "customers")
     vectors = np.random.default_rng(seed).normal(size=(len(names), factor_math.RANK)) / np.sqrt(factor_math.RANK)
     for _ in range(PASSES):
         parts = _with_vectors(
@@ -77,7 +77,7 @@ def _score_small_catalogue(purchases: DataFrame, names: list[str], count: int, s
 def _score_large_catalogue(purchases: DataFrame, items: DataFrame, count: int, seed: int, shard_size: int) -> DataFrame:
     customers = _numbered(purchases.select(*CUSTOMER).distinct(), "customer_id")
     items = _numbered(items, "item_id")
-    ratings = join_lookup(purchases.join(customers, CUSTOMER), items, ["itemId"], ["customer_id"])
+    ratings = join_lookup(purchases.join(customers, CUSTOMER), items, ["itemId"])
     model = ALS(
         rank=factor_math.RANK,
         maxIter=PASSES,

@@ -14,7 +14,8 @@ from tierwright.operators.settings import with_rungs
 from tierwright.sources.scratch import materialize
 
 TRAINING_QUARTERS = 3
-LOOK_BACK_CAMPAIGNS = 12
+LOOK_BACK_QUARTERS = 4
+_POSITIONS = ["first_campaign", "middle_campaign", "last_campaign"]
 # ln of the largest amount that money holds, so that no extrapolation can overflow it.
 _LARGEST_LOG_AMOUNT = 36
 
@@ -41,36 +42,32 @@ def quarter_forecast(campaign_sales: DataFrame, tier_ladder: DataFrame, known_th
 
 def _quarter_cases(campaign_sales: DataFrame, known_through: Campaign) -> DataFrame:
     """One row per quarter and account that sold in it, with the sales up to then and of the quarter after."""
-    first = known_through - (TRAINING_QUARTERS * CYCLE_LENGTH + LOOK_BACK_CAMPAIGNS - 1)
-    booked = booked_sales(in_campaigns(campaign_sales, first, known_through + CYCLE_LENGTH))
-    seen = booked.withColumn("quarters_ago", F.explode(F.lit(list(range(TRAINING_QUARTERS + 1))))).withColumn(
-        "age", known_through.index - F.col("quarters_ago") * CYCLE_LENGTH - F.col("campaign_index")
-    )
-    age = F.col("age")
-
-    def sold(newest: int, oldest: int) -> Column:
-        return money(F.greatest(F.sum(F.when(age.between(newest, oldest), F.col("awardsales"))), F.lit(0)))
-
-    cases = (
-        seen.where(age.between(-CYCLE_LENGTH, LOOK_BACK_CAMPAIGNS - 1))
-        .groupBy(*BY_ACCOUNT, "quarters_ago")
+    first = known_through - ((TRAINING_QUARTERS + LOOK_BACK_QUARTERS) * CYCLE_LENGTH - 1)
+    quarter_end, position = campaigns.quarter_end("campaign_index"), campaigns.position("campaign_index")
+    quarters = (
+        booked_sales(in_campaigns(campaign_sales, first, known_through + CYCLE_LENGTH))
+        .groupBy(*BY_ACCOUNT, ((known_through.index - quarter_end) / CYCLE_LENGTH).cast("int").alias("quarters_ago"))
         .agg(
-            sold(-3, -1).alias("actual_sales"),
-            sold(0, 2).alias("previous_sales"),
-            sold(0, 0).alias("last_campaign"),
-            sold(1, 1).alias("middle_campaign"),
-            sold(3, 5).alias("quarter_before"),
-            sold(0, LOOK_BACK_CAMPAIGNS - 1).alias("whole_year"),
-            # Bit n is set if something was booked n campaigns before the quarter's end.
-            F.expr("bit_or(if(age >= 0, 1 << age, 0))").alias("bookings"),
+            total("awardsales").alias("amount"),
+            *(F.sum(F.when(position == n, or_zero("awardsales"))).alias(name) for n, name in enumerate(_POSITIONS, 1)),
         )
     )
-    in_quarter, at_the_end = F.expr("bit_count(bookings & 7)"), F.expr("bookings & 1")
-    sizes = map(log_size, ("previous_sales", "last_campaign", "middle_campaign", "quarter_before", "whole_year"))
-    features = [*sizes, F.bit_count("bookings"), in_quarter, at_the_end, at_the_end * log_size("previous_sales")]
-    return cases.where(in_quarter > 0).select(
-        *ACCOUNT, "quarters_ago", "previous_sales", "actual_sales", feature_array(features)
+
+    def summed(value: Column | str, first_offset: int, last_offset: int) -> Column:
+        in_time = Window.partitionBy(*BY_ACCOUNT).orderBy(F.desc("quarters_ago"))
+        return F.greatest(F.sum(value).over(in_time.rangeBetween(first_offset, last_offset)), F.lit(0))
+
+    has_sold = [F.isnotnull(name).cast("int") for name in _POSITIONS]
+    sizes = ["amount", *_POSITIONS[1:], summed("amount", -1, -1), summed("amount", 1 - LOOK_BACK_QUARTERS, 0)]
+    regularity = [sum(has_sold), summed(sum(has_sold), 1 - LOOK_BACK_QUARTERS, 0), has_sold[-1]]
+    cases = quarters.select(
+        *ACCOUNT,
+        "quarters_ago",
+        money(F.greatest("amount", F.lit(0))).alias("previous_sales"),
+        money(summed("amount", 1, 1)).alias("actual_sales"),
+        feature_array([*map(log_size, sizes), *regularity, has_sold[-1] * log_size("amount")]),
     )
+    return cases.where(F.col("quarters_ago").between(0, TRAINING_QUARTERS))
 
 
 def newcomer_chances(

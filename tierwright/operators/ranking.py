@@ -1,14 +1,13 @@
 """Top lists, running totals and ranks that never sort a large group in one task."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierwright.functions.columns import ColumnOrName
 from tierwright.functions.money import or_zero
-from tierwright.operators.skew import ROWS_PER_TASK, split_hot
+from tierwright.operators.skew import ROWS_PER_TASK, HotKeys
 from tierwright.sources.scratch import materialize
 
 # Width, in currency units, of the bands in which amounts are ranked: at most 100,000 distinct amounts.
@@ -25,30 +24,32 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def with_running_total(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    hot: DataFrame,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Add `running_total`: the sum of `value` over the group's rows up to and including this one.
+def without_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Drop repeated rows, given an `order` that ends with their id. No group may be too large for a task.
 
-    Groups are summed in one piece, except those in `hot` (see `skew.hot_keys`). These are cut into even ranges
-    of `order`, which are written out because Spark draws the boundaries afresh each time it computes them.
+    Unlike `distinct` this costs no shuffle of its own when a window in the same order follows.
     """
+    is_copy = F.lag(order[-1]).over(Window.partitionBy(*group).orderBy(*order)) == F.col(order[-1])
+    return rows.withColumn("is_copy", is_copy).where("is_copy IS NOT TRUE").drop("is_copy")
+
 
-    def in_one_piece(part: DataFrame) -> DataFrame:
-        return part.withColumn("running_total", or_zero(F.sum(value).over(_so_far(group, order))))
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The distinct rows, each with the `running_total` of `value` over its group up to and including it.
 
-    (hot_rows,) = hot.select(F.sum("count")).first()
-    if not hot_rows:
-        return in_one_piece(rows)
-    large, small = split_hot(rows, materialize(hot, "hot-groups"), group)
-    ranges = large.repartitionByRange(ceil(hot_rows / rows_per_task), *group, *order)
+    `order` ends with the rows' id. A group too large for one task is cut into even ranges of that order, which
+    are written out because Spark draws their boundaries afresh each time it computes them.
+    """
+    hot = HotKeys(rows, group, rows_per_task)
+    large, small = hot.split(rows)
+    so_far = or_zero(F.sum(value).over(_so_far(group, order)))
+    totals = without_copies(small, group, order).withColumn("running_total", so_far)
+    if not hot:
+        return totals
+    ranges = large.distinct().repartitionByRange(hot.tasks_needed, *group, *order)
     blocks = materialize(ranges.withColumn("block", F.spark_partition_id()), "ordered-blocks")
-    return in_one_piece(small).unionByName(_summed_by_block(blocks, group, order, value).drop("group_total"))
+    return totals.unionByName(_summed_by_block(blocks, group, order, value).drop("group_total"))
 
 
 def amount_distribution(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:

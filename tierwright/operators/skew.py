@@ -1,12 +1,11 @@
 """Keeping tasks even: size checks before broadcasts, and joins in which one key holds much of a table."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.sources.scratch import materialize
-
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 1_000_000
 # Bounds the list of hot keys, which is broadcast. A key that misses the list is still processed in full,
@@ -34,21 +33,24 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else rows
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The keys with too many rows for one task, and their `count`. There are never too many to broadcast."""
-    return (
-        rows.groupBy(*key)
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"), *key)
-        .limit(MAX_HOT_KEYS)
-    )
+class HotKeys:
+    """The keys of a table that have too many rows for one task, found by one counting pass. False if none."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK):
+        counts = rows.groupBy(*key).count().where(F.col("count") > rows_per_task)
+        self._key = list(key)
+        self._largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+        self.tasks_needed = ceil(sum(self._largest["count"].to_pylist()) / rows_per_task)
 
+    def __bool__(self) -> bool:
+        return self.tasks_needed > 0
 
-def split_hot(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of the `hot_keys`, and all other rows, without shuffling either."""
-    keys = F.broadcast(hot.select(*key))
-    return rows.join(keys, list(key), "left_semi"), rows.join(keys, list(key), "left_anti")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all other rows, without shuffling either."""
+        if not self:
+            return rows.limit(0), rows
+        keys = F.broadcast(rows.sparkSession.createDataFrame(self._largest))
+        return rows.join(keys, self._key, "left_semi"), rows.join(keys, self._key, "left_anti")
 
 
 def join_lookup(
@@ -62,8 +64,8 @@ def join_lookup(
     key = list(key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key)
-    hot = materialize(hot_keys(rows, key, rows_per_task), "hot-keys")
-    (hot_rows, other_rows), (hot_lookup, _) = split_hot(rows, hot, key), split_hot(lookup, hot, key)
+    hot = HotKeys(rows, key, rows_per_task)
+    (hot_rows, other_rows), (hot_lookup, _) = hot.split(rows), hot.split(lookup)
     return other_rows.join(lookup, key).unionByName(hot_rows.join(F.broadcast(hot_lookup), key))
 
 
@@ -77,4 +79,4 @@ def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    return rows.repartition(cores, by) if estimated_bytes(rows) < smallest_split * cores // 2 else rows
+    return rows.repartition(cores, by) if estimated_bytes(rows) < smallest_split * cores // 4 else rows

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tierwright import defaults
 from tierwright.defaults import CLOSING_CAMPAIGN, MAILPLAN
-from tierwright.domain import HISTORY_KEY, MODEL_START, Campaign, Kpi
+from tierwright.domain import BY_ACCOUNT, HISTORY_KEY, MODEL_START, Campaign, Kpi
 from tierwright.operators import population, review
 from tierwright.operators.backfill import replay_closes
+from tierwright.operators.live import queued
 from tierwright.operators.merge import new_or_changed
 from tierwright.operators.sales import in_campaigns
+from tierwright.operators.skew import narrowed_to
 from tierwright.plans.inputs import close_inputs
 from tierwright.plans.kpi_runs import CLOSE_INPUTS, REFRESH_INPUTS, RESET_INPUTS, KpiRun
 from tierwright.sources.outputs import HISTORY, REPLAYED_HISTORY, SNAPSHOT
@@ -98,7 +100,8 @@ def campaign_review(
 ) -> DataFrame:
     """Close a campaign for a mail plan, store the results in snapshot and history, and return them.
 
-    With no mail plan nothing is closed: new and reappointed accounts are reset instead.
+    With `mailplan=None` nothing is closed, and new and reappointed accounts are reset instead; that is what
+    `reappointment_review` runs.
     """
     closing = Campaign.parse(campaign)
     run = KpiRun(spark, data_dir, RESET_INPUTS if mailplan is None else CLOSE_INPUTS, out_dir, market)
@@ -161,11 +164,16 @@ def campaign_end_run(
 
 
 def _changes_since_source(run: KpiRun, closed: str) -> DataFrame:
-    """History is compared only from the earliest campaign that a close or a reset can have written to."""
-    earliest = run.source("worklist").select(F.least(F.min("currcamp"), F.lit(closed))).scalar()
-    in_reach = F.col("campaign") >= earliest
+    """History is compared only where the run can have written: the closed campaign and each open one."""
+    queue, campaign = queued(run.source("worklist")), F.col("campaign")
+    is_open = (campaign != closed) & (campaign >= queue.select(F.min("currcamp")).scalar())
+
+    def in_reach(history: DataFrame) -> DataFrame:
+        resets = narrowed_to(history.where(is_open), queue, [*BY_ACCOUNT, "campaign"])
+        return history.where(campaign == closed).unionByName(resets)
+
     snapshot = new_or_changed(run.snapshot(), run.source(SNAPSHOT.name), SNAPSHOT.key)
-    history = new_or_changed(run.history().where(in_reach), run.source(HISTORY.name).where(in_reach), HISTORY.key)
+    history = new_or_changed(in_reach(run.history()), in_reach(run.source(HISTORY.name)), HISTORY.key)
     return snapshot.selectExpr(
         "'snapshot' AS store", *HISTORY_KEY, "kpi_val_nr AS kpi_value", "kpi_val_txt AS kpi_text"
     ).union(history.selectExpr("'history'", *HISTORY_KEY, "kpi_value", "kpi_log"))

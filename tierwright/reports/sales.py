@@ -10,10 +10,11 @@ from tierwright.functions.cycles import CYCLE_LENGTH
 from tierwright.functions.money import money, total
 from tierwright.operators import sales
 from tierwright.operators.hierarchy import unit_ancestors
+from tierwright.operators.merge import union_all
 from tierwright.operators.population import accounts_in_units
-from tierwright.operators.ranking import amount_distribution, with_running_total
+from tierwright.operators.ranking import amount_distribution, running_totals, without_copies
 from tierwright.operators.settings import ladder_rungs, with_inactivity_limit
-from tierwright.operators.skew import ROWS_PER_TASK, hot_keys
+from tierwright.operators.skew import ROWS_PER_TASK, HotKeys
 
 
 def trailing_sales(campaign_sales: DataFrame) -> DataFrame:
@@ -129,37 +130,39 @@ def newcomer_cohorts(campaign_sales: DataFrame, first_cohort: Campaign = MODEL_S
     )
 
 
-def activity_spells(invoices: DataFrame, market_params: DataFrame) -> DataFrame:
+def activity_spells(invoices: DataFrame, market_params: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each account's periods of buying, split wherever it paused for longer than its market allows.
 
-    A spell never ends within a day, so purchases are totalled per day first. Even a house account then has
-    only one row per day to put in order.
+    A spell never ends within a day. An account with too many purchases for one task is therefore totalled per
+    day first, and then has only one row per day to put in order.
     """
-    days = (
-        sales.dated_purchases(invoices)
-        .distinct()
-        .groupBy(*BY_ACCOUNT, F.to_date("invoicedate").alias("day"))
-        .agg(
-            F.min("invoicedate").alias("first_purchase"),
-            F.max("invoicedate").alias("last_purchase"),
-            F.count("*").alias("purchase_count"),
-            F.sum("invoiceamount").alias("amount"),
-        )
+    purchases = sales.dated_purchases(invoices).selectExpr(
+        *ACCOUNT,
+        "invoice_id",
+        "invoicedate AS first_purchase",
+        "invoicedate AS last_purchase",
+        "1L AS purchase_count",
+        "invoiceamount AS amount",
     )
-    in_time = Window.partitionBy(*BY_ACCOUNT).orderBy("day")
-    comebacks = F.count_if(F.col("pause") > F.col("limit_days")).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    combined = [
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("purchase_count").alias("purchase_count"),
+        total("amount").alias("amount"),
+    ]
+    frequent, others = HotKeys(purchases, BY_ACCOUNT, rows_per_task).split(purchases)
+    days = frequent.distinct().groupBy(*BY_ACCOUNT, F.to_date("first_purchase").alias("day")).agg(*combined)
+
+    order, day = ["first_purchase", "invoice_id"], F.to_date("first_purchase")
+    in_time = Window.partitionBy(*BY_ACCOUNT).orderBy(*order)
+    is_comeback = F.expr("pause > 0 AND pause > limit_days")
+    comebacks = F.count_if(is_comeback).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        with_inactivity_limit(days, market_params)
-        .withColumn("pause", F.datediff("day", F.lag("day").over(in_time)))
+        without_copies(with_inactivity_limit(union_all([others, days]), market_params), BY_ACCOUNT, order)
+        .withColumn("pause", F.datediff(day, F.lag(day).over(in_time)))
         .withColumn("spell_number", (comebacks + 1).cast("int"))
         .groupBy(*ACCOUNT, "spell_number")
-        .agg(
-            F.min("first_purchase").alias("first_purchase"),
-            F.max("last_purchase").alias("last_purchase"),
-            F.sum("purchase_count").alias("purchase_count"),
-            total("amount").alias("amount"),
-            F.min_by("pause", "day").alias("days_away"),
-        )
+        .agg(*combined, F.max(F.when(is_comeback, F.col("pause"))).alias("days_away"))
     )
 
 
@@ -172,8 +175,7 @@ def tier_crossing_times(invoices: DataFrame, tier_ladder: DataFrame, rows_per_ta
     posted = sales.invoiced_sales(invoices.where("invoicedate IS NOT NULL")).select(
         *ACCOUNT, campaigns.quarter_end("campaign_index").alias("quarter_end"), *order, "awardsales"
     )
-    hot = hot_keys(posted, group, rows_per_task)
-    running = with_running_total(posted.distinct(), group, order, "awardsales", hot, rows_per_task)
+    running = running_totals(posted, group, order, "awardsales", rows_per_task)
     moment = F.struct(
         F.col("invoicedate").alias("reached_at"), "invoice_id", money("running_total").alias("running_total")
     )
