@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tierwright import schemas
 from tierwright.domain import Kpi
-from tierwright.sources import schemas
 
 MARKET = "M1"
 NO_CAMPAIGN = "\x02"

@@ -10,8 +10,9 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwright.operators.skew import ROWS_PER_TASK_SETTING
+from tierwright.schemas import SOURCE_TABLES
 from tierwright.sources.files import Folder
-from tierwright.sources.schemas import SOURCE_TABLES
 
 NO_ROW = object()
 
@@ -85,9 +86,9 @@ def configured(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-def without_broadcasts(spark: SparkSession):
-    """Plan as if every table were too large to broadcast."""
-    return configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def as_if_huge(spark: SparkSession):
+    """Plan as if no table were small enough to broadcast, and twelve rows were too many for one task."""
+    return configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "12"})
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from tests.builders import frame, past_tiers
+from tests.builders import frame, past_tiers, write_tables
 from tests.support import assert_same_rows, run_sql
 from tierwright.domain import Campaign
 from tierwright.plans.audits.jobs import review_audit_sample, source_integrity_audit
@@ -36,6 +36,13 @@ def test_distinct_buyers_are_within_three_percent(spark, data_dir):
     assert estimates == pytest.approx(truth, rel=0.03, abs=1)
 
 
+def test_stored_sketches_stand_in_for_invoices_that_are_gone(spark, messy_dir, messy_rows, tmp_path):
+    whole = sales.approx_active_accounts(spark, messy_dir, out_dir=str(tmp_path / "out"))
+    recent = [row for row in messy_rows["invoices"] if (row["purpose"] or "") >= "2022-11" or row["invoice_id"] < 99]
+    recent_dir = write_tables(tmp_path / "in", invoices=recent)
+    assert_same_rows(sales.approx_active_accounts(spark, recent_dir, "2022-11", str(tmp_path / "out")), whole)
+
+
 def test_quantiles_are_actual_amounts_of_nearly_the_right_rank(spark, data_dir):
     exact = f"""
         SELECT dataset, campaign, list(invoiceamount)

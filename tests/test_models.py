@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import booking, delivery, frame, ladder, padded, purchase, write_tables
-from tests.support import assert_same_rows, run_sql, without_broadcasts
+from tests.support import as_if_huge, assert_same_rows, run_sql
 from tierwright import defaults
 from tierwright.domain import Campaign
 from tierwright.models import lapse, recommendations, sales_outlook
@@ -107,7 +107,7 @@ def assert_better_than(rule_of_thumb: pd.Series, outcome: pd.Series, score: pd.S
     assert ((score - outcome) ** 2).mean() < 0.85 * outcome.var(ddof=0)
 
 
-@pytest.mark.parametrize("planning", [nullcontext, without_broadcasts])
+@pytest.mark.parametrize("planning", [nullcontext, as_if_huge])
 @pytest.mark.parametrize("job", FACTS)
 def test_every_candidate_of_messy_tables_gets_a_prediction(spark, messy_dir, job, planning):
     with planning(spark):
@@ -228,7 +228,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 @pytest.mark.parametrize("max_broadcast_items", [100, 3])
 def test_customers_who_own_most_of_the_catalogue_get_what_is_left(spark, messy_dir, max_broadcast_items):
     orders = accepted_orders(spark, messy_dir)
-    with without_broadcasts(spark):
+    with as_if_huge(spark):
         result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5, 0, max_broadcast_items)
     checked_lists(result, shopping(spark, messy_dir)[0])
 

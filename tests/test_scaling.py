@@ -7,14 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import booking, frame
-from tests.support import assert_matches_sql, assert_same_rows, configured, physical_plan, without_broadcasts
+from tests.support import as_if_huge, assert_matches_sql, assert_same_rows, configured, physical_plan
 from tierwright.operators.hierarchy import unit_ancestors
-from tierwright.operators.ranking import amount_distribution
+from tierwright.operators.ranking import amount_distribution, running_totals
 from tierwright.operators.skew import join_lookup
 from tierwright.plans.catalog import all_jobs
 from tierwright.plans.statements import statement
-from tierwright.reports import sales
-from tierwright.sources.tables import read_tables
 
 JOBS = all_jobs()
 
@@ -26,23 +24,20 @@ def operators(plan: str) -> Counter:
 def test_a_hot_key_stays_spread_in_a_join_even_if_its_rows_are_copies(spark):
     rows = spark.range(0, 3000, 1, 6).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id > 9 THEN id END AS key")
     lookup = spark.range(2500).selectExpr("id AS key", "-id AS value")
-    with without_broadcasts(spark), configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join_lookup(rows, lookup, ["key"], rows_per_task=25)
+    with as_if_huge(spark), configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, lookup, ["key"])
         assert_same_rows(joined, rows.join(lookup, "key"))
         tasks = joined.select("key", F.spark_partition_id()).collect()
     assert max(Counter(task for key, task in tasks if key == 0).values()) < 200
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 100])
-def test_crossings_are_the_same_when_accounts_are_summed_in_ranges(spark, messy_dir, rows_per_task):
-    crossings = sales.tier_crossing_times(*read_tables(spark, messy_dir, "invoices", "tier_ladder"), rows_per_task)
-    assert "ordered-blocks" in " ".join(crossings.inputFiles())
-    assert_matches_sql(crossings, messy_dir, statement("tier_crossing_times"))
-
-
-def test_spells_are_the_same_when_accounts_are_totalled_per_day(spark, messy_dir):
-    spells = sales.activity_spells(*read_tables(spark, messy_dir, "invoices", "market_params"), rows_per_task=8)
-    assert_matches_sql(spells, messy_dir, statement("activity_spells"))
+def test_the_invoices_of_a_hot_account_are_summed_in_ranges_even_at_one_instant(spark):
+    rows = spark.range(600).selectExpr("id", "if(id < 400, -1, id) AS account", "0 AS time", "id % 7 - 2 AS amount")
+    with as_if_huge(spark):
+        totals = running_totals(rows.union(rows), ["account"], ["time", "id"], "amount")
+    expected = [(n, sum(k % 7 - 2 for k in range(0 if n < 400 else n, n + 1))) for n in range(600)]
+    assert_same_rows(totals.select("id", "running_total"), expected)
+    assert spark.read.parquet(*totals.inputFiles()).groupBy("block").count().where("count > 40").isEmpty()
 
 
 @pytest.mark.parametrize("name", ["activity_spells", "tier_crossing_times"])
@@ -79,13 +74,28 @@ def test_ancestors_of_long_chains_and_loops(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["account_scorecard", "campaign_review", "source_integrity_audit", "live_tier_stream", "order_payment_stream"],
+    [
+        "account_scorecard",
+        "achieved_sales",
+        "activity_spells",
+        "campaign_end_run",
+        "first_time_tier_manual",
+        "live_tier_stream",
+        "order_payment_stream",
+        "source_integrity_audit",
+        "tier_crossing_times",
+        "tier_reset",
+    ],
 )
-def test_results_are_the_same_when_nothing_may_be_broadcast(spark, messy_dir, name):
-    with without_broadcasts(spark):
-        result = JOBS[name](spark, messy_dir)
-        assert "Broadcast" not in physical_plan(result)
-        assert_matches_sql(result, messy_dir, statement(name))
+def test_results_are_the_same_on_the_paths_for_huge_tables(spark, messy_dir, name):
+    with as_if_huge(spark):
+        assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, statement(name))
+
+
+def test_no_table_is_broadcast_against_the_limit(spark, messy_dir):
+    with as_if_huge(spark):
+        for name in ("account_scorecard", "review_union", "unit_leaderboard", "invoice_campaign_tags"):
+            assert "Broadcast" not in physical_plan(JOBS[name](spark, messy_dir))
 
 
 @pytest.mark.parametrize("name", ["order_canonical", "order_lines", "order_taxes"])

@@ -7,11 +7,11 @@ import pytest
 
 from tests.builders import arrow_table, frame, purchase, stored, write_tables
 from tests.support import assert_same_rows, by_account, stopped_at_publish
-from tierwright.sources import schemas
+from tierwright import schemas
+from tierwright.schemas import SchemaError
+from tierwright.scratch import shared_folder
 from tierwright.sources.extracts import read_extracts, write_extracts
 from tierwright.sources.outputs import JOURNAL, JOURNAL_BY_MARKET, SNAPSHOT
-from tierwright.sources.schemas import SchemaError
-from tierwright.sources.scratch import shared_folder
 from tierwright.sources.store import MAX_FOLDERS, Store, open_store
 from tierwright.sources.tables import read_table
 

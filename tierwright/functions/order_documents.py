@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierwright import schemas
 from tierwright.functions.columns import holds
-from tierwright.sources import schemas
 
 
 @dataclass(frozen=True)

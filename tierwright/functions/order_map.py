@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tierwright import schemas
 from tierwright.functions.columns import ColumnOrName, as_column, holds
 from tierwright.functions.money import array_total, money, or_zero
 from tierwright.functions.order_documents import AMOUNT, QUANTITY, RATE, read_number
-from tierwright.sources import schemas
-from tierwright.sources.schemas import FRACTION, INT, TEXT, record
+from tierwright.schemas import FRACTION, INT, TEXT, record
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from tierwright.operators.population import normalize_accounts
 from tierwright.operators.sales import invoiced_sales
 from tierwright.operators.settings import with_campaign_end, with_quarter_rungs
 from tierwright.operators.skew import join_lookup
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 # An account's own habits are blended with this many average purchases of its market.
 PRIOR_PURCHASES = 3

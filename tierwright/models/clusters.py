@@ -12,7 +12,7 @@ from tierwright.functions.money import total
 from tierwright.models.fitting import feature_array
 from tierwright.operators.sales import dated_purchases
 from tierwright.operators.skew import join_lookup
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 MEASURES = ["days_idle", "purchase_count", "amount"]
 # A spread below this is rounding noise on a measure that is constant within its market.

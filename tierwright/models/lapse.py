@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierwright.domain import ACCOUNT, BY_ACCOUNT
 from tierwright.models.fitting import feature_array, with_chance
 from tierwright.operators.sales import dated_purchases
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 # How many earlier cuts are learned from, and how many horizons of purchases each of them looks back on.
 TRAINING_CUTS = 2

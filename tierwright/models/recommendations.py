@@ -25,7 +25,7 @@ from tierwright.operators.merge import union_all
 from tierwright.operators.orders import current_versions
 from tierwright.operators.ranking import top_per_group
 from tierwright.operators.skew import join_lookup, spread_if_small
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(factor_math)

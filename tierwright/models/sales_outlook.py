@@ -11,7 +11,7 @@ from tierwright.functions.money import money, or_zero, total
 from tierwright.models.fitting import feature_array, log_size, with_chance, with_estimate
 from tierwright.operators.sales import booked_sales, in_campaigns, sales_per_campaign
 from tierwright.operators.settings import with_rungs
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 TRAINING_QUARTERS = 3
 LOOK_BACK_QUARTERS = 4

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.domain import UNIT
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 
 def unit_ancestors(org_units: DataFrame) -> DataFrame:

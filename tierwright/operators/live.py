@@ -13,7 +13,7 @@ from tierwright.domain import ACCOUNT, LIVE_KPIS, SNAPSHOT_KEY, Kpi
 from tierwright.functions import campaigns, cycles, ladder
 from tierwright.functions.money import money, or_zero
 from tierwright.operators import sales
-from tierwright.operators.population import LEDGER_ACCOUNT, normalize_accounts
+from tierwright.operators.population import LEDGER_ACCOUNT, normalize_accounts, per_worklist_row
 from tierwright.operators.settings import with_campaign_end, with_inactivity_cutoff, with_rungs
 from tierwright.operators.snapshot import of_kpis, snapshot_rows, with_stored_kpis
 
@@ -80,17 +80,20 @@ def _result(rows: DataFrame, kpi: Kpi) -> DataFrame:
     return snapshot_rows(rows, [kpi]).drop("kpi_cd")
 
 
+@per_worklist_row
 def current_cycle(worklist: DataFrame, invoices: DataFrame, market_params: DataFrame, run_date: date) -> DataFrame:
     """Per worklist row, the evaluation cycle: a quarter, or a newcomer cycle if new or dormant."""
     return _result(with_current_cycle(queued(worklist), invoices, market_params, run_date), Kpi.CURRENT_CYCLE)
 
 
+@per_worklist_row
 def previous_cycle(worklist: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per worklist row, the cycle finished before the stored one. Newcomers have none."""
     rows = with_stored_kpis(queued(worklist), snapshot, Kpi.CURRENT_CYCLE)
     return _result(with_previous_cycle(rows), Kpi.PREVIOUS_CYCLE)
 
 
+@per_worklist_row
 def achieved_sales(
     worklist: DataFrame, snapshot: DataFrame, campaign_sales: DataFrame, invoices: DataFrame
 ) -> DataFrame:
@@ -100,22 +103,25 @@ def achieved_sales(
     return _result(_with_cycle_sales(rows, queue, campaign_sales, invoices), Kpi.ACHIEVED_SALES)
 
 
-def stored_progress(worklist: DataFrame, snapshot: DataFrame, tier_ladder: DataFrame) -> DataFrame:
+def _stored_progress(worklist: DataFrame, snapshot: DataFrame, tier_ladder: DataFrame) -> DataFrame:
     """Worklist rows with the tier progress of their stored cycle and stored sales."""
     rows = with_stored_kpis(queued(worklist), snapshot, Kpi.CURRENT_CYCLE, Kpi.ACHIEVED_SALES)
     return with_tier_progress(rows, tier_ladder)
 
 
+@per_worklist_row
 def achieved_tier(worklist: DataFrame, snapshot: DataFrame, tier_ladder: DataFrame) -> DataFrame:
     """Per worklist row, the tier that the stored sales earn."""
-    return _result(stored_progress(worklist, snapshot, tier_ladder), Kpi.ACHIEVED_TIER)
+    return _result(_stored_progress(worklist, snapshot, tier_ladder), Kpi.ACHIEVED_TIER)
 
 
+@per_worklist_row
 def next_tier_gap(worklist: DataFrame, snapshot: DataFrame, tier_ladder: DataFrame) -> DataFrame:
     """Per worklist row, what the stored sales lack to the next threshold."""
-    return _result(stored_progress(worklist, snapshot, tier_ladder), Kpi.NEXT_TIER_GAP)
+    return _result(_stored_progress(worklist, snapshot, tier_ladder), Kpi.NEXT_TIER_GAP)
 
 
+@per_worklist_row
 def next_tier_date(worklist: DataFrame, snapshot: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per worklist row, the day after the running cycle ends, as eight digits."""
     rows = with_stored_kpis(queued(worklist), snapshot, Kpi.CURRENT_CYCLE)
@@ -147,7 +153,7 @@ def touched_accounts(worklist: DataFrame, new_invoices: DataFrame) -> DataFrame:
     counts = new_invoices.groupBy(F.col("invoiceaccount").alias("ledger_number"), "dataset").agg(
         F.count("*").alias("new_invoices")
     )
-    return queued(worklist).join(counts, LEDGER_ACCOUNT).distinct()
+    return queued(worklist).distinct().join(counts, LEDGER_ACCOUNT)
 
 
 def refreshed_sales(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.operators.ranking import top_per_group
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 
 class RepeatedKeyError(ValueError):

@@ -1,5 +1,8 @@
 """Which accounts a run covers: the worklist, or the accounts of a mail plan."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from tierwright.domain import ACCOUNT, BY_ACCOUNT, UNIT, Kpi
 from tierwright.functions.accounts import is_active, is_open_unit, trimmed
 from tierwright.functions.columns import holds
 from tierwright.functions.cycles import is_newcomer_cycle, review_due
+from tierwright.operators.skew import HotKeys, fits_broadcast, join_lookup
 from tierwright.operators.snapshot import has_row, stored_kpis, with_stored_kpis
+from tierwright.scratch import materialize
 
 # Live sales are matched on the number exactly as the ledgers pad it; the KPI tables hold it trimmed.
 LEDGER_ACCOUNT = ["ledger_number", "dataset"]
@@ -18,6 +23,24 @@ def normalize_accounts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"ledger_number": F.col("accountnumber"), "accountnumber": trimmed("accountnumber")})
 
 
+def per_worklist_row(rule: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Protect a rule that answers every row of a worklist, its first argument, from floods of copies.
+
+    If an account is queued more often than one task should handle, the rule runs once per account and its
+    answers are handed out to the rows afterwards.
+    """
+
+    @wraps(rule)
+    def protected(worklist: DataFrame, *inputs, **options) -> DataFrame:
+        if fits_broadcast(worklist) or not HotKeys(worklist, BY_ACCOUNT):
+            return rule(worklist, *inputs, **options)
+        answers = materialize(rule(worklist.distinct(), *inputs, **options), rule.__name__)
+        rows = normalize_accounts(worklist).select(*BY_ACCOUNT)
+        return join_lookup(rows, answers, BY_ACCOUNT).select(*answers.columns)
+
+    return protected
+
+
 def accounts_in_units(accounts: DataFrame, org_units: DataFrame) -> DataFrame:
     """The accounts whose org unit exists, with the unit's key, `status` and `mailplan`."""
     placed = normalize_accounts(accounts).withColumnsRenamed({"grouplevel": "unitlevel", "groupcode": "levelcode"})

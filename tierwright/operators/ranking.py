@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tierwright.functions.columns import ColumnOrName
 from tierwright.functions.money import or_zero
-from tierwright.operators.skew import ROWS_PER_TASK, HotKeys
-from tierwright.sources.scratch import materialize
+from tierwright.operators.skew import HotKeys
+from tierwright.scratch import materialize
 
 # Width, in currency units, of the bands in which amounts are ranked: at most 100,000 distinct amounts.
 _BAND_WIDTH = 1000
@@ -33,15 +33,13 @@ def without_copies(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return rows.withColumn("is_copy", is_copy).where("is_copy IS NOT TRUE").drop("is_copy")
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """The distinct rows, each with the `running_total` of `value` over its group up to and including it.
 
     `order` ends with the rows' id. A group too large for one task is cut into even ranges of that order, which
     are written out because Spark draws their boundaries afresh each time it computes them.
     """
-    hot = HotKeys(rows, group, rows_per_task)
+    hot = HotKeys(rows, group)
     large, small = hot.split(rows)
     so_far = or_zero(F.sum(value).over(_so_far(group, order)))
     totals = without_copies(small, group, order).withColumn("running_total", so_far)

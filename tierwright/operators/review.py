@@ -27,6 +27,7 @@ from tierwright.operators.history import (
     with_prior_notes,
 )
 from tierwright.operators.live import queued
+from tierwright.operators.population import per_worklist_row
 from tierwright.operators.sales import review_window_sales
 from tierwright.operators.settings import with_rungs
 from tierwright.operators.snapshot import has_row, presence_column, stored_kpis, with_stored_kpis
@@ -200,6 +201,7 @@ def close_campaign(
     return decide(_with_review_ladder(rows, tier_ladder), decisions)
 
 
+@per_worklist_row
 def reset_newcomers(worklist: DataFrame, snapshot: DataFrame, *kpis: Kpi) -> DataFrame:
     """History rows that reset the KPIs, for each worklist row of a new or reappointed account."""
     cleared = [kpi for kpi in kpis if NEWCOMER_VALUES[kpi] is None]
@@ -207,6 +209,7 @@ def reset_newcomers(worklist: DataFrame, snapshot: DataFrame, *kpis: Kpi) -> Dat
     return decide(queued(worklist).join(stored, BY_ACCOUNT), [reset_decision(kpi) for kpi in kpis])
 
 
+@per_worklist_row
 def first_time_tier_manual(
     worklist: DataFrame, snapshot: DataFrame, history: DataFrame, model_start: Campaign = MODEL_START
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Award sales per account, from the invoice journal and from the sales booked at each close.
 
-Both tables are summed per account before they meet any other, so an account with a large part of all
-invoices costs a join no more than any other account.
+Both tables are summed per account before they are shuffled to meet any other, so an account with a large part
+of all invoices costs a join no more than any other account.
 """
 
 from datetime import date
@@ -17,7 +17,7 @@ from tierwright.functions.cycles import CYCLE_LENGTH, closed_window_start
 from tierwright.functions.money import total
 from tierwright.operators.population import LEDGER_ACCOUNT
 from tierwright.operators.settings import with_inactivity_cutoff
-from tierwright.operators.skew import narrowed_to
+from tierwright.operators.skew import fits_broadcast, narrowed_to
 
 OPEN_CAMPAIGN = [*LEDGER_ACCOUNT, "currcamp"]
 
@@ -82,16 +82,16 @@ def closed_sales_in_window(queue: DataFrame, campaign_sales: DataFrame) -> DataF
     windows = queue.select(*LEDGER_ACCOUNT, closed_window_start().alias("window_start"), "lastcampend")
     windows = windows.where("window_start IS NOT NULL")
     recent = campaign_sales.where(F.col("campaign") >= windows.select(F.min("window_start")).scalar())
-    booked = (
-        narrowed_to(recent.withColumnRenamed("accountnumber", "ledger_number"), windows, LEDGER_ACCOUNT)
-        .groupBy(*LEDGER_ACCOUNT, "campaign")
-        .agg(F.sum("awardsales").alias("amount"))
-    )
+    booked, windows = recent.withColumnRenamed("accountnumber", "ledger_number"), windows.distinct()
+    if fits_broadcast(windows):
+        windows = F.broadcast(windows)
+    else:
+        booked = booked.groupBy(*LEDGER_ACCOUNT, "campaign").agg(F.sum("awardsales").alias("awardsales"))
     return (
-        booked.join(windows.distinct(), LEDGER_ACCOUNT)
+        booked.join(windows, LEDGER_ACCOUNT)
         .where("campaign BETWEEN window_start AND lastcampend")
         .groupBy(*LEDGER_ACCOUNT)
-        .agg(total("amount").alias("closed_sales"))
+        .agg(total("awardsales").alias("closed_sales"))
     )
 
 

@@ -6,7 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
+# The session setting for the number of rows beyond which a key is spread over several tasks, and its default.
+ROWS_PER_TASK_SETTING = "spark.tierwright.rowsPerTask"
 ROWS_PER_TASK = 1_000_000
 # Bounds the list of hot keys, which is broadcast. A key that misses the list is still processed in full,
 # by one task, and holds less than 1/MAX_HOT_KEYS of the rows.
@@ -36,7 +37,8 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
 class HotKeys:
     """The keys of a table that have too many rows for one task, found by one counting pass. False if none."""
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK):
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
         counts = rows.groupBy(*key).count().where(F.col("count") > rows_per_task)
         self._key = list(key)
         self._largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
@@ -53,9 +55,7 @@ class HotKeys:
         return rows.join(keys, self._key, "left_semi"), rows.join(keys, self._key, "left_anti")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     """Inner join of skewed `rows` with a `lookup` that has few rows per key.
 
     A lookup within the session's broadcast limit is broadcast. Of a larger one only the rows of the hot keys
@@ -64,7 +64,7 @@ def join_lookup(
     key = list(key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key)
-    hot = HotKeys(rows, key, rows_per_task)
+    hot = HotKeys(rows, key)
     (hot_rows, other_rows), (hot_lookup, _) = hot.split(rows), hot.split(lookup)
     return other_rows.join(lookup, key).unionByName(hot_rows.join(F.broadcast(hot_lookup), key))
 

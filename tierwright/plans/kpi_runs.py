@@ -12,8 +12,8 @@ from tierwright.operators import live, review
 from tierwright.operators.merge import require_unique_key
 from tierwright.operators.population import mailplan_accounts
 from tierwright.operators.snapshot import snapshot_rows
+from tierwright.scratch import materialize
 from tierwright.sources.outputs import HISTORY, SNAPSHOT
-from tierwright.sources.scratch import materialize
 from tierwright.sources.store import Table, open_store
 from tierwright.sources.tables import in_market, read_tables
 

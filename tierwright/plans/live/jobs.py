@@ -9,8 +9,8 @@ from tierwright.defaults import LAST_REFRESH, RUN_DATE
 from tierwright.functions.times import local_time
 from tierwright.operators import live, snapshot
 from tierwright.plans.kpi_runs import REFRESH_INPUTS, STANDING_INPUTS, KpiRun
+from tierwright.scratch import materialize
 from tierwright.sources.outputs import SNAPSHOT
-from tierwright.sources.scratch import materialize
 from tierwright.sources.tables import read_table, read_tables
 
 

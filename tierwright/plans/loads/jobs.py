@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwright import schemas
 from tierwright.defaults import MARKET
 from tierwright.domain import REVIEW_KPIS
 from tierwright.operators import edits as manual
 from tierwright.operators.journal import with_reject_reason
 from tierwright.operators.merge import union_all
 from tierwright.operators.snapshot import of_kpis
-from tierwright.sources import outputs, schemas
+from tierwright.scratch import new_folder
+from tierwright.sources import outputs
 from tierwright.sources.extracts import read_extracts, write_extracts
 from tierwright.sources.outputs import EDIT_QUARANTINE, HISTORY, SNAPSHOT
-from tierwright.sources.scratch import new_folder
 from tierwright.sources.store import Store, open_store
 from tierwright.sources.tables import in_market, read_table, read_tables
 

@@ -12,9 +12,9 @@ from tierwright.functions.times import local_time
 from tierwright.operators import orders
 from tierwright.operators.merge import newer_than_stored, union_all
 from tierwright.plans.inputs import accepted_orders
+from tierwright.scratch import materialize, new_folder
 from tierwright.sources.documents import read_order_documents, write_order_documents
 from tierwright.sources.outputs import CURRENT_ORDERS, ORDER_QUARANTINE, RECOVERED_ORDERS, TYPED_ORDERS
-from tierwright.sources.scratch import materialize, new_folder
 from tierwright.sources.store import Store, open_store
 from tierwright.sources.tables import read_table
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.defaults import LAST_REVIEW
-from tierwright.domain import parse_quarter_end
+from tierwright.domain import Campaign, parse_quarter_end
 from tierwright.operators import journal
 from tierwright.reports import estimates, sales
 from tierwright.sources.outputs import BUYER_SKETCHES
@@ -57,10 +57,18 @@ def tier_crossing_times(spark: SparkSession, data_dir: str, market: str | None =
     return sales.tier_crossing_times(*read_tables(spark, data_dir, "invoices", "tier_ladder", market=market))
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each campaign's buyers, and estimate distinct buyers per period from the sketches."""
+def approx_active_accounts(
+    spark: SparkSession, data_dir: str, since: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Store a sketch of each campaign's buyers, and estimate distinct buyers per period from the sketches.
+
+    With `since`, only that campaign and later ones are sketched anew, and the store supplies the earlier ones.
+    """
+    invoices = read_table(spark, data_dir, "invoices")
+    if since is not None:
+        invoices = invoices.where(invoices["purpose"] >= str(Campaign.parse(since)))
     store = open_store(spark, data_dir, out_dir)
-    store.publish({BUYER_SKETCHES: estimates.buyer_sketches(read_table(spark, data_dir, "invoices"))})
+    store.publish({BUYER_SKETCHES: estimates.buyer_sketches(invoices)})
     return estimates.active_accounts(store.read(BUYER_SKETCHES))
 
 

@@ -10,8 +10,8 @@ from tierwright.operators.population import normalize_accounts
 from tierwright.operators.settings import with_inactivity_limit
 from tierwright.operators.skew import join_lookup
 from tierwright.operators.snapshot import of_kpis
-from tierwright.sources.schemas import SOURCE_TABLES
-from tierwright.sources.scratch import materialize
+from tierwright.schemas import SOURCE_TABLES
+from tierwright.scratch import materialize
 
 # The tables that name accounts: the column with the number, then the checks for a number that matches no
 # account and for one that matches only when trimmed. Padding matters where live sales are looked up.

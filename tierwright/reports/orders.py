@@ -12,7 +12,7 @@ from tierwright.functions import order_documents, order_map
 from tierwright.functions.money import array_total, money, total
 from tierwright.operators.orders import current_versions
 from tierwright.operators.ranking import top_per_group
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 
 def _currency() -> Column:

@@ -18,7 +18,7 @@ from tierwright.operators.ranking import amount_distribution, top_per_group
 from tierwright.operators.settings import ladder_rungs, with_rungs
 from tierwright.operators.skew import join_lookup
 from tierwright.operators.snapshot import with_stored_kpis
-from tierwright.sources.scratch import materialize
+from tierwright.scratch import materialize
 
 # For each tier, the percentage of selling accounts that is planned to reach it or a better one.
 PLANNED_MIX = {2: 60, 3: 35, 4: 15, 5: 5, 6: 1}

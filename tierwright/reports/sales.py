@@ -14,7 +14,7 @@ from tierwright.operators.merge import union_all
 from tierwright.operators.population import accounts_in_units
 from tierwright.operators.ranking import amount_distribution, running_totals, without_copies
 from tierwright.operators.settings import ladder_rungs, with_inactivity_limit
-from tierwright.operators.skew import ROWS_PER_TASK, HotKeys
+from tierwright.operators.skew import HotKeys
 
 
 def trailing_sales(campaign_sales: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def newcomer_cohorts(campaign_sales: DataFrame, first_cohort: Campaign = MODEL_S
     )
 
 
-def activity_spells(invoices: DataFrame, market_params: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def activity_spells(invoices: DataFrame, market_params: DataFrame) -> DataFrame:
     """Each account's periods of buying, split wherever it paused for longer than its market allows.
 
     A spell never ends within a day. An account with too many purchases for one task is therefore totalled per
@@ -150,7 +150,7 @@ def activity_spells(invoices: DataFrame, market_params: DataFrame, rows_per_task
         F.sum("purchase_count").alias("purchase_count"),
         total("amount").alias("amount"),
     ]
-    frequent, others = HotKeys(purchases, BY_ACCOUNT, rows_per_task).split(purchases)
+    frequent, others = HotKeys(purchases, BY_ACCOUNT).split(purchases)
     days = frequent.distinct().groupBy(*BY_ACCOUNT, F.to_date("first_purchase").alias("day")).agg(*combined)
 
     order, day = ["first_purchase", "invoice_id"], F.to_date("first_purchase")
@@ -166,7 +166,7 @@ def activity_spells(invoices: DataFrame, market_params: DataFrame, rows_per_task
     )
 
 
-def tier_crossing_times(invoices: DataFrame, tier_ladder: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def tier_crossing_times(invoices: DataFrame, tier_ladder: DataFrame) -> DataFrame:
     """The invoice with which an account's running sales in a quarter first met each threshold.
 
     An account with more invoices in a quarter than one task should sort is summed in several.
@@ -175,7 +175,7 @@ def tier_crossing_times(invoices: DataFrame, tier_ladder: DataFrame, rows_per_ta
     posted = sales.invoiced_sales(invoices.where("invoicedate IS NOT NULL")).select(
         *ACCOUNT, campaigns.quarter_end("campaign_index").alias("quarter_end"), *order, "awardsales"
     )
-    running = running_totals(posted, group, order, "awardsales", rows_per_task)
+    running = running_totals(posted, group, order, "awardsales")
     moment = F.struct(
         F.col("invoicedate").alias("reached_at"), "invoice_id", money("running_total").alias("running_total")
     )

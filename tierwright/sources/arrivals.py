@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwright.sources.schemas import SOURCE_TABLES
+from tierwright.schemas import SOURCE_TABLES
 from tierwright.sources.store import Store, Table
 from tierwright.sources.tables import read_table, table_path
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.functions.order_map import CANONICAL_ORDER
-from tierwright.sources.schemas import LONG, record, require_columns
+from tierwright.schemas import LONG, record, require_columns
 
 ORDER_DOCUMENT = record(record(delivery_id=LONG), CANONICAL_ORDER)
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql.types import BinaryType
 
+from tierwright import schemas
 from tierwright.domain import ACCOUNT, HISTORY_KEY, ORDER, SNAPSHOT_KEY
 from tierwright.functions.order_documents import TYPED_DETAIL
 from tierwright.functions.order_map import CANONICAL_ORDER
-from tierwright.sources import schemas
-from tierwright.sources.schemas import AMOUNT, DATE, FLAG, INT, LONG, TEXT, TIME, record
+from tierwright.schemas import AMOUNT, DATE, FLAG, INT, LONG, TEXT, TIME, record
 from tierwright.sources.store import Mode, Table
 
 _ACCOUNT = record(dataset=TEXT, accountnumber=TEXT)
@@ -28,7 +28,9 @@ JOURNAL = Table("invoice_journal", schemas.INVOICES, Mode.APPEND)
 INVOICE_QUARANTINE = Table("invoice_quarantine", record(schemas.INVOICES, reject_reason=TEXT), Mode.APPEND)
 JOURNAL_BY_MARKET = Table("journal_by_market", schemas.INVOICES, partition_by="dataset")
 FINDINGS = Table("integrity_findings", record(dataset=TEXT, check_name=TEXT, source_table=TEXT, source_row=TEXT))
-BUYER_SKETCHES = Table("buyer_sketches", record(dataset=TEXT, campaign=TEXT, buyers=BinaryType()))
+BUYER_SKETCHES = Table(
+    "buyer_sketches", record(dataset=TEXT, campaign=TEXT, buyers=BinaryType()), Mode.UPSERT, ["dataset", "campaign"]
+)
 
 TYPED_ORDERS = Table(
     "typed_orders", record(delivery_id=LONG, market_code=TEXT, sent_at=TIME, received_at=TIME, detail=TYPED_DETAIL)

@@ -19,9 +19,9 @@ from pyspark.sql.types import StructType
 from tierwright.concurrency import map_concurrently
 from tierwright.operators.merge import latest_per_key, union_all, untouched, upsert
 from tierwright.operators.skew import spread_if_small
+from tierwright.schemas import require_columns
+from tierwright.scratch import new_folder
 from tierwright.sources.files import Folder
-from tierwright.sources.schemas import require_columns
-from tierwright.sources.scratch import new_folder
 
 # A table with more folders than this is consolidated by the write that exceeds the number.
 MAX_FOLDERS = 8
@@ -96,6 +96,7 @@ class Store:
         folder = f"{table.name}/{uuid4().hex}"
         rows = rows.select(*table.schema.names)
         if table.partition_by:
+            # Otherwise a single task would write the partitions of a small table one after another.
             rows = spread_if_small(rows, table.partition_by)
         rows.write.options(**options).parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         return Written(folder)

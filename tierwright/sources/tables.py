@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.concurrency import map_concurrently
+from tierwright.schemas import SOURCE_TABLES, require_columns
 from tierwright.sources.outputs import HISTORY, SNAPSHOT
-from tierwright.sources.schemas import SOURCE_TABLES, require_columns
 from tierwright.sources.store import SOURCE_DIR, Store
 
 

@@ -12,8 +12,8 @@ from tierwright.functions.columns import holds
 from tierwright.operators import live, sales
 from tierwright.operators.settings import with_inactivity_limit
 from tierwright.operators.snapshot import with_stored_kpis
+from tierwright.scratch import materialize
 from tierwright.sources.outputs import LAST_PURCHASES, LIVE_TIERS
-from tierwright.sources.scratch import materialize
 from tierwright.sources.store import Store
 from tierwright.streaming.runner import upsert_batches
 

@@ -13,10 +13,10 @@ from tierwright.functions.times import hour_start, local_time
 from tierwright.operators import orders
 from tierwright.operators.merge import union_all, upsert
 from tierwright.operators.skew import join_lookup
+from tierwright.schemas import TEXT, record
+from tierwright.scratch import materialize
 from tierwright.sources.documents import ORDER_DOCUMENT
 from tierwright.sources.outputs import HOURLY_VOLUME, ORDER_PAYMENTS, ORDER_QUARANTINE, PAYMENT_EVENTS, VOLUME_SLICES
-from tierwright.sources.schemas import TEXT, record
-from tierwright.sources.scratch import materialize
 from tierwright.sources.store import Store, Table, Written
 from tierwright.streaming.runner import publish_batches, start
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tierwright.sources.scratch import is_local
+from tierwright.scratch import is_local
 from tierwright.sources.store import Store, Table, Written
 
 # No row is ever dropped for being late, so state never expires. It belongs on disk, not on the heap.
