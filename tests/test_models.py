@@ -15,6 +15,7 @@ from tests.support import as_if_huge, assert_same_rows, run_sql
 from tierwright import defaults
 from tierwright.domain import Campaign
 from tierwright.models import lapse, recommendations, sales_outlook
+from tierwright.models.fitting import with_chance
 from tierwright.operators.orders import accepted, current_versions
 from tierwright.plans.inputs import accepted_orders
 from tierwright.plans.learning import jobs
@@ -146,6 +147,24 @@ def test_clusters_are_tight_and_settled(spark, sales_dir):
     assert distances[result.index, result.cluster_id].sum() < 0.3 * (points.to_numpy() ** 2).sum()
 
 
+@pytest.mark.parametrize(
+    ("examples", "features", "outcome", "chances"),
+    [
+        (0, "array(1, id)", "true", [0.5, 0.5]),
+        (4, "array(1, id)", "id = 0", [0.25, 0.25]),
+        (100, "array(1, id)", "false", [0, 0]),
+        (100, "array(1, 7)", "id < 10", [0.1, 0.1]),
+        (100, "array(1, id % 2)", "id % 2 = 1", [0, 1]),
+    ],
+)
+def test_too_little_to_learn_from_still_gives_a_chance(spark, examples, features, outcome, chances):
+    def cases(count):
+        return spark.range(count).selectExpr(f"CAST({features} AS array<double>) AS features", f"{outcome} AS outcome")
+
+    scored = with_chance(cases(2), cases(examples), "outcome", "chance")
+    assert [row.chance for row in scored.collect()] == pytest.approx(chances, abs=0.01)
+
+
 def test_nothing_after_the_cut_off_moves_a_prediction(spark, sample_root):
     data_dir = str(sample_root / "sf0.01")
     invoices, booked, rungs = read_tables(spark, data_dir, "invoices", "campaign_sales", "tier_ladder")

@@ -18,7 +18,7 @@ def _tenure() -> Column:
     return F.col("loatoassign")
 
 
-def _in_first_cycle() -> Column:
+def in_first_cycle() -> Column:
     return _tenure().between(0, CYCLE_LENGTH - 1)
 
 
@@ -36,7 +36,7 @@ def current_cycle(cutoff: ColumnOrName, bought_recently: ColumnOrName) -> Column
     dormant = holds(F.col("lastinvoice") <= as_column(cutoff))
     established = ~dormant & (is_active() | as_column(bought_recently))
     return (
-        F.when(_in_first_cycle(), campaigns.newcomer_cycle(now - _tenure()))
+        F.when(in_first_cycle(), campaigns.newcomer_cycle(now - _tenure()))
         .when(established, campaigns.quarter(now))
         .otherwise(campaigns.newcomer_cycle(now))
     )
@@ -53,7 +53,7 @@ def previous_cycle(cycle: ColumnOrName) -> Column:
 
 def starts_over(cycle: ColumnOrName) -> Column:
     """Whether an account past its first campaigns is back in a newcomer cycle, which begins now."""
-    return holds(is_newcomer_cycle(cycle)) & ~holds(_in_first_cycle())
+    return holds(is_newcomer_cycle(cycle)) & ~holds(in_first_cycle())
 
 
 def closed_window_start() -> Column:
@@ -62,14 +62,19 @@ def closed_window_start() -> Column:
     Null while the cycle is in its first campaign.
     """
     closed_in_quarter = campaigns.position(campaigns.index("lastcampend")) % CYCLE_LENGTH
-    closed = F.when(_in_first_cycle(), _tenure()).otherwise(closed_in_quarter)
+    closed = F.when(in_first_cycle(), _tenure()).otherwise(closed_in_quarter)
     return F.when(closed == 1, F.col("lastcampend")).when(closed == 2, campaigns.shift("lastcampend", -1))
 
 
+def sales_window_start(cycle: ColumnOrName) -> Column:
+    """The earliest closed campaign that counts toward the running cycle, or null if none does."""
+    return F.when(~starts_over(cycle), closed_window_start())
+
+
 def campaigns_left(cycle: ColumnOrName) -> Column:
     """How many campaigns of the running cycle come after the open one."""
     place_in_cycle = (
-        F.when(_in_first_cycle(), _tenure() + 1)
+        F.when(in_first_cycle(), _tenure() + 1)
         .when(is_newcomer_cycle(cycle), 1)
         .otherwise(campaigns.position(campaigns.index("currcamp")))
     )

@@ -44,10 +44,20 @@ def with_estimate(rows: DataFrame, examples: DataFrame, outcome: ColumnOrName, n
 def _with_prediction(
     rows: DataFrame, examples: DataFrame, outcome: ColumnOrName, name: str, estimator: Estimator, uninformed: float
 ) -> DataFrame:
-    vectors = array_to_vector("features")
-    examples = examples.select(vectors.alias("features"), as_column(outcome).cast("double").alias("label"))
-    count, average, varies = examples.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()
-    if count < MIN_EXAMPLES or not varies:
-        return rows.withColumn(name, F.lit(uninformed if average is None else average))
-    model = estimator.fit(examples).setPredictionCol(name)
-    return model.transform(rows.withColumn("features", vectors))
+    """Features that never vary are left out: they teach nothing and would make the equations singular."""
+    examples = examples.select("features", as_column(outcome).cast("double").alias("label"))
+    columns = sorted(
+        examples.select(F.posexplode(F.array_append("features", F.col("label"))).alias("position", "value"))
+        .groupBy("position")
+        .agg(F.expr("count(*) AS examples"), F.expr("avg(value) AS mean"), F.expr("min(value) < max(value) AS varies"))
+        .collect()
+    )
+    if not columns:
+        return rows.withColumn(name, F.lit(uninformed))
+    *features, label = columns
+    varying = [F.col("features")[feature.position] for feature in features if feature.varies]
+    if label.examples < MIN_EXAMPLES or not (label.varies and varying):
+        return rows.withColumn(name, F.lit(label.mean))
+    vector = array_to_vector(F.array(*varying))
+    model = estimator.fit(examples.withColumn("features", vector)).setPredictionCol(name)
+    return model.transform(rows.withColumn("features", vector))

@@ -1,10 +1,12 @@
 """Checks to run before a close, and on the closes of the past."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwright.defaults import LAST_CLOSED_CAMPAIGN, LAST_REVIEW
+from tierwright.defaults import LAST_CLOSED_CAMPAIGN, LAST_REVIEW, RUN_DATE
 from tierwright.domain import Campaign
-from tierwright.reports import audits, integrity
+from tierwright.reports import audits, integrity, live_audits
 from tierwright.sources.outputs import FINDINGS
 from tierwright.sources.store import open_store
 from tierwright.sources.tables import read_table, read_tables
@@ -33,6 +35,25 @@ def audit_note_check(spark: SparkSession, data_dir: str, market: str | None = No
     return audits.audit_note_check(read_table(spark, data_dir, "kpi_history", market))
 
 
+def tier_override_check(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+    """The quarter-end tiers that the recorded qualified sales do not earn, such as tiers set by hand."""
+    return audits.tier_override_check(*read_tables(spark, data_dir, "kpi_history", "tier_ladder", market=market))
+
+
+def false_dormancy_check(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, market: str | None = None
+) -> DataFrame:
+    """The buying accounts that a refresh would treat as dormant because their noted last invoice lags."""
+    tables = read_tables(spark, data_dir, "worklist", "invoices", "market_params", "kpi_snapshot", market=market)
+    return live_audits.false_dormancy_check(*tables, run_date)
+
+
+def padding_sales_check(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+    """The sales, and tiers, that the live KPIs miss because a ledger pads the account number differently."""
+    names = ("worklist", "kpi_snapshot", "campaign_sales", "invoices", "tier_ladder")
+    return live_audits.padding_sales_check(*read_tables(spark, data_dir, *names, market=market))
+
+
 def late_invoice_tier_changes(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
     """The quarterly tiers that depend on invoices posted only after the quarter had ended."""
     tables = read_tables(spark, data_dir, "invoices", "campaign_calendar", "tier_ladder", market=market)

@@ -79,7 +79,7 @@ def recent_invoice_flag(spark: SparkSession, data_dir: str, run_date: date = RUN
 def sales_window_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of closed campaigns that counts toward each queued account's running cycle."""
     queue, snapshot = _queue_and(spark, data_dir, "kpi_snapshot")
-    start = F.when(~cycles.starts_over("current_cycle"), cycles.closed_window_start())
+    start = cycles.sales_window_start("current_cycle")
     rows = with_stored_kpis(queue, snapshot, Kpi.CURRENT_CYCLE)
     return rows.select(*ACCOUNT, start.alias("window_start"), "lastcampend")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, BY_ACCOUNT, Campaign, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, MODEL_START, Campaign, Kpi
 from tierwright.functions import campaigns, ladder
 from tierwright.functions.changes import changed
 from tierwright.functions.columns import holds
@@ -13,7 +13,7 @@ from tierwright.operators import sales
 from tierwright.operators.history import recorded
 from tierwright.operators.merge import union_all
 from tierwright.operators.ranking import top_per_group
-from tierwright.operators.settings import with_quarter_rungs
+from tierwright.operators.settings import with_quarter_rungs, with_rungs
 
 
 def sales_reconciliation(invoices: DataFrame, campaign_sales: DataFrame, last_closed: Campaign) -> DataFrame:
@@ -54,6 +54,24 @@ def audit_note_check(history: DataFrame) -> DataFrame:
     )
 
 
+def tier_override_check(history: DataFrame, tier_ladder: DataFrame, model_start: Campaign = MODEL_START) -> DataFrame:
+    """Quarter-end tiers that the qualified sales recorded with them do not earn on today's ladders.
+
+    The history does not say who was graduating, so a tier also passes if the ladder of the newcomer cycle that
+    ended with that campaign explains it. Rows without a note belong to newcomers, who are not graded.
+    """
+    now = F.col("campaign_index")
+    noted = recorded(history, Kpi.OFFICIAL_TIER, "tier").where("tier IS NOT NULL AND kpi_log IS NOT NULL")
+    reviews = sales.in_valid_campaign(noted.where(F.col("campaign") >= str(model_start)))
+    qualified = recorded(history, Kpi.QUALIFIED_SALES, "qualified_sales").where("qualified_sales IS NOT NULL")
+    rows = reviews.where(now == campaigns.quarter_end(now)).join(qualified.drop("kpi_log"), [*BY_ACCOUNT, "campaign"])
+    ladders = {"earned_tier": campaigns.quarter(now), "as_graduate": campaigns.newcomer_cycle(now - CYCLE_LENGTH + 1)}
+    for name, cycle in ladders.items():
+        rows = with_rungs(rows, tier_ladder, cycle).withColumn(name, ladder.grade("qualified_sales")).drop("rungs")
+    unexplained = rows.where(changed("tier", "earned_tier") & changed("tier", "as_graduate"))
+    return unexplained.select(*ACCOUNT, "campaign", "tier", "qualified_sales", "earned_tier", "kpi_log")
+
+
 def _by_quarter(invoices: DataFrame) -> DataFrame:
     return sales.invoiced_sales(invoices).withColumn("quarter_end", campaigns.quarter_end("campaign_index"))
 
