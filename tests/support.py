@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -36,26 +37,30 @@ def assert_same_rows(actual, expected) -> None:
     assert (surplus[:3], missing[:3]) == ([], []), f"{len(surplus)} rows too many, {len(missing)} missing"
 
 
-def run_sql(data_dir: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-    return connection.sql(sql)
+class SqlResult(NamedTuple):
+    columns: list[str]
+    types: list[str]
+    rows: list[tuple]
+
+
+def run_sql(data_dir: Path | str, sql: str) -> SqlResult:
+    with duckdb.connect() as connection:
+        for name in SOURCE_TABLES:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        result = connection.sql(sql)
+        return SqlResult(list(result.columns), [str(kind).lower() for kind in result.types], result.fetchall())
 
 
 def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> None:
     """Same column names, same types of the flat columns, and the same rows equally often."""
     expected = run_sql(data_dir, sql)
-    assert result.columns == list(expected.columns)
+    assert result.columns == expected.columns
     spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
-    for (name, kind), expected_kind in zip(result.dtypes, (str(kind).lower() for kind in expected.types)):
+    for (name, kind), expected_kind in zip(result.dtypes, expected.types):
         if not kind.startswith(("array", "struct")):
             assert (name, kind) == (name, spark_names.get(expected_kind, expected_kind))
-    rows = expected.fetchall()
-    assert rows, "an empty result would prove nothing"
-    assert_same_rows(result, rows)
+    assert expected.rows, "an empty result would prove nothing"
+    assert_same_rows(result, expected.rows)
 
 
 def by_account(result: DataFrame, *columns: str) -> dict:

@@ -31,7 +31,7 @@ def test_distinct_buyers_are_within_three_percent(spark, data_dir):
         SELECT dataset, span, count(DISTINCT accountnumber)
         FROM (SELECT *, unnest([campaign, period, 'all']) AS span FROM {PURCHASES}) GROUP BY ALL
     """
-    truth = {(market, period): buyers for market, period, buyers in run_sql(data_dir, exact).fetchall()}
+    truth = {(market, period): buyers for market, period, buyers in run_sql(data_dir, exact).rows}
     estimates = {row[:2]: row.account_estimate for row in sales.approx_active_accounts(spark, data_dir).collect()}
     assert estimates == pytest.approx(truth, rel=0.03, abs=1)
 
@@ -49,7 +49,7 @@ def test_quantiles_are_actual_amounts_of_nearly_the_right_rank(spark, data_dir):
         FROM invoices JOIN ({statement("valid_campaigns")}) ON campaign = purpose
         WHERE invoicetype = 1 AND invoiceamount > 0 GROUP BY ALL
     """
-    groups = run_sql(data_dir, exact).fetchall()
+    groups = run_sql(data_dir, exact).rows
     amounts = {(market, campaign): values for market, campaign, values in groups}
     rows = sales.approx_purchase_quantiles(spark, data_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((*key, p) for key in amounts for p in (25, 50, 75, 90, 99))
@@ -68,7 +68,7 @@ def test_heavy_accounts_miss_none_and_admit_no_light_one(spark, data_dir, share)
     """
     found = {row[:2]: row[2:] for row in sales.approx_heavy_accounts(spark, data_dir, share).collect()}
     assert found
-    for market, number, invoices, in_market in run_sql(data_dir, exact).fetchall():
+    for market, number, invoices, in_market in run_sql(data_dir, exact).rows:
         if listed := found.pop((market, number), None):
             assert invoices >= share / 2 * in_market
             assert listed == (pytest.approx(invoices, abs=share / 5 * in_market), in_market)
@@ -79,7 +79,7 @@ def test_heavy_accounts_miss_none_and_admit_no_light_one(spark, data_dir, share)
 
 def test_the_audit_sample_has_exact_sizes_and_weights(spark, data_dir):
     reviewed = f"SELECT * EXCLUDE (campaign) FROM ({statement('recorded_tiers')}) WHERE campaign = '2022-09'"
-    population = run_sql(data_dir, reviewed).fetchall()
+    population = run_sql(data_dir, reviewed).rows
     sizes = Counter((market, tier) for market, _, tier, _ in population)
     sample = review_audit_sample(spark, data_dir).collect()
     assert len(set(sample)) == len(sample) and {row[:4] for row in sample} <= set(population)
@@ -109,7 +109,7 @@ def test_no_threshold_within_the_plan_demotes_fewer_than_the_proposed_one(spark,
         WHERE period = '2022-Q3' AND amount > 0
     """
     markets = defaultdict(list)
-    for market, *seller in run_sql(data_dir, graded).fetchall():
+    for market, *seller in run_sql(data_dir, graded).rows:
         markets[market].append(seller)
     proposals = sorted(ladder_optimization(spark, data_dir).collect(), key=lambda row: row[:2])
     assert [row[:2] for row in proposals] == [(market, tier) for market in sorted(markets) for tier in PLANNED_MIX]
@@ -137,4 +137,4 @@ def test_findings_hold_the_failing_rows_themselves(spark, messy_dir, tmp_path):
         ANTI JOIN accounts a ON a.dataset = i.dataset AND ltrim(accountnumber, ' ') = ltrim(invoiceaccount, ' ')
     """
     found = [(row.source_table, json.loads(row.source_row)["invoice_id"]) for row in orphans]
-    assert_same_rows(found, run_sql(messy_dir, expected).fetchall())
+    assert_same_rows(found, run_sql(messy_dir, expected).rows)

@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tests.builders import booking, delivery, frame, ladder, padded, purchase, w
 from tests.support import as_if_huge, assert_same_rows, run_sql
 from tierwright import defaults
 from tierwright.domain import Campaign
-from tierwright.models import lapse, recommendations, sales_outlook
+from tierwright.models import factor_math, lapse, recommendations, sales_outlook
 from tierwright.models.fitting import with_chance
 from tierwright.operators.orders import accepted, current_versions
 from tierwright.plans.inputs import accepted_orders
@@ -115,7 +116,7 @@ def test_every_candidate_of_messy_tables_gets_a_prediction(spark, messy_dir, job
         result, facts = job(spark, messy_dir), run_sql(messy_dir, FACTS[job])
     (prediction,) = {"score", "forecast_sales", "cluster_id"} & set(result.columns)
     predicted = result.where(f"{prediction} >= 0 AND NOT isnan({prediction})")
-    assert_same_rows(predicted.select(*facts.columns), facts.fetchall())
+    assert_same_rows(predicted.select(*facts.columns), facts.rows)
 
 
 def test_lapse_scores_beat_idle_days(spark, sales_dir):
@@ -209,6 +210,26 @@ def test_anomaly_scores_put_planted_faults_first(spark, tmp_path):
     assert len(ranked) == 404 and not any(row.reason for row in ranked[4:])
 
 
+def test_partial_sums_of_partitions_give_the_weighted_least_squares_vectors():
+    random = np.random.default_rng(0)
+    bought, item_vectors = random.random((40, 9)) < 0.4, random.normal(size=(9, factor_math.RANK))
+    bought[:, 0] = bought[0] = True
+
+    def fitted(purchases, others):
+        weights = 1 + factor_math.CONFIDENCE * purchases
+        ridge = factor_math.REGULARISATION * purchases.sum() * np.eye(factor_math.RANK)
+        return np.linalg.solve(others.T * weights @ others + ridge, others.T @ (weights * purchases))
+
+    tastes = np.array([fitted(row, item_vectors) for row in bought])
+    sums = np.zeros((10, 1 + factor_math.RANK + factor_math.RANK**2))
+    for partition in (bought[:3], bought[3:]):
+        batch = pa.record_batch({"bought": [row.nonzero()[0] for row in partition]})
+        (part,) = factor_math.item_equations([batch], item_vectors)
+        sums[part["position"].to_numpy()] += factor_math.matrix(part["sums"])
+    solved = factor_math.solve(sums[:-1], factor_math.gram_of(sums[-1]))
+    assert solved == pytest.approx(np.array([fitted(column, tastes) for column in bought.T]))
+
+
 def shopping(spark, data_dir):
     """Each customer's items before the cut, and from it on."""
     fields = {"customer": F.col("detail.customer.id"), "skus": F.col("detail.line_items.sku")}

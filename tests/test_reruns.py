@@ -125,4 +125,4 @@ def test_unusable_edits_are_quarantined_once_with_their_reason(spark, messy_dir,
                               if(kpi_cd IS NULL, 'no_code', 'bad_campaign'))
         FROM kpi_edits ANTI JOIN ({statement("usable_edits")}) USING (edit_id)
     """
-    assert_same_rows(Store(spark, str(tmp_path)).read(EDIT_QUARANTINE), run_sql(messy_dir, expected).fetchall())
+    assert_same_rows(Store(spark, str(tmp_path)).read(EDIT_QUARANTINE), run_sql(messy_dir, expected).rows)

@@ -2,17 +2,19 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import booking, frame
+from tests.builders import booking, frame, write_tables
 from tests.support import as_if_huge, assert_matches_sql, assert_same_rows, configured, physical_plan
 from tierwright.operators.hierarchy import unit_ancestors
 from tierwright.operators.ranking import amount_distribution, running_totals
 from tierwright.operators.skew import join_lookup
 from tierwright.plans.catalog import all_jobs
 from tierwright.plans.statements import statement
+from tierwright.sources.tables import read_table
 
 JOBS = all_jobs()
 
@@ -114,16 +116,36 @@ def test_a_close_reads_only_its_market_and_campaigns(spark, messy_dir):
         assert condition in pushed
 
 
+def make_unreadable(files: list[Path]) -> None:
+    """Corrupt files on purpose, so that a job fails if it opens one of them."""
+    assert files
+    for file in files:
+        file.write_bytes(b"x" * file.stat().st_size)
+
+
 def test_a_market_scan_opens_no_other_market(spark, messy_dir, tmp_path):
     result = JOBS["market_scan"](spark, messy_dir, "M02", str(tmp_path))
-    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != "dataset=M02"]
-    for file in others:
-        # Deliberately corrupted for the test: reading it would fail.
-        file.write_bytes(b"x" * file.stat().st_size)
-    assert others
+    make_unreadable([file for file in tmp_path.rglob("*.parquet") if file.parent.name != "dataset=M02"])
     assert_matches_sql(result, messy_dir, statement("market_scan"))
 
 
+def test_live_sales_open_no_old_campaign_even_if_the_worklist_has_invalid_ones(spark, messy_rows, tmp_path):
+    # Spark reads an empty partition value back as null, so such rows cannot be laid out by campaign.
+    tables = {name: [row for row in rows if "" not in row.values()] for name, rows in messy_rows.items()}
+    source, laid_out = write_tables(tmp_path / "flat", **tables), tmp_path / "partitioned"
+    layouts = {"worklist": None, "kpi_snapshot": None, "invoices": "purpose", "campaign_sales": "campaign"}
+    for name, column in layouts.items():
+        read_table(spark, source, name).write.parquet(str(laid_out / f"{name}.parquet"), partitionBy=column)
+    result = JOBS["achieved_sales"](spark, str(laid_out))
+    make_unreadable(list(laid_out.glob("*/*=2021-*/*.parquet")))
+    assert_matches_sql(result, source, statement("achieved_sales"))
+
+
+def test_a_worklist_of_too_many_campaigns_to_list_gives_the_same_sales(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("tierwright.operators.sales.MAX_LISTED_CAMPAIGNS", 2)
+    assert_matches_sql(JOBS["achieved_sales"](spark, messy_dir), messy_dir, statement("achieved_sales"))
+
+
 @pytest.mark.parametrize("name", ["near_next_tier", "unit_leaderboard", "review_audit_sample", "order_daily_revenue"])
 def test_top_lists_and_latest_versions_are_cut_before_the_shuffle(spark, messy_dir, name):
     assert re.search(r"(row_number\(\)|rank\(.*\)), \d+, Partial", physical_plan(JOBS[name](spark, messy_dir)))

@@ -58,7 +58,7 @@ def test_each_delivery_is_mapped_or_rejected_exactly_once(spark, messy_dir, mess
         FROM ({statement("judged_deliveries")}) WHERE reject_reason IS NOT NULL
     """
     rejected = read_mapped(Store(spark, str(tmp_path / "out")), rejected=True)
-    assert_same_rows(rejected, run_sql(messy_dir, rejects).fetchall())
+    assert_same_rows(rejected, run_sql(messy_dir, rejects).rows)
 
 
 def test_a_replayed_table_comes_in_several_batches_and_only_once(spark, messy_dir, tmp_path):

@@ -37,6 +37,7 @@ MAX_BROADCAST_ITEMS = 50_000
 
 _CUSTOMER_COLUMNS = "marketCode string, customerAccount string"
 _ID_BUCKETS = 4096
+_WORTH_A_PYTHON_WORKER = 200_000  # bytes of stored purchases
 
 
 def recommend_items(
@@ -61,7 +62,8 @@ def recommend_items(
 
 def _score_small_catalogue(purchases: DataFrame, names: list[str], count: int, seed: int) -> DataFrame:
     catalogue = _catalogue(purchases, names)
-    customers = materialize(_bought_positions(spread_if_small(purchases, "customerAccount"), catalogue), "customers")
+    purchases = spread_if_small(purchases, "customerAccount", _WORTH_A_PYTHON_WORKER)
+    customers = materialize(_bought_positions(purchases, catalogue), "customers")
     vectors = np.random.default_rng(seed).normal(size=(len(names), factor_math.RANK)) / np.sqrt(factor_math.RANK)
     for _ in range(PASSES):
         parts = _with_vectors(

@@ -4,12 +4,13 @@ Both tables are summed per account before they are shuffled to meet any other, s
 of all invoices costs a join no more than any other account.
 """
 
+import re
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.domain import ACCOUNT, BY_ACCOUNT, Campaign
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, CAMPAIGN_PATTERN, Campaign
 from tierwright.functions import campaigns
 from tierwright.functions.accounts import is_purchase, trimmed
 from tierwright.functions.columns import holds
@@ -20,6 +21,8 @@ from tierwright.operators.settings import with_inactivity_cutoff
 from tierwright.operators.skew import fits_broadcast, narrowed_to
 
 OPEN_CAMPAIGN = [*LEDGER_ACCOUNT, "currcamp"]
+# With more different campaigns than this in the worklist, the sales tables are read whole.
+MAX_LISTED_CAMPAIGNS = 200
 
 
 def by_account(rows: DataFrame, number: str = "accountnumber") -> DataFrame:
@@ -77,12 +80,39 @@ def review_window_sales(campaign_sales: DataFrame, campaign: Campaign) -> DataFr
     return by_account(window).groupBy(*BY_ACCOUNT).agg(total("awardsales").alias("window_sales"))
 
 
+def is_queued_campaign(campaign: str, queue: DataFrame, queued: str, or_previous: bool = False) -> Column:
+    """A filter that lets a scan skip campaigns which the queue's column `queued` does not name.
+
+    It may let others through. The queue's campaigns are looked up at once and listed in it, since their minimum
+    would be no use as a bound: one mistyped campaign in the queue, or in each file, would defeat it.
+    """
+    found = queue.select(queued).where(F.isnotnull(queued)).distinct().take(MAX_LISTED_CAMPAIGNS + 1)
+    if len(found) > MAX_LISTED_CAMPAIGNS:
+        return F.lit(True)
+    names = sorted(name for (name,) in found)
+    is_named = F.col(campaign).isin(names)
+    if or_previous and (valid := [name for name in names if re.fullmatch(CAMPAIGN_PATTERN, name)]):
+        return is_named | F.col(campaign).between(str(Campaign.parse(valid[0]) - 1), valid[-1])
+    return is_named
+
+
+def bookings_in_reach(campaign_sales: DataFrame, queue: DataFrame) -> DataFrame:
+    """The booked sales by `LEDGER_ACCOUNT`, less campaigns that belong to nobody's running cycle."""
+    recent = campaign_sales.where(is_queued_campaign("campaign", queue, "lastcampend", or_previous=True))
+    return recent.withColumnRenamed("accountnumber", "ledger_number")
+
+
+def invoices_in_reach(invoices: DataFrame, queue: DataFrame) -> DataFrame:
+    """The invoices by `LEDGER_ACCOUNT`, less campaigns that are open for nobody."""
+    recent = invoices.where(is_queued_campaign("purpose", queue, "currcamp"))
+    return recent.withColumnRenamed("invoiceaccount", "ledger_number")
+
+
 def closed_sales_in_window(queue: DataFrame, campaign_sales: DataFrame) -> DataFrame:
     """`closed_sales` per queued account: what was booked in the closed campaigns of its running cycle."""
     windows = queue.select(*LEDGER_ACCOUNT, closed_window_start().alias("window_start"), "lastcampend")
-    windows = windows.where("window_start IS NOT NULL")
-    recent = campaign_sales.where(F.col("campaign") >= windows.select(F.min("window_start")).scalar())
-    booked, windows = recent.withColumnRenamed("accountnumber", "ledger_number"), windows.distinct()
+    windows = windows.where("window_start IS NOT NULL").distinct()
+    booked = bookings_in_reach(campaign_sales, queue)
     if fits_broadcast(windows):
         windows = F.broadcast(windows)
     else:
@@ -98,13 +128,9 @@ def closed_sales_in_window(queue: DataFrame, campaign_sales: DataFrame) -> DataF
 def open_campaign_sales(queue: DataFrame, invoices: DataFrame) -> DataFrame:
     """`open_sales` and `open_invoices` by `OPEN_CAMPAIGN`, to be joined with the queue.
 
-    Invoices of every type and sign count, and they may be a stream. The earliest open campaign is found
-    first, so that the scan can skip the files of older ones.
+    Invoices of every type and sign count, and they may be a stream.
     """
-    earliest = queue.select(F.min("currcamp"))
-    earliest = F.lit(earliest.first()[0] or "") if invoices.isStreaming else earliest.scalar()
-    recent = invoices.where(F.col("purpose") >= earliest)
-    recent = recent.withColumnsRenamed({"invoiceaccount": "ledger_number", "purpose": "currcamp"})
+    recent = invoices_in_reach(invoices, queue).withColumnRenamed("purpose", "currcamp")
     return (
         narrowed_to(recent, queue, OPEN_CAMPAIGN)
         .groupBy(*OPEN_CAMPAIGN)

@@ -69,14 +69,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
     return other_rows.join(lookup, key).unionByName(hot_rows.join(F.broadcast(hot_lookup), key))
 
 
-def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of a table whose files are too small to be split that far.
+def spread_if_small(rows: DataFrame, by: str, min_bytes_per_task: int = 1) -> DataFrame:
+    """Give idle cores a share of a table whose files are too small to be split that far.
 
     Worth it before costly work per row. A table large enough to occupy the cluster is left as it is.
     """
     if rows.isStreaming:
         return rows
-    spark = rows.sparkSession
+    spark, size = rows.sparkSession, estimated_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
     smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    return rows.repartition(cores, by) if estimated_bytes(rows) < smallest_split * cores // 4 else rows
+    if size >= smallest_split * cores / 4:
+        return rows
+    return rows.repartition(min(cores, size // min_bytes_per_task + 1), by)

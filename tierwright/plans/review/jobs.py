@@ -13,7 +13,7 @@ from tierwright.operators import population, review
 from tierwright.operators.backfill import replay_closes
 from tierwright.operators.live import queued
 from tierwright.operators.merge import new_or_changed
-from tierwright.operators.sales import in_campaigns
+from tierwright.operators.sales import in_campaigns, is_queued_campaign
 from tierwright.operators.skew import narrowed_to
 from tierwright.plans.inputs import close_inputs
 from tierwright.plans.kpi_runs import CLOSE_INPUTS, REFRESH_INPUTS, RESET_INPUTS, KpiRun
@@ -166,7 +166,7 @@ def campaign_end_run(
 def _changes_since_source(run: KpiRun, closed: str) -> DataFrame:
     """History is compared only where the run can have written: the closed campaign and each open one."""
     queue, campaign = queued(run.source("worklist")), F.col("campaign")
-    is_open = (campaign != closed) & (campaign >= queue.select(F.min("currcamp")).scalar())
+    is_open = (campaign != closed) & is_queued_campaign("campaign", queue, "currcamp")
 
     def in_reach(history: DataFrame) -> DataFrame:
         resets = narrowed_to(history.where(is_open), queue, [*BY_ACCOUNT, "campaign"])

@@ -10,8 +10,7 @@ from tierwright.functions import cycles, ladder
 from tierwright.functions.columns import holds
 from tierwright.functions.money import total
 from tierwright.operators.live import queued
-from tierwright.operators.merge import union_all
-from tierwright.operators.sales import by_account, dated_purchases
+from tierwright.operators.sales import bookings_in_reach, by_account, dated_purchases, invoices_in_reach
 from tierwright.operators.settings import with_inactivity_cutoff, with_rungs
 from tierwright.operators.snapshot import with_stored_kpis
 
@@ -45,16 +44,14 @@ def padding_sales_check(
     The live KPIs miss those sales, while a review counts them once they are booked. Where `full_tier` is not the
     `achieved_tier`, the representative is being shown the wrong tier.
     """
-    ledgers = [
-        campaign_sales.selectExpr("dataset", "accountnumber AS filed_as", "campaign", "false AS is_open", "awardsales"),
-        invoices.selectExpr(
-            "dataset", "invoiceaccount AS filed_as", "purpose AS campaign", "true AS is_open", "awardsales"
-        ),
-    ]
-    earliest = worklist.select(F.min(F.least("currcamp", cycles.closed_window_start()))).scalar()
+    booked = bookings_in_reach(campaign_sales, worklist).selectExpr(
+        "dataset", "ledger_number AS filed_as", "campaign", "false AS is_open", "awardsales"
+    )
+    invoiced = invoices_in_reach(invoices, worklist).selectExpr(
+        "dataset", "ledger_number AS filed_as", "purpose AS campaign", "true AS is_open", "awardsales"
+    )
     entries = (
-        union_all(ledgers)
-        .where(F.col("campaign") >= earliest)
+        booked.unionByName(invoiced)
         .groupBy("filed_as", "dataset", "campaign", "is_open")
         .agg(F.sum("awardsales").alias("amount"))
     )

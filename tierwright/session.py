@@ -11,7 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Most joins attach one narrow row per account; hashing those saves sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a Python call site for every column operation dominates the time to build a plan.
+    # One run generates more classes than Spark keeps by default, so later runs would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column operation is a good part of the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
