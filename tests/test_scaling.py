@@ -14,6 +14,8 @@ from tierwright.operators.ranking import amount_distribution, running_totals
 from tierwright.operators.skew import join_lookup
 from tierwright.plans.catalog import all_jobs
 from tierwright.plans.statements import statement
+from tierwright.sources.outputs import HISTORY
+from tierwright.sources.store import Store
 from tierwright.sources.tables import read_table
 
 JOBS = all_jobs()
@@ -47,6 +49,23 @@ def test_invoices_of_ordinary_accounts_are_shuffled_once(spark, messy_dir, name)
     assert operators(physical_plan(JOBS[name](spark, messy_dir)))["Exchange"] == 1
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_large_change_to_one_campaign_is_written_by_several_tasks(spark, tmp_path, adaptive):
+    change = spark.range(0, 20_000, 1, 8).selectExpr(
+        "'M1' AS dataset",
+        "string(id) AS accountnumber",
+        "'SEGMENT' AS kpi_cd",
+        "'2022-12' AS campaign",
+        "CAST(1 AS decimal(18,2)) AS kpi_value",
+        "'' AS kpi_log",
+    )
+    store = Store(spark, str(tmp_path))
+    settings = {"spark.sql.adaptive.enabled": adaptive, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    with as_if_huge(spark), configured(spark, settings):
+        store.publish({HISTORY: change})
+    assert len(store.read(HISTORY).inputFiles()) >= 4
+
+
 def test_ranks_carry_over_from_band_to_band(spark):
     amounts = [-1000, "-0.01", 0, 0, "999.99", 1000, 1000, "1000.01", 5000]
     amounts += ["9999999999999999.98", "9999999999999999.99"]

@@ -69,6 +69,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
     return other_rows.join(lookup, key).unionByName(hot_rows.join(F.broadcast(hot_lookup), key))
 
 
+def rebalanced(rows: DataFrame, by: str) -> DataFrame:
+    """Bring equal values together in tasks of even size. Only adaptive execution can split a frequent one."""
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", by) if is_adaptive else rows
+
+
 def spread_if_small(rows: DataFrame, by: str, min_bytes_per_task: int = 1) -> DataFrame:
     """Give idle cores a share of a table whose files are too small to be split that far.
 

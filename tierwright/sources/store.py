@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tierwright.concurrency import map_concurrently
 from tierwright.operators.merge import latest_per_key, union_all, untouched, upsert
-from tierwright.operators.skew import spread_if_small
+from tierwright.operators.skew import fits_broadcast, rebalanced, spread_if_small
 from tierwright.schemas import require_columns
 from tierwright.scratch import new_folder
 from tierwright.sources.files import Folder
@@ -95,8 +95,8 @@ class Store:
         require_columns(table.name, rows.schema, table.schema)
         folder = f"{table.name}/{uuid4().hex}"
         rows = rows.select(*table.schema.names)
-        if table.partition_by:
-            # Otherwise a single task would write the partitions of a small table one after another.
+        if table.partition_by and fits_broadcast(rows):
+            # Otherwise a single task would write the partitions of a tiny table one after another.
             rows = spread_if_small(rows, table.partition_by)
         rows.write.options(**options).parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         return Written(folder)
@@ -135,7 +135,7 @@ class Store:
             change = upsert(self._initial[table], rows.select(*table.schema.names), table.key)
         elif table.mode is Mode.UPSERT and table.partition_by and isinstance(change, DataFrame):
             # Otherwise every task would leave a tiny file in every partition that the change touches.
-            change = change.hint("rebalance", table.partition_by)
+            change = rebalanced(change, table.partition_by)
         written = change if isinstance(change, Written) else self.write(table, change)
         if table.mode is Mode.REPLACE:
             return [written.folder]
