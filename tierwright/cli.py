@@ -53,8 +53,8 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     arguments = vars(build_parser(jobs).parse_args(argv))
     name, folder, file_format = (arguments.pop(option) for option in ("job", "save", "format"))
     left_open = inspect.signature(jobs[name]).parameters.keys() - arguments.keys()
