@@ -3,14 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwright.llm import decontamination, language_id, line_dedup, near_dedup, sentence_pieces, token_store
+from tierwright.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    sentence_pieces,
+    token_store,
+)
 from tierwright.llm.corpus import read_corpus_table
+from tierwright.llm.license_scan import scan_licenses
+from tierwright.llm.surrogates import replace_personal_data
 from tierwright.llm.token_counts import count_tokens
 from tierwright.llm.vocabulary import tokenizer_file
 from tierwright.scratch import new_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.tierwright.surrogates.secret"
+_TRIAL_KEY = "for trial runs only"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +55,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, window_words: in
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the places of the base phrases and the best rule's confidence."""
+
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches.label)), ",")
+
+    scanned = scan_licenses(_documents(spark, data_dir))
+    return scanned.withColumn("base", F.filter("matches", lambda match: match.is_base)).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        listed(F.col("base")).alias("base_labels"),
+        listed(F.concat("base", "detections")).alias("labels"),
+        F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
+        "detections",
+    )
+
+
 def token_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None, end_id: int = 0
 ) -> DataFrame:
@@ -57,6 +90,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = 1) -
     return line_dedup.dedup_lines(_documents(spark, data_dir), max_edits)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The `k` nearest of all embeddings to each one whose id is divisible by `query_every`."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
 ) -> DataFrame:
@@ -73,3 +112,14 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
     """The group of exact and near copies that each document belongs to, and whether it is the one to keep."""
     return near_dedup.group_near_duplicates(_documents(spark, data_dir), near_dedup.Similarity(shingle_words, percent))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data and credentials replaced by look-alikes.
+
+    The key is the session setting spark.tierwright.surrogates.secret. Without it a publicly known key is used, with
+    which anyone can test a guess at an original value.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
+    replaced = replace_personal_data(_documents(spark, data_dir), key)
+    return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
