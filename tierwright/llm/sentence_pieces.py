@@ -29,7 +29,8 @@ _BLANK_MARK = "▁"
 # Ends a word in a lattice. No UTF-8 holds this byte, so no arc crosses it.
 _END = 0xFF
 _FALLBACK_PENALTY = 10
-_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+# For text decoded with "surrogateescape". A control piece is written as `_END`, so that it ends a run of bytes.
+_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}") | {0xDC00 + _END: ""}
 
 
 def encode(docs: DataFrame, model_path: Path | str) -> DataFrame:
@@ -104,13 +105,13 @@ class PieceTransducer:
         self._separates = np.tile(starts_character(np.arange(256)), (256, 1))
         self._separates[inside[:-1], inside[1:]] = False
 
-        written = spellings | fallback | {self._unknown: model.unknown_text}
-        surfaces = [written.get(number, b"") for number in range(self._size)]
+        written = spellings | fallback | {self._unknown: model.unknown_text, self._piece_of_byte[_END]: b"\xfe"}
+        surfaces = [written.get(number, bytes([_END])) for number in range(self._size)]
         trims = self._adds_dummy_prefix or self._collapses_blanks
         openings = [each.removeprefix(b" ") if trims and at in pieces else each for at, each in enumerate(surfaces)]
         # What each piece decodes to and, `_size` further on, what it decodes to at the start of a text.
         self._surfaces = pa.array(surfaces + openings, pa.large_binary())
-        self._lengths = np.array([len(surface) for surface in surfaces])
+        self._lengths = np.array([len(written.get(number, b"")) for number in range(self._size)])
 
     def normalised(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())

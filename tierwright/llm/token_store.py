@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 from math import ceil
 from pathlib import Path
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -165,7 +166,7 @@ def _default_shards(docs: DataFrame) -> int:
 
 
 def _file_system(folder: str) -> FileSystem:
-    system, path = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    system, path = FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
     return SubTreeFileSystem(path, system)
 
 
