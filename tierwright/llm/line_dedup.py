@@ -7,14 +7,16 @@ loses nothing: no group is ever expanded into pairs.
 """
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierwright.llm.arrays import SpanHashes, code_points
-from tierwright.llm.batches import ship_package
+from tierwright.llm.batches import ship_package, valid_text
 from tierwright.llm.corpus import fingerprint, let, origin, staged, with_origin
 
 # What stands for a gap in a variant's hash. No character has this value.
@@ -80,7 +82,7 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
 
 
 def _compared_lines() -> Column:
-    return F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_MARGINS)))
+    return F.transform(F.split(valid_text(), "\n"), lambda line: F.btrim(line, F.lit(_MARGINS)))
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -130,18 +132,27 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
                 for hashes in variant_hashes(line.as_py(), max_edits):
                     yield places.take(np.full(len(hashes), row)).append_column("variant", pa.array(hashes))
 
-    variants = (
-        suspects.select(*_PLACE, F.make_valid_utf8("line").alias("line"))
-        .repartition(int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_PLACE)
-        .mapInArrow(emit_variants, suspects.select(*_PLACE).schema.add("variant", "long"))
-    )
+    @F.arrow_udf("boolean")
+    def are_near(lines: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([within_edits(one.as_py(), other.as_py(), max_edits) for one, other in zip(lines, others)])
+
+    dealt = suspects.repartition(int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_PLACE)
+    variants = dealt.mapInArrow(emit_variants, StructType([*suspects.select(*_PLACE).schema]).add("variant", "long"))
     # The lines under one variant differ only in its gaps, so their number is bounded by the alphabet.
     earliest = F.min(F.struct(*_PLACE)).over(Window.partitionBy("variant"))
     pairs = variants.withColumn("earlier", earliest).where(F.struct(*_PLACE) > F.col("earlier"))
     pairs = staged(pairs.drop("variant").distinct(), "line-pairs")
     earlier = suspects.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("earlier_line"))
-    compared = pairs.join(suspects, _PLACE).join(earlier, "earlier")
-    return compared.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select(*_PLACE)
+    return pairs.join(suspects, _PLACE).join(earlier, "earlier").where(are_near("line", "earlier_line")).select(*_PLACE)
+
+
+def within_edits(left: str, right: str, edits: int) -> bool:
+    """Whether the edit distance is at most `edits`. Spark's own function takes quadratic time on long lines."""
+    if not edits or left == right:
+        return left == right
+    same = len(commonprefix([left, right]))
+    skips = ((1, 1), (1, 0), (0, 1))
+    return any(within_edits(left[same + one :], right[same + other :], edits - 1) for one, other in skips)
 
 
 def variant_hashes(line: str, gaps: int) -> Iterator[np.ndarray]:
