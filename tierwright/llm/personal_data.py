@@ -33,7 +33,7 @@ SIGNATURES = [
     Signature("secret", r"""[^\s"',;]{7,}[A-Za-z0-9]""", rf"""{_SETTING}["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,40}}\d))"""),
     Signature("email", rf"[{_INSIDE}][{_INSIDE}._%+-]{{0,63}}+@(?:[{_INSIDE}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}"),
     Signature("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
-    Signature("card", r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
+    Signature("card", r"(?<!\d\.)(?:\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))"),
     Signature("ssn", r"(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-\d)"),
     Signature("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Signature("ipv6", rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"),
@@ -82,7 +82,8 @@ def cut_at_candidates(text: Column, names: Column) -> Column:
 def classified(candidate: Column, names: Column) -> Column:
     """A candidate's `lead` and `written` value, with the `kind` and `value` that identify the entity.
 
-    The kind is null for a false alarm, such as a number with a wrong check digit.
+    The kind is null for a false alarm, such as a number with a wrong check digit. Sixteen digits in a row may still
+    be a mistyped card or some other account, so they count as an `account_number`.
     """
 
     def reading(kind: str, lead: Column) -> Column:
@@ -111,7 +112,8 @@ def classified(candidate: Column, names: Column) -> Column:
             .when(found.kind == "iban", iban_remainder(value) == 1)
             .otherwise(found.kind != "other")
         )
-        fields = {"kind": F.when(is_real, found.kind), "value": value, "lead": found.lead, "written": written}
+        kind = F.when(is_real, found.kind).when(written.rlike(r"\A\d{16}\z"), "account_number")
+        fields = {"kind": kind, "value": value, "lead": found.lead, "written": written}
         return F.struct(*(column.alias(name) for name, column in fields.items()))
 
     return let(F.coalesce(*readings, as_name), identified)

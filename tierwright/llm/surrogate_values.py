@@ -116,11 +116,13 @@ def _redrawn(kind: Column, value: Column, seed: Column, extra: Column) -> Column
 
 
 def _with_check_digits(kind: Column, drawn: Column) -> Column:
+    """A plain account number gets a wrong digit on purpose, so that it cannot be anybody's card."""
     payload, country, account = F.left(drawn, F.length(drawn) - 1), drawn.substr(1, 2), F.substr(drawn, F.lit(5))
     card_check = F.pmod(-luhn_remainder(F.concat(payload, F.lit("0"))), F.lit(10))
     iban_check = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
     return (
         F.when(kind == "card", F.format_string("%s%d", payload, card_check))
+        .when(kind == "account_number", F.format_string("%s%d", payload, (card_check + 5) % 10))
         .when(kind == "iban", F.format_string("%s%02d%s", country, iban_check, account))
         .otherwise(drawn)
     )
