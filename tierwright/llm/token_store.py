@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 from math import ceil
 from pathlib import Path
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import numpy as np
@@ -166,7 +166,9 @@ def _default_shards(docs: DataFrame) -> int:
 
 
 def _file_system(folder: str) -> FileSystem:
-    system, path = FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
+    """Arrow's view of a folder that is named by a local path or as Hadoop names it, which escapes nothing."""
+    uri = quote(folder, safe=":/@") if urlsplit(folder).scheme else Path(folder).absolute().as_uri()
+    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     return SubTreeFileSystem(path, system)
 
 
