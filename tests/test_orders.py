@@ -110,7 +110,16 @@ def test_reject_reasons(spark):
         (f"{sound} trailing", "malformed"),
         (f"{sound},{sound}", "malformed"),
         (f"{sound}]}}", "malformed"),
+        (f'{sound}],"x":[1', "malformed"),
+        (f'{sound}],"complete":true}} junk', "malformed"),
+        (f'{{}}],"documents":[{{}},{sound}', "malformed"),
         ('{"detail": {"id": 1,}}', "malformed"),
+        ('{"detail": {"id": 1, 1.5: 2}}', "malformed"),
+        ('{"detail": {"id": 1, "total_tax": 01.5}}', "malformed"),
+        ('{"detail": {"id": 1, "total_tax": 1.}}', "malformed"),
+        ('{"detail": {"id": 1, "subtotal_price": 1e3}}', "bad_amount"),
+        ('{"detail": {"id": 1, "line_items": [{"tax_lines": [{"rate": 5e-4}]}]}}', "bad_amount"),
+        ({"id": 1, "note": "5.0E-4", "line_items": [{"tax_lines": [{"rate": 0.0005}]}]}, None),
         ('{"detail": {"id": 1, "total_tax": NaN}}', "malformed"),
         ({"line_items": "see attachment"}, "malformed"),
         ({"id": 1, "line_items": [{"price_set": {"presentment_money": 3}}]}, "malformed"),
@@ -128,6 +137,23 @@ def test_reject_reasons(spark):
     assert in_order(orders.validated(deliveries(spark, payloads)), "reject_reason") == list(expected)
 
 
+def test_numbers_keep_the_spelling_of_the_shop(spark):
+    spellings = ["1.10", "12345678.0", "-0", "1E+2", "123456789012345678901234567890"]
+    members = r'"name": "a \" 1.50, \\", "total_tax": 1.00499999999999999999 , "subtotal_price": -0.005'
+    payloads = [f'{{"detail": {{{members}, "id": {spelling}}}}}' for spelling in spellings]
+    mapped = orders.canonical_orders(orders.accepted(deliveries(spark, payloads)))
+    assert_same_rows(
+        mapped.select("sourceOrderId", "orderNumber", "orderTaxAmount", "orderSubtotalAmount"),
+        [(spelling, 'a " 1.50, \\', 1, Decimal("-0.01")) for spelling in spellings],
+    )
+
+
+def test_an_order_of_thousands_of_lines_is_read_whole(spark):
+    lines = [{"id": n, "sku": 'a\\"' * 20, "quantity": 1} | price("1.00") for n in range(5000)]
+    accepted = orders.accepted(deliveries(spark, [{"id": 1, "line_items": lines, "total_tax": 1.5}]))
+    assert accepted.selectExpr("size(detail.line_items)", "detail.total_tax").collect() == [(5000, "1.5")]
+
+
 def test_priority(spark):
     titles, expected = zip(
         (["NEXT DAY air"], "HIGH"),

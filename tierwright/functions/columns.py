@@ -10,6 +10,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def optional_expression(sql: str | None) -> Column | None:
+    """A job's parameter that is given as a SQL expression, if it is given."""
+    return None if sql is None else F.expr(sql)
+
+
 def holds(condition: ColumnOrName) -> Column:
     """A condition as a flag that is never null: what is unknown does not hold."""
     return F.coalesce(condition, F.lit(False))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,6 +76,13 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_READ_UNCHANGED = rf'(?:[^"0-9-]++|{_JSON_STRING}|(?:0|-?[1-9][0-9]*+)(?![.eE]))*+'
+# From the previous match on, up to the next number that is no plain integer and stands in the place of a value.
+_NEXT_FRAGILE_NUMBER = rf"\G({_READ_UNCHANGED})({_JSON_NUMBER})(?=\s*[,\]}}])"
+# Marks the ends of the envelope. No payload can know it.
+_SEAL = uuid4().hex
 _DECIMAL_COMMA = r"\A(-?[0-9]+),([0-9]{1,2})\z"
 
 
@@ -94,23 +102,25 @@ TYPED_DETAIL = _schema(DETAIL, lambda number: number.type)
 def parse(payload: Column) -> Column:
     """Parse a payload for `is_well_formed` and `detail`.
 
-    Spark stops reading after the first JSON value. Parsing the payload inside an envelope makes anything
-    that follows it an error too.
+    Spark would pass a number with a point or exponent through a double, so those are quoted to keep the shop's
+    spelling. Spark also stops reading after the first JSON value. Parsing the payload between two sealed elements
+    of an array makes anything before or after its one value an error too.
     """
-    envelope = F.concat(F.lit('{"documents":['), payload, F.lit('],"complete":true}'))
-    documents = T.ArrayType(schemas.record(detail=TEXT_DETAIL))
-    return F.from_json(envelope, schemas.record(documents=documents, complete=schemas.FLAG, corrupt=TEXT), _STRICT_JSON)
+    quoted, seal = F.regexp_replace(payload, _NEXT_FRAGILE_NUMBER, '$1"$2"'), f'{{"seal":"{_SEAL}"}}'
+    envelope = F.concat(F.lit(f'{{"documents":[{seal},'), quoted, F.lit(f",{seal}]}}"))
+    documents = T.ArrayType(schemas.record(detail=TEXT_DETAIL, seal=TEXT))
+    return F.from_json(envelope, schemas.record(documents=documents, corrupt=TEXT), _STRICT_JSON)
 
 
 def is_well_formed(parsed: Column) -> Column:
     """Exactly one JSON object, whose listed objects and arrays are of the right kind or null."""
-    documents = parsed["documents"]
-    one_object = (F.array_size(documents) == 1) & F.isnotnull(F.get(documents, 0))
-    return holds(parsed["complete"] & F.isnull(parsed["corrupt"]) & one_object)
+    opening, document, closing = (F.get(parsed["documents"], place) for place in range(3))
+    is_sealed = (opening["seal"] == _SEAL) & (closing["seal"] == _SEAL)
+    return holds(is_sealed & F.isnotnull(document) & F.isnull(parsed["corrupt"]))
 
 
 def detail(parsed: Column) -> Column:
-    return F.get(parsed["documents"], 0)["detail"]
+    return F.get(parsed["documents"], 1)["detail"]
 
 
 def _number_paths(layout: Layout, path: str, arrays: int = 0) -> Iterator[tuple[Number, str, int]]:
@@ -126,7 +136,7 @@ def _number_paths(layout: Layout, path: str, arrays: int = 0) -> Iterator[tuple[
         yield layout, path, arrays
 
 
-def has_unreadable_number(detail_column: str, payload: Column) -> Column:
+def has_unreadable_number(detail_column: str) -> Column:
     """Whether any amount, rate or quantity of a text detail is present but not a plain number in range."""
 
     def any_unreadable(number: Number) -> Column:
@@ -135,21 +145,11 @@ def has_unreadable_number(detail_column: str, payload: Column) -> Column:
             for kind, path, arrays in _number_paths(DETAIL, detail_column)
             if kind == number
         ]
-        return F.exists(F.concat(*map(F.expr, texts)), lambda text: holds(~_is_readable(text, number, payload)))
+        return F.exists(F.concat(*map(F.expr, texts)), lambda text: holds(~text.rlike(number.pattern)))
 
     return reduce(or_, map(any_unreadable, (AMOUNT, RATE, QUANTITY)))
 
 
-def _is_readable(text: Column, number: Number, payload: Column) -> Column:
-    plain = text.rlike(number.pattern)
-    if number.is_whole:
-        return plain
-    # Spark hands over JSON numbers like 0.0005 as "5.0E-4". That spelling is not the shop's doing unless
-    # the payload contains it.
-    respelled = text.rlike(r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z") & ~F.contains(payload, text)
-    return plain | (respelled & (F.abs(text.try_cast("double")) < 10**number.digits))
-
-
 def _map_numbers(value: Column, layout: Layout, convert: Callable[[Column, Number], Column]) -> Column:
     """Rebuild a value with `convert` applied to each numeric member. Nulls stay null at every level."""
     if not any(_number_paths(layout, "")):

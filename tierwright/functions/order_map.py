@@ -225,7 +225,7 @@ def header(defaults: OrderDefaults = DEFAULTS, target_id: ColumnOrName | None =
     if target_id is None:
         target_id = F.concat_ws("-", "market_code", "detail.id")
     return {
-        "targetOrderId": as_column(target_id),
+        "targetOrderId": as_column(target_id).cast("string"),
         **{name: F.col(f"detail.{member}") for name, member in COPIED_HEADER.items()},
         "orderStatus": F.lit(defaults.order_status),
         "orderType": F.lit(defaults.order_type),

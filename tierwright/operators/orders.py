@@ -30,7 +30,7 @@ def _with_verdict(rows: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("well_formed"), "malformed")
         .when(~holds(F.col("detail.id") != ""), "no_id")
-        .when(documents.has_unreadable_number("detail", F.col("payload")), "bad_amount")
+        .when(documents.has_unreadable_number("detail"), "bad_amount")
     )
     return rows.withColumn("reject_reason", reason).drop("parsed", "well_formed")
 
@@ -79,10 +79,12 @@ def canonical_orders(
     return project(orders, canonical_fields(defaults, target_id))
 
 
-def mapped_or_rejected(judged: DataFrame, defaults: OrderDefaults = DEFAULTS) -> DataFrame:
+def mapped_or_rejected(
+    judged: DataFrame, defaults: OrderDefaults = DEFAULTS, target_id: ColumnOrName | None = None
+) -> DataFrame:
     """Validated deliveries ready to be written apart: the canonical order if accepted, else the payload."""
     usable = is_accepted()
-    mapped = {name: F.when(usable, value) for name, value in canonical_fields(defaults).items()}
+    mapped = {name: F.when(usable, value) for name, value in canonical_fields(defaults, target_id).items()}
     return judged.withColumns({**mapped, "payload": F.when(~usable, F.col("payload"))}).drop("detail")
 
 
