@@ -7,7 +7,6 @@ from random import Random
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from tests.builders import booking, delivery, frame, ladder, padded, purchase, w
 from tests.support import as_if_huge, assert_same_rows, run_sql
 from tierwright import defaults
 from tierwright.domain import Campaign
-from tierwright.models import factor_math, lapse, recommendations, sales_outlook
+from tierwright.models import lapse, recommendations, sales_outlook
 from tierwright.models.fitting import with_chance
 from tierwright.operators.orders import accepted, current_versions
 from tierwright.plans.inputs import accepted_orders
@@ -152,13 +151,14 @@ def test_clusters_are_tight_and_settled(spark, sales_dir):
     ("examples", "features", "outcome", "chances"),
     [
         (0, "array(1, id)", "true", [0.5, 0.5]),
-        (4, "array(1, id)", "id = 0", [0.25, 0.25]),
+        (10, "array(1, id % 2)", "id IN (0, 1, 3, 5, 7)", [0.2, 0.8]),
+        (2, "array(id, 1 - id, 2 * id)", "id = 1", [0, 1]),
         (100, "array(1, id)", "false", [0, 0]),
         (100, "array(1, 7)", "id < 10", [0.1, 0.1]),
         (100, "array(1, id % 2)", "id % 2 = 1", [0, 1]),
     ],
 )
-def test_too_little_to_learn_from_still_gives_a_chance(spark, examples, features, outcome, chances):
+def test_a_chance_is_constant_only_if_nothing_can_be_learned(spark, examples, features, outcome, chances):
     def cases(count):
         return spark.range(count).selectExpr(f"CAST({features} AS array<double>) AS features", f"{outcome} AS outcome")
 
@@ -210,24 +210,27 @@ def test_anomaly_scores_put_planted_faults_first(spark, tmp_path):
     assert len(ranked) == 404 and not any(row.reason for row in ranked[4:])
 
 
-def test_partial_sums_of_partitions_give_the_weighted_least_squares_vectors():
-    random = np.random.default_rng(0)
-    bought, item_vectors = random.random((40, 9)) < 0.4, random.normal(size=(9, factor_math.RANK))
-    bought[:, 0] = bought[0] = True
-
-    def fitted(purchases, others):
-        weights = 1 + factor_math.CONFIDENCE * purchases
-        ridge = factor_math.REGULARISATION * purchases.sum() * np.eye(factor_math.RANK)
-        return np.linalg.solve(others.T * weights @ others + ridge, others.T @ (weights * purchases))
-
-    tastes = np.array([fitted(row, item_vectors) for row in bought])
-    sums = np.zeros((10, 1 + factor_math.RANK + factor_math.RANK**2))
-    for partition in (bought[:3], bought[3:]):
-        batch = pa.record_batch({"bought": [row.nonzero()[0] for row in partition]})
-        (part,) = factor_math.item_equations([batch], item_vectors)
-        sums[part["position"].to_numpy()] += factor_math.matrix(part["sums"])
-    solved = factor_math.solve(sums[:-1], factor_math.gram_of(sums[-1]))
-    assert solved == pytest.approx(np.array([fitted(column, tastes) for column in bought.T]))
+def test_a_last_minute_purchase_is_judged_by_the_closing_day_of_its_own_mail_plan(spark, tmp_path):
+    random, end, invoices = Random(0), datetime(2022, 9, 30), []
+    # By account: its plan's delay, and the day after the calendar's end on which it makes one large purchase.
+    cases = {1: (0, -1), 2: (21, 20), 3: (21, -1), 4: (21, 48)}
+    for account, (delay, day) in cases.items():
+        for each in range(-60, 40):
+            campaign = "2022-09" if each <= delay else "2022-10"
+            when, amount = end + timedelta(days=each), round(random.uniform(20, 40), 2)
+            invoices.append(purchase(len(invoices) + 10, account, when, amount, purpose=campaign, awardsales=0))
+        invoices.append(purchase(account, account, end + timedelta(days=day), 50, purpose="2022-09"))
+    data_dir = write_tables(
+        tmp_path,
+        invoices=invoices,
+        accounts=[{"accountnumber": padded(n), "grouplevel": 1, "groupcode": "AD"[n > 1]} for n in cases],
+        org_units=[{"unitlevel": 1, "levelcode": plan, "mailplan": plan} for plan in "AD"],
+        campaign_calendar=[{"campnumber": "2022-09", "enddate": "2022-09-30"}],
+        tier_ladder=ladder(0, 45),
+    )
+    found = jobs.invoice_anomaly_scores(spark, data_dir).where("invoice_id < 10")
+    expected = [(1, 1, "bought_tier"), (2, 1, "bought_tier"), (3, 22, None), (4, -27, None)]
+    assert_same_rows(found.select("invoice_id", "days_to_close", "reason"), expected)
 
 
 def shopping(spark, data_dir):
@@ -265,16 +268,15 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
     assert hits(lists) > 1.8 * hits(best_sellers)
 
 
-@pytest.mark.parametrize("max_broadcast_items", [100, 3])
-def test_customers_who_own_most_of_the_catalogue_get_what_is_left(spark, messy_dir, max_broadcast_items):
+def test_customers_who_own_most_of_the_catalogue_get_what_is_left(spark, messy_dir):
     orders = accepted_orders(spark, messy_dir)
     with as_if_huge(spark):
-        result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5, 0, max_broadcast_items)
+        result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5)
     checked_lists(result, shopping(spark, messy_dir)[0])
+    assert_same_rows(result, recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5))
 
 
-@pytest.mark.parametrize("max_broadcast_items", [100, 7])
-def test_the_missing_item_of_a_range_is_recommended_whatever_is_ordered_later(spark, max_broadcast_items):
+def test_the_missing_item_of_a_range_is_recommended_whatever_is_ordered_later(spark):
     def order(n, customer, items, sent_at):
         lines = [{"sku": sku} for sku in items]
         return delivery(n, {"id": n, "customer": {"id": customer}, "line_items": lines}, sent_at)
@@ -283,5 +285,5 @@ def test_the_missing_item_of_a_range_is_recommended_whatever_is_ordered_later(sp
     earlier = [order(n, n, {f"{item[0]}{k}" for k in range(4)} - {item}, "2022-11-01") for n, item in missing.items()]
     later = [order(1000 + n, n, ["novelty"], "2022-12-01") for n in missing]
     orders = accepted(frame(spark, "shop_orders", earlier + later))
-    result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 1, 0, max_broadcast_items)
+    result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 1)
     assert {int(row.customerAccount): row.itemId for row in result.collect()} == missing

@@ -8,7 +8,7 @@ from tierwright.functions import campaigns, ladder
 from tierwright.functions.accounts import is_purchase
 from tierwright.functions.columns import holds
 from tierwright.functions.money import MONEY
-from tierwright.operators.population import normalize_accounts
+from tierwright.models.closing_days import closing_delays
 from tierwright.operators.sales import invoiced_sales
 from tierwright.operators.settings import with_campaign_end, with_quarter_rungs
 from tierwright.operators.skew import join_lookup
@@ -21,7 +21,7 @@ MIN_VARIANCE = 0.01
 # Deviations from which an amount is called wrong, and from which a deciding purchase is called suspect.
 OUTLIER_DEVIATION = 4
 PUSH_DEVIATION = 1.5
-# A purchase is last-minute from this many days before the quarter's last day.
+# A purchase is last-minute on the day that the account's quarter closes and on this many days before it.
 PUSH_DAYS = 3
 # What each finding adds to the score, beyond the size of the deviation.
 SURCHARGES = {"award_above_amount": 4, "bought_tier": 3, "unknown_account": 1}
@@ -30,13 +30,14 @@ _CELL = [*ACCOUNT, "campaign_index"]
 
 
 def invoice_anomaly_scores(
-    invoices: DataFrame, accounts: DataFrame, calendar: DataFrame, tier_ladder: DataFrame
+    invoices: DataFrame, accounts: DataFrame, org_units: DataFrame, calendar: DataFrame, tier_ladder: DataFrame
 ) -> DataFrame:
     """Score every purchase that counts toward a tier; higher is more unusual, and `reason` says why.
 
     `deviation` is the distance from `expected_amount` in standard deviations of log amounts. Both come from
     the campaign's level in the market and from the account's other purchases, so an outlier cannot vouch for
     itself. `decides_tier` means that the quarter would have earned a lower tier without this purchase.
+    `days_to_close` counts to the day on which the account's own unit closes that quarter.
     """
     journal = invoiced_sales(invoices).select(
         "invoice_id",
@@ -53,11 +54,11 @@ def invoice_anomaly_scores(
         F.sum(size * size).alias("squares"),
         F.sum("awardsales").alias("awards"),
     )
-    context = _with_stakes(_with_habits(materialize(cells, "purchase-sums")), accounts, calendar, tier_ladder)
-    context = context.select(
-        *_CELL, "level", "market_variance", "purchases", "offsets", "offset_squares", "cushion", "enddate", "is_known"
-    )
     purchases = journal.where("invoiceamount IS NOT NULL")
+    context = _with_stakes(_with_habits(materialize(cells, "purchase-sums")), calendar, tier_ladder)
+    context = context.join(closing_delays(purchases, accounts, org_units, calendar), BY_ACCOUNT, "left").select(
+        *_CELL, "level", "market_variance", "purchases", "offsets", "offset_squares", "cushion", "enddate", "delay"
+    )
     return _scored(join_lookup(purchases, materialize(context, "purchase-context"), _CELL))
 
 
@@ -78,7 +79,7 @@ def _with_habits(cells: DataFrame) -> DataFrame:
     )
 
 
-def _with_stakes(cells: DataFrame, accounts: DataFrame, calendar: DataFrame, tier_ladder: DataFrame) -> DataFrame:
+def _with_stakes(cells: DataFrame, calendar: DataFrame, tier_ladder: DataFrame) -> DataFrame:
     """Add the quarter's last day and its `cushion`: the sales that it could lose and still earn its tier."""
     quarters = cells.withColumn("quarter_end", campaigns.quarter_end("campaign_index"))
     quarter = Window.partitionBy(*BY_ACCOUNT, "quarter_end")
@@ -86,8 +87,7 @@ def _with_stakes(cells: DataFrame, accounts: DataFrame, calendar: DataFrame, tie
     needed = ladder.cheapest_way_to(F.col("earned_tier"))
     graded = with_quarter_rungs(quarters, tier_ladder).withColumn("earned_tier", ladder.grade("quarter_sales"))
     graded = graded.withColumn("cushion", F.when(needed > 0, F.col("quarter_sales") - needed))
-    known = normalize_accounts(accounts).select(*ACCOUNT, F.lit(True).alias("is_known"))
-    return with_campaign_end(graded, calendar, campaigns.label("quarter_end")).join(known, BY_ACCOUNT, "left")
+    return with_campaign_end(graded, calendar, campaigns.label("quarter_end"))
 
 
 def _scored(purchases: DataFrame) -> DataFrame:
@@ -101,17 +101,17 @@ def _scored(purchases: DataFrame) -> DataFrame:
             "expected_amount": F.exp(F.col("level") + usual).try_cast(MONEY),
             "deviation": F.round((offset - usual) / spread, 3),
             "decides_tier": holds(F.col("awardsales") > F.col("cushion")),
-            "days_to_close": F.datediff("enddate", "day"),
+            "days_to_close": F.datediff("enddate", "day") + F.coalesce("delay", F.lit(0)),
         }
     )
     deviation = F.col("deviation")
-    last_minute = F.col("days_to_close") <= PUSH_DAYS
+    last_minute = F.col("days_to_close").between(0, PUSH_DAYS)
     findings = {
         "award_above_amount": F.col("awardsales") > F.col("invoiceamount"),
         "outsized": deviation >= OUTLIER_DEVIATION,
         "undersized": deviation <= -OUTLIER_DEVIATION,
         "bought_tier": F.col("decides_tier") & last_minute & (deviation >= PUSH_DEVIATION),
-        "unknown_account": F.isnull("is_known"),
+        "unknown_account": F.isnull("delay"),
     }
     surcharge = sum(F.when(findings[name], points).otherwise(0) for name, points in SURCHARGES.items())
     return rows.select(

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tierwright.functions.columns import ColumnOrName, as_column
 
-# With fewer examples than this, the average outcome predicts better than a fitted model.
-MIN_EXAMPLES = 30
 _RIDGE = 1e-3
 
 
@@ -44,19 +42,22 @@ def with_estimate(rows: DataFrame, examples: DataFrame, outcome: ColumnOrName, n
 def _with_prediction(
     rows: DataFrame, examples: DataFrame, outcome: ColumnOrName, name: str, estimator: Estimator, uninformed: float
 ) -> DataFrame:
-    """Features that never vary are left out: they teach nothing and would make the equations singular."""
+    """Features that never vary are left out: they teach nothing and would make the equations singular.
+
+    The prediction is a constant only where nothing can be fitted: without examples, outcomes or features that differ.
+    """
     examples = examples.select("features", as_column(outcome).cast("double").alias("label"))
     columns = sorted(
         examples.select(F.posexplode(F.array_append("features", F.col("label"))).alias("position", "value"))
         .groupBy("position")
-        .agg(F.expr("count(*) AS examples"), F.expr("avg(value) AS mean"), F.expr("min(value) < max(value) AS varies"))
+        .agg(F.expr("avg(value) AS mean"), F.expr("min(value) < max(value) AS varies"))
         .collect()
     )
     if not columns:
         return rows.withColumn(name, F.lit(uninformed))
     *features, label = columns
     varying = [F.col("features")[feature.position] for feature in features if feature.varies]
-    if label.examples < MIN_EXAMPLES or not (label.varies and varying):
+    if not (label.varies and varying):
         return rows.withColumn(name, F.lit(label.mean))
     vector = array_to_vector(F.array(*varying))
     model = estimator.fit(examples.withColumn("features", vector)).setPredictionCol(name)

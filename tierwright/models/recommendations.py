@@ -1,140 +1,73 @@
-"""Recommending items from what similar customers bought, by alternating least squares.
+"""Recommending items from what else their buyers bought, in joins and aggregations only.
 
-A shop has far more customers than items, and its best seller is in a large part of all orders. So the item
-vectors go to the customers: each partition fits its own customers and returns one partial sum per item, and
-no item's buyers ever meet in one task. A catalogue too large to broadcast is factorised by MLlib instead, and
-scored in shards that each fit.
+Each item gets a short list of related items. A customer's candidates are the lists of what they own, so the work
+grows with the purchases, never with customers times items. Best sellers fill the places that are left.
 """
 
-from collections.abc import Callable, Iterator
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.functions import order_map
 from tierwright.functions.times import local_time
-from tierwright.models import factor_math
-from tierwright.operators.merge import union_all
 from tierwright.operators.orders import current_versions
-from tierwright.operators.ranking import top_per_group
-from tierwright.operators.skew import join_lookup, spread_if_small
+from tierwright.operators.ranking import running_totals, top_per_group
+from tierwright.operators.skew import join_lookup
 from tierwright.scratch import materialize
 
-# Sent along with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(factor_math)
-
 CUSTOMER = ["marketCode", "customerAccount"]
-PASSES = 4
-# Vectors of this many items take 6 MB, and the sums that they are solved from 110 MB.
-MAX_BROADCAST_ITEMS = 50_000
-
-_CUSTOMER_COLUMNS = "marketCode string, customerAccount string"
-_ID_BUCKETS = 4096
-_WORTH_A_PYTHON_WORKER = 200_000  # bytes of stored purchases
+# A customer's items are dealt into baskets of about this many, and related within those. Every purchase counts, and
+# one of a customer who owns the whole catalogue costs no more than any other.
+BASKET_ITEMS = 24
+# The length of each item's list: the size of the model, like the rank of a factorisation.
+RELATED_ITEMS = 30
 
 
-def recommend_items(
-    orders: DataFrame, before: datetime, count: int, seed: int, max_broadcast_items: int = MAX_BROADCAST_ITEMS
-) -> DataFrame:
+def recommend_items(orders: DataFrame, before: datetime, count: int) -> DataFrame:
     """For each customer of the current orders sent before a time, the best `count` items that they lack."""
     current = current_versions(
         orders, customerAccount=F.col("detail.customer.id"), items=order_map.distinct_texts("detail.line_items.sku")
     )
     known = current.where((F.col("sent_at") < local_time(before)) & F.isnotnull("customerAccount"))
     purchases = materialize(known.select(*CUSTOMER, F.explode("items").alias("itemId")).distinct(), "purchases")
-    items = purchases.select("itemId").distinct()
-    names = sorted(items.limit(max_broadcast_items + 1).toArrow()["itemId"].to_pylist())
-    if not names:
-        scored = purchases.withColumn("score", F.lit(0.0))
-    elif len(names) <= max_broadcast_items:
-        scored = _score_small_catalogue(purchases, names, count, seed)
-    else:
-        scored = _score_large_catalogue(purchases, items, count, seed, max_broadcast_items)
-    return top_per_group(scored, CUSTOMER, [F.desc("score"), "itemId"], count).select(*CUSTOMER, "place", "itemId")
-
-
-def _score_small_catalogue(purchases: DataFrame, names: list[str], count: int, seed: int) -> DataFrame:
-    catalogue = _catalogue(purchases, names)
-    purchases = spread_if_small(purchases, "customerAccount", _WORTH_A_PYTHON_WORKER)
-    customers = materialize(_bought_positions(purchases, catalogue), "customers")
-    vectors = np.random.default_rng(seed).normal(size=(len(names), factor_math.RANK)) / np.sqrt(factor_math.RANK)
-    for _ in range(PASSES):
-        parts = _with_vectors(
-            customers.select("bought"), vectors, factor_math.item_equations, "position long, sums array<double>"
-        )
-        totals = parts.groupBy("position").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        sums = factor_math.matrix(totals.toArrow().sort_by("position")["sums"].combine_chunks())
-        vectors = factor_math.solve(sums[:-1], factor_math.gram_of(sums[-1]))
-    schema = f"{_CUSTOMER_COLUMNS}, bought array<long>, taste array<double>"
-    return _best_unbought(_with_vectors(customers, vectors, factor_math.with_tastes, schema), catalogue, vectors, count)
-
-
-def _score_large_catalogue(purchases: DataFrame, items: DataFrame, count: int, seed: int, shard_size: int) -> DataFrame:
-    customers = _numbered(purchases.select(*CUSTOMER).distinct(), "customer_id")
-    items = _numbered(items, "item_id")
-    ratings = join_lookup(purchases.join(customers, CUSTOMER), items, ["itemId"])
-    model = ALS(
-        rank=factor_math.RANK,
-        maxIter=PASSES,
-        regParam=factor_math.REGULARISATION,
-        alpha=factor_math.CONFIDENCE,
-        implicitPrefs=True,
-        userCol="customer_id",
-        itemCol="item_id",
-        seed=seed,
+    customers = materialize(purchases.groupBy(*CUSTOMER).agg(F.count("*").alias("owned")), "customers")
+
+    def best_unbought(offers: DataFrame) -> DataFrame:
+        scores = offers.groupBy(*CUSTOMER, F.col("offer").alias("itemId")).agg(F.sum("weight").alias("weight"))
+        unbought = scores.join(purchases, [*CUSTOMER, "itemId"], "left_anti")
+        return top_per_group(unbought, CUSTOMER, [F.desc("weight"), "itemId"], count)
+
+    offers = join_lookup(purchases, _related_items(purchases, customers), ["itemId"])
+    personal = materialize(best_unbought(offers).selectExpr(*CUSTOMER, "itemId AS offer", "weight", "place"), "offers")
+    short = customers.join(personal.where(F.col("place") == count), CUSTOMER, "left_anti")
+    filled = personal.drop("place").unionByName(_best_sellers(purchases, short, count))
+    return best_unbought(filled).select(*CUSTOMER, "place", "itemId")
+
+
+def _related_items(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """For each item, the chance (`weight`) of reaching an `offer` by picking a buyer and then another of their items.
+
+    Weights are whole billionths, so that their sums do not depend on the order of the rows.
+    """
+    basket = F.pmod(F.xxhash64(*CUSTOMER, "itemId"), F.ceil(F.col("owned") / BASKET_ITEMS))
+    baskets = join_lookup(purchases, customers, CUSTOMER).groupBy(*CUSTOMER, basket)
+    together = (
+        baskets.agg(F.collect_list("itemId").alias("items"))
+        .select("items", F.explode("items").alias("itemId"))
+        .withColumn("offer", F.explode(F.array_remove("items", F.col("itemId"))))
+        .groupBy("itemId", "offer")
+        .agg(F.expr("sum(1000000000 div (size(items) - 1)) AS shared"))
     )
-    model = model.setNumBlocks(purchases.sparkSession.sparkContext.defaultParallelism)
-    model = model.fit(ratings.withColumn("rating", F.lit(1.0)))
-    tastes = materialize(customers.join(model.userFactors.toDF("customer_id", "taste"), "customer_id"), "tastes")
-    factors = materialize(items.join(model.itemFactors.toDF("item_id", "vector"), "item_id"), "item-vectors")
-    scored = []
-    for names, vectors in _shards(factors, shard_size):
-        catalogue = _catalogue(purchases, names)
-        rows = tastes.drop("customer_id").join(_bought_positions(purchases, catalogue), CUSTOMER, "left")
-        scored.append(_best_unbought(rows, catalogue, vectors, count))
-    return union_all(scored)
-
-
-def _numbered(keys: DataFrame, name: str) -> DataFrame:
-    """Give distinct rows the 32-bit ids that MLlib needs, counting within hash buckets."""
-    bucket = F.pmod(F.hash(*keys.columns), F.lit(_ID_BUCKETS))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*keys.columns))
-    return materialize(keys.withColumn(name, place * _ID_BUCKETS + bucket), name)
-
-
-def _shards(factors: DataFrame, size: int) -> Iterator[tuple[list[str], np.ndarray]]:
-    """Names and vectors of the items in name order, at most `size` at a time."""
-    remaining = factors
-    while len(shard := remaining.orderBy("itemId").limit(size).toArrow()):
-        names = shard["itemId"].to_pylist()
-        yield names, factor_math.matrix(shard["vector"].combine_chunks())
-        remaining = factors.where(F.col("itemId") > names[-1])
-
-
-def _catalogue(purchases: DataFrame, names: list[str]) -> DataFrame:
-    """Each item with its `position` among the vectors."""
-    return purchases.sparkSession.createDataFrame(pa.table({"itemId": names, "position": np.arange(len(names))}))
-
-
-def _bought_positions(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per customer, the positions of what they bought: a list no longer than the catalogue."""
-    located = purchases.join(F.broadcast(catalogue), "itemId")
-    return located.groupBy(*CUSTOMER).agg(F.collect_list("position").alias("bought"))
-
-
-def _with_vectors(customers: DataFrame, vectors: np.ndarray, step: Callable, schema: str, *arguments: int) -> DataFrame:
-    shared = customers.sparkSession.sparkContext.broadcast(vectors)
-    return customers.mapInArrow(lambda batches: step(batches, shared.value, *arguments), schema)
-
-
-def _best_unbought(customers: DataFrame, catalogue: DataFrame, vectors: np.ndarray, count: int) -> DataFrame:
-    schema = f"{_CUSTOMER_COLUMNS}, position long, score double"
-    best = _with_vectors(customers, vectors, factor_math.best_unbought, schema, count)
-    return best.join(F.broadcast(catalogue), "position")
+    closest = top_per_group(together, ["itemId"], [F.desc("shared"), "offer"], RELATED_ITEMS)
+    related = closest.join(purchases.groupBy("itemId").count(), "itemId")
+    return materialize(related.selectExpr("itemId", "offer", "shared div count AS weight"), "related-items")
+
+
+def _best_sellers(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """For each customer, so many best sellers that `count` of them must be new, weighted below any related item."""
+    items = purchases.groupBy(F.col("itemId").alias("offer")).agg((-F.count("*")).alias("order"))
+    ranked = running_totals(items.selectExpr("*", "1 AS shop", "1 AS one"), ["shop"], ["order", "offer"], "one")
+    ranks = materialize(ranked.selectExpr("offer", "running_total AS rank"), "best-sellers")
+    wanted = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+    return join_lookup(wanted, ranks, ["rank"]).selectExpr(*CUSTOMER, "offer", "-rank AS weight")

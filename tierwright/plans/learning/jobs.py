@@ -44,13 +44,13 @@ def account_clusters(
 
 
 def item_recommendations(
-    spark: SparkSession, data_dir: str, before: datetime = defaults.RECOMMENDATION_CUT, count: int = 5, seed: int = 0
+    spark: SparkSession, data_dir: str, before: datetime = defaults.RECOMMENDATION_CUT, count: int = 5
 ) -> DataFrame:
     """For each web-shop customer, the items that they are most likely to buy and have not bought yet."""
-    return recommendations.recommend_items(accepted_orders(spark, data_dir), before, count, seed)
+    return recommendations.recommend_items(accepted_orders(spark, data_dir), before, count)
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
     """How unusual each purchase is for its account and campaign, to catch keying errors and bought tiers."""
-    tables = read_tables(spark, data_dir, "invoices", "accounts", "campaign_calendar", "tier_ladder", market=market)
-    return anomalies.invoice_anomaly_scores(*tables)
+    names = ("invoices", "accounts", "org_units", "campaign_calendar", "tier_ladder")
+    return anomalies.invoice_anomaly_scores(*read_tables(spark, data_dir, *names, market=market))
