@@ -1,5 +1,6 @@
 WITH bands AS {{tier_bands}}
-SELECT h.dataset, accountnumber, campaign, h.tier, qualified AS qualified_sales, regular.tier AS earned_tier, kpi_log
+SELECT h.dataset, accountnumber, campaign, h.tier, qualified AS qualified_sales, regular.tier AS earned_tier, kpi_log,
+       if(regular.tier IS NULL, 'ungradable', 'override') AS finding
 FROM {{held_tiers}} h JOIN {{recorded_sales}} USING (dataset, accountnumber, campaign)
 LEFT JOIN bands regular ON regular.dataset = h.dataset AND regular.cycle_id = quarter
     AND regular.low <= qualified AND qualified < regular.high

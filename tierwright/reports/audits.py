@@ -58,7 +58,8 @@ def tier_override_check(history: DataFrame, tier_ladder: DataFrame, model_start:
     """Quarter-end tiers that the qualified sales recorded with them do not earn on today's ladders.
 
     The history does not say who was graduating, so a tier also passes if the ladder of the newcomer cycle that
-    ended with that campaign explains it. Rows without a note belong to newcomers, who are not graded.
+    ended with that campaign explains it. Rows without a note belong to newcomers, who are not graded. The `finding`
+    is "override", or "ungradable" where the quarter's ladder has no rung for the sales to compare the tier with.
     """
     now = F.col("campaign_index")
     noted = recorded(history, Kpi.OFFICIAL_TIER, "tier").where("tier IS NOT NULL AND kpi_log IS NOT NULL")
@@ -69,7 +70,8 @@ def tier_override_check(history: DataFrame, tier_ladder: DataFrame, model_start:
     for name, cycle in ladders.items():
         rows = with_rungs(rows, tier_ladder, cycle).withColumn(name, ladder.grade("qualified_sales")).drop("rungs")
     unexplained = rows.where(changed("tier", "earned_tier") & changed("tier", "as_graduate"))
-    return unexplained.select(*ACCOUNT, "campaign", "tier", "qualified_sales", "earned_tier", "kpi_log")
+    finding = F.when(F.isnull("earned_tier"), "ungradable").otherwise("override").alias("finding")
+    return unexplained.select(*ACCOUNT, "campaign", "tier", "qualified_sales", "earned_tier", "kpi_log", finding)
 
 
 def _by_quarter(invoices: DataFrame) -> DataFrame:
