@@ -114,3 +114,10 @@ def stopped_at_publish(attempt: int, just_after: bool = False):
 
 def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def make_unreadable(files: list[Path]) -> None:
+    """Corrupt files on purpose, so that a job fails if it opens one of them."""
+    assert files
+    for file in files:
+        file.write_bytes(b"x" * file.stat().st_size)

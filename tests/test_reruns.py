@@ -4,15 +4,18 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import ladder, padded, purchase, stored, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, by_account, run_sql, stopped_at_publish
+from tests.builders import booking, ladder, padded, purchase, stored, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, by_account, make_unreadable, run_sql, stopped_at_publish
 from tierwright.operators.merge import RepeatedKeyError
 from tierwright.plans.live import jobs as live
 from tierwright.plans.loads import jobs as loads
+from tierwright.plans.orders import jobs as orders
 from tierwright.plans.review import jobs as review
 from tierwright.plans.statements import statement
+from tierwright.plans.upkeep import jobs as upkeep
 from tierwright.sources.outputs import EDIT_QUARANTINE, HISTORY, SNAPSHOT
 from tierwright.sources.store import Store
+from tierwright.sources.tables import read_table
 
 
 def test_a_refresh_of_one_market_leaves_the_others_and_no_drift(spark, messy_dir, tmp_path):
@@ -126,3 +129,71 @@ def test_unusable_edits_are_quarantined_once_with_their_reason(spark, messy_dir,
         FROM kpi_edits ANTI JOIN ({statement("usable_edits")}) USING (edit_id)
     """
     assert_same_rows(Store(spark, str(tmp_path)).read(EDIT_QUARANTINE), run_sql(messy_dir, expected).rows)
+
+
+def test_a_stopped_market_resumes_after_others_and_a_finished_day_changes_nothing(spark, messy_dir, tmp_path):
+    out_dir = str(tmp_path)
+    with stopped_at_publish(2):
+        review.campaign_end_run(spark, messy_dir, out_dir=out_dir, market="M02")
+    live.incremental_sales_refresh(spark, messy_dir, out_dir=out_dir, market="7")
+    progress = Store(spark, out_dir).progress
+    assert [entry for entry in progress if entry.startswith("posted_through")] == ["posted_through of 7"]
+    assert progress["finished_stages of M02"] == ["refresh"]
+    with pytest.raises(ValueError, match="market by market"):
+        review.campaign_end_run(spark, messy_dir, out_dir=out_dir)
+    review.market_by_market_run(spark, messy_dir, out_dir=out_dir)
+    version, again = Store(spark, out_dir).version, review.market_by_market_run(spark, messy_dir, out_dir=out_dir)
+    assert_matches_sql(again, messy_dir, statement("market_by_market_run"))
+    assert Store(spark, out_dir).version == version
+
+
+def test_a_run_for_one_market_opens_no_stored_file_of_another(spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tierwright.sources.store.MAX_FOLDERS", 2)
+    for _ in range(2):
+        review.reappointment_review(spark, messy_dir, market="7", out_dir=str(tmp_path))
+    make_unreadable([file for file in tmp_path.rglob("*.parquet") if "dataset=M02" not in file.parts])
+    changes = review.campaign_end_run(spark, messy_dir, out_dir=str(tmp_path), market="M02")
+    assert_matches_sql(changes, messy_dir, f"FROM ({statement('campaign_end_run')}) WHERE dataset = 'M02'")
+
+
+def test_a_rollover_happens_once_however_it_is_stopped_split_or_repeated(spark, messy_dir, tmp_path):
+    out_dir = str(tmp_path / "out")
+    with stopped_at_publish(1):
+        upkeep.campaign_rollover(spark, messy_dir, out_dir=out_dir)
+    for market in ("M02", "M02", None, "7"):
+        upkeep.campaign_rollover(spark, messy_dir, market=market, out_dir=out_dir)
+    assert Store(spark, out_dir).version == 2
+    assert_matches_sql(upkeep.campaign_rollover(spark, out_dir), messy_dir, statement("campaign_rollover"))
+
+
+def test_an_erasure_can_be_stopped_and_repeated_and_spares_anyone_active_at_the_cutoff(spark, tmp_path):
+    reasons = {1: 5, 2: 5, 3: 5, 4: 0, 5: None}
+    data_dir = write_tables(
+        tmp_path / "in",
+        accounts=[{"accountnumber": padded(n), "removalreason": reason} for n, reason in reasons.items()],
+        kpi_snapshot=stored(1, official_tier=2) + stored(2, official_tier=2),
+        campaign_sales=[booking(1, "2021-01", 7) | {"accountnumber": "1"}],
+        invoices=[
+            purchase(1, 1, "2022-01-14 23:59:59"),
+            purchase(2, 2, "2022-01-15", invoicetype=3, invoiceaccount=" 2"),
+            purchase(3, 3, None, postedat="2022-01-15"),
+        ],
+    )
+    out_dir = str(tmp_path / "out")
+    with stopped_at_publish(1):
+        upkeep.account_erasure(spark, data_dir, out_dir=out_dir)
+    for erased in (4, 0):
+        report = upkeep.account_erasure(spark, data_dir, out_dir=out_dir)
+        assert sum(row.rows_erased for row in report.collect()) == erased
+        assert set(by_account(read_table(spark, out_dir, "accounts"), "dataset")) == set(map(padded, range(2, 6)))
+        assert by_account(read_table(spark, out_dir, "kpi_snapshot"), "kpi_val_nr") == {"2": 2}
+        assert by_account(read_table(spark, out_dir, "campaign_sales"), "awardsales") == {" " * 10: 7}
+
+
+def test_order_ids_survive_a_stopped_load_and_do_not_depend_on_the_split(spark, messy_dir, tmp_path):
+    with stopped_at_publish(2):
+        orders.order_id_register(spark, messy_dir, datetime(2023, 1, 14), str(tmp_path))
+    for split in (datetime(2023, 1, 14), datetime(2000, 1, 1)):
+        registered = orders.order_id_register(spark, messy_dir, split, str(tmp_path))
+        assert_matches_sql(registered, messy_dir, statement("order_id_register"))
+    assert Store(spark, str(tmp_path)).version == 2

@@ -2,14 +2,15 @@
 
 import re
 from collections import Counter
-from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import booking, frame, write_tables
-from tests.support import as_if_huge, assert_matches_sql, assert_same_rows, configured, physical_plan
+from tests.builders import booking, frame, padded, purchase, write_tables
+from tests.support import as_if_huge, assert_matches_sql, assert_same_rows, configured, make_unreadable, physical_plan
 from tierwright.operators.hierarchy import unit_ancestors
+from tierwright.operators.journal import with_layout
 from tierwright.operators.ranking import amount_distribution, running_totals
 from tierwright.operators.skew import join_lookup
 from tierwright.plans.catalog import all_jobs
@@ -96,16 +97,22 @@ def test_ancestors_of_long_chains_and_loops(spark):
 @pytest.mark.parametrize(
     "name",
     [
+        "account_erasure",
         "account_scorecard",
         "achieved_sales",
         "activity_spells",
         "campaign_end_run",
+        "campaign_rollover",
         "first_time_tier_manual",
         "live_tier_stream",
+        "order_amendments",
+        "order_id_register",
         "order_payment_stream",
+        "return_allocation",
         "source_integrity_audit",
         "tier_crossing_times",
         "tier_reset",
+        "unit_leaderboard",
     ],
 )
 def test_results_are_the_same_on_the_paths_for_huge_tables(spark, messy_dir, name):
@@ -135,13 +142,6 @@ def test_a_close_reads_only_its_market_and_campaigns(spark, messy_dir):
         assert condition in pushed
 
 
-def make_unreadable(files: list[Path]) -> None:
-    """Corrupt files on purpose, so that a job fails if it opens one of them."""
-    assert files
-    for file in files:
-        file.write_bytes(b"x" * file.stat().st_size)
-
-
 def test_a_market_scan_opens_no_other_market(spark, messy_dir, tmp_path):
     result = JOBS["market_scan"](spark, messy_dir, "M02", str(tmp_path))
     make_unreadable([file for file in tmp_path.rglob("*.parquet") if file.parent.name != "dataset=M02"])
@@ -165,6 +165,68 @@ def test_a_worklist_of_too_many_campaigns_to_list_gives_the_same_sales(spark, me
     assert_matches_sql(JOBS["achieved_sales"](spark, messy_dir), messy_dir, statement("achieved_sales"))
 
 
-@pytest.mark.parametrize("name", ["near_next_tier", "unit_leaderboard", "review_audit_sample", "order_daily_revenue"])
+@pytest.mark.parametrize("name", ["near_next_tier", "review_audit_sample", "order_daily_revenue"])
 def test_top_lists_and_latest_versions_are_cut_before_the_shuffle(spark, messy_dir, name):
     assert re.search(r"(row_number\(\)|rank\(.*\)), \d+, Partial", physical_plan(JOBS[name](spark, messy_dir)))
+
+
+def test_hot_lookup_rows_beyond_their_byte_limit_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tierwright.operators.skew.MAX_HOT_LOOKUP_BYTES", 1000)
+    rows, lookup = spark.range(100).selectExpr("0L AS key"), spark.range(2).selectExpr("id AS key", "repeat('x', 2000)")
+    with as_if_huge(spark):
+        joined = join_lookup(rows, lookup, ["key"])
+        assert "Broadcast" not in physical_plan(joined) and joined.count() == 100
+
+
+def test_a_huge_tie_for_first_place_stays_spread_and_whole(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[{"accountnumber": padded(n), "grouplevel": 1, "groupcode": "U"} for n in range(2001)],
+        org_units=[{"unitlevel": 1, "levelcode": "U", "status": 0}],
+        campaign_sales=[booking(n, "2022-07", 100 if n else 99) for n in range(2001)],
+    )
+    with as_if_huge(spark), configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        board = JOBS["unit_leaderboard"](spark, data_dir)
+        make_unreadable([tmp_path / "campaign_sales.parquet"])
+        rows = board.select("place", "market_place", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in rows) == {(1, 1): 2000}
+    assert max(Counter(row[2] for row in rows).values()) < 1000
+
+
+def test_returns_of_a_hot_account_reach_back_through_many_blocks(spark, tmp_path):
+    random = Random(4)
+    amounts = [random.choice([1, 2, 5, 9, -1, -3, 4, 7, -90 if n % 50 > 44 else 2]) for n in range(400)]
+    invoices = [purchase(n, n % 2, f"2022-0{1 + n // 100}-01", amount) for n, amount in enumerate([-5, -5, *amounts])]
+    data_dir = write_tables(tmp_path, invoices=invoices + invoices[::3])
+    with as_if_huge(spark):
+        assert_matches_sql(JOBS["return_allocation"](spark, data_dir), data_dir, statement("return_allocation"))
+
+
+@pytest.mark.parametrize("name", ["current_cycle", "recent_invoice_flag", "false_dormancy_check"])
+def test_the_search_for_recent_purchases_opens_no_old_month_of_a_loaded_journal(spark, messy_rows, tmp_path, name):
+    limits = [row | {"pint": row["pint"] and min(row["pint"], 120)} for row in messy_rows["market_params"]]
+    source = write_tables(tmp_path / "flat", **messy_rows | {"market_params": limits})
+    assert "GreaterThanOrEqual(invoicedate,2022-" in physical_plan(JOBS[name](spark, source))
+    JOBS["invoice_journal_load"](spark, source, out_dir=str(tmp_path / "loaded"))
+    make_unreadable(list(tmp_path.glob("loaded/**/invoice_month=2022-0[1-8]/*.parquet")))
+    assert_matches_sql(JOBS[name](spark, str(tmp_path / "loaded")), source, statement(name))
+
+
+def test_an_incremental_refresh_skips_earlier_posting_days(spark, tmp_path):
+    invoices = [purchase(1, 1, "2022-05-01"), purchase(2, 1, "2023-01-07"), purchase(3, 1, "2023-01-08 00:00:01")]
+    source = write_tables(tmp_path / "flat", worklist=[{"accountnumber": padded(1), "currcamp": "2023-01"}])
+    for name in ("worklist", "campaign_sales", "tier_ladder", "kpi_snapshot"):
+        read_table(spark, source, name).write.parquet(str(tmp_path / f"daily/{name}.parquet"))
+    journal = with_layout(frame(spark, "invoices", [purchase(0, 1, "2022-04-01"), *invoices]))
+    journal.write.parquet(str(tmp_path / "daily/invoices.parquet"), partitionBy=["posted_day", "purpose"])
+    make_unreadable(list(tmp_path.glob("daily/*/posted_day=2022-05-01/*/*.parquet")))
+    refreshed = JOBS["incremental_sales_refresh"](spark, str(tmp_path / "daily"))
+    assert refreshed.select("new_invoices", "achieved_sales").collect() == [(1, 20)]
+
+
+@pytest.mark.parametrize("name", ["order_canonical", "order_totals_check", "order_tax_report", "order_amendments"])
+def test_reports_on_ingested_orders_parse_nothing_again(spark, messy_dir, tmp_path, name):
+    JOBS["order_ingest"](spark, messy_dir, str(tmp_path))
+    result = JOBS[name](spark, str(tmp_path))
+    assert "from_json" not in physical_plan(result)
+    assert_matches_sql(result, messy_dir, statement(name))

@@ -8,6 +8,7 @@ import pytest
 from tests.builders import arrow_table, frame, purchase, stored, write_tables
 from tests.support import assert_same_rows, by_account, stopped_at_publish
 from tierwright import schemas
+from tierwright.operators.journal import with_layout
 from tierwright.schemas import SchemaError
 from tierwright.scratch import shared_folder
 from tierwright.sources.extracts import read_extracts, write_extracts
@@ -50,7 +51,7 @@ def test_many_small_changes_are_consolidated_without_rewriting_a_large_table(spa
     for n in range(MAX_FOLDERS + 2):
         change = {"0": -n, str(n + 1): None}
         invoices = frame(spark, "invoices", [purchase(n, 1, "2022-01-01")])
-        store.publish({SNAPSHOT: tiers(spark, change), JOURNAL: invoices})
+        store.publish({SNAPSHOT: tiers(spark, change), JOURNAL: with_layout(invoices)})
         expected |= change
     store = Store(spark, str(tmp_path))
     assert store.paths(SNAPSHOT)[0] == base
@@ -64,7 +65,7 @@ def test_a_stopped_publish_changes_neither_tables_nor_progress(spark, tmp_path):
     store.publish({SNAPSHOT: tiers(spark, {1: 1})}, mark="old")
     with stopped_at_publish(1):
         invoices = frame(spark, "invoices", [purchase(1, 1, "2022-01-01")])
-        store.publish({SNAPSHOT: tiers(spark, {1: 2}), JOURNAL: invoices}, mark="new")
+        store.publish({SNAPSHOT: tiers(spark, {1: 2}), JOURNAL: with_layout(invoices)}, mark="new")
     reopened = Store(spark, str(tmp_path))
     assert (stored_tiers(reopened), reopened.read(JOURNAL).count(), reopened.progress) == ({"1": 1}, 0, {"mark": "old"})
 

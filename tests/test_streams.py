@@ -4,13 +4,25 @@ from random import Random
 
 import pytest
 
-from tests.builders import delivery, write_file
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopped_at_publish
+from tests.builders import delivery, ladder, padded, purchase, stored, write_file, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    by_account,
+    configured,
+    make_unreadable,
+    run_sql,
+    stopped_at_publish,
+)
+from tierwright.plans.orders.jobs import order_export
+from tierwright.plans.review import jobs as review
 from tierwright.plans.statements import statement
 from tierwright.plans.streams import jobs
-from tierwright.sources.arrivals import read_arrivals
-from tierwright.sources.outputs import ORDER_PAYMENTS
+from tierwright.sources.arrivals import BATCH_BYTES_SETTING, read_arrivals
+from tierwright.sources.outputs import LIVE_TIERS, ORDER_PAYMENTS, PAYMENT_TIMES
 from tierwright.sources.store import Store
+from tierwright.sources.tables import read_tables
+from tierwright.streaming.invoices import track_tiers
 from tierwright.streaming.orders import read_mapped, track_payments
 
 
@@ -38,6 +50,7 @@ def test_stops_and_replayed_batches_change_nothing(spark, messy_dir, messy_rows,
     with stopped_at_publish(1):
         run()
     run()
+    published = Store(spark, str(tmp_path / "out")).version
     write_file(tmp_path / "in/2.parquet", table, second)
     # The table has the second batch but the stream's checkpoint does not, so Spark delivers it again.
     with stopped_at_publish(1, just_after=True):
@@ -45,7 +58,7 @@ def test_stops_and_replayed_batches_change_nothing(spark, messy_dir, messy_rows,
     run()
     write_file(tmp_path / "in/3.parquet", table, third)
     assert_matches_sql(run(), messy_dir, statement(job.__name__))
-    assert Store(spark, str(tmp_path / "out")).version == 4
+    assert Store(spark, str(tmp_path / "out")).version == published + 2
 
 
 def test_each_delivery_is_mapped_or_rejected_exactly_once(spark, messy_dir, messy_rows, tmp_path):
@@ -62,7 +75,7 @@ def test_each_delivery_is_mapped_or_rejected_exactly_once(spark, messy_dir, mess
 
 
 def test_a_replayed_table_comes_in_several_batches_and_only_once(spark, messy_dir, tmp_path):
-    with stopped_at_publish(3):
+    with stopped_at_publish(4):
         jobs.live_tier_stream(spark, messy_dir, out_dir=str(tmp_path))
     resumed = jobs.live_tier_stream(spark, messy_dir, out_dir=str(tmp_path))
     assert_matches_sql(resumed, messy_dir, statement("live_tier_stream"))
@@ -92,3 +105,85 @@ def test_a_late_opening_lets_an_earlier_payment_count_in_a_running_stream(spark,
     finally:
         query.stop()
     assert seen == [None, (30, None), (30, 40), (10, 20)]
+
+
+def test_replayed_batches_are_bounded_in_bytes(spark, tmp_path):
+    for n in range(5):
+        write_file(tmp_path / f"in/shop_orders.parquet/{n}.parquet", "shop_orders", [delivery(n, {"id": n})])
+    with configured(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert jobs.order_stream(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out")).count() == 5
+    assert len(list(tmp_path.glob("out/checkpoints/*/commits/[0-9]"))) == 5
+
+
+def test_the_stream_writes_the_same_documents_as_an_export(spark, messy_dir, tmp_path):
+    def lines(pattern):
+        return sorted(line for file in tmp_path.glob(pattern) for line in file.read_bytes().splitlines())
+
+    own_id = "concat('WEB/', detail.id)"
+    streamed = jobs.order_stream(spark, messy_dir, out_dir=str(tmp_path / "stream"), target_id=own_id)
+    order_export(spark, messy_dir, export_dir=str(tmp_path / "export"), target_id=own_id)
+    assert lines("stream/*/verdict=accepted/*.json") == lines("export/*.json") != []
+    assert all(order.targetOrderId == f"WEB/{order.sourceOrderId}" for order in streamed.collect())
+
+
+def test_a_streamed_tier_reaches_the_reviews_and_keeps_what_the_store_had(spark, tmp_path):
+    member = {"accountnumber": padded(1), "loatoassign": 9, "removalreason": 0, "reappcamp": "\x02"}
+    edit = {"edit_id": 1, "campaign": "2022-11", "edited_at": "2022-11-20"} | stored(1, official_tier=4)[0]
+    data_dir = write_tables(
+        tmp_path / "in",
+        accounts=[member | {"grouplevel": 1, "groupcode": "U"}],
+        worklist=[
+            member | {"currcamp": "2022-11", "lastcampend": "2022-10"},
+            {"accountnumber": padded(2), "currcamp": "2022-11"},
+        ],
+        org_units=[{"unitlevel": 1, "levelcode": "U", "status": 0, "mailplan": "A"}],
+        kpi_snapshot=stored(1, current_cycle=4, official_tier=2) + stored(2, current_cycle=15, official_tier=3),
+        kpi_edits=[edit],
+    )
+    out_dir = str(tmp_path / "out")
+    review.reappointment_review(spark, data_dir, out_dir=out_dir)
+    tiers = jobs.kpi_edit_stream(spark, data_dir, out_dir=out_dir).where("kpi_cd = 'SEGMENT'")
+    assert by_account(tiers, "kpi_val_nr", "edit_id") == {"1": (4, 1), "2": (1, None)}
+    assert by_account(review.first_time_tier_manual(spark, out_dir), "kpi_value") == {"1": 4}
+    closed = review.campaign_review(spark, data_dir, "2022-11", "A", out_dir=out_dir)
+    assert by_account(closed.where("kpi_cd = 'SEGMENT'"), "kpi_value") == {"1": 4}
+
+
+def test_a_batch_of_payments_reads_no_stored_table_and_is_logged_once(spark, tmp_path):
+    def deliver(n, status):
+        version = delivery(n, {"id": 1, "financial_status": status}, f"2022-12-01 09:0{n}")
+        write_file(tmp_path / f"in/{n}.parquet", "shop_orders", [version])
+
+    def run():
+        jobs.order_payment_stream(spark, str(tmp_path / "in"), arrivals_dir=str(tmp_path / "in"), out_dir=out_dir)
+
+    out_dir = str(tmp_path / "out")
+    deliver(1, "pending")
+    deliver(5, "paid")
+    with stopped_at_publish(1, just_after=True):
+        run()
+    run()
+    assert Store(spark, out_dir).read(PAYMENT_TIMES).count() == 1
+    make_unreadable(list(tmp_path.glob("out/*/*/*.parquet")))
+    deliver(3, "paid")
+    run()
+    latest = spark.read.parquet(Store(spark, out_dir).paths(ORDER_PAYMENTS)[-1])
+    assert latest.selectExpr("minute(opened_at)", "minute(paid_at)").collect() == [(1, 3)]
+
+
+def test_a_batch_of_invoices_does_not_read_the_worklist_again(spark, tmp_path):
+    worklist = [{"accountnumber": padded(n), "currcamp": "2023-01"} for n in range(50)]
+    data_dir = write_tables(tmp_path / "source", worklist=worklist, tier_ladder=ladder(0, 15))
+    tables = read_tables(spark, data_dir, "worklist", "kpi_snapshot", "campaign_sales", "tier_ladder")
+    write_file(tmp_path / "in/1.parquet", "invoices", [purchase(1, 7, "2023-01-02")])
+    write_file(tmp_path / "2.parquet", "invoices", [purchase(2, 7, "2023-01-03"), purchase(3, 8, "2023-01-03")])
+    store, arriving = Store(spark, str(tmp_path / "out")), read_arrivals(spark, str(tmp_path / "in"), "invoices")
+    query = track_tiers(arriving, *tables, store, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        make_unreadable([tmp_path / "source/worklist.parquet", *tmp_path.glob("out/closed_standing/*/*.parquet")])
+        (tmp_path / "2.parquet").rename(tmp_path / "in/2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert by_account(store.read(LIVE_TIERS), "achieved_sales") == {"7": 20, "8": 10}

@@ -19,9 +19,10 @@ _HELP = {
     "extract_dir": "the folder of the CSV extracts",
     "export_dir": "the new folder for the documents",
     "market": "only this market",
+    "target_id": "the order system's id as a SQL expression over the delivery, like \"concat('WEB-', detail.id)\"",
 }
 # Harmless defaults for a trial run, but never what a run that keeps its results should fall back on.
-_EXPLICIT_WITH_OUT_DIR = ("run_date", "campaign", "last_campaign", "mailplan", "mailplans")
+_EXPLICIT_WITH_OUT_DIR = ("run_date", "campaign", "last_campaign", "mailplan", "mailplans", "closing_markets", "cutoff")
 
 
 def _flag(parameter: str) -> str:

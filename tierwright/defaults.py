@@ -9,6 +9,8 @@ from datetime import date, datetime
 RUN_DATE = date(2023, 1, 15)
 LAST_REFRESH = datetime(2023, 1, 8)
 LAST_ORDER_LOAD = datetime(2022, 11, 26)
+# Removed accounts are kept for a year after their last invoice.
+ERASURE_CUTOFF = datetime(2022, 1, 15)
 
 # The campaign that is closing, and the last one that all mail plans have closed.
 CLOSING_CAMPAIGN = "2022-12"
@@ -18,9 +20,11 @@ LAST_REVIEW = "2022-09"
 PRIOR_REVIEW = "2022-06"
 
 MARKET = "M02"
+CLOSING_MARKETS = ("M02", "M03")
 MAILPLAN = "A"
 CLOSING_MAILPLANS = ("A", "B")
 MID_QUARTER_MAILPLAN = "C"
+NEXT_MAILPLAN = "C"
 
 # Models are cut off early enough for the tables to show how their predictions turned out.
 LAPSE_CUT = date(2022, 10, 1)

@@ -42,6 +42,11 @@ def current_cycle(cutoff: ColumnOrName, bought_recently: ColumnOrName) -> Column
     )
 
 
+def may_hinge_on_journal() -> Column:
+    """False for the accounts whose `current_cycle` is the same with and without a recent purchase."""
+    return ~holds(in_first_cycle()) & ~holds(is_active())
+
+
 def previous_cycle(cycle: ColumnOrName) -> Column:
     """The cycle finished last: the newcomer cycle until a quarter has ended after it, then a quarter."""
     cycle, appointed = as_column(cycle), campaigns.index("purpose")

@@ -1,4 +1,6 @@
-"""Checking and tagging the rows of the invoice journal."""
+"""Laying out, pruning, checking and tagging the rows of the invoice journal."""
+
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +8,28 @@ from pyspark.sql import functions as F
 from tierwright.functions import campaigns
 from tierwright.functions.accounts import trimmed
 from tierwright.functions.columns import holds
+from tierwright.functions.times import local_time
 from tierwright.operators.settings import with_campaign_end, with_dated_campaign
 
 
+def with_layout(invoices: DataFrame) -> DataFrame:
+    """Add the columns of `schemas.JOURNAL_LAYOUT`. The month of an undated invoice is empty."""
+    month = F.coalesce(F.to_date("invoicedate").cast("string").substr(1, 7), F.lit(""))
+    return invoices.withColumns({"invoice_month": month, "posted_day": F.to_date("postedat")})
+
+
+def dated_from(invoices: DataFrame, day: date) -> DataFrame:
+    """The invoices dated on or after a day. Where the journal is laid out by month, earlier months are not opened."""
+    recent = invoices.where(F.col("invoicedate") >= local_time(datetime.combine(day, time.min)))
+    return recent.where(F.col("invoice_month") >= day.isoformat()[:7]) if "invoice_month" in recent.columns else recent
+
+
+def posted_after(invoices: DataFrame, mark: datetime) -> DataFrame:
+    """The invoices posted after a time. Where the journal has the posting day, earlier days are skipped."""
+    recent = invoices.where(F.col("postedat") > local_time(mark))
+    return recent.where(F.col("posted_day") >= mark.date()) if "posted_day" in recent.columns else recent
+
+
 def with_reject_reason(invoices: DataFrame) -> DataFrame:
     """Add the first thing that keeps an invoice from counting toward any KPI, or null."""
     reason = (

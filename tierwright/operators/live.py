@@ -15,6 +15,7 @@ from tierwright.functions.money import money, or_zero
 from tierwright.operators import sales
 from tierwright.operators.population import LEDGER_ACCOUNT, normalize_accounts, per_worklist_row
 from tierwright.operators.settings import with_campaign_end, with_inactivity_cutoff, with_rungs
+from tierwright.operators.skew import narrowed_to
 from tierwright.operators.snapshot import of_kpis, snapshot_rows, with_stored_kpis
 
 # The KPIs that a new invoice can move.
@@ -30,7 +31,8 @@ def with_current_cycle(
     queue: DataFrame, invoices: DataFrame, market_params: DataFrame, run_date: date
 ) -> DataFrame:
     rows = with_inactivity_cutoff(queue, market_params, run_date)
-    rows = sales.with_recent_purchase(rows, invoices, market_params, run_date)
+    undecided = queue.where(cycles.may_hinge_on_journal())
+    rows = sales.with_recent_purchase(rows, invoices, market_params, run_date, asked=undecided)
     return rows.withColumn("current_cycle", cycles.current_cycle("cutoff", "bought_recently"))
 
 
@@ -148,12 +150,16 @@ def scorecard(standings: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.select(*ACCOUNT, "campaign", *(kpi.column for kpi in LIVE_KPIS))
 
 
-def touched_accounts(worklist: DataFrame, new_invoices: DataFrame) -> DataFrame:
-    """One queued row per account that any of the invoices belongs to, with their number."""
-    counts = new_invoices.groupBy(F.col("invoiceaccount").alias("ledger_number"), "dataset").agg(
-        F.count("*").alias("new_invoices")
+def postings_per_account(new_invoices: DataFrame) -> DataFrame:
+    """The number of `new_invoices` and the `last_posted` time by `LEDGER_ACCOUNT`, queued or not."""
+    return new_invoices.groupBy(F.col("invoiceaccount").alias("ledger_number"), "dataset").agg(
+        F.count("*").alias("new_invoices"), F.max("postedat").alias("last_posted")
     )
-    return queued(worklist).distinct().join(counts, LEDGER_ACCOUNT)
+
+
+def touched_accounts(worklist: DataFrame, postings: DataFrame) -> DataFrame:
+    """One queued row per account that has `postings_per_account`, with those."""
+    return narrowed_to(queued(worklist), postings, LEDGER_ACCOUNT).distinct().join(postings, LEDGER_ACCOUNT)
 
 
 def refreshed_sales(

@@ -50,6 +50,12 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return totals.unionByName(_summed_by_block(blocks, group, order, value).drop("group_total"))
 
 
+def numbered_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """The distinct rows, numbered from 1 within groups of any size. `order` ends with the rows' id."""
+    counted = running_totals(rows.withColumn("one", F.lit(1)), group, order, "one")
+    return counted.drop("one").withColumnRenamed("running_total", name)
+
+
 def amount_distribution(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
     """One row per group and distinct amount: how many rows have it (`ties`) and how many `reach` it.
 

@@ -16,8 +16,9 @@ from tierwright.functions.accounts import is_purchase, trimmed
 from tierwright.functions.columns import holds
 from tierwright.functions.cycles import CYCLE_LENGTH, closed_window_start
 from tierwright.functions.money import total
+from tierwright.operators.journal import dated_from
 from tierwright.operators.population import LEDGER_ACCOUNT
-from tierwright.operators.settings import with_inactivity_cutoff
+from tierwright.operators.settings import earliest_cutoff_day, with_inactivity_cutoff
 from tierwright.operators.skew import fits_broadcast, narrowed_to
 
 OPEN_CAMPAIGN = [*LEDGER_ACCOUNT, "currcamp"]
@@ -126,10 +127,7 @@ def closed_sales_in_window(queue: DataFrame, campaign_sales: DataFrame) -> DataF
 
 
 def open_campaign_sales(queue: DataFrame, invoices: DataFrame) -> DataFrame:
-    """`open_sales` and `open_invoices` by `OPEN_CAMPAIGN`, to be joined with the queue.
-
-    Invoices of every type and sign count, and they may be a stream.
-    """
+    """`open_sales` and `open_invoices` by `OPEN_CAMPAIGN`, from invoices of every type and sign."""
     recent = invoices_in_reach(invoices, queue).withColumnRenamed("purpose", "currcamp")
     return (
         narrowed_to(recent, queue, OPEN_CAMPAIGN)
@@ -138,15 +136,21 @@ def open_campaign_sales(queue: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def recent_purchases(invoices: DataFrame, market_params: DataFrame, run_date: date) -> DataFrame:
+    """The purchases after their market's inactivity `cutoff`. The earliest cutoff of all reaches the scan."""
+    in_reach = dated_from(invoices.where(is_purchase()), earliest_cutoff_day(market_params, run_date))
+    return with_inactivity_cutoff(in_reach, market_params, run_date).where("invoicedate > cutoff")
+
+
 def with_recent_purchase(
-    queue: DataFrame, invoices: DataFrame, market_params: DataFrame, run_date: date
+    queue: DataFrame, invoices: DataFrame, market_params: DataFrame, run_date: date, asked: DataFrame | None = None
 ) -> DataFrame:
-    """Attach `bought_recently`: whether the journal has a purchase after the market's inactivity cutoff."""
-    buyers = (
-        with_inactivity_cutoff(invoices.where(is_purchase()), market_params, run_date)
-        .where("invoicedate > cutoff")
-        .withColumnRenamed("invoiceaccount", "ledger_number")
-        .groupBy(*LEDGER_ACCOUNT)
-        .agg(F.lit(True).alias("bought_recently"))
-    )
+    """Attach `bought_recently`: whether the journal has a purchase after the market's inactivity cutoff.
+
+    If `asked` holds the queued rows that need the answer, it may be false for all others.
+    """
+    recent = recent_purchases(invoices, market_params, run_date).withColumnRenamed("invoiceaccount", "ledger_number")
+    if asked is not None:
+        recent = narrowed_to(recent, asked, LEDGER_ACCOUNT)
+    buyers = recent.groupBy(*LEDGER_ACCOUNT).agg(F.lit(True).alias("bought_recently"))
     return queue.join(buyers, LEDGER_ACCOUNT, "left").withColumn("bought_recently", holds("bought_recently"))

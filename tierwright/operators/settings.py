@@ -55,6 +55,14 @@ def with_inactivity_cutoff(rows: DataFrame, market_params: DataFrame, run_date:
     return limited.withColumn("cutoff", inactivity_cutoff(run_date, "limit_days")).drop("limit_days")
 
 
+def earliest_cutoff_day(market_params: DataFrame, run_date: date) -> date:
+    """A day before which no invoice is recent in any market."""
+    limits = market_params.where(F.col("parmcode") == INACTIVITY_LIMIT).select("pint")
+    longest = limits.orderBy(F.desc("pint")).first()
+    days = max(longest.pint or 0, 0) if longest else 0
+    return date.fromordinal(max(run_date.toordinal() - days, 1))
+
+
 def with_campaign_end(rows: DataFrame, calendar: DataFrame, campaign: ColumnOrName) -> DataFrame:
     """Attach `enddate`, the campaign's last day in the row's market."""
     return _look_up(rows, campaign, calendar.select("dataset", "campnumber", "enddate"), "campnumber")

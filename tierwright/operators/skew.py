@@ -6,12 +6,15 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwright.scratch import materialize
+
 # The session setting for the number of rows beyond which a key is spread over several tasks, and its default.
 ROWS_PER_TASK_SETTING = "spark.tierwright.rowsPerTask"
 ROWS_PER_TASK = 1_000_000
 # Bounds the list of hot keys, which is broadcast. A key that misses the list is still processed in full,
 # by one task, and holds less than 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
+MAX_HOT_LOOKUP_BYTES = 32 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -55,27 +58,36 @@ class HotKeys:
         return rows.join(keys, self._key, "left_semi"), rows.join(keys, self._key, "left_anti")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Inner join of skewed `rows` with a `lookup` that has few rows per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join of skewed `rows` with a `lookup` that has few rows per key.
 
     A lookup within the session's broadcast limit is broadcast. Of a larger one only the rows of the hot keys
-    are, so those keys never move, and the remaining keys are joined by an even shuffle.
+    are, so those keys never move, and the remaining keys are joined by an even shuffle. If even those rows take
+    more than MAX_HOT_LOOKUP_BYTES, the hot keys are shuffled too and adaptive execution splits them.
     """
     key = list(key)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key)
-    hot = HotKeys(rows, key)
-    (hot_rows, other_rows), (hot_lookup, _) = hot.split(rows), hot.split(lookup)
-    return other_rows.join(lookup, key).unionByName(hot_rows.join(F.broadcast(hot_lookup), key))
+        return rows.join(F.broadcast(lookup), key, how)
+    if hot := HotKeys(rows, key):
+        hot_rows, other_rows = hot.split(rows)
+        hot_lookup = materialize(hot.split(lookup)[0], "hot-lookup")
+        if _plain_bytes(hot_lookup) <= MAX_HOT_LOOKUP_BYTES:
+            return other_rows.join(lookup, key, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), key, how))
+    return rows.join(lookup, key, how)
+
+
+def _plain_bytes(rows: DataFrame) -> int:
+    """The size of the rows as JSON text. That of their files would hide how far they expand in memory."""
+    return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def rebalanced(rows: DataFrame, by: str) -> DataFrame:
+def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
     """Bring equal values together in tasks of even size. Only adaptive execution can split a frequent one."""
     is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return rows.hint("rebalance", by) if is_adaptive else rows
+    return rows.hint("rebalance", *by) if is_adaptive else rows
 
 
-def spread_if_small(rows: DataFrame, by: str, min_bytes_per_task: int = 1) -> DataFrame:
+def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
     """Give idle cores a share of a table whose files are too small to be split that far.
 
     Worth it before costly work per row. A table large enough to occupy the cluster is left as it is.
@@ -87,4 +99,4 @@ def spread_if_small(rows: DataFrame, by: str, min_bytes_per_task: int = 1) -> Da
     smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
     if size >= smallest_split * cores / 4:
         return rows
-    return rows.repartition(min(cores, size // min_bytes_per_task + 1), by)
+    return rows.repartition(cores, *by)

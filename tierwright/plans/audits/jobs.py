@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.defaults import LAST_CLOSED_CAMPAIGN, LAST_REVIEW, RUN_DATE
 from tierwright.domain import Campaign
+from tierwright.operators.returns import allocate_returns
 from tierwright.reports import audits, integrity, live_audits
 from tierwright.sources.outputs import FINDINGS
 from tierwright.sources.store import open_store
@@ -65,6 +66,11 @@ def post_review_returns(spark: SparkSession, data_dir: str, market: str | None =
     return audits.post_review_returns(*read_tables(spark, data_dir, "invoices", "tier_ladder", market=market))
 
 
+def return_allocation(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+    """The earlier sales that each return gives back, so that it can be charged to the campaigns they counted in."""
+    return allocate_returns(read_table(spark, data_dir, "invoices", market))
+
+
 def review_audit_sample(
     spark: SparkSession,
     data_dir: str,

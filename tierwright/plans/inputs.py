@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.operators.orders import accepted
 from tierwright.operators.population import mailplan_accounts
+from tierwright.sources.outputs import TYPED_ORDERS
+from tierwright.sources.store import Store
 from tierwright.sources.tables import read_table, read_tables
 
 
 def accepted_orders(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+    """The usable deliveries. An output folder of `order_ingest` has them typed, so nothing is parsed again."""
+    store = Store(spark, data_dir, market=market)
+    if store.holds(TYPED_ORDERS):
+        return store.read(TYPED_ORDERS)
     return accepted(read_table(spark, data_dir, "shop_orders", market))
 
 

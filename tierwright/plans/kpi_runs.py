@@ -1,33 +1,39 @@
-"""The runs that change the KPI snapshot and history. Each reads the store as it is and publishes once."""
+"""The runs that change the KPI snapshot and history. Each stage reads the store as it is and publishes once."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwright.concurrency import map_concurrently
-from tierwright.domain import ACCOUNT, LIVE_KPIS, REVIEW_KPIS, SNAPSHOT_KEY, Campaign, Kpi
+from tierwright.domain import ACCOUNT, BY_ACCOUNT, HISTORY_KEY, LIVE_KPIS, REVIEW_KPIS, SNAPSHOT_KEY, Campaign, Kpi
 from tierwright.operators import live, review
-from tierwright.operators.merge import require_unique_key
+from tierwright.operators.journal import posted_after
+from tierwright.operators.merge import new_or_changed, require_unique_key
 from tierwright.operators.population import mailplan_accounts
+from tierwright.operators.sales import is_queued_campaign
+from tierwright.operators.skew import narrowed_to
 from tierwright.operators.snapshot import snapshot_rows
 from tierwright.scratch import materialize
 from tierwright.sources.outputs import HISTORY, SNAPSHOT
-from tierwright.sources.store import Table, open_store
-from tierwright.sources.tables import in_market, read_tables
+from tierwright.sources.store import Table, in_market, open_store
+from tierwright.sources.tables import read_tables
 
 STANDING_INPUTS = ("worklist", "invoices", "campaign_sales", "tier_ladder", "market_params")
 REFRESH_INPUTS = (*STANDING_INPUTS, "campaign_calendar", "kpi_snapshot")
+SALES_INPUTS = ("worklist", "invoices", "campaign_sales", "tier_ladder", "kpi_snapshot")
 RESET_INPUTS = ("worklist", "kpi_snapshot", "kpi_history")
 CLOSE_INPUTS = ("accounts", "org_units", "campaign_sales", "tier_ladder", "kpi_snapshot", "kpi_history")
+CAMPAIGN_END_INPUTS = (*REFRESH_INPUTS, *CLOSE_INPUTS)
 
 
 class KpiRun:
     """Source tables and a store of KPIs, seen for all markets or for one.
 
-    The store starts out as the source folder's snapshot and history, which are never changed. Other markets'
-    rows stay in it untouched when a run is limited to one market.
+    The store starts out as the source folder's snapshot and history, which are never changed. A run for one market
+    keeps its own progress, and once the tables are stored it neither reads nor rewrites another market's rows.
     """
 
     def __init__(
@@ -42,16 +48,16 @@ class KpiRun:
         self._sources = dict(zip(names, read_tables(spark, data_dir, *names)))
         self._market = market
         initial = {table: self._sources[table.name] for table in (SNAPSHOT, HISTORY) if table.name in names}
-        self.store = open_store(spark, data_dir, out_dir, initial)
+        self.store = open_store(spark, data_dir, out_dir, initial, market)
 
     def source(self, name: str) -> DataFrame:
         return in_market(self._sources[name], self._market)
 
     def snapshot(self) -> DataFrame:
-        return in_market(self.store.read(SNAPSHOT), self._market)
+        return self.store.read(SNAPSHOT)
 
     def history(self) -> DataFrame:
-        return in_market(self.store.read(HISTORY), self._market)
+        return self.store.read(HISTORY)
 
     def require_unique_keys(self) -> None:
         def check(table: Table) -> None:
@@ -95,3 +101,66 @@ class KpiRun:
         changes = {SNAPSHOT: review.as_snapshot_rows(rows), HISTORY: rows.where("campaign IS NOT NULL")}
         self.store.publish(changes, **progress)
         return rows
+
+    def refresh_sales(self, first_mark: datetime) -> DataFrame:
+        """Refresh the accounts with invoices posted after the mark, move the mark, and return those accounts."""
+        marks = filter(None, map(self.store.progress.get, ("posted_through", self._own("posted_through"))))
+        mark, invoices = max(map(datetime.fromisoformat, marks), default=first_mark), self.source("invoices")
+        postings = materialize(live.postings_per_account(posted_after(invoices, mark)), "new-postings")
+        (next_mark,) = postings.select(F.max("last_posted").cast("string")).first()
+        touched = materialize(live.touched_accounts(self.source("worklist"), postings), "touched-accounts")
+        refreshed = live.refreshed_sales(
+            touched, self.snapshot(), self.source("campaign_sales"), invoices, self.source("tier_ladder")
+        )
+        if next_mark is None and self.store.holds(SNAPSHOT):
+            return refreshed
+        return self.record_live(refreshed, live.SALES_KPIS, **{self._own("posted_through"): next_mark or str(mark)})
+
+    def end_campaign(self, run_date: date, campaign: Campaign, mailplans: Sequence[str]) -> None:
+        """Refresh, reset and close, leaving out the stages that this run has finished before."""
+        self.require_unique_keys()
+        run_name = f"{campaign} on {run_date}"
+        finished = self._finished_stages(run_name)
+
+        def finishing(*stages: str) -> dict:
+            finished.extend(stages)
+            return {self._own("campaign_end"): run_name, self._own("finished_stages"): finished}
+
+        if "refresh" not in finished:
+            self.record_live(self.scorecards(run_date), **finishing("refresh"))
+        if "reset" not in finished:
+            self.record_review(self.reset_rows(), **finishing("reset"))
+        if closes := {plan: f"close {plan}" for plan in mailplans if f"close {plan}" not in finished}:
+            self.record_review(self.close_rows(campaign, *closes), **finishing(*closes.values()))
+
+    def changes_since_source(self, closed: Campaign) -> DataFrame:
+        """The stored rows that the source folder lacks or holds with other values.
+
+        History is compared only where a run can have written: the closed campaign and each open one.
+        """
+        queue, is_closed = live.queued(self.source("worklist")), F.col("campaign") == str(closed)
+        is_open = ~is_closed & is_queued_campaign("campaign", queue, "currcamp")
+
+        def in_reach(history: DataFrame) -> DataFrame:
+            resets = narrowed_to(history.where(is_open), queue, [*BY_ACCOUNT, "campaign"])
+            return history.where(is_closed).unionByName(resets)
+
+        snapshot = new_or_changed(self.snapshot(), self.source(SNAPSHOT.name), SNAPSHOT.key)
+        history = new_or_changed(in_reach(self.history()), in_reach(self.source(HISTORY.name)), HISTORY.key)
+        return snapshot.selectExpr(
+            "'snapshot' AS store", *HISTORY_KEY, "kpi_val_nr AS kpi_value", "kpi_val_txt AS kpi_text"
+        ).union(history.selectExpr("'history'", *HISTORY_KEY, "kpi_value", "kpi_log"))
+
+    def _own(self, entry: str) -> str:
+        """The name under which this run keeps an entry of the store's progress."""
+        return entry if self._market is None else f"{entry} of {self._market}"
+
+    def _finished_stages(self, run_name: str) -> list[str]:
+        """A market takes over what a run for all markets has finished, but that run cannot take over from it."""
+        progress = self.store.progress
+        begun_apart = any(entry.startswith("campaign_end of ") and progress[entry] == run_name for entry in progress)
+        if self._market is None and begun_apart:
+            raise ValueError(f"the end of {run_name} was begun market by market, and must be finished that way")
+        if progress.get(self._own("campaign_end")) == run_name:
+            return list(progress[self._own("finished_stages")])
+        return list(progress["finished_stages"]) if progress.get("campaign_end") == run_name else []

@@ -3,14 +3,12 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierwright.defaults import LAST_REFRESH, RUN_DATE
-from tierwright.functions.times import local_time
 from tierwright.operators import live, snapshot
-from tierwright.plans.kpi_runs import REFRESH_INPUTS, STANDING_INPUTS, KpiRun
-from tierwright.scratch import materialize
+from tierwright.plans.kpi_runs import REFRESH_INPUTS, SALES_INPUTS, STANDING_INPUTS, KpiRun
 from tierwright.sources.outputs import SNAPSHOT
+from tierwright.sources.store import Store
 from tierwright.sources.tables import read_table, read_tables
 
 
@@ -67,7 +65,7 @@ def live_kpi_refresh(
     """Recalculate the live KPIs of all queued accounts, store them, and return the whole snapshot."""
     run = KpiRun(spark, data_dir, REFRESH_INPUTS, out_dir, market)
     run.record_live(run.scorecards(run_date))
-    return run.store.read(SNAPSHOT)
+    return Store(spark, run.store.root).read(SNAPSHOT)
 
 
 def snapshot_drift(
@@ -79,25 +77,19 @@ def snapshot_drift(
 
 
 def incremental_sales_refresh(
-    spark: SparkSession, data_dir: str, first_mark: datetime = LAST_REFRESH, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_mark: datetime = LAST_REFRESH,
+    out_dir: str | None = None,
+    market: str | None = None,
 ) -> DataFrame:
     """Refresh sales, tier and gap of just the accounts with newly posted invoices, and return those.
 
     New means posted after the store's mark, or after `first_mark` if it has none, so an invoice is picked up
-    however old its date is. The mark moves in the same step that publishes the snapshot.
+    however old its date is. The mark moves in the same step that publishes the snapshot. A market that is
+    refreshed on its own has a mark of its own.
     """
-    run = KpiRun(spark, data_dir, ("worklist", "invoices", "campaign_sales", "tier_ladder", "kpi_snapshot"), out_dir)
-    mark = run.store.progress.get("posted_through", str(first_mark))
-    invoices = run.source("invoices")
-    posted_since = invoices.where(F.col("postedat") > local_time(datetime.fromisoformat(mark)))
-    (next_mark,) = posted_since.select(F.max("postedat").cast("string")).first()
-    touched = materialize(live.touched_accounts(run.source("worklist"), posted_since), "touched-accounts")
-    refreshed = live.refreshed_sales(
-        touched, run.snapshot(), run.source("campaign_sales"), invoices, run.source("tier_ladder")
-    )
-    if next_mark is None and run.store.holds(SNAPSHOT):
-        return refreshed
-    return run.record_live(refreshed, live.SALES_KPIS, posted_through=next_mark or mark)
+    return KpiRun(spark, data_dir, SALES_INPUTS, out_dir, market).refresh_sales(first_mark)
 
 
 def kpi_pivot(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:

@@ -7,15 +7,16 @@ from tierwright import schemas
 from tierwright.defaults import MARKET
 from tierwright.domain import REVIEW_KPIS
 from tierwright.operators import edits as manual
-from tierwright.operators.journal import with_reject_reason
+from tierwright.operators.journal import with_layout, with_reject_reason
 from tierwright.operators.merge import union_all
+from tierwright.operators.skew import rebalanced
 from tierwright.operators.snapshot import of_kpis
 from tierwright.scratch import new_folder
 from tierwright.sources import outputs
 from tierwright.sources.extracts import read_extracts, write_extracts
 from tierwright.sources.outputs import EDIT_QUARANTINE, HISTORY, SNAPSHOT
-from tierwright.sources.store import Store, open_store
-from tierwright.sources.tables import in_market, read_table, read_tables
+from tierwright.sources.store import Store, in_market, open_store
+from tierwright.sources.tables import read_table, read_tables
 
 
 def kpi_snapshot_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,22 +42,26 @@ def invoice_journal_load(
     """Load CSV extracts into the journal and its quarantine, and return both with each `reject_reason`.
 
     Only invoices that neither table holds yet are added. Without `extract_dir`, the source folder's invoices
-    are extracted first.
+    are extracted first. Both tables are laid out by date, and jobs that read the output folder take them together
+    as their invoices.
     """
     store = open_store(spark, data_dir, out_dir)
     if extract_dir is None:
         extract_dir = new_folder(spark, "invoice-extracts")
-        write_extracts(read_table(spark, data_dir, "invoices"), extract_dir)
+        write_extracts(read_table(spark, data_dir, "invoices").select(*schemas.INVOICES.names), extract_dir)
     invoices = read_extracts(spark, extract_dir, schemas.INVOICES).distinct()
     if store.holds(outputs.JOURNAL):
         invoices = invoices.join(_loaded_invoices(store), "invoice_id", "left_anti")
-    accepted, rejected = store.write_apart(with_reject_reason(invoices), F.isnotnull("reject_reason"))
+    months = outputs.JOURNAL.partition_by
+    judged = rebalanced(with_layout(with_reject_reason(invoices)), *months)
+    accepted, rejected = store.write_apart(judged, F.isnotnull("reject_reason"), *months)
     store.publish({outputs.JOURNAL: accepted, outputs.INVOICE_QUARANTINE: rejected})
     return _loaded_invoices(store)
 
 
 def _loaded_invoices(store: Store) -> DataFrame:
-    return union_all([store.read(outputs.JOURNAL), store.read(outputs.INVOICE_QUARANTINE)])
+    both = union_all([store.read(outputs.JOURNAL), store.read(outputs.INVOICE_QUARANTINE)])
+    return both.drop(*schemas.JOURNAL_LAYOUT.names)
 
 
 def market_scan(spark: SparkSession, data_dir: str, market: str = MARKET, out_dir: str | None = None) -> DataFrame:

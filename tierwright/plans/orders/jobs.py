@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from tierwright.defaults import LAST_ORDER_LOAD
 from tierwright.domain import ORDER
 from tierwright.functions import order_map
+from tierwright.functions.columns import optional_expression
 from tierwright.functions.times import local_time
-from tierwright.operators import orders
+from tierwright.operators import order_history, orders
 from tierwright.operators.merge import newer_than_stored, union_all
+from tierwright.operators.skew import join_lookup
 from tierwright.plans.inputs import accepted_orders
 from tierwright.scratch import materialize, new_folder
 from tierwright.sources.documents import read_order_documents, write_order_documents
-from tierwright.sources.outputs import CURRENT_ORDERS, ORDER_QUARANTINE, RECOVERED_ORDERS, TYPED_ORDERS
+from tierwright.sources.outputs import (
+    CURRENT_ORDERS,
+    ORDER_QUARANTINE,
+    ORDER_REGISTER,
+    RECOVERED_ORDERS,
+    STAMPED_ORDERS,
+    TYPED_ORDERS,
+)
 from tierwright.sources.store import Store, open_store
 from tierwright.sources.tables import read_table
 
@@ -65,6 +74,39 @@ def order_current_merge(
     )
 
 
+def _register_load(store: Store, deliveries: DataFrame) -> None:
+    """Register a load's new orders and store its new deliveries under their ids, both in one step."""
+    unseen = deliveries.join(store.read(STAMPED_ORDERS), "delivery_id", "left_anti")
+    arrived, register = materialize(order_history.arrivals(unseen), "arrivals"), store.read(ORDER_REGISTER)
+    if arrived.isEmpty():
+        return
+    added = store.write(ORDER_REGISTER, order_history.new_registrations(arrived, register))
+    stamped = order_history.stamped_orders(arrived, register.union(store.read_written(ORDER_REGISTER, added)))
+    store.publish({ORDER_REGISTER: added, STAMPED_ORDERS: stamped})
+
+
+def order_id_register(
+    spark: SparkSession, data_dir: str, loaded_until: datetime = LAST_ORDER_LOAD, out_dir: str | None = None
+) -> DataFrame:
+    """Give each order the order system's own id for good, and store every version's canonical order under it.
+
+    Ids count up without gaps in each market, by first arrival. The deliveries received from `loaded_until` on are
+    loaded; if the store has no register yet, it is first built from the earlier ones.
+    """
+    deliveries, is_new = accepted_orders(spark, data_dir), F.col("received_at") >= local_time(loaded_until)
+    store = open_store(spark, data_dir, out_dir)
+    if not store.holds(ORDER_REGISTER):
+        _register_load(store, deliveries.where(~is_new))
+    _register_load(store, deliveries.where(is_new))
+    stamped = join_lookup(store.read(STAMPED_ORDERS), store.read(ORDER_REGISTER).drop("targetOrderId"), ORDER)
+    return stamped.select("delivery_id", *ORDER, "order_serial", "targetOrderId", "orderGrandTotal")
+
+
+def order_amendments(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+    """The items that each version of an order adds, removes or changes, so that only those need booking."""
+    return order_history.amendments(accepted_orders(spark, data_dir, market))
+
+
 def order_reject_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair decimal commas in the quarantined orders, store those that now pass, and return each outcome.
 
@@ -89,17 +131,23 @@ def order_reject_replay(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def order_canonical(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+def order_canonical(
+    spark: SparkSession, data_dir: str, market: str | None = None, target_id: str | None = None
+) -> DataFrame:
     """One whole, nested canonical order per accepted delivery."""
-    return orders.canonical_orders(accepted_orders(spark, data_dir, market))
+    return orders.canonical_orders(accepted_orders(spark, data_dir, market), target_id=optional_expression(target_id))
 
 
 def order_export(
-    spark: SparkSession, data_dir: str, market: str | None = None, export_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    market: str | None = None,
+    export_dir: str | None = None,
+    target_id: str | None = None,
 ) -> DataFrame:
     """Write the canonical orders as JSON documents to a new folder, and return them as read from there."""
     export_dir = export_dir or new_folder(spark, "order-documents")
-    write_order_documents(order_canonical(spark, data_dir, market), export_dir)
+    write_order_documents(order_canonical(spark, data_dir, market, target_id), export_dir)
     return read_order_documents(spark, export_dir)
 
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwright.operators.orders import accepted
 from tierwright.plans.inputs import accepted_orders
 from tierwright.reports import orders
+from tierwright.sources.tables import read_table
 
 
 def order_totals_check(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
@@ -38,4 +40,4 @@ def frequent_item_sets(spark: SparkSession, data_dir: str, min_share: float = 0.
 
 def order_field_drift(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
     """The order fields that the shop sent each month, to spot new, vanished and unmapped ones."""
-    return orders.field_drift(accepted_orders(spark, data_dir, market))
+    return orders.field_drift(accepted(read_table(spark, data_dir, "shop_orders", market)))

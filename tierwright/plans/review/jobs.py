@@ -1,25 +1,24 @@
 """Campaign closes: each rule alone as a dry run, whole reviews that store their results, and the backfill."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright import defaults
 from tierwright.defaults import CLOSING_CAMPAIGN, MAILPLAN
-from tierwright.domain import BY_ACCOUNT, HISTORY_KEY, MODEL_START, Campaign, Kpi
+from tierwright.domain import MODEL_START, Campaign, Kpi
 from tierwright.operators import population, review
 from tierwright.operators.backfill import replay_closes
-from tierwright.operators.live import queued
-from tierwright.operators.merge import new_or_changed
-from tierwright.operators.sales import in_campaigns, is_queued_campaign
-from tierwright.operators.skew import narrowed_to
+from tierwright.operators.sales import in_campaigns
 from tierwright.plans.inputs import close_inputs
-from tierwright.plans.kpi_runs import CLOSE_INPUTS, REFRESH_INPUTS, RESET_INPUTS, KpiRun
-from tierwright.sources.outputs import HISTORY, REPLAYED_HISTORY, SNAPSHOT
+from tierwright.plans.kpi_runs import CAMPAIGN_END_INPUTS, CLOSE_INPUTS, RESET_INPUTS, SALES_INPUTS, KpiRun
+from tierwright.sources.outputs import REPLAYED_HISTORY
 from tierwright.sources.store import open_store
-from tierwright.sources.tables import read_tables
+from tierwright.sources.tables import read_table, read_tables
+
+MAX_MARKETS = 1000
 
 
 def qualified_sales_close(
@@ -137,46 +136,44 @@ def campaign_end_run(
     campaign: str = CLOSING_CAMPAIGN,
     mailplans: Sequence[str] = defaults.CLOSING_MAILPLANS,
     out_dir: str | None = None,
+    market: str | None = None,
 ) -> DataFrame:
     """The whole scheduled run: refresh the live KPIs, reset newcomers, then close each mail plan.
 
     A stage is recorded as finished in the same step that publishes its rows, and a run that is started
-    again skips such stages. The closes that are still to do share one pass over the tables. Returns the
-    stored rows that differ from the source folder's.
+    again skips such stages. A market that is run on its own has its own record. The closes that are still to do
+    share one pass over the tables. Returns the stored rows that differ from the source folder's.
     """
-    closing = Campaign.parse(campaign)
-    run = KpiRun(spark, data_dir, (*REFRESH_INPUTS, *CLOSE_INPUTS), out_dir)
-    run.require_unique_keys()
-    run_name, progress = f"{campaign} on {run_date}", run.store.progress
-    finished = list(progress["finished_stages"]) if progress.get("campaign_end") == run_name else []
-
-    def finishing(*stages: str) -> dict:
-        finished.extend(stages)
-        return {"campaign_end": run_name, "finished_stages": finished}
-
-    if "refresh" not in finished:
-        run.record_live(run.scorecards(run_date), **finishing("refresh"))
-    if "reset" not in finished:
-        run.record_review(run.reset_rows(), **finishing("reset"))
-    if closes := {plan: f"close {plan}" for plan in mailplans if f"close {plan}" not in finished}:
-        run.record_review(run.close_rows(closing, *closes), **finishing(*closes.values()))
-    return _changes_since_source(run, campaign)
-
-
-def _changes_since_source(run: KpiRun, closed: str) -> DataFrame:
-    """History is compared only where the run can have written: the closed campaign and each open one."""
-    queue, campaign = queued(run.source("worklist")), F.col("campaign")
-    is_open = (campaign != closed) & is_queued_campaign("campaign", queue, "currcamp")
-
-    def in_reach(history: DataFrame) -> DataFrame:
-        resets = narrowed_to(history.where(is_open), queue, [*BY_ACCOUNT, "campaign"])
-        return history.where(campaign == closed).unionByName(resets)
-
-    snapshot = new_or_changed(run.snapshot(), run.source(SNAPSHOT.name), SNAPSHOT.key)
-    history = new_or_changed(in_reach(run.history()), in_reach(run.source(HISTORY.name)), HISTORY.key)
-    return snapshot.selectExpr(
-        "'snapshot' AS store", *HISTORY_KEY, "kpi_val_nr AS kpi_value", "kpi_val_txt AS kpi_text"
-    ).union(history.selectExpr("'history'", *HISTORY_KEY, "kpi_value", "kpi_log"))
+    closing, run = Campaign.parse(campaign), KpiRun(spark, data_dir, CAMPAIGN_END_INPUTS, out_dir, market)
+    run.end_campaign(run_date, closing, mailplans)
+    return run.changes_since_source(closing)
+
+
+def market_by_market_run(
+    spark: SparkSession,
+    data_dir: str,
+    closing_markets: Sequence[str] = defaults.CLOSING_MARKETS,
+    run_date: date = defaults.RUN_DATE,
+    campaign: str = CLOSING_CAMPAIGN,
+    mailplans: Sequence[str] = defaults.CLOSING_MAILPLANS,
+    first_mark: datetime = defaults.LAST_REFRESH,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """A day on which markets follow their own schedules, one after another on the same stores.
+
+    Each closing market gets a `campaign_end_run`, and every other queued one an `incremental_sales_refresh`. A market
+    that stopped resumes whatever the others have done since. Returns the stored rows that differ from the source's.
+    """
+    closing, out_dir = Campaign.parse(campaign), open_store(spark, data_dir, out_dir).root
+    queued = read_table(spark, data_dir, "worklist").select("dataset").distinct().take(MAX_MARKETS + 1)
+    if len(queued) > MAX_MARKETS:
+        raise ValueError(f"the worklist names more than {MAX_MARKETS} markets; run them together")
+    for market in sorted({*closing_markets, *(row.dataset for row in queued)}):
+        if market in closing_markets:
+            KpiRun(spark, data_dir, CAMPAIGN_END_INPUTS, out_dir, market).end_campaign(run_date, closing, mailplans)
+        else:
+            KpiRun(spark, data_dir, SALES_INPUTS, out_dir, market).refresh_sales(first_mark)
+    return KpiRun(spark, data_dir, RESET_INPUTS, out_dir).changes_since_source(closing)
 
 
 def review_backfill(

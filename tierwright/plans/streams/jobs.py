@@ -10,6 +10,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwright.defaults import RUN_DATE
+from tierwright.functions.columns import optional_expression
 from tierwright.sources import outputs
 from tierwright.sources.arrivals import read_arrivals, replay_table
 from tierwright.sources.store import Store, open_store
@@ -17,14 +18,12 @@ from tierwright.sources.tables import read_table, read_tables
 from tierwright.streaming import edits, invoices, orders
 
 REPLAY_BATCHES = 3
-# Keeps the batches after a long pause to a size that is cheap to repeat.
-FILES_PER_BATCH = 1000
 
 
 def _arriving(store: Store, data_dir: str, name: str, arrivals_dir: str | None) -> DataFrame:
     if arrivals_dir is None:
         return replay_table(store, data_dir, name, REPLAY_BATCHES)
-    return read_arrivals(store.spark, arrivals_dir, name, FILES_PER_BATCH)
+    return read_arrivals(store.spark, arrivals_dir, name)
 
 
 def live_tier_stream(
@@ -56,18 +55,22 @@ def kpi_edit_stream(
     spark: SparkSession, data_dir: str, arrivals_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Apply manual edits to the snapshot as they arrive, never letting an older one undo a newer one."""
-    initial = {outputs.EDITED_SNAPSHOT: edits.never_edited(read_table(spark, data_dir, "kpi_snapshot"))}
-    store = open_store(spark, data_dir, out_dir, initial)
+    store = open_store(spark, data_dir, out_dir, {outputs.SNAPSHOT: read_table(spark, data_dir, "kpi_snapshot")})
     edits.apply_edits(_arriving(store, data_dir, "kpi_edits", arrivals_dir), store).awaitTermination()
-    return store.read(outputs.EDITED_SNAPSHOT)
+    return edits.edited_snapshot(store)
 
 
 def order_stream(
-    spark: SparkSession, data_dir: str, arrivals_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    arrivals_dir: str | None = None,
+    out_dir: str | None = None,
+    target_id: str | None = None,
 ) -> DataFrame:
-    """Map arriving deliveries to canonical order documents, each exactly once."""
+    """Map arriving deliveries to the documents of `order_export`. Redeliveries are kept, as they are there."""
     store = open_store(spark, data_dir, out_dir)
-    orders.map_orders(_arriving(store, data_dir, "shop_orders", arrivals_dir), store).awaitTermination()
+    arriving = _arriving(store, data_dir, "shop_orders", arrivals_dir)
+    orders.map_orders(arriving, store, target_id=optional_expression(target_id)).awaitTermination()
     return orders.read_mapped(store)
 
 

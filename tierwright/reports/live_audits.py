@@ -10,8 +10,8 @@ from tierwright.functions import cycles, ladder
 from tierwright.functions.columns import holds
 from tierwright.functions.money import total
 from tierwright.operators.live import queued
-from tierwright.operators.sales import bookings_in_reach, by_account, dated_purchases, invoices_in_reach
-from tierwright.operators.settings import with_inactivity_cutoff, with_rungs
+from tierwright.operators.sales import bookings_in_reach, by_account, invoices_in_reach, recent_purchases
+from tierwright.operators.settings import with_rungs
 from tierwright.operators.snapshot import with_stored_kpis
 
 
@@ -24,8 +24,7 @@ def false_dormancy_check(
     takes away their `official_tier`.
     """
     buyers = (
-        with_inactivity_cutoff(dated_purchases(invoices), market_params, run_date)
-        .where("invoicedate > cutoff")
+        by_account(recent_purchases(invoices, market_params, run_date), "invoiceaccount")
         .groupBy(*BY_ACCOUNT)
         .agg(F.max("cutoff").alias("cutoff"), F.max("invoicedate").alias("last_purchase"))
     )

@@ -12,9 +12,10 @@ from tierwright.operators import sales
 from tierwright.operators.hierarchy import unit_ancestors
 from tierwright.operators.merge import union_all
 from tierwright.operators.population import accounts_in_units
-from tierwright.operators.ranking import amount_distribution, running_totals, without_copies
+from tierwright.operators.ranking import amount_distribution, running_totals, top_per_group, without_copies
 from tierwright.operators.settings import ladder_rungs, with_inactivity_limit
-from tierwright.operators.skew import HotKeys
+from tierwright.operators.skew import HotKeys, join_lookup
+from tierwright.scratch import materialize
 
 
 def trailing_sales(campaign_sales: DataFrame) -> DataFrame:
@@ -89,20 +90,26 @@ def org_sales_rollup(
 
 
 def unit_leaderboard(campaign_sales: DataFrame, accounts: DataFrame, org_units: DataFrame, places: int) -> DataFrame:
-    """Each open unit's best sellers per quarter, ties included, with their place in the whole market."""
+    """Each open unit's best sellers per quarter, ties included, with their place in the whole market.
+
+    Only distinct amounts are ranked. The accounts join their amount's places afterwards, so a tie of any size stays
+    spread over the tasks that hold it.
+    """
     members = accounts_in_units(accounts, org_units.where(is_open_unit())).select(*UNIT, "accountnumber")
     sellers = sales.sales_per_quarter(campaign_sales).where("amount > 0").join(members, BY_ACCOUNT)
-    in_unit = Window.partitionBy(*UNIT, "quarter_end").orderBy(F.desc("amount"))
-    winners = sellers.withColumn("place", F.rank().over(in_unit)).where(F.col("place") <= places)
-    market = ["dataset", "quarter_end"]
-    return winners.join(amount_distribution(sellers, market, "amount"), [*market, "amount"]).select(
+    sellers, unit, market = materialize(sellers, "sellers"), [*UNIT, "quarter_end"], ["dataset", "quarter_end"]
+    best = top_per_group(sellers.groupBy(*unit, "amount").count(), unit, [F.desc("amount")], places)
+    ahead = F.sum("count").over(Window.partitionBy(*unit).orderBy(F.desc("amount"))) - F.col("count")
+    podium = best.withColumn("place", ahead + 1).where(F.col("place") <= places)
+    podium = materialize(podium.join(amount_distribution(sellers, market, "amount"), [*market, "amount"]), "podium")
+    return join_lookup(sellers, podium, [*unit, "amount"]).select(
         "dataset",
         campaigns.quarter_label("quarter_end").alias("period"),
         "accountnumber",
         "unitlevel",
         "levelcode",
         F.col("amount").alias("award_sales"),
-        "place",
+        F.col("place").cast("int"),
         (F.col("reach") - F.col("ties") + 1).cast("int").alias("market_place"),
     )
 

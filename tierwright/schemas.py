@@ -44,6 +44,9 @@ INVOICES = record(
     awardsales=AMOUNT,
     postedat=TIME,
 )
+# Optional columns of a journal: the month of `invoicedate` as YYYY-MM, and the day of `postedat`. Spark cannot skip
+# files by a time without a zone, but it can by these.
+JOURNAL_LAYOUT = record(invoice_month=TEXT, posted_day=DATE)
 CAMPAIGN_SALES = record(_ACCOUNT, campaign=TEXT, awardsales=AMOUNT)
 KPI_SNAPSHOT = record(_ACCOUNT, kpi_cd=TEXT, kpi_val_nr=AMOUNT, kpi_val_txt=TEXT, campaign=TEXT)
 KPI_HISTORY = record(_ACCOUNT, kpi_cd=TEXT, campaign=TEXT, kpi_value=AMOUNT, kpi_log=TEXT)

@@ -4,24 +4,29 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwright.operators.skew import estimated_bytes
 from tierwright.schemas import SOURCE_TABLES
 from tierwright.sources.store import Store, Table
 from tierwright.sources.tables import read_table, table_path
 
+# The session setting for the most bytes of files in one batch, and its default: cheap to repeat after a stop.
+BATCH_BYTES_SETTING = "spark.tierwright.bytesPerBatch"
+BATCH_BYTES = 16 << 30
 # When a table has to be cut into files, each batch gets this many, so that several tasks can read it.
 _FILES_PER_BATCH = 4
 
 
 def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files that appear in a folder, oldest first, under the declared schema of table `name`."""
-    reader = spark.readStream.schema(SOURCE_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Stream the files that appear in a folder, oldest first, under the declared schema of table `name`.
+
+    Batches are bounded in bytes, unless a number of files is given.
+    """
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _batch_bytes(spark)}
+    return spark.readStream.schema(SOURCE_TABLES[name]).options(**bound).parquet(folder)
 
 
 def replay_table(store: Store, data_dir: str, name: str, batches: int) -> DataFrame:
-    """Stream a stored table in about `batches` batches, to build a streaming job's state from the start.
+    """Stream a stored table from its start, in about `batches` batches or as many more as their bound in bytes needs.
 
     A table of enough files is read where it lies. Any other is first cut into files within the store, once,
     so that a restarted job meets the same files again.
@@ -29,10 +34,18 @@ def replay_table(store: Store, data_dir: str, name: str, batches: int) -> DataFr
     spark, pieces = store.spark, Table(f"{name}_arrivals", SOURCE_TABLES[name])
     if not store.holds(pieces):
         table = read_table(spark, data_dir, name)
-        if (files := len(table.inputFiles())) >= max(batches, 2):
-            return read_arrivals(spark, table_path(spark, data_dir, name), name, ceil(files / batches))
+        if len(table.inputFiles()) >= max(batches, 2) and (folder := table_path(spark, data_dir, name)):
+            return _in_batches(table, folder, name, batches)
         rows_per_file = ceil(table.count() / (batches * _FILES_PER_BATCH))
         store.publish({pieces: store.write(pieces, table, maxRecordsPerFile=rows_per_file)})
-    files = len(store.read(pieces).inputFiles())
-    (folder,) = store.paths(pieces)
-    return read_arrivals(spark, folder, name, ceil(files / batches))
+    return _in_batches(store.read(pieces), *store.paths(pieces), name, batches)
+
+
+def _in_batches(table: DataFrame, folder: str, name: str, batches: int) -> DataFrame:
+    is_small = estimated_bytes(table) <= _batch_bytes(table.sparkSession)
+    files_per_batch = ceil(len(table.inputFiles()) / batches) if is_small else None
+    return read_arrivals(table.sparkSession, folder, name, files_per_batch)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))

@@ -10,13 +10,18 @@ from tierwright.schemas import AMOUNT, DATE, FLAG, INT, LONG, TEXT, TIME, record
 from tierwright.sources.store import Mode, Table
 
 _ACCOUNT = record(dataset=TEXT, accountnumber=TEXT)
+_LAID_OUT_INVOICES = record(schemas.INVOICES, schemas.JOURNAL_LAYOUT)
 _ORDER = record(marketCode=TEXT, sourceOrderId=TEXT)
 
-SNAPSHOT = Table("kpi_snapshot", schemas.KPI_SNAPSHOT, Mode.UPSERT, SNAPSHOT_KEY)
-HISTORY = Table("kpi_history", schemas.KPI_HISTORY, Mode.UPSERT, HISTORY_KEY, partition_by="campaign")
+SNAPSHOT = Table("kpi_snapshot", schemas.KPI_SNAPSHOT, Mode.UPSERT, SNAPSHOT_KEY, partition_by=("dataset",))
+HISTORY = Table("kpi_history", schemas.KPI_HISTORY, Mode.UPSERT, HISTORY_KEY, partition_by=("dataset", "campaign"))
+# The form in which a job publishes a new version of a source table.
+PUBLISHED_SOURCES = {name: Table(name, schema) for name, schema in schemas.SOURCE_TABLES.items()} | {
+    table.name: table for table in (SNAPSHOT, HISTORY, Table("invoices", _LAID_OUT_INVOICES))
+}
 EDIT_QUARANTINE = Table("edit_quarantine", record(schemas.KPI_EDITS, reject_reason=TEXT), Mode.UPSERT, ["edit_id"])
-EDITED_SNAPSHOT = Table(
-    "edited_snapshot", record(schemas.KPI_SNAPSHOT, edit_id=LONG, edited_at=TIME), Mode.UPSERT, SNAPSHOT_KEY
+APPLIED_EDITS = Table(
+    "applied_edits", record(_ACCOUNT, kpi_cd=TEXT, edit_id=LONG, edited_at=TIME), Mode.UPSERT, SNAPSHOT_KEY
 )
 REPLAYED_HISTORY = Table(
     "replayed_history",
@@ -24,9 +29,11 @@ REPLAYED_HISTORY = Table(
     Mode.APPEND,
 )
 
-JOURNAL = Table("invoice_journal", schemas.INVOICES, Mode.APPEND)
-INVOICE_QUARANTINE = Table("invoice_quarantine", record(schemas.INVOICES, reject_reason=TEXT), Mode.APPEND)
-JOURNAL_BY_MARKET = Table("journal_by_market", schemas.INVOICES, partition_by="dataset")
+JOURNAL = Table("invoice_journal", _LAID_OUT_INVOICES, Mode.APPEND, partition_by=("invoice_month",))
+INVOICE_QUARANTINE = Table(
+    "invoice_quarantine", record(_LAID_OUT_INVOICES, reject_reason=TEXT), Mode.APPEND, partition_by=JOURNAL.partition_by
+)
+JOURNAL_BY_MARKET = Table("journal_by_market", schemas.INVOICES, partition_by=("dataset",))
 FINDINGS = Table("integrity_findings", record(dataset=TEXT, check_name=TEXT, source_table=TEXT, source_row=TEXT))
 BUYER_SKETCHES = Table(
     "buyer_sketches", record(dataset=TEXT, campaign=TEXT, buyers=BinaryType()), Mode.UPSERT, ["dataset", "campaign"]
@@ -45,7 +52,15 @@ CURRENT_ORDERS = Table(
     Mode.UPSERT,
     ORDER,
 )
+ORDER_REGISTER = Table("order_register", record(_ORDER, order_serial=LONG, targetOrderId=TEXT), Mode.APPEND)
+STAMPED_ORDERS = Table(
+    "stamped_orders", record(record(delivery_id=LONG, marketCode=TEXT), CANONICAL_ORDER), Mode.APPEND
+)
 
+CLOSED_STANDING = Table(
+    "closed_standing",
+    record(_ACCOUNT, ledger_number=TEXT, currcamp=TEXT, current_cycle=AMOUNT, closed_sales=AMOUNT),
+)
 LIVE_TIERS = Table(
     "live_tiers",
     record(_ACCOUNT, campaign=TEXT, open_invoices=LONG, achieved_sales=AMOUNT, achieved_tier=INT, next_tier_gap=AMOUNT),
@@ -62,5 +77,5 @@ VOLUME_SLICES = Table(
     Mode.UPSERT,
     [*_HOUR.names, "id_range"],
 )
-PAYMENT_EVENTS = Table("payment_events", record(_ORDER, sent_at=TIME, is_payment=FLAG), Mode.APPEND)
+PAYMENT_TIMES = Table("payment_times", record(_ORDER, payment_at=TIME), Mode.APPEND)
 ORDER_PAYMENTS = Table("order_payments", record(_ORDER, opened_at=TIME, paid_at=TIME), Mode.UPSERT, ORDER)

@@ -9,6 +9,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import Enum, auto
+from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
@@ -18,12 +19,12 @@ from pyspark.sql.types import StructType
 
 from tierwright.concurrency import map_concurrently
 from tierwright.operators.merge import latest_per_key, union_all, untouched, upsert
-from tierwright.operators.skew import fits_broadcast, rebalanced, spread_if_small
+from tierwright.operators.skew import fits_broadcast, rebalanced
 from tierwright.schemas import require_columns
 from tierwright.scratch import new_folder
 from tierwright.sources.files import Folder
 
-# A table with more folders than this is consolidated by the write that exceeds the number.
+# A table that is read from more folders than this is consolidated by the write that exceeds the number.
 MAX_FOLDERS = 8
 # The entry of a store's progress that names the folder which its last job read.
 SOURCE_DIR = "source_dir"
@@ -43,8 +44,8 @@ class Table:
     schema: StructType
     mode: Mode = Mode.REPLACE
     key: list[str] = field(default_factory=list)
-    # A text column that is never null.
-    partition_by: str | None = None
+    # Text columns that are never null.
+    partition_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,9 @@ class Store:
     An upsert writes only the changed rows, which reading lays over the earlier ones, so its cost follows
     the size of the change. `initial` gives the content of tables that were never published; the first
     upsert merges into it, and from then on the store stands alone. `version` opens an earlier state.
+
+    Opened for one `market`, the store reads only that market's rows, and must be given only those to publish. It
+    then opens and rewrites no file of another market in the tables that are partitioned by market.
     """
 
     def __init__(
@@ -68,23 +72,32 @@ class Store:
         root: str,
         initial: Mapping[Table, DataFrame] | None = None,
         version: int | None = None,
+        market: str | None = None,
     ):
-        self.spark, self.root = spark, root
+        self.spark, self.root, self.market = spark, root, market
         self._files = Folder(spark, root)
         self._initial = initial or {}
         self.version = self._latest_version() if version is None else version
         manifest = json.loads(self._files.read_text(_manifest(self.version))) if self.version else {}
         self.folders: dict[str, list[str]] = manifest.get("folders", {})
         self.progress: dict[str, Any] = manifest.get("progress", {})
+        # The folders that are known to hold a single market, with that market.
+        self._owners: dict[str, str] = manifest.get("owners", {})
 
     def holds(self, table: Table) -> bool:
         return table.name in self.folders
 
+    def inherited(self, entry: str) -> Any:
+        """An entry of the progress of this store or, failing that, of the stores that it was made from."""
+        if entry in self.progress or SOURCE_DIR not in self.progress:
+            return self.progress.get(entry)
+        return Store(self.spark, self.progress[SOURCE_DIR]).inherited(entry)
+
     def read(self, table: Table) -> DataFrame:
         if self.holds(table):
-            return self._combine(table, self.folders[table.name])
+            return in_market(self._combine(table, self._in_reach(self.folders[table.name])), self.market)
         if table in self._initial:
-            return self._initial[table]
+            return in_market(self._initial[table], self.market)
         return self.spark.createDataFrame([], table.schema).limit(0)
 
     def paths(self, table: Table) -> list[str]:
@@ -97,15 +110,18 @@ class Store:
         rows = rows.select(*table.schema.names)
         if table.partition_by and fits_broadcast(rows):
             # Otherwise a single task would write the partitions of a tiny table one after another.
-            rows = spread_if_small(rows, table.partition_by)
-        rows.write.options(**options).parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
+        elif table.partition_by:
+            # Otherwise every task would leave a small file in every partition.
+            rows = rebalanced(rows, *table.partition_by)
+        rows.write.options(**options).partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
         return Written(folder)
 
-    def write_apart(self, rows: DataFrame, rejected: Column) -> tuple[Written, Written]:
+    def write_apart(self, rows: DataFrame, rejected: Column, *partition_by: str) -> tuple[Written, Written]:
         """Write accepted and rejected rows to a folder each, in one pass over `rows`."""
         folder = f"loads/{uuid4().hex}"
         verdict = F.when(rejected, "rejected").otherwise("accepted")
-        rows.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(f"{self.root}/{folder}")
+        rows.withColumn("verdict", verdict).write.partitionBy("verdict", *partition_by).parquet(f"{self.root}/{folder}")
         accepted, set_aside = f"{folder}/verdict=accepted", f"{folder}/verdict=rejected"
         self._files.create_folders(accepted, set_aside)
         return Written(accepted), Written(set_aside)
@@ -120,41 +136,57 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one folder, which reads without a join and which any Parquet reader can use."""
-        self._commit({table.name: [self.write(table, self.read(table)).folder]}, {})
+        whole = self._combine(table, self.folders[table.name])
+        self._commit({table.name: [self.write(table, whole).folder]}, {})
 
     def _commit(self, folders: dict[str, list[str]], progress: dict[str, Any]) -> None:
         folders, progress = self.folders | folders, self.progress | progress
-        text = json.dumps({"folders": folders, "progress": progress}, indent=2)
+        owners = {name: self._owners[name] for names in folders.values() for name in names if name in self._owners}
+        text = json.dumps({"folders": folders, "owners": owners, "progress": progress}, indent=2)
         self._files.create_text(_manifest(self.version + 1), text)
         self.version, self.folders, self.progress = self.version + 1, folders, progress
 
     def _apply(self, table: Table, change: DataFrame | Written) -> list[str]:
         """Write one table's change and return the folders that make up the table with it."""
-        if table.mode is Mode.UPSERT and table in self._initial and not self.holds(table):
+        is_first_upsert = table.mode is Mode.UPSERT and table in self._initial and not self.holds(table)
+        if is_first_upsert:
             rows = self.read_written(table, change) if isinstance(change, Written) else change
             change = upsert(self._initial[table], rows.select(*table.schema.names), table.key)
-        elif table.mode is Mode.UPSERT and table.partition_by and isinstance(change, DataFrame):
-            # Otherwise every task would leave a tiny file in every partition that the change touches.
-            change = rebalanced(change, table.partition_by)
         written = change if isinstance(change, Written) else self.write(table, change)
-        if table.mode is Mode.REPLACE:
+        if table.mode is Mode.REPLACE or is_first_upsert:
             return [written.folder]
-        folders = [*self.folders.get(table.name, []), written.folder]
-        return folders if len(folders) <= MAX_FOLDERS else self._consolidate(table, folders)
+        folders = [*self.folders.get(table.name, []), self._claimed(written)]
+        return folders if len(self._in_reach(folders)) <= MAX_FOLDERS else self._consolidate(table, folders)
+
+    def _claimed(self, written: Written) -> str:
+        if self.market is not None:
+            self._owners[written.folder] = self.market
+        return written.folder
+
+    def _in_reach(self, folders: list[str]) -> list[str]:
+        return [name for name in folders if self.market in (None, self._owners.get(name, self.market))]
 
     def _consolidate(self, table: Table, folders: list[str]) -> list[str]:
-        """Rewrite the newest folders as one, sparing older folders that outweigh all that follow them."""
-        sizes = [self._files.bytes_under(folder) for folder in folders]
+        """Rewrite the newest folders as one, sparing older folders that outweigh all that follow them.
+
+        One market can only merge its own folders, and only those that no shared folder follows.
+        """
+        newest_first = reversed(self._in_reach(folders))
+        own = list(takewhile(lambda name: self.market is None or name in self._owners, newest_first))[::-1]
+        if len(own) < 2:
+            return folders
+        sizes = [self._files.bytes_under(folder) for folder in own]
         kept = next((n for n in range(len(sizes) - 2) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) - 2)
-        return [*folders[:kept], self.write(table, self._combine(table, folders[kept:])).folder]
+        merged = self._claimed(self.write(table, self._combine(table, own[kept:])))
+        return [*(name for name in folders if name not in own[kept:]), merged]
 
     def _scan(self, table: Table, folder: str) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(f"{self.root}/{folder}")
-        if table.partition_by is None:
+        if not table.partition_by:
             return rows
         # Spark files empty text under the same folder name as null.
-        restored = F.coalesce(table.partition_by, F.lit(""))
-        return rows.withColumn(table.partition_by, restored).select(*table.schema.names)
+        restored = {name: f"coalesce({name}, '') AS {name}" for name in table.partition_by}
+        return rows.selectExpr(*(restored.get(name, name) for name in table.schema.names))
 
     def _combine(self, table: Table, folders: list[str]) -> DataFrame:
         oldest, *later = [self._scan(table, folder) for folder in folders]
@@ -177,17 +209,28 @@ class Store:
         return version
 
 
+def in_market(rows: DataFrame, market: str | None) -> DataFrame:
+    """One market's rows, or all rows if no market is named."""
+    if market is None:
+        return rows
+    return rows.where(F.col("dataset" if "dataset" in rows.columns else "market_code") == market)
+
+
 def _manifest(version: int) -> str:
     return f"manifests/{version:010d}.json"
 
 
 def open_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None, initial: Mapping[Table, DataFrame] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    initial: Mapping[Table, DataFrame] | None = None,
+    market: str | None = None,
 ) -> Store:
     """The store of a job that reads `data_dir`: at `out_dir`, or else in a new shared folder."""
     source = Folder(spark, data_dir)
     if out_dir is not None and Folder(spark, out_dir).lies_within(source):
         raise ValueError(f"the output folder {out_dir} must lie outside the input folder {data_dir}")
-    store = Store(spark, out_dir or new_folder(spark, "store"), initial)
+    store = Store(spark, out_dir or new_folder(spark, "store"), initial, market=market)
     store.progress[SOURCE_DIR] = source.uri
     return store

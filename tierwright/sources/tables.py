@@ -1,46 +1,46 @@
 """The source tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder.
 
-A job's output folder can stand in for that folder. Its snapshot and history are then the ones last published,
-and all other tables come from the folder that the job read.
+A job's output folder can stand in for that folder. The tables that jobs have published there, such as the snapshot
+and the history, are then read as last published, and all other tables come from the folder that the job read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierwright.concurrency import map_concurrently
-from tierwright.schemas import SOURCE_TABLES, require_columns
-from tierwright.sources.outputs import HISTORY, SNAPSHOT
-from tierwright.sources.store import SOURCE_DIR, Store
+from tierwright.schemas import JOURNAL_LAYOUT, SOURCE_TABLES, record, require_columns
+from tierwright.sources.outputs import INVOICE_QUARANTINE, JOURNAL, PUBLISHED_SOURCES
+from tierwright.sources.store import SOURCE_DIR, Store, in_market
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the files of a table lie that no job changes."""
-    source_dir = Store(spark, data_dir).progress.get(SOURCE_DIR)
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where the files of a table lie, unless a job has published another version of it."""
+    store = Store(spark, data_dir)
+    if store.holds(PUBLISHED_SOURCES[name]) or (name == "invoices" and store.holds(JOURNAL)):
+        return None
+    source_dir = store.progress.get(SOURCE_DIR)
     return table_path(spark, source_dir, name) if source_dir else f"{data_dir}/{name}.parquet"
 
 
-def in_market(rows: DataFrame, market: str | None) -> DataFrame:
-    """One market's rows, or all rows if no market is named."""
-    if market is None:
-        return rows
-    return rows.where(F.col("dataset" if "dataset" in rows.columns else "market_code") == market)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, market: str | None = None) -> DataFrame:
     """Read a table under its declared schema.
 
     The stored schema is checked first, because Spark would read a missing column as nulls and the rules
-    would then grade accounts without complaint.
+    would then grade accounts without complaint. A journal keeps those `JOURNAL_LAYOUT` columns that it has.
     """
     store = Store(spark, data_dir)
-    for table in (SNAPSHOT, HISTORY):
-        if table.name == name and store.holds(table):
-            return in_market(store.read(table), market)
+    if store.holds(PUBLISHED_SOURCES[name]):
+        return in_market(store.read(PUBLISHED_SOURCES[name]), market)
+    if name == "invoices" and store.holds(JOURNAL):
+        quarantined = store.read(INVOICE_QUARANTINE).drop("reject_reason")
+        return in_market(store.read(JOURNAL).unionByName(quarantined), market)
     if SOURCE_DIR in store.progress:
         return read_table(spark, store.progress[SOURCE_DIR], name, market)
     path, declared = f"{data_dir}/{name}.parquet", SOURCE_TABLES[name]
-    require_columns(name, spark.read.parquet(path).schema, declared)
-    return in_market(spark.read.schema(declared).parquet(path), market)
+    found = spark.read.parquet(path).schema
+    require_columns(name, found, declared)
+    layout = StructType([field for field in JOURNAL_LAYOUT if name == "invoices" and field.name in found.names])
+    return in_market(spark.read.schema(record(declared, layout)).parquet(path), market)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str, market: str | None = None) -> list[DataFrame]:

@@ -1,32 +1,34 @@
 """Applying manual KPI edits as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwright.domain import SNAPSHOT_KEY
 from tierwright.operators.edits import EDIT_VERSION, rejected_edits, usable_edits
 from tierwright.operators.merge import newer_than_stored
-from tierwright.sources.outputs import EDIT_QUARANTINE, EDITED_SNAPSHOT
+from tierwright.operators.skew import narrowed_to
+from tierwright.scratch import materialize
+from tierwright.sources.outputs import APPLIED_EDITS, EDIT_QUARANTINE, SNAPSHOT
 from tierwright.sources.store import Store, Table
 from tierwright.streaming.runner import publish_batches
 
 
-def never_edited(snapshot: DataFrame) -> DataFrame:
-    """A snapshot as the initial content of `EDITED_SNAPSHOT`."""
-    no_version = {name: F.lit(None).cast(EDITED_SNAPSHOT.schema[name].dataType) for name in EDIT_VERSION}
-    return snapshot.withColumns(no_version)
-
-
 def apply_edits(edits: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep `EDITED_SNAPSHOT` current and set unusable edits aside in `EDIT_QUARANTINE`.
+    """Apply edits to the `SNAPSHOT` that all other jobs read, and set unusable ones aside in `EDIT_QUARANTINE`.
 
-    Each row remembers the edit that set it. That is all the state needed to turn away an older edit that
-    comes late, or a batch that comes twice.
+    `APPLIED_EDITS` remembers the last edit of each KPI. That is all the state needed to turn away an older edit
+    that comes late.
     """
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        winners = newer_than_stored(usable_edits(batch), store.read(EDITED_SNAPSHOT), SNAPSHOT_KEY, EDIT_VERSION)
-        return {EDITED_SNAPSHOT: winners, EDIT_QUARANTINE: rejected_edits(batch)}
+        batch = materialize(batch, "edits")
+        applied = narrowed_to(store.read(APPLIED_EDITS), usable_edits(batch), SNAPSHOT_KEY)
+        winners = materialize(newer_than_stored(usable_edits(batch), applied, SNAPSHOT_KEY, EDIT_VERSION), "winners")
+        return {SNAPSHOT: winners, APPLIED_EDITS: winners, EDIT_QUARANTINE: rejected_edits(batch)}
+
+    return publish_batches(edits, store, APPLIED_EDITS.name, changes_of, every)
+
 
-    return publish_batches(edits, store, EDITED_SNAPSHOT.name, changes_of, every)
+def edited_snapshot(store: Store) -> DataFrame:
+    """The snapshot with the id and time of each KPI's last edit, or nulls if it never had one."""
+    return store.read(SNAPSHOT).join(store.read(APPLIED_EDITS), SNAPSHOT_KEY, "left")

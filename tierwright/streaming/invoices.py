@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwright.domain import ACCOUNT, BY_ACCOUNT, Kpi
-from tierwright.functions.accounts import dormant_from
+from tierwright.domain import BY_ACCOUNT, Kpi
+from tierwright.functions.accounts import dormant_from, trimmed
 from tierwright.functions.columns import holds
+from tierwright.functions.money import money, total
 from tierwright.operators import live, sales
+from tierwright.operators.merge import union_all
+from tierwright.operators.population import LEDGER_ACCOUNT
 from tierwright.operators.settings import with_inactivity_limit
 from tierwright.operators.snapshot import with_stored_kpis
-from tierwright.scratch import materialize
-from tierwright.sources.outputs import LAST_PURCHASES, LIVE_TIERS
+from tierwright.sources.outputs import CLOSED_STANDING, LAST_PURCHASES, LIVE_TIERS
 from tierwright.sources.store import Store
 from tierwright.streaming.runner import upsert_batches
 
@@ -29,18 +31,28 @@ def track_tiers(
 ) -> StreamingQuery:
     """Keep `LIVE_TIERS` current: cycle sales, tier and gap of each queued account with an open invoice.
 
-    What does not move during a campaign (cycle and closed sales) is worked out once at the start. State is
-    one total per account and open campaign, so a new worklist calls for a new store.
+    What does not move during a campaign (cycle and closed sales) is worked out once and streamed into the same
+    state as the invoices. A batch therefore costs what its own rows cost, and joins no large table. State is one
+    row per account and open campaign, so a new worklist calls for a new store.
     """
-    queue = live.queued(worklist)
-    standing = with_stored_kpis(queue.distinct(), snapshot, Kpi.CURRENT_CYCLE)
-    standing = live.with_closed_sales(standing, queue, campaign_sales)
-    standing = materialize(
-        standing.select(*ACCOUNT, "ledger_number", "currcamp", "campaign", "current_cycle", "closed_sales"),
-        "closed-sales",
+    if not store.holds(CLOSED_STANDING):
+        queue = live.queued(worklist)
+        standing = with_stored_kpis(queue.distinct(), snapshot, Kpi.CURRENT_CYCLE)
+        standing = live.with_closed_sales(standing, queue, campaign_sales)
+        store.publish({CLOSED_STANDING: standing.withColumn("current_cycle", money("current_cycle"))})
+    standing = store.spark.readStream.schema(CLOSED_STANDING.schema).parquet(*store.paths(CLOSED_STANDING))
+    booked = sales.invoices_in_reach(invoices, store.read(CLOSED_STANDING))
+    entries = booked.selectExpr(*LEDGER_ACCOUNT, "purpose AS currcamp", "awardsales", "true AS is_invoice")
+    fixed = [F.max(name).alias(name) for name in ("current_cycle", "closed_sales")]
+    totals = (
+        union_all([entries, standing])
+        .groupBy(*sales.OPEN_CAMPAIGN)
+        .agg(F.count("is_invoice").alias("open_invoices"), total("awardsales").alias("open_sales"), *fixed)
+        .where("open_invoices > 0 AND closed_sales IS NOT NULL")
+        .withColumns({"accountnumber": trimmed("ledger_number"), "campaign": F.col("currcamp")})
     )
-    rows = live.with_achieved_sales(sales.open_campaign_sales(standing, invoices).join(standing, sales.OPEN_CAMPAIGN))
-    return upsert_batches(live.with_tier_progress(rows, tier_ladder), store, LIVE_TIERS, every)
+    rows = live.with_tier_progress(live.with_achieved_sales(totals), tier_ladder)
+    return upsert_batches(rows, store, LIVE_TIERS, every)
 
 
 def track_last_purchases(

@@ -8,15 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwright.domain import ORDER
 from tierwright.functions import order_map
+from tierwright.functions.columns import ColumnOrName
 from tierwright.functions.order_map import DEFAULTS, OrderDefaults
 from tierwright.functions.times import hour_start, local_time
 from tierwright.operators import orders
-from tierwright.operators.merge import union_all, upsert
+from tierwright.operators.merge import upsert
 from tierwright.operators.skew import join_lookup
 from tierwright.schemas import TEXT, record
 from tierwright.scratch import materialize
 from tierwright.sources.documents import ORDER_DOCUMENT
-from tierwright.sources.outputs import HOURLY_VOLUME, ORDER_PAYMENTS, ORDER_QUARANTINE, PAYMENT_EVENTS, VOLUME_SLICES
+from tierwright.sources.outputs import HOURLY_VOLUME, ORDER_PAYMENTS, ORDER_QUARANTINE, PAYMENT_TIMES, VOLUME_SLICES
 from tierwright.sources.store import Store, Table, Written
 from tierwright.streaming.runner import publish_batches, start
 
@@ -34,11 +35,23 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def map_orders(
-    deliveries: DataFrame, store: Store, defaults: OrderDefaults = DEFAULTS, every: str | None = None
+    deliveries: DataFrame,
+    store: Store,
+    defaults: OrderDefaults = DEFAULTS,
+    target_id: ColumnOrName | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Write each delivery exactly once as JSON: a canonical order, or a reject with reason and payload."""
-    rows = orders.mapped_or_rejected(orders.validated(deliveries), defaults)
-    rows = rows.withColumn("verdict", F.when(orders.is_accepted(), "accepted").otherwise("rejected"))
+    """Write each arriving row as JSON: the document that a batch export writes, or a reject with reason and payload.
+
+    No stop or restart makes a row be written twice. A delivery that the shop sends again is a new row, though, and is
+    written again under the same `delivery_id`.
+    """
+    is_rejected = ~orders.is_accepted()
+    rows = orders.mapped_or_rejected(orders.validated(deliveries), defaults, target_id)
+    # Null members are not written, so each kind of file gets only its own columns.
+    of_rejects = [name for name in ORDER_QUARANTINE.schema.names if name not in ORDER_DOCUMENT.names]
+    rows = rows.withColumns({name: F.when(is_rejected, F.col(name)) for name in of_rejects})
+    rows = rows.withColumn("verdict", F.when(is_rejected, "rejected").otherwise("accepted"))
     writer = rows.writeStream.format("json").partitionBy("verdict")
     return start(writer.options(path=f"{store.root}/{_DOCUMENTS}", **_EXACT_TIMES), store, _DOCUMENTS, every)
 
@@ -84,34 +97,40 @@ def track_volume(deliveries: DataFrame, store: Store, every: str | None = None)
 def track_payments(deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `ORDER_PAYMENTS` current: when each order was first unpaid, and first paid after that.
 
-    A late version can move the opening before a payment that had not counted, so no payment time may be
-    forgotten. They are kept as rows of `PAYMENT_EVENTS`, not as a list per order, and each batch matches
-    anew only the orders that it mentions.
+    The state holds each order's opening and its first and last payment, which settles nearly every order without
+    reading any table. A late version can move the opening between two payments, though, so all payment times are
+    also logged in `PAYMENT_TIMES`. That log is searched only for such orders.
     """
-    status = F.col("detail.financial_status")
+    status, sent_at = F.col("detail.financial_status"), F.col("sent_at")
     relevant = orders.accepted(deliveries).where(status.isin(*UNPAID_STATUSES, PAID_STATUS))
-    events = orders.order_versions(relevant, {"is_payment": status == PAID_STATUS}).drop("delivery_id")
-
-    def changes_of(batch: DataFrame) -> dict[Table, DataFrame | Written]:
-        written = store.write(PAYMENT_EVENTS, batch.distinct())
-        new = store.read_written(PAYMENT_EVENTS, written)
-        payments = store.read(PAYMENT_EVENTS).unionByName(new).where("is_payment")
-        return {PAYMENT_EVENTS: written, ORDER_PAYMENTS: _matched(_openings(new, store.read(ORDER_PAYMENTS)), payments)}
-
-    return publish_batches(events, store, ORDER_PAYMENTS.name, changes_of, every)
-
-
-def _openings(events: DataFrame, known: DataFrame) -> DataFrame:
-    """`opened_at` of each order that the events mention and that has ever been unpaid."""
-    mentioned = events.groupBy(*ORDER).agg(F.min(F.when(~F.col("is_payment"), F.col("sent_at"))).alias("unpaid_at"))
-    earliest = mentioned.join(known, ORDER, "left").select(*ORDER, F.least("opened_at", "unpaid_at").alias("opened_at"))
-    return materialize(earliest.where("opened_at IS NOT NULL"), "order-openings")
-
+    times = {"unpaid": F.when(status != PAID_STATUS, sent_at), "paid": F.when(status == PAID_STATUS, sent_at)}
+    # A row without `payment_at` sums up its order. Each payment also gets a row of its own, for the log.
+    tracked = (
+        orders.order_versions(relevant, times)
+        .withColumn("payment_at", F.explode(F.array_distinct(F.array(F.lit(None), "paid"))))
+        .groupBy(*ORDER, "payment_at")
+        .agg(F.min("unpaid").alias("opened_at"), F.min("paid").alias("first_paid"), F.max("paid").alias("last_paid"))
+    )
 
-def _matched(openings: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add `paid_at`, the order's first payment at or after its opening."""
-    counted = join_lookup(payments, openings, ORDER).where("sent_at >= opened_at")
-    return union_all([openings, counted]).groupBy(*ORDER, "opened_at").agg(F.min("sent_at").alias("paid_at"))
+    def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
+        batch = materialize(batch, "payment-changes")
+        payments = batch.where("payment_at IS NOT NULL").select(*PAYMENT_TIMES.schema.names)
+        opened = batch.where("payment_at IS NULL AND opened_at IS NOT NULL")
+        return {PAYMENT_TIMES: payments, ORDER_PAYMENTS: _matched(opened, store.read(PAYMENT_TIMES).union(payments))}
+
+    return publish_batches(tracked, store, ORDER_PAYMENTS.name, changes_of, every)
+
+
+def _matched(opened: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order's `opened_at` and `paid_at`, its first payment at or after that."""
+    first_paid, opened_at = F.col("first_paid"), F.col("opened_at")
+    settled = opened.select(*ORDER, opened_at, F.when(first_paid >= opened_at, first_paid).alias("paid_at"))
+    in_doubt = opened.where((first_paid < opened_at) & (F.col("last_paid") >= opened_at)).select(*ORDER, opened_at)
+    if in_doubt.isEmpty():
+        return settled
+    counted = join_lookup(payments, materialize(in_doubt, "orders-in-doubt"), ORDER).where("payment_at >= opened_at")
+    candidates = settled.union(counted.select(*ORDER, opened_at, "payment_at"))
+    return candidates.groupBy(*ORDER, opened_at).agg(F.min("paid_at").alias("paid_at"))
 
 
 def with_payment_outcome(payments: DataFrame, now: datetime) -> DataFrame:

@@ -51,15 +51,20 @@ def publish_batches(
 ) -> StreamingQuery:
     """Publish the changes that each batch makes, all tables at once.
 
-    After a stop Spark may hand over the last batch again, so applying a batch twice must do no harm.
+    After a stop Spark may hand over the last batch again. The store knows that it has it, and takes nothing twice.
     """
+    last_batch = f"{name}_batch"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.publish(changes_of(batch), **{f"{name}_batch": batch_id})
+        if store.progress.get(last_batch) == batch_id:
+            # The stream's own state only moves on if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store.publish(changes_of(batch), **{last_batch: batch_id})
 
     return start(stream.writeStream.outputMode("update").foreachBatch(publish), store, name, every)
 
 
 def upsert_batches(stream: DataFrame, store: Store, table: Table, every: str | None = None) -> StreamingQuery:
-    """Upsert the rows that each batch changed. They carry totals, not increments, so a replay is harmless."""
+    """Upsert the rows that each batch changed."""
     return publish_batches(stream, store, table.name, lambda batch: {table: batch}, every)
