@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from importlib.util import find_spec
 from pathlib import Path
 from weakref import WeakSet
 
@@ -29,10 +30,21 @@ _supplied = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, whether or not it is installed there."""
-    package = Path(tierwright.__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    """Send this package to the executors' Python workers, unless it is installed there."""
+    if spark.sparkContext not in _supplied and not _workers_can_import(spark, tierwright.__name__):
+        _send_modules(spark, Path(tierwright.__file__).parent)
+    _supplied.add(spark.sparkContext)
+
+
+def _workers_can_import(spark: SparkSession, name: str) -> bool:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = find_spec(name)
+        return (pa.record_batch({"found": [bool(found and found.origin)]}) for _ in batches)
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
+
+
+def _send_modules(spark: SparkSession, package: Path) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
@@ -40,7 +52,6 @@ def ship_package(spark: SparkSession) -> None:
     folder = Folder(spark, new_folder(spark, "code"))
     folder.create_file("tierwright-modules.zip", content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.uri}/tierwright-modules.zip")
-    _supplied.add(spark.sparkContext)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
