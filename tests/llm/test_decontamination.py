@@ -37,7 +37,8 @@ def test_equals_brute_force_with_one_automaton_or_several(spark, automaton_bytes
         runs = zip(sorted(at for at in hit if at - 1 not in hit), sorted(at for at in hit if at + 1 not in hit))
         passages = [(first, last + 1, found[first].start(), found[last].end()) for first, last in runs]
         expected.append((doc_id, len(found), len(hit), sorted(owners), passages))
-    assert_same_rows(find_contamination(documents(spark, texts), windows_of(spark, items, 4), automaton_bytes), expected)
+    result = find_contamination(documents(spark, texts), windows_of(spark, items, 4), automaton_bytes)
+    assert_same_rows(result, expected)
 
 
 def test_questions_and_answers_are_found_at_their_place_in_the_original(spark):

@@ -54,7 +54,8 @@ def test_containment_goes_before_priority(spark):
     patterns = {"inner": "b", "right": "c d", "outer": "a b c", "same": "c d", "apart": "f"}
     rules = [Rule(label, pattern, pattern[0], 0.5, False) for label, pattern in patterns.items()]
     found = scan_licenses(documents(spark, ["a b c", "a b c d e f", "b"]), rules)
-    assert_same_rows(found.select("doc_id", "detections.label"), [(0, ["outer"]), (1, ["right", "apart"]), (2, ["inner"])])
+    labels = found.select("doc_id", "detections.label")
+    assert_same_rows(labels, [(0, ["outer"]), (1, ["right", "apart"]), (2, ["inner"])])
 
 
 def test_odd_rows_long_texts_and_empty_tables(spark):

@@ -60,7 +60,8 @@ def test_odd_rows(spark):
         + [(1, "other words", 1, []), (None, "", 3, [0, 1, 2]), (2, None, 0, []), (None, None, 0, [])]
         + [(3, "", 1, []), (4, " \n\t", 2, [])],
     )
-    assert_keeps_columns(without_repeated_lines(docs), [row for row in odd_rows("one\ntwo") if row != (None, "one\ntwo")])
+    kept = [row for row in odd_rows("one\ntwo") if row != (None, "one\ntwo")]
+    assert_keeps_columns(without_repeated_lines(docs), kept)
 
 
 def test_very_long_lines_and_very_many_lines(spark):

@@ -48,7 +48,8 @@ def test_a_unigram_model_gives_its_best_scored_path(spark, tmp_path):
     model.write_bytes(unigram_model({piece: -draw.uniform(1, 9) for piece in sorted(pieces)}))
     rows = [(number, "".join(draw.choices("aabbcc  é", k=12))) for number in range(300)]
     library = SentencePieceProcessor(model_file=str(model))
-    for found, expected in zip(encode(documents(spark, rows), model).orderBy("doc_id").collect(), by_the_library(model, rows)):
+    encoded = encode(documents(spark, rows), model).orderBy("doc_id").collect()
+    for found, expected in zip(encoded, by_the_library(model, rows), strict=True):
         assert sum(map(library.get_score, found.ids)) == pytest.approx(sum(map(library.get_score, expected[1])))
         assert (library.decode(found.ids), found.round_trips) == (library.decode(expected[1]), expected[3])
 

@@ -31,7 +31,7 @@ VALUES = [
     ("password=", "00ff00ff00ff", "secret", r"[0-9a-f]{12}"),
     ('API_KEY: "', "Not-A-Real-Key", "secret", r"[A-Z][a-z]{2}-[A-Z]-[A-Z][a-z]{3}-[A-Z][a-z]{2}"),
 ]
-CLEAN = "Order 4111 1111 1111 1112 of 2023-01-15 cost 1,234.50, v1.2.3.4.5 at 12:30:45; 999.1.1.1. The password: unknown"
+CLEAN = "Order 4111 1111 1111 1112 of 2023-01-15 cost 1,234.50, v1.2.3.4.5 at 12:30:45; 999.1.1.1. Password: unknown"
 
 
 def replaced(spark, texts: list, key: bytes = KEY) -> list:
@@ -93,7 +93,8 @@ def test_odd_rows_clean_texts_and_long_texts(spark):
 
 @pytest.mark.parametrize("key", [KEY, KEY * 9])
 def test_the_keyed_hash_is_the_standard_one(spark, key):
-    assert spark.range(1).select(hmac_sha256(key, F.lit("é"))).first()[0] == hmac.digest(key, "é".encode(), "sha256").hex()
+    (digest,) = spark.range(1).select(hmac_sha256(key, F.lit("é"))).first()
+    assert digest == hmac.digest(key, "é".encode(), "sha256").hex()
 
 
 def test_job_changes_just_the_documents_with_personal_data(spark, sample_root):

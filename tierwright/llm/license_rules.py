@@ -104,7 +104,7 @@ _FAMILIES = {
 _WITH_LATER_VERSIONS = ("agpl", "gfdl", "gpl", "lgpl")
 
 _CREATIVE_COMMONS = ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by")
-_CREATIVE_COMMONS_VERSIONS = "1 2 2.5 3 4"
+_CREATIVE_COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 _CREATIVE_COMMONS_TERMS = {
     "by": "attribution",
     "nc": "(non ?commercial)",
@@ -181,7 +181,7 @@ _NOTICES = {
     "creative-commons": [f"creative commons {_LICENSE}", "(licence|licencia) creative commons"],
 }
 
-_TOO_COMMON = set("a all and any are as be by can for from has if in is it no not of on or that the this to was with you".split())
+_TOO_COMMON = "a all and any are as be by can for from has if in is it no not of on or that the this to with".split()
 
 
 def _number(version: str) -> str:
@@ -216,7 +216,7 @@ def _versioned_names() -> Iterator[tuple[str, str]]:
                 yield f"{family}-{version}", pattern
     for label, name in _creative_commons_names():
         for version in _CREATIVE_COMMONS_VERSIONS.split():
-            yield f"{label}-{version}", f"{name}( {_LICENSE})? ({version.replace('.', ' ')}{' 0' * ('.' not in version)})"
+            yield f"{label}-{version.removesuffix('.0')}", f"{name}( {_LICENSE})? ({_number(version)})"
 
 
 def _creative_commons_names() -> Iterator[tuple[str, str]]:

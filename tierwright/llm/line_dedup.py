@@ -113,11 +113,9 @@ def _suspects(docs: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     segments = distinct_lines.select(*_PLACE, F.explode("segments").alias("segment"))
     shared = staged(segments.groupBy("segment").count().where(F.col("count") > 1), "shared-segments")
     wanted = staged(_by_document(segments.join(shared, "segment", "left_semi")), "suspect-places")
-    chosen = let(
-        _compared_lines(),
-        lambda lines: F.transform("line_numbers", lambda at: F.struct(at.alias("line_number"), lines[at].alias("line"))),
-    )
-    fetched = docs.select(origin(), "text").join(wanted, "origin").select("origin.*", F.inline(chosen))
+    fetched = docs.select(origin(), "text").join(wanted, "origin")
+    chosen = let(_compared_lines(), lambda lines: F.transform("line_numbers", lambda number: lines[number]))
+    fetched = fetched.select("origin.*", F.inline(F.arrays_zip("line_numbers", chosen)).alias("line_number", "line"))
     return staged(fetched.distinct(), "suspect-lines")
 
 

@@ -22,16 +22,20 @@ _INSIDE = r"\p{Ll}\p{Lu}\p{N}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX = "[0-9A-Fa-f]"
 _SETTING = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
+# After a bare colon, only something with a digit is taken for a value and not for prose.
+_ASSIGNMENT = r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,40}\d))"""
+_TOKEN_PREFIX = r"(?:gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_live_|AIza|sk-(?=[\w-]{0,40}\d))"
+_DOMAIN = rf"(?:[{_INSIDE}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}"
 
 # The first that fits wins.
 SIGNATURES = [
     Signature("secret", r"[A-Za-z0-9+/=\s]{32,}+", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     Signature("secret", r"[0-9A-Z]{16}", "A[KS]IA"),
-    Signature("secret", r"[\w-]{20,}+", r"(?:gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_live_|AIza|sk-(?=[\w-]{0,40}\d))"),
+    Signature("secret", r"[\w-]{20,}+", _TOKEN_PREFIX),
     Signature("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", "eyJ"),
     Signature("secret", r"[\w.~+/-]{19,}\w", r"Bearer (?=\S{0,40}\d)"),
-    Signature("secret", r"""[^\s"',;]{7,}[A-Za-z0-9]""", rf"""{_SETTING}["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,40}}\d))"""),
-    Signature("email", rf"[{_INSIDE}][{_INSIDE}._%+-]{{0,63}}+@(?:[{_INSIDE}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}"),
+    Signature("secret", r"""[^\s"',;]{7,}[A-Za-z0-9]""", _SETTING + _ASSIGNMENT),
+    Signature("email", rf"[{_INSIDE}][{_INSIDE}._%+-]{{0,63}}+@{_DOMAIN}"),
     Signature("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     Signature("card", r"(?<!\d\.)(?:\d{16}|[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))"),
     Signature("ssn", r"(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-\d)"),

@@ -106,8 +106,8 @@ def _redrawn(kind: Column, value: Column, seed: Column, extra: Column) -> Column
     def from_alphabets(choices: Column) -> Column:
         def replaced(character: Column, place: Column) -> Column:
             own = F.get(F.filter(choices, lambda alphabet: alphabet.contains(character)), 0)
-            other = F.when(character.rlike(r"[\p{L}\p{N}]"), ascii_lowercase).otherwise(character)
-            return let(F.coalesce(own, other), lambda each: each.substr(_draw(seed, place, F.length(each)) + 1, F.lit(1)))
+            alphabet = F.coalesce(own, F.when(character.rlike(r"[\p{L}\p{N}]"), ascii_lowercase), character)
+            return let(alphabet, lambda each: each.substr(_draw(seed, place, F.length(each)) + 1, F.lit(1)))
 
         filler = F.repeat(F.regexp_extract(body, r"[\p{L}\p{N}]", 0), extra)
         return F.array_join(F.transform(characters(F.concat(filler, body)), replaced), "")

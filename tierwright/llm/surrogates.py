@@ -78,15 +78,16 @@ def _dissected(texts: DataFrame) -> DataFrame:
         "candidates",
         lambda each, at: personal_data.classified(each, names).withField("gap_chars", F.length(F.col("gaps")[at])),
     )
-    dissected = cut.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "gaps", mentions.alias("mentions"))
-    return staged(dissected, "mentions")
+    dissected = cut.select("doc_id", "gaps", mentions.alias("mentions"))
+    return staged(dissected.withColumn("row_id", F.monotonically_increasing_id()), "mentions")
 
 
 def _replacements(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
     """For each text: what takes the place of each mention, in order, and where the surrogates come to lie."""
     styled = surrogate_values.styled_like(F.col("written"), F.col("kind"), F.col("surrogate"))
     new = F.when(F.col("kind").isNull(), F.col("written")).otherwise(styled)
-    end = F.sum(F.col("gap_chars") + F.length("lead") + F.length("new")).over(Window.partitionBy("row_id").orderBy("place"))
+    so_far = Window.partitionBy("row_id").orderBy("place")
+    end = F.sum(F.col("gap_chars") + F.length("lead") + F.length("new")).over(so_far)
     span = F.struct((F.col("end") - F.length("new")).alias("start"), "end", "kind")
     return (
         mentions.join(surrogates, _ENTITY, "left")
