@@ -1,6 +1,8 @@
 """From raw documents to training tokens: each stage works on what the one before it kept.
 
-A stage is a function of a session, the documents so far, and the folder of the source tables.
+A stage is a function of a session, the documents so far, and the folder of the source tables. Every stage reads texts
+whole however long they are, turns an empty table into an empty one, and treats a row without an id like any other.
+All but the last hand on the columns they get, with any nulls in them and whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +15,47 @@ from tierwright.llm.vocabulary import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the labelled ones teach."""
+    """Drop the documents that are not clearly in one of the languages that the labelled ones teach.
+
+    Null, empty and letterless texts go, as do ties between languages and, if no document has a label, all of them.
+    A document with a null label teaches nothing but is judged like the rest. Repeated rows stay repeated.
+    """
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line only where it first occurs, and drop the documents of which that leaves nothing."""
+    """Keep each line only where it first occurs, and drop the documents of which that leaves nothing.
+
+    The smaller id is first, and no id is last. Null and blank texts pass unchanged, rows that repeat in id and text
+    are shortened alike, and `n_chars` is brought up to date.
+    """
     kept = line_dedup.without_repeated_lines(docs)
     return kept.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80 percent alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80 percent alike.
+
+    The smaller id is first, and no id is last. Null and wordless texts are like no other and stay. Of rows that
+    repeat in id and text, one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a benchmark item."""
+    """Drop the documents that quote ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, repeated rows share one fate, and null or empty items are quoted by nothing.
+    """
     windows = decontamination.benchmark_windows(read_corpus_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, windows)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids, and check them by decoding."""
+    """Turn each text into SentencePiece ids, and check them by decoding.
+
+    Every row gets a row, repeated or not. Null and empty texts have no ids.
+    """
     return sentence_pieces.encode(docs, tokenizer_file(PIECE_MODEL))
 
 
