@@ -40,7 +40,7 @@ def scored_word_by_word(model, text: str) -> tuple[str, float]:
             for language, gain in gains[feature].items():
                 totals[language] += gain / len(known)
     best = max(totals, key=totals.get)
-    return best, 1 / sum(math.exp((total - totals[best]) / math.sqrt(len(words))) for total in totals.values())
+    return best, 1 / sum(math.exp((total - totals[best]) / len(words)) for total in totals.values())
 
 
 def test_scores_equal_a_word_by_word_backoff(spark, model):

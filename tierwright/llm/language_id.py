@@ -63,7 +63,7 @@ def train(
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang_pred` and `score` for each row, from its whole text alone.
 
-    The score is the winner's share of the likelihood, tempered by the root of the number of words. A text that is
+    The score is the winner's share of the likelihood of an average word, so it falls for mixed texts. A text that is
     null or has no letter is `und` with score 0, as is every text if no language was learned. Ties, as for a script
     never seen, go to the first language by name. Repeated rows each get their row, and a null id stays null.
     """
@@ -149,7 +149,7 @@ class _Scorer:
         self._rows = self._rows or IntMap(self._keys, np.arange(len(self._keys)))
         evidence = sum_over_parts(texts, self._evidence)
         letters, words, totals = evidence[:, 0], evidence[:, 1:2], evidence[:, 2:]
-        margins = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(words, 1))
+        margins = (totals - totals.max(axis=1, keepdims=True)) / np.maximum(words, 1)
         is_judged = (letters > 0) & (self._languages[0] != UNDETERMINED or len(self._languages) > 1)
         language = np.where(is_judged, self._languages[totals.argmax(axis=1)], UNDETERMINED)
         score = np.where(is_judged, 1 / np.exp(margins).sum(axis=1), 0)
