@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tierwright.llm import elias_fano
-from tierwright.llm.arrays import offsets_of
+from tierwright.llm.arrays import offsets_of, pack, unpack
 from tierwright.llm.batches import ship_package, slices, valid_text
 from tierwright.llm.token_counts import is_plain_byte_level
-from tierwright.llm.vocabulary import WordwiseEncoder, word_offsets
+from tierwright.llm.vocabulary import WordwiseEncoder
 from tierwright.operators.skew import estimated_bytes
 from tierwright.sources.files import Folder
 
@@ -43,6 +43,8 @@ _MAGIC = b"TWTOK01"
 _MANIFEST = "shard int, file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _MAX_SHARDS = 1_000_000
 _TOKENS_PER_BATCH = 1 << 20
+# The bytes with which no white space character begins.
+_NEVER_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -202,25 +204,31 @@ def _encoder(definition: str) -> Encoder:
         encoded = [each.ids for each in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of([len(ids) for ids in encoded])
 
-    if not is_plain_byte_level(json.loads(definition)):
-        return encode_texts
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
-    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    return _wordwise_encoder(tokenizer) if is_plain_byte_level(json.loads(definition)) else encode_texts
 
-    def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        separate = [[word.decode() for word in words]]
-        ids = np.array(tokenizer.encode_batch_fast(separate, is_pretokenized=True, add_special_tokens=False)[0].ids)
-        return ids, np.searchsorted(offsets_of(token_bytes[ids]), word_offsets(words))
 
-    return WordwiseEncoder(_before_blanks, encode_words)
+def _wordwise_encoder(tokenizer: Tokenizer) -> Encoder:
+    """The split pattern never looks across the end of a run of letters, nor back from a blank that opens a word."""
+    added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+    spelled = {number: token for token, number in tokenizer.get_vocab().items()} | added
+    token_bytes = np.array([len(spelled.get(number, "")) for number in range(max(spelled) + 1)])
+    is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+    ends_letters = np.outer(is_letter, ~is_letter & (np.arange(256) < 0x80))
+    for token in added.values():
+        ends_letters[list(token[:-1]), list(token[1:])] = False
 
+    def may_cut(data: np.ndarray) -> np.ndarray:
+        cuts = ends_letters[data[:-1], data[1:]]
+        cuts[:-1] |= (data[1:-1] == ord(" ")) & _NEVER_SPACE[data[2:]]
+        return cuts
 
-def _before_blanks(data: np.ndarray) -> np.ndarray:
-    """The split pattern always cuts before a blank that no white space follows, and the sides are independent."""
-    may_be_space = np.zeros(256, bool)
-    may_be_space[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
-    cuts = data[1:] == ord(" ")
-    cuts[:-1] &= ~may_be_space[data[2:]]
-    cuts[-1:] = False
-    return cuts
+    def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Words that open with a blank can follow any other, and the library is quicker with a few long strings."""
+        data, offsets = unpack(pa.array([*words, b" "], pa.large_binary()))
+        starts, ends = offsets[:-2], offsets[1:-1]
+        follows = (data[starts] == ord(" ")) & _NEVER_SPACE[data[starts + 1]] & (ends - starts > 1) & (starts > 0)
+        strings = pack(data, np.append(starts[~follows], ends[-1])).cast(pa.large_string()).to_pylist()
+        ids = np.array(tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)[0].ids)
+        return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets[:-1])
+
+    return WordwiseEncoder(may_cut, encode_words)

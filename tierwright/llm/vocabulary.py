@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from tierwright.llm.arrays import MISSING, IntMap, offsets_of, pack, unpack
+from tierwright.llm.arrays import MISSING, IntMap, pack, unpack
 
 ROOT = 0
 _NEVER = np.iinfo(np.int32).max
@@ -129,6 +129,8 @@ class WordwiseEncoder:
         data, offsets = unpack(texts)
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[1:-1] = self._may_cut(data)
+        # Before a text's last byte, `may_cut` could have been misled by the start of the next text.
+        is_bound[offsets[1:] - 1] = False
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = pack(data, bounds)
@@ -146,7 +148,3 @@ class WordwiseEncoder:
             encoded = pack(ids.astype(np.int32).view(np.uint8), offsets * 4)
             self._remembered.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
         return pa.array(list(map(self._remembered.get, distinct)), pa.large_binary()).take(coded.indices)
-
-
-def word_offsets(words: Sequence[bytes]) -> np.ndarray:
-    return offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
