@@ -2,7 +2,7 @@ import random
 import struct
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.support import documents, odd_rows, prose, sample_texts, tricky_texts
 from tests.support import assert_same_rows
@@ -42,6 +42,18 @@ def test_ids_equal_the_library_on_tricky_odd_and_long_texts(spark, model):
     assert_same_rows(encode(documents(spark, rows), model), by_the_library(model, rows))
 
 
+@pytest.mark.parametrize("collapses_blanks", [True, False])
+def test_a_model_with_a_character_map_normalises_like_the_library(spark, model, tmp_path, collapses_blanks):
+    rules = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": collapses_blanks}
+    # Settings that are appended to a model file override the earlier ones.
+    settings = SentencePieceNormalizer(rule_name="nmt_nfkc_cf", **rules).serialized_model_proto()
+    (tmp_path / "folding.model").write_bytes(model.read_bytes() + settings)
+    composable = ["ﬁ ½ ｶﾞ ㍿ A\u0301\u0323 \u1112\u1161\u11ab", "e", "\u0301"]
+    rows = list(enumerate([*tricky_texts(1500), *composable, "\x01", None]))
+    found = encode(documents(spark, rows), tmp_path / "folding.model")
+    assert_same_rows(found, by_the_library(tmp_path / "folding.model", rows))
+
+
 def test_a_unigram_model_gives_its_best_scored_path(spark, tmp_path):
     draw, model = random.Random(5), tmp_path / "unigram.model"
     pieces = {"▁", "a", "b", "c"} | {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=3)) for _ in range(12)}

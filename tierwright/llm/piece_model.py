@@ -22,6 +22,7 @@ class PieceModel:
     pieces: list[Piece]
     type: ModelType
     unknown_text: bytes
+    character_map: bytes
     adds_dummy_prefix: bool
     collapses_blanks: bool
 
@@ -41,7 +42,7 @@ def parse_model(content: bytes) -> PieceModel:
         "word or character models": model_type not in (ModelType.UNIGRAM, ModelType.BPE),
         "models without byte fallback": not trainer.get(35),
         "blanks as suffixes": trainer.get(24),
-        "character maps": normaliser.get(2) or _fields(b"".join(model[5]))[2] not in ([], [b""]),
+        "character maps for decoding": _fields(b"".join(model[5]))[2] not in ([], [b""]),
         "unescaped blanks": not normaliser.get(5, True),
         "user-defined or unused pieces": {PieceType.USER_DEFINED, PieceType.UNUSED} & {each.type for each in pieces},
     }
@@ -51,6 +52,7 @@ def parse_model(content: bytes) -> PieceModel:
         pieces,
         model_type,
         unknown_text=trainer.get(44, " ⁇ ".encode()),
+        character_map=normaliser.get(2, b""),
         adds_dummy_prefix=bool(normaliser.get(3, True)),
         collapses_blanks=bool(normaliser.get(4, True)),
     )

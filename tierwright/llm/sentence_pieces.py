@@ -1,6 +1,6 @@
 """SentencePiece encoding as a shortest path through a weighted finite-state transducer, and its decoding.
 
-The model is compiled into a cascade. The normaliser applies the rules for blanks. The lexicon is a trie with one
+The model is compiled into a cascade. The normaliser rewrites characters and blanks. The lexicon is a trie with one
 accepting path per piece, plus fallback arcs that spell a character without a piece as its bytes. Composed with a
 text, this is a lattice of all segmentations, and the encoding is its shortest path in the tropical semiring.
 
@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from tierwright.llm.arrays import MISSING, code_points, offsets_of, pack, starts_character, unpack
 from tierwright.llm.batches import Kernel, map_texts, ship_package
 from tierwright.llm.piece_model import ModelType, PieceModel, PieceType, parse_model
+from tierwright.llm.piece_normaliser import BLANK_MARK, Normaliser
 from tierwright.llm.vocabulary import ROOT, MergeFilter, PieceTrie, WordwiseEncoder
 
-# How models spell a blank. In here it is the blank itself.
-_BLANK_MARK = "▁"
 # Ends a word in a lattice. No UTF-8 holds this byte, so no arc crosses it.
 _END = 0xFF
 _FALLBACK_PENALTY = 10
@@ -36,9 +35,10 @@ _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}"
 def encode(docs: DataFrame, model_path: Path | str) -> DataFrame:
     """`doc_id`, `ids`, `n_tokens` and `round_trips` (decoding the ids gives the text back) for each row.
 
-    No begin or end id is added. Null and empty texts have no ids and round-trip as the empty text. A text that
-    holds U+2581 does not, because the model reads that as a blank. Texts of any length are encoded whole, repeated
-    rows each get their row, and a null id stays null. Of equally short paths, the one with the longer last piece wins.
+    No begin or end id is added. Null and empty texts have no ids and round-trip as the empty text. A text that the
+    normaliser changes does not, such as one with U+2581, which is read as a blank. Texts of any length are encoded
+    whole, repeated rows each get their row, and a null id stays null. Of equally short paths, the one with the longer
+    last piece wins.
     """
     compiled = docs.sparkSession.sparkContext.broadcast(compile_model(Path(model_path).read_bytes()))
 
@@ -47,7 +47,7 @@ def encode(docs: DataFrame, model_path: Path | str) -> DataFrame:
         encoder = WordwiseEncoder(transducer.may_cut, transducer.shortest_paths)
 
         def encode_slice(texts: pa.Array) -> pa.Array:
-            ids, offsets = encoder(transducer.normalised(texts))
+            ids, offsets = encoder(transducer.normalise(texts))
             round_trips = pc.equal(transducer.decoded(ids, offsets), texts)
             columns = [pa.ListArray.from_arrays(offsets.astype(np.int32), ids), pa.array(np.diff(offsets)), round_trips]
             return pa.StructArray.from_arrays(columns, ["ids", "n_tokens", "round_trips"])
@@ -84,10 +84,10 @@ def compile_model(content: bytes) -> "PieceTransducer":
 
 class PieceTransducer:
     def __init__(self, model: PieceModel):
-        self._adds_dummy_prefix, self._collapses_blanks = model.adds_dummy_prefix, model.collapses_blanks
+        self.normalise = Normaliser(model)
         by_type = {kind: {} for kind in PieceType}
         for number, piece in enumerate(model.pieces):
-            by_type[piece.type][number] = piece.text.replace(_BLANK_MARK, " ")
+            by_type[piece.type][number] = piece.text.replace(BLANK_MARK, " ")
         pieces, (self._unknown,) = by_type[PieceType.NORMAL], by_type[PieceType.UNKNOWN]
         fallback = {number: bytes.fromhex(text[3:-1]) for number, text in by_type[PieceType.BYTE].items()}
         spellings = {number: text.encode() for number, text in pieces.items()}
@@ -107,21 +107,12 @@ class PieceTransducer:
 
         written = spellings | fallback | {self._unknown: model.unknown_text, self._piece_of_byte[_END]: b"\xfe"}
         surfaces = [written.get(number, bytes([_END])) for number in range(self._size)]
-        trims = self._adds_dummy_prefix or self._collapses_blanks
+        trims = model.adds_dummy_prefix or model.collapses_blanks
         openings = [each.removeprefix(b" ") if trims and at in pieces else each for at, each in enumerate(surfaces)]
         # What each piece decodes to and, `_size` further on, what it decodes to at the start of a text.
         self._surfaces = pa.array(surfaces + openings, pa.large_binary())
         self._lengths = np.array([len(written.get(number, b"")) for number in range(self._size)])
 
-    def normalised(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string())
-        if self._collapses_blanks:
-            texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
-        texts = pc.replace_substring(texts, _BLANK_MARK, " ")
-        if self._adds_dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-        return pc.utf8_rtrim(texts, " ") if self._collapses_blanks else texts
-
     def may_cut(self, data: np.ndarray) -> np.ndarray:
         """Between bytes that no piece has side by side, every path passes through one state of the lattice."""
         return self._separates[data[:-1], data[1:]]
