@@ -27,6 +27,7 @@ VALUES = [
     ("", "192.0.2.17", "ipv4", r"(1\d\d|2[0-4]\d|25[0-5])\.\d\.\d\.\d\d"),
     ("", "2001:db8::8a2e:370", "ipv6", r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{3}"),
     ("", "00:1B:44:11:3A:B7", "mac", r"[0-9A-F]{2}(:[0-9A-F]{2}){5}"),
+    ("", "12 Made Up Street", "street", r"\d\d [A-Z][a-z]{3} [AEIOU][a-z] Street"),
     ("AKIA", "EXAMPLE0EXAMPLE0", "secret", r"[A-Z]{7}\d[A-Z]{7}\d"),
     ("password=", "00ff00ff00ff", "secret", r"[0-9a-f]{12}"),
     ('API_KEY: "', "Not-A-Real-Key", "secret", r"[A-Z][a-z]{2}-[A-Z]-[A-Z][a-z]{3}-[A-Z][a-z]{2}"),

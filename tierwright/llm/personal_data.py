@@ -25,6 +25,7 @@ _SETTING = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[
 # After a bare colon, only something with a digit is taken for a value and not for prose.
 _ASSIGNMENT = r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,40}\d))"""
 _TOKEN_PREFIX = r"(?:gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_live_|AIza|sk-(?=[\w-]{0,40}\d))"
+_STREET_TYPES = "Street|Avenue|Road|Boulevard|Lane|Drive|Terrace"
 _DOMAIN = rf"(?:[{_INSIDE}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}"
 
 # The first that fits wins.
@@ -42,6 +43,7 @@ SIGNATURES = [
     Signature("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Signature("ipv6", rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})"),
     Signature("mac", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"),
+    Signature("street", rf"[1-9]\d{{0,4}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}){{1,3}} (?:{_STREET_TYPES})"),
     Signature("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", r"(?:\+1[ .-]?)?"),
     Signature("phone", r"(?:[ .()-]{0,2}\d){7,12}", r"\+(?:[17]|[2-689]\d(?:\d(?=[ .-]))?)"),
 ]

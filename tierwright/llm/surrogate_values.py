@@ -36,6 +36,7 @@ _KEPT_ENDS = {
     "card": (r"\d", r"\d"),
     "iban": (r"[A-Z]{2}\d\d", ""),
     "email": ("", r"\.[^.]+"),
+    "street": ("", r" \w+"),
     "surname": ("", "(?<=..)(?:[ое]ва?|ина?|ская|ский|[οηα]ς|ου|ová|sk[ai]|dóttir|son)|"),
 }
 
@@ -98,7 +99,7 @@ def _redrawn(kind: Column, value: Column, seed: Column, extra: Column) -> Column
     layout = F.coalesce(*(F.when(kind == name, each) for name, each in layouts.items()), F.lit(r"(?s)()(.+)()"))
     head, body, tail = (F.regexp_extract_all(value, layout, group)[0] for group in (1, 2, 3))
     alphabets = (
-        F.when(kind.isin("surname", "email"), F.lit(_SOUNDS))
+        F.when(kind.isin("surname", "email", "street"), F.lit(_SOUNDS))
         .when(value.rlike(r"\A[0-9A-Fa-f:-]+\z"), F.lit(_HEXADECIMAL))
         .otherwise(F.lit(_ALPHANUMERIC))
     )
