@@ -12,7 +12,7 @@ from tierwright.operators.journal import with_layout
 from tierwright.schemas import SchemaError
 from tierwright.scratch import shared_folder
 from tierwright.sources.extracts import read_extracts, write_extracts
-from tierwright.sources.outputs import JOURNAL, JOURNAL_BY_MARKET, SNAPSHOT
+from tierwright.sources.outputs import HISTORY, JOURNAL, JOURNAL_BY_MARKET, SNAPSHOT
 from tierwright.sources.store import MAX_FOLDERS, Store, open_store
 from tierwright.sources.tables import read_table
 
@@ -86,6 +86,13 @@ def test_partition_values_come_back_exactly(spark, tmp_path):
     assert_same_rows(store.read(JOURNAL_BY_MARKET), invoices)
 
 
+def test_history_is_stored_by_market_and_in_campaign_order(spark, messy_dir, tmp_path):
+    Store(spark, str(tmp_path)).publish({HISTORY: read_table(spark, messy_dir, "kpi_history")})
+    (file,) = tmp_path.glob("kpi_history/*/dataset=M02/*.parquet")
+    campaigns = pq.ParquetFile(file).read()["campaign"].to_pylist()
+    assert campaigns == sorted(campaigns) and len(set(campaigns)) > 1
+
+
 def test_results_are_never_written_into_the_source_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="outside the input folder"):
         open_store(spark, str(tmp_path), f"file:{tmp_path}/results")

@@ -14,7 +14,9 @@ _LAID_OUT_INVOICES = record(schemas.INVOICES, schemas.JOURNAL_LAYOUT)
 _ORDER = record(marketCode=TEXT, sourceOrderId=TEXT)
 
 SNAPSHOT = Table("kpi_snapshot", schemas.KPI_SNAPSHOT, Mode.UPSERT, SNAPSHOT_KEY, partition_by=("dataset",))
-HISTORY = Table("kpi_history", schemas.KPI_HISTORY, Mode.UPSERT, HISTORY_KEY, partition_by=("dataset", "campaign"))
+HISTORY = Table(
+    "kpi_history", schemas.KPI_HISTORY, Mode.UPSERT, HISTORY_KEY, partition_by=("dataset",), cluster_by=("campaign",)
+)
 # The form in which a job publishes a new version of a source table.
 PUBLISHED_SOURCES = {name: Table(name, schema) for name, schema in schemas.SOURCE_TABLES.items()} | {
     table.name: table for table in (SNAPSHOT, HISTORY, Table("invoices", _LAID_OUT_INVOICES))

@@ -46,6 +46,8 @@ class Table:
     key: list[str] = field(default_factory=list)
     # Text columns that are never null.
     partition_by: tuple[str, ...] = ()
+    # Within a partition, equal values of these columns lie together, so that a filter skips the other row groups.
+    cluster_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -107,13 +109,7 @@ class Store:
         """Write the table's columns of the rows to a new folder."""
         require_columns(table.name, rows.schema, table.schema)
         folder = f"{table.name}/{uuid4().hex}"
-        rows = rows.select(*table.schema.names)
-        if table.partition_by and fits_broadcast(rows):
-            # Otherwise a single task would write the partitions of a tiny table one after another.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
-        elif table.partition_by:
-            # Otherwise every task would leave a small file in every partition.
-            rows = rebalanced(rows, *table.partition_by)
+        rows = _arranged(rows.select(*table.schema.names), table)
         rows.write.options(**options).partitionBy(*table.partition_by).parquet(f"{self.root}/{folder}")
         return Written(folder)
 
@@ -209,6 +205,19 @@ class Store:
         return version
 
 
+def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+    """Gather each partition's rows, so that not every task leaves a small file in every partition."""
+    if not table.partition_by:
+        return rows
+    layout = (*table.partition_by, *table.cluster_by)
+    if fits_broadcast(rows):
+        # A rebalance would leave a single task to write the partitions of a tiny table one after another.
+        gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
+    else:
+        gathered = rebalanced(rows, *layout)
+    return gathered.sortWithinPartitions(*layout)
+
+
 def in_market(rows: DataFrame, market: str | None) -> DataFrame:
     """One market's rows, or all rows if no market is named."""
     if market is None:
