@@ -28,9 +28,9 @@ def queued(worklist: DataFrame) -> DataFrame:
 
 
 def with_current_cycle(
-    queue: DataFrame, invoices: DataFrame, market_params: DataFrame, run_date: date
+    queue: DataFrame, invoices: DataFrame, market_params: DataFrame, run_date: date, once_each: bool = False
 ) -> DataFrame:
-    rows = with_inactivity_cutoff(queue, market_params, run_date)
+    rows = with_inactivity_cutoff(queue.distinct() if once_each else queue, market_params, run_date)
     undecided = queue.where(cycles.may_hinge_on_journal())
     rows = sales.with_recent_purchase(rows, invoices, market_params, run_date, asked=undecided)
     return rows.withColumn("current_cycle", cycles.current_cycle("cutoff", "bought_recently"))
@@ -140,7 +140,7 @@ def standing(
 ) -> DataFrame:
     """One worklist row per account, with freshly computed cycle, sales, tier, gap and the `rungs` used."""
     queue = queued(worklist)
-    rows = with_current_cycle(queue.distinct(), invoices, market_params, run_date)
+    rows = with_current_cycle(queue, invoices, market_params, run_date, once_each=True)
     return with_tier_progress(_with_cycle_sales(rows, queue, campaign_sales, invoices), tier_ladder)
 
 
