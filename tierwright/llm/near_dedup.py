@@ -14,6 +14,7 @@ No list is expanded into all its pairs:
    overlap exact. All pairs from different groups that those bounds allow are then compared, so no link is lost.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from math import comb
@@ -110,19 +111,20 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return staged(_with_first(sketches.select("content", "n_shingles", "origin"), roots), "text-groups")
 
 
-def _shingles(text: str, similarity: Similarity) -> Column:
+def _shingles(text: str, similarity: Similarity, named_by: Callable[[Column], Column] = F.xxhash64) -> Column:
+    """A text's set of shingles, each named by a function of its words."""
     size = similarity.shingle_words
 
     def of_words(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-        shingles = F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " "))
-        return F.when(F.size(words) > 0, F.array_distinct(shingles)).otherwise(words)
+        shingles = F.transform(starts, lambda start: named_by(F.slice(words, start, size)))
+        return F.when(F.size(words) > 0, F.array_distinct(shingles)).otherwise(F.array())
 
     return let(words_of(text, SPACED_WORD), of_words)
 
 
-def _hashes(shingles: Column) -> Column:
-    return F.transform(shingles, lambda shingle: F.xxhash64(shingle))
+def _spelled_out(words: Column) -> Column:
+    return F.concat_ws(" ", words)
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,7 +136,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         "origin",
         "content",
         F.size("shingles").cast("long").alias("n_shingles"),
-        F.slice(F.sort_array(_hashes(F.col("shingles"))), 1, similarity.sketch_size).alias("sketch"),
+        F.slice(F.sort_array("shingles"), 1, similarity.sketch_size).alias("sketch"),
     )
     distinct = sketched.groupBy("content", "n_shingles", "sketch").agg(F.min("origin").alias("origin"))
     return staged(distinct.withColumn("text_id", F.monotonically_increasing_id()), "sketches")
@@ -176,7 +178,7 @@ def _confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity)
         & (agreement >= similarity.least_agreement(F.greatest(size, other_size)))
     )
     likely = staged(likely.drop("sketch", "other_sketch"), "likely-pairs")
-    overlap = F.size(F.array_intersect(_shingles("text", similarity), _shingles("other_text", similarity)))
+    overlap = F.size(F.array_intersect(*(_shingles(text, similarity, _spelled_out) for text in ("text", "other_text"))))
     is_link = let(overlap, lambda shared: similarity.is_reached(shared, size, other_size))
     return with_both(likely, "origin", "text").where(is_link).select("origin", "other_origin")
 
@@ -202,7 +204,7 @@ def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Long lists are cut into tiles, and each outsider goes to every tile.
     """
     size, remaining = F.col("n_shingles"), F.col("remaining")
-    sets = staged(texts.select("text_id", size, _hashes(_shingles("text", similarity)).alias("hashes")), "hash-sets")
+    sets = staged(texts.select("text_id", size, _shingles("text", similarity).alias("hashes")), "hash-sets")
     postings = _rarest_postings(sets, F.col("hashes"), similarity.least_overlap(size))
     members = postings.join(texts.select("text_id", "first"), "text_id")
     groups = members.groupBy("value", "first").agg(F.count("*").alias("members"), F.min(size).alias("shortest"))
