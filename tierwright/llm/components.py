@@ -1,10 +1,11 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.llm.corpus import staged
-from tierwright.operators.skew import join_lookup
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -15,8 +16,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     edges = _staged_edges(links.select(F.greatest(first, second), F.least(first, second)))
+    steps = cycle([_small_star, _large_star])
     while not _are_stars(edges):
-        edges = _staged_edges(_small_star(_staged_edges(_large_star(edges))))
+        edges = _staged_edges(next(steps)(edges))
     return edges
 
 
@@ -36,16 +38,17 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    """Written out, because adaptive execution splits a hub's links only in a join between plain tables."""
+    return staged(edges.groupBy("node").agg(F.min("root").alias("smallest")), "smallest-neighbours")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each link from its smaller end on to that end's smallest neighbour."""
-    smallest = staged(_smallest_neighbours(edges).toDF("root", "smallest"), "smallest-neighbours")
+    smallest = _smallest_neighbours(edges).toDF("root", "smallest")
     return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
     smallest = _smallest_neighbours(edges)
-    return join_lookup(edges, smallest, ["node"]).select("root", "smallest").union(smallest)
+    return edges.join(smallest, "node").select("root", "smallest").union(smallest)
