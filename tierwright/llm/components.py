@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwright.llm.corpus import staged
+from tierwright.llm.staging import staged
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the operators share on the SQL side: words, the identity of a document, and staged tables."""
+"""What the operators share on the SQL side: words, and the identity of a document."""
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
@@ -7,15 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.functions.columns import ColumnOrName
-from tierwright.scratch import materialize
 
 # In lower-cased text: runs of ASCII letters, digits and anything beyond ASCII. A negated class takes twice as long.
 WORD = "[a-z0-9\x80-\U0010FFFF]+"
 # Runs of anything but ASCII white space, which is all that Java counts as such.
 SPACED_WORD = r"\S+"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -56,17 +53,3 @@ def fingerprint(text: ColumnOrName) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with the value computed once. Inside a lambda, Spark would compute it anew for each element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """`materialize`, after which the executors drop the shuffle files that led to the table.
-
-    Nothing reads those again, and without this they would pile up from step to step of a long job.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize(rows, purpose)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwright.llm.batches import Kernel, map_texts
-from tierwright.llm.corpus import WORD, origin, staged, words_of
+from tierwright.llm.corpus import WORD, origin, words_of
+from tierwright.llm.staging import staged
 
 _WORD_IN_ANY_CASE = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMALISED_BYTES = bytes(byte if regex.match(WORD, chr(byte)) else ord(" ") for byte in bytes(range(256)).lower())

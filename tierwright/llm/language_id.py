@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierwright.llm.arrays import MISSING, IntMap, SpanHashes, code_points, offsets_of, run_sums, scrambled, spread
 from tierwright.llm.batches import map_texts, sum_over_parts
-from tierwright.llm.corpus import staged
+from tierwright.llm.staging import staged
 from tierwright.operators.ranking import top_per_group
 
 UNDETERMINED = "und"

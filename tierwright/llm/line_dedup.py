@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from tierwright.llm.arrays import SpanHashes, code_points
 from tierwright.llm.batches import ship_package, valid_text
-from tierwright.llm.corpus import fingerprint, let, origin, staged, with_origin
+from tierwright.llm.corpus import fingerprint, let, origin, with_origin
+from tierwright.llm.staging import leaving_only_result, staged
 
 # What stands for a gap in a variant's hash. No character has this value.
 _GAP = np.uint64(0x110001)
@@ -50,7 +51,7 @@ def without_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
 
 
 def _rewritten(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    repeats = staged(_by_document(_repeated_lines(docs, max_edits, min_chars)), "repeated-lines")
+    repeats = _repeated_lines(docs, max_edits, min_chars)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_numbers")
@@ -61,8 +62,9 @@ def _rewritten(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return with_origin(docs).join(repeats, "origin", "left").select("row", text.alias("text"), removed.alias("removed"))
 
 
+@leaving_only_result
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """The places of the lines that go. Only hashes are shuffled until a line is suspected of a near repeat."""
+    """The lines that each document loses. Only hashes are shuffled until a line is suspected of a near repeat."""
     numbered = docs.select(origin(), F.posexplode(_compared_lines()).alias("line_number", "line"))
     sized = numbered.where(F.col("line") != "").withColumn("n_chars", F.length("line"))
     segments = F.when(F.col("n_chars") >= min_chars, _segment_keys(F.col("line"), F.col("n_chars"), max_edits))
@@ -75,10 +77,10 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     is_copy = F.coalesce(F.struct(*_PLACE) > F.col("first"), F.lit(False))
     marked = lines.join(copied, "content", "left").select(*_PLACE, "segments", is_copy.alias("is_copy"))
     lines = staged(marked, "marked-lines")
-    copies = lines.where("is_copy").select(*_PLACE)
-    if not max_edits:
-        return copies
-    return copies.unionByName(_near_repeats(_suspects(docs, lines.where("NOT is_copy")), max_edits))
+    repeats = lines.where("is_copy").select(*_PLACE)
+    if max_edits:
+        repeats = repeats.unionByName(_near_repeats(_suspects(docs, lines.where("NOT is_copy")), max_edits))
+    return _by_document(repeats)
 
 
 def _compared_lines() -> Column:

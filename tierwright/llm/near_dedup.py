@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.llm.components import smallest_reachable
-from tierwright.llm.corpus import SPACED_WORD, fingerprint, let, origin, staged, text_or_empty, with_origin, words_of
+from tierwright.llm.corpus import SPACED_WORD, fingerprint, let, origin, text_or_empty, with_origin, words_of
+from tierwright.llm.staging import leaving_only_result, staged
 from tierwright.operators.skew import spread_if_small
 
 # How many members of one list meet in a task when the list is compared with its outsiders.
@@ -93,6 +94,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return distinct.join(firsts, "origin", "left").where(F.col("first").isNotNull() | ~has_words).select("row.*")
 
 
+@leaving_only_result
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text: `content`, `n_shingles`, its own first `origin`, and the `first` of its group."""
     sketches = _sketches(docs, similarity)
@@ -108,7 +110,7 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if not unsettled.isEmpty():
         links = _confirmed_links(_pairs_across_groups(unsettled, similarity), unsettled, similarity)
         roots = smallest_reachable(roots.union(links))
-    return staged(_with_first(sketches.select("content", "n_shingles", "origin"), roots), "text-groups")
+    return _with_first(sketches.select("content", "n_shingles", "origin"), roots)
 
 
 def _shingles(text: str, similarity: Similarity, named_by: Callable[[Column], Column] = F.xxhash64) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tierwright.llm.arrays import MISSING, offsets_of, spread
 from tierwright.llm.batches import ship_package
-from tierwright.llm.corpus import staged
 from tierwright.llm.pruned_graph import beam_search, build_graph
+from tierwright.llm.staging import staged
 from tierwright.operators.ranking import top_per_group
 
 _INDEX = "vec_id long, embedding array<double>, dimensions int, shard int, node int, edges array<int>"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwright.llm import personal_data, surrogate_values
-from tierwright.llm.corpus import staged
+from tierwright.llm.staging import leaving_only_result, staged
 
 _ENTITY = ["kind", "value"]
 _SPANS = "array<struct<start: long, end: long, kind: string>>"
@@ -46,6 +46,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return rewritten.unionByName(texts.where(~is_suspect).withColumn("entities", no_entities))
 
 
+@leaving_only_result
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """One `surrogate` for each distinct `kind` and `value`.
 
