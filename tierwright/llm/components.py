@@ -15,40 +15,34 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     adds links, and a node's neighbours are only ever reduced to their minimum, never gathered.
     """
     first, second = links.columns
-    edges = _staged_edges(links.select(F.greatest(first, second), F.least(first, second)))
-    steps = cycle([_small_star, _large_star])
-    while not _are_stars(edges):
-        edges = _staged_edges(next(steps)(edges))
-    return edges
-
-
-def _staged_edges(edges: DataFrame) -> DataFrame:
-    return staged(edges.toDF("node", "root").where(F.col("node") != F.col("root")).distinct(), "links")
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.toDF("node", "neighbour").union(edges.select("root", "node"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    points_down = F.bool_or(F.col("neighbour") < F.col("node"))
-    nodes = _both_ways(edges).groupBy("node").agg((points_down & (F.count("*") > 1)).alias("is_inner"))
-    return nodes.where("is_inner").isEmpty()
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    """Written out, because adaptive execution splits a hub's links only in a join between plain tables."""
-    return staged(edges.groupBy("node").agg(F.min("root").alias("smallest")), "smallest-neighbours")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+    edges, steps = links.select(F.greatest(first, second), F.least(first, second)), cycle([_small_star, _large_star])
+    while True:
+        # Both are written out, because adaptive execution splits a hub's links only in a join between plain tables.
+        edges = staged(edges.toDF("node", "root").where(F.col("node") != F.col("root")), "links")
+        nodes = staged(_neighbourhoods(edges), "neighbourhoods")
+        if nodes.where("NOT is_leaf").isEmpty():
+            return nodes.select("node", F.col("smallest").alias("root"))
+        edges = next(steps)(edges, nodes.drop("is_leaf"))
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node that has a smaller neighbour: its `smallest` one, and whether that is its only neighbour."""
+    is_leaf = F.min("neighbour") == F.max("neighbour")
+    return (
+        edges.toDF("node", "neighbour")
+        .union(edges.select("root", "node"))
+        .groupBy("node")
+        .agg(F.min("neighbour").alias("smallest"), is_leaf.alias("is_leaf"))
+        .where(F.col("smallest") < F.col("node"))
+    )
+
+
+def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Move each link from its smaller end on to that end's smallest neighbour."""
-    smallest = _smallest_neighbours(edges).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root"))
+    return edges.join(smallest.toDF("root", "smallest"), "root", "left").select("node", F.coalesce("smallest", "root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
-    smallest = _smallest_neighbours(edges)
-    return edges.join(smallest, "node").select("root", "smallest").union(smallest)
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return edges.join(smallest, "node").select(moved, "smallest")

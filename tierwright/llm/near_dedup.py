@@ -99,17 +99,19 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text: `content`, `n_shingles`, its own first `origin`, and the `first` of its group."""
     sketches = _sketches(docs, similarity)
     needed = similarity.least_agreement(F.col("n_shingles"))
-    postings = _rarest_postings(sketches, F.col("sketch"), needed)
-    listed = staged(sketches.join(postings, "text_id", "left_semi").drop("content"), "listed-sketches")
-    texts = staged(docs.select(origin(), "text").join(listed, "origin").dropDuplicates(["origin"]), "listed-texts")
-
-    spokes = _with_hubs(postings)
-    pairs = spokes.select("text_id", F.explode("hubs").alias("other_id")).where("text_id != other_id")
-    roots = smallest_reachable(_confirmed_links(pairs, texts, similarity))
-    unsettled = _unsettled(spokes, _with_first(texts, roots))
+    postings = _rarest_postings(sketches.select("text_id", "n_shingles", F.explode("sketch").alias("value")), needed)
+    listed = sketches.join(postings, "text_id", "left_semi").drop("content")
+    texts = staged(docs.select(origin(), "text").join(listed, "origin").dropDuplicates(["text_id"]), "listed-texts")
+
+    hubs = _hubs(postings)
+    pairs = postings.join(hubs, "value").select("text_id", F.explode("hubs").alias("other_id"))
+    roots = smallest_reachable(_confirmed_links(pairs.where("text_id != other_id").distinct(), texts, similarity))
+    unsettled = _unsettled(postings, hubs, _with_first(texts, roots))
+    unsettled = staged(unsettled.withColumn("hashes", _shingles("text", similarity)), "unsettled-texts")
     if not unsettled.isEmpty():
-        links = _confirmed_links(_pairs_across_groups(unsettled, similarity), unsettled, similarity)
-        roots = smallest_reachable(roots.union(links))
+        pairs = staged(_pairs_across_groups(unsettled, similarity).distinct(), "further-pairs")
+        if not pairs.isEmpty():
+            roots = smallest_reachable(roots.union(_confirmed_links(pairs, unsettled, similarity)))
     return _with_first(sketches.select("content", "n_shingles", "origin"), roots)
 
 
@@ -144,45 +146,37 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return staged(distinct.withColumn("text_id", F.monotonically_increasing_id()), "sketches")
 
 
-def _rarest_postings(sets: DataFrame, values: Column, needed: Column) -> DataFrame:
-    """Each text under the values that can be the rarest one it has in common with a partner.
+def _rarest_postings(entries: DataFrame, needed: Column) -> DataFrame:
+    """The entries whose `value` can be the rarest one that their text has in common with a partner.
 
     With values ordered by how many texts hold them, `remaining` counts the text's values from this one on. It bounds
     the overlap with any text first met here, so where it is below `needed` the entry is left out.
     """
-    entries = sets.select("text_id", "n_shingles", F.explode(values).alias("value"))
     shared = staged(entries.groupBy("value").count().where(F.col("count") > 1), "shared-values")
     remaining = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("count"), "value"))
     ranked = entries.join(shared, "value").withColumn("remaining", remaining)
     return staged(ranked.where(F.col("remaining") >= needed).drop("count"), "postings")
 
 
-def _with_hubs(postings: DataFrame) -> DataFrame:
+def _hubs(postings: DataFrame) -> DataFrame:
     """The hubs of a list are the likeliest partners of its members: the shortest text, and the least peculiar."""
     shortest = F.min_by("text_id", F.struct("n_shingles", -F.col("remaining"), "text_id"))
     plainest = F.min_by("text_id", F.struct(-F.col("remaining"), "n_shingles", "text_id"))
-    hubs = staged(postings.groupBy("value").agg(F.array(shortest, plainest).alias("hubs")), "hubs")
-    return staged(postings.join(hubs, "value").select("value", "text_id", "hubs"), "spokes")
+    return staged(postings.groupBy("value").agg(F.array(shortest, plainest).alias("hubs")), "hubs")
 
 
 def _confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The origins of the pairs that pass the estimate from their sketches and then the test on their full sets."""
-
-    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        others = texts.select("text_id", *columns).toDF("other_id", *(f"other_{name}" for name in columns))
-        return rows.join(texts.select("text_id", *columns), "text_id").join(others, "other_id")
-
+    own = texts.select("text_id", "origin", "n_shingles", "sketch", "text")
+    other = own.toDF("other_id", *(f"other_{name}" for name in own.columns[1:]))
+    size, other_size = F.col("n_shingles"), F.col("other_n_shingles")
     union_sketch = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, similarity.sketch_size)
     agreement = F.size(F.array_intersect(union_sketch, F.array_intersect("sketch", "other_sketch")))
-    size, other_size = F.col("n_shingles"), F.col("other_n_shingles")
-    likely = with_both(pairs.distinct(), "n_shingles", "sketch").where(
-        similarity.is_reached(F.least(size, other_size), size, other_size)
-        & (agreement >= similarity.least_agreement(F.greatest(size, other_size)))
-    )
-    likely = staged(likely.drop("sketch", "other_sketch"), "likely-pairs")
+    sizes_fit = similarity.is_reached(F.least(size, other_size), size, other_size)
+    is_likely = sizes_fit & (agreement >= similarity.least_agreement(F.greatest(size, other_size)))
     overlap = F.size(F.array_intersect(*(_shingles(text, similarity, _spelled_out) for text in ("text", "other_text"))))
-    is_link = let(overlap, lambda shared: similarity.is_reached(shared, size, other_size))
-    return with_both(likely, "origin", "text").where(is_link).select("origin", "other_origin")
+    is_link = F.when(is_likely, let(overlap, lambda shared: similarity.is_reached(shared, size, other_size)))
+    return pairs.join(own, "text_id").join(other, "other_id").where(is_link).select("origin", "other_origin")
 
 
 def _with_first(texts: DataFrame, roots: DataFrame) -> DataFrame:
@@ -190,13 +184,13 @@ def _with_first(texts: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("first", F.coalesce("first", "origin"))
 
 
-def _unsettled(spokes: DataFrame, texts: DataFrame) -> DataFrame:
+def _unsettled(postings: DataFrame, hubs: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts that share a list with a text of another group to which they have not been compared."""
-    others = spokes.where(~F.array_contains("hubs", F.col("text_id")))
-    is_mixed = F.min("first") != F.max("first")
-    lists = others.join(texts.select("text_id", "first"), "text_id").groupBy("value").agg(is_mixed.alias("is_mixed"))
-    members = others.join(staged(lists.where("is_mixed"), "mixed-lists"), "value", "left_semi")
-    return staged(texts.join(members, "text_id", "left_semi"), "unsettled-texts")
+    is_spoke = ~F.array_contains("hubs", F.col("text_id"))
+    others = postings.join(hubs, "value").where(is_spoke).join(texts, "text_id")
+    lists = others.groupBy("value", "hubs").agg((F.min("first") != F.max("first")).alias("is_mixed"))
+    members = postings.join(staged(lists.where("is_mixed"), "mixed-lists"), "value").where(is_spoke)
+    return texts.join(members, "text_id", "left_semi")
 
 
 def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,9 +200,8 @@ def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Long lists are cut into tiles, and each outsider goes to every tile.
     """
     size, remaining = F.col("n_shingles"), F.col("remaining")
-    sets = staged(texts.select("text_id", size, _shingles("text", similarity).alias("hashes")), "hash-sets")
-    postings = _rarest_postings(sets, F.col("hashes"), similarity.least_overlap(size))
-    members = postings.join(texts.select("text_id", "first"), "text_id")
+    entries = texts.select("text_id", size, "first", F.explode("hashes").alias("value"))
+    members = _rarest_postings(entries, similarity.least_overlap(size))
     groups = members.groupBy("value", "first").agg(F.count("*").alias("members"), F.min(size).alias("shortest"))
     lists = groups.groupBy("value").agg(
         F.max_by("first", "members").alias("largest"),
@@ -217,7 +210,7 @@ def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("groups"),
     )
     members = members.join(staged(lists.where(F.col("groups") > 1), "refined-lists"), "value")
-    members = staged(members.where(similarity.is_reached(remaining, size, F.col("shortest"))), "refined-members")
+    members = members.where(similarity.is_reached(remaining, size, F.col("shortest")))
 
     outsiders = members.where(F.col("first") != F.col("largest")).select(
         "value",
