@@ -46,13 +46,13 @@ def test_gating_loses_no_match_of_any_rule(spark):
 
 @settings(max_examples=600, deadline=None)
 @given(st.sampled_from(RULES), st.data())
-def test_every_match_of_a_rule_holds_its_keyword(rule, data):
-    assert rule.keyword in data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" ")
+def test_every_match_of_a_rule_holds_its_keywords(rule, data):
+    assert set(rule.keywords) <= set(data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" "))
 
 
 def test_containment_goes_before_priority(spark):
     patterns = {"inner": "b", "right": "c d", "outer": "a b c", "same": "c d", "apart": "f"}
-    rules = [Rule(label, pattern, pattern[0], 0.5, False) for label, pattern in patterns.items()]
+    rules = [Rule(label, pattern, pattern.split(), 0.5, False) for label, pattern in patterns.items()]
     found = scan_licenses(documents(spark, ["a b c", "a b c d e f", "b"]), rules)
     labels = found.select("doc_id", "detections.label")
     assert_same_rows(labels, [(0, ["outer"]), (1, ["right", "apart"]), (2, ["inner"])])

@@ -1,11 +1,10 @@
 """Signatures of licences, in order of priority.
 
 Patterns are written for text that is reduced to lower-case words with one blank between them, so "GPL-2.0" reads
-``gpl 2 0``. They match whole words only. Each needs one plain word outside all brackets, which becomes its keyword.
+``gpl 2 0``. They match whole words only. The plain words outside all brackets are a rule's keywords.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,7 +12,7 @@ from typing import NamedTuple
 class Rule(NamedTuple):
     label: str
     pattern: str
-    keyword: str
+    keywords: list[str]
     confidence: float
     is_base: bool
 
@@ -207,9 +206,9 @@ def _versioned_names() -> Iterator[tuple[str, str]]:
     for family, (versions, names, short) in _FAMILIES.items():
         for version in versions.split():
             numbered = f"((version |ver |v ?)?{_number(version)})"
-            patterns = [f"{name}{lead} {numbered}" for name in names]
-            if short:
-                patterns += [f"{short} {numbered}", f"{short}v{_number(version)}"]
+            patterns = [f"{name}{lead} {numbered}" for name in names] + ([f"{short} {numbered}"] if short else [])
+            if family in _WITH_LATER_VERSIONS:
+                patterns.append(f"{short}v{_number(version)}")
             for pattern in patterns:
                 if family in _WITH_LATER_VERSIONS:
                     yield f"{family}-{version}-or-later", pattern + _LATER
@@ -234,8 +233,8 @@ def _plain_names() -> Iterator[tuple[str, str]]:
         yield from ((family, name) for name in names + ([f"{short} {_LICENSE}d?"] if short else []))
 
 
-def required_words(pattern: str) -> list[str]:
-    """The words that every match of a pattern contains."""
+def _keywords(pattern: str) -> list[str]:
+    """The words that every match of a pattern contains, but for those that nearly every text contains too."""
     depth, outside = 0, ""
     for at, character in enumerate(pattern):
         if character == "(" and not depth:
@@ -243,7 +242,8 @@ def required_words(pattern: str) -> list[str]:
             outside += "\t" if adds_whole_words else "*"
         depth += (character == "(") - (character == ")")
         outside += character if not depth and character != ")" else ""
-    return [word for word in re.sub(r"\t(\{.*?\})?\??", "", outside).split(" ") if word.isalnum()]
+    words = re.sub(r"\t(\{.*?\})?\??", "", outside).split(" ")
+    return [word for word in words if word.isalnum() and word not in _TOO_COMMON]
 
 
 def _rules() -> list[Rule]:
@@ -256,13 +256,11 @@ def _rules() -> list[Rule]:
         (0.6, False, _plain_names()),
         (0.4, False, _listed(_NOTICES)),
     ]
-    entries = [(label, pattern, confidence, is_base) for confidence, is_base, rows in tiers for label, pattern in rows]
-    uses = Counter(word for _, pattern, _, _ in entries for word in required_words(pattern))
-
-    def keyword(pattern: str) -> str:
-        return min(required_words(pattern), key=lambda word: (word in _TOO_COMMON, uses[word], -len(word)))
-
-    return [Rule(label, pattern, keyword(pattern), *rest) for label, pattern, *rest in entries]
+    return [
+        Rule(label, pattern, _keywords(pattern), confidence, is_base)
+        for confidence, is_base, signatures in tiers
+        for label, pattern in signatures
+    ]
 
 
 RULES = _rules()

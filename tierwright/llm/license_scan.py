@@ -1,10 +1,11 @@
 """Finding licence statements by ordered signature rules, in Spark SQL functions only and without a shuffle.
 
-A rule's regular expression runs only on texts that hold its keyword. Where detections collide, one that lies inside
-a longer one gives way to it, and of those that still overlap the rule that comes first wins.
+A rule's regular expression runs only on texts that hold all its keywords. Where detections collide, one that lies
+inside a longer one gives way to it, and of those that still overlap the rule that comes first wins.
 """
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tierwright.llm.corpus import let, words_of
 from tierwright.llm.license_rules import RULES, Rule
 
-_RULE = "struct<priority: int, label: string, pattern: string, keyword: string, confidence: double, is_base: boolean>"
+_RULE = "priority: int, label: string, pattern: string, keywords: array<string>, confidence: double, is_base: boolean"
 # Marks the start of a match. It separates words, so no word holds it.
 _MARK = "\x01"
 
@@ -25,33 +26,41 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     `label`, `confidence` and `is_base`. Both lists are in text order. Null and empty texts have no words and no
     matches. Texts of any length are scanned whole, repeated rows each get their row, and a null id stays null.
     """
+    if unguarded := [rule.pattern for rule in rules if not rule.keywords]:
+        raise ValueError(f"every rule needs a keyword: {unguarded}")
     words = docs.select("doc_id", words_of().alias("words"))
     matched = words.select("doc_id", F.size("words").cast("long").alias("n_words"), _matches(rules).alias("matches"))
     uncontained = _unbeaten(F.col("matches"), _contains)
     return matched.withColumn("detections", let(uncontained, lambda rest: _unbeaten(rest, _outranks)))
 
 
-def _rule_table(rules: Sequence[Rule]) -> Column:
-    """The rules as one constant, so that the plan does not grow with their number."""
-    rows = [
-        rule._asdict() | {"priority": place, "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"}
-        for place, rule in enumerate(rules)
-    ]
-    return F.from_json(F.lit(json.dumps(rows)), f"array<{_RULE}>")
+def _rules_by_keyword(rules: Sequence[Rule]) -> Column:
+    """Each rule under the keyword that it shares with the fewest others, all in one constant to keep the plan small."""
+    uses, table = Counter(keyword for rule in rules for keyword in rule.keywords), defaultdict(list)
+    for place, rule in enumerate(rules):
+        entry = rule._asdict() | {"priority": place, "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"}
+        table[min(rule.keywords, key=uses.get)].append(entry)
+    return F.from_json(F.lit(json.dumps(table)), f"map<string, array<struct<{_RULE}>>>")
 
 
 def _matches(rules: Sequence[Rule]) -> Column:
-    keywords = F.split(F.lit(" ".join(sorted({rule.keyword for rule in rules}))), " ")
+    keywords = F.split(F.lit(" ".join(sorted({keyword for rule in rules for keyword in rule.keywords}))), " ")
 
-    def of_gated_rules(present: Column) -> Column:
-        gated = F.filter(_rule_table(rules), lambda rule: F.array_contains(present, rule.keyword))
-        return F.when(F.size(present) > 0, let(F.array_join("words", " "), lambda text: of_rules(gated, text)))
+    def gated_by(present: Column) -> Column:
+        def is_possible(rule: Column) -> Column:
+            return F.forall(rule.keywords, lambda keyword: F.array_contains(present, keyword))
 
-    def of_rules(gated: Column, text: Column) -> Column:
-        matching = F.filter(gated, lambda rule: F.regexp_like(text, rule.pattern))
-        return F.sort_array(F.flatten(F.transform(matching, lambda rule: _occurrences(rule, text))))
+        filed = F.transform(present, lambda keyword: F.try_element_at(_rules_by_keyword(rules), keyword))
+        return F.filter(F.flatten(F.array_compact(filed)), is_possible)
 
-    return F.coalesce(let(F.array_intersect("words", keywords), of_gated_rules), F.array())
+    def matches_of(gated: Column) -> Column:
+        def in_text(text: Column) -> Column:
+            matching = F.filter(gated, lambda rule: F.regexp_like(text, rule.pattern))
+            return F.sort_array(F.flatten(F.transform(matching, lambda rule: _occurrences(rule, text))))
+
+        return F.when(F.size(gated) > 0, let(F.array_join("words", " "), in_text))
+
+    return F.coalesce(let(let(F.array_intersect("words", keywords), gated_by), matches_of), F.array())
 
 
 def _occurrences(rule: Column, text: Column) -> Column:
