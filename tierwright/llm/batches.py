@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from importlib.util import find_spec
 from pathlib import Path
 from weakref import WeakSet
@@ -22,7 +22,8 @@ from tierwright.sources.files import Folder
 # How much text is worked on at once. The arrays made from it are some tens of times as large.
 SLICE_BYTES = 1 << 20
 
-Kernel = Callable[[pa.Array], pa.Array]
+# From one array of texts for each input column to the results of those rows.
+Kernel = Callable[..., pa.Array]
 
 # A blank before a character that is surely no white space. The excluded lead bytes start those beyond ASCII.
 _WORD_GAP = regex.compile(rb" [^\x00-\x20\xC2\xE1-\xE3]")
@@ -54,11 +55,11 @@ def _send_modules(spark: SparkSession, package: Path) -> None:
     spark.sparkContext.addPyFile(f"{folder.uri}/tierwright-modules.zip")
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows with at most SLICE_BYTES of text together, or a longer text alone."""
-    _, offsets = unpack(texts)
+def slices(*columns: pa.Array) -> Iterator[slice]:
+    """Consecutive rows with at most SLICE_BYTES of text together, or a longer row alone."""
+    offsets = sum(unpack(texts)[1] for texts in columns)
     first = 0
-    while first < len(texts):
+    while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
         yield slice(first, last)
         first = last
@@ -78,20 +79,24 @@ def sum_over_parts(texts: pa.Array, measure: Callable[[pa.Array], np.ndarray]) -
     return np.add.reduceat(measured, np.arange(len(texts)) + np.searchsorted(cuts, offsets[:-1]))
 
 
-def valid_text() -> Column:
+def valid_text(column: str = "text") -> Column:
     """The text as Python workers get it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(text_or_empty())
+    return F.make_valid_utf8(text_or_empty(column))
 
 
-def map_texts(spark: SparkSession, new_kernel: Callable[[], Kernel], returns: str) -> Column:
-    """A column computed from `text`. Each task makes one kernel, which maps slices of texts to their results."""
+def map_texts(
+    spark: SparkSession, new_kernel: Callable[[], Kernel], returns: str, columns: Sequence[str] = ("text",)
+) -> Column:
+    """A column computed from texts. Each task makes one kernel, which maps slices of texts to their results."""
     ship_package(spark)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = new_kernel()
-        for texts in batches:
-            for rows in slices(texts):
-                yield kernel(texts[rows])
+        for batch in batches:
+            # Spark hands over one input column bare, and several as a tuple.
+            inputs = batch if len(columns) > 1 else [batch]
+            for rows in slices(*inputs):
+                yield kernel(*(texts[rows] for texts in inputs))
 
     # The mark keeps Spark from running the function once for a filter and again for the output.
-    return F.arrow_udf(over_texts, returns).asNondeterministic()(valid_text())
+    return F.arrow_udf(over_texts, returns).asNondeterministic()(*map(valid_text, columns))

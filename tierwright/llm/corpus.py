@@ -22,9 +22,9 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def words_of(text: ColumnOrName = "text", pattern: str = WORD) -> Column:
+def words_of(text: ColumnOrName = "text") -> Column:
     """The words of a text, with A to Z in lower case. Null has none."""
-    return F.regexp_extract_all(F.translate(text_or_empty(text), ascii_uppercase, ascii_lowercase), F.lit(pattern), 0)
+    return F.regexp_extract_all(F.translate(text_or_empty(text), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
 
 def origin() -> Column:

@@ -1,4 +1,4 @@
-"""Near-duplicate documents by bottom-k MinHash sketches, in DataFrame operations only.
+"""Near-duplicate documents by bottom-k MinHash sketches.
 
 A text's sketch is the `k` smallest hashes of its word shingles under one hash function. Inverted lists of those
 values propose pairs, the bottom-k sketch of a pair's union estimates its similarity, and the Jaccard similarity of
@@ -14,16 +14,18 @@ No list is expanded into all its pairs:
    overlap exact. All pairs from different groups that those bounds allow are then compared, so no link is lost.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from math import comb
+from sys import maxsize
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierwright.llm.batches import map_texts
 from tierwright.llm.components import smallest_reachable
-from tierwright.llm.corpus import SPACED_WORD, fingerprint, let, origin, text_or_empty, with_origin, words_of
+from tierwright.llm.corpus import SPACED_WORD, fingerprint, origin, text_or_empty, with_origin
+from tierwright.llm.shingles import bottom_k_sketches, shared_shingles
 from tierwright.llm.staging import leaving_only_result, staged
 from tierwright.operators.skew import spread_if_small
 
@@ -107,7 +109,8 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = postings.join(hubs, "value").select("text_id", F.explode("hubs").alias("other_id"))
     roots = smallest_reachable(_confirmed_links(pairs.where("text_id != other_id").distinct(), texts, similarity))
     unsettled = _unsettled(postings, hubs, _with_first(texts, roots))
-    unsettled = staged(unsettled.withColumn("hashes", _shingles("text", similarity)), "unsettled-texts")
+    all_hashes = _sketch(docs.sparkSession, similarity.shingle_words, k=maxsize).sketch
+    unsettled = staged(unsettled.withColumn("hashes", all_hashes), "unsettled-texts")
     if not unsettled.isEmpty():
         pairs = staged(_pairs_across_groups(unsettled, similarity).distinct(), "further-pairs")
         if not pairs.isEmpty():
@@ -115,32 +118,18 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return _with_first(sketches.select("content", "n_shingles", "origin"), roots)
 
 
-def _shingles(text: str, similarity: Similarity, named_by: Callable[[Column], Column] = F.xxhash64) -> Column:
-    """A text's set of shingles, each named by a function of its words."""
-    size = similarity.shingle_words
-
-    def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-        shingles = F.transform(starts, lambda start: named_by(F.slice(words, start, size)))
-        return F.when(F.size(words) > 0, F.array_distinct(shingles)).otherwise(F.array())
-
-    return let(words_of(text, SPACED_WORD), of_words)
-
-
-def _spelled_out(words: Column) -> Column:
-    return F.concat_ws(" ", words)
+def _sketch(spark: SparkSession, shingle_words: int, k: int) -> Column:
+    kernel = partial(bottom_k_sketches, shingle_words=shingle_words, k=k)
+    return map_texts(spark, lambda: kernel, "struct<n_shingles: long, sketch: array<long>>")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text. Its `text_id` is a short name that is fixed by writing the table."""
-    sets = spread_if_small(docs.select("doc_id", "text"), "doc_id").select(
-        origin(), fingerprint(text_or_empty()).alias("content"), _shingles("text", similarity).alias("shingles")
-    )
-    sketched = sets.select(
-        "origin",
-        "content",
-        F.size("shingles").cast("long").alias("n_shingles"),
-        F.slice(F.sort_array("shingles"), 1, similarity.sketch_size).alias("sketch"),
+    sketch = _sketch(docs.sparkSession, similarity.shingle_words, similarity.sketch_size)
+    sketched = (
+        spread_if_small(docs.select("doc_id", "text"), "doc_id")
+        .select(origin(), fingerprint(text_or_empty()).alias("content"), sketch.alias("found"))
+        .select("origin", "content", "found.*")
     )
     distinct = sketched.groupBy("content", "n_shingles", "sketch").agg(F.min("origin").alias("origin"))
     return staged(distinct.withColumn("text_id", F.monotonically_increasing_id()), "sketches")
@@ -174,9 +163,11 @@ def _confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity)
     agreement = F.size(F.array_intersect(union_sketch, F.array_intersect("sketch", "other_sketch")))
     sizes_fit = similarity.is_reached(F.least(size, other_size), size, other_size)
     is_likely = sizes_fit & (agreement >= similarity.least_agreement(F.greatest(size, other_size)))
-    overlap = F.size(F.array_intersect(*(_shingles(text, similarity, _spelled_out) for text in ("text", "other_text"))))
-    is_link = F.when(is_likely, let(overlap, lambda shared: similarity.is_reached(shared, size, other_size)))
-    return pairs.join(own, "text_id").join(other, "other_id").where(is_link).select("origin", "other_origin")
+    likely = pairs.join(own, "text_id").join(other, "other_id").where(is_likely)
+    kernel = partial(shared_shingles, shingle_words=similarity.shingle_words)
+    overlap = map_texts(pairs.sparkSession, lambda: kernel, "long", columns=("text", "other_text"))
+    links = likely.withColumn("overlap", overlap).where(similarity.is_reached(F.col("overlap"), size, other_size))
+    return links.select("origin", "other_origin")
 
 
 def _with_first(texts: DataFrame, roots: DataFrame) -> DataFrame:
