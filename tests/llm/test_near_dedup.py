@@ -4,7 +4,7 @@ from itertools import combinations
 from tests.llm.support import assert_keeps_columns, documents, odd_rows, prose, sample_texts
 from tests.support import as_if_huge, assert_same_rows
 from tierwright.llm import near_dedup
-from tierwright.llm.components import smallest_reachable
+from tierwright.llm.components import smallest_reachable, united
 from tierwright.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
 from tierwright.llm.queries import near_duplicate_groups
 
@@ -97,6 +97,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert_same_rows(found, [(node, root) for node, root in expected.items() if node != root])
 
 
+def test_links_between_roots_take_whole_components_along(spark):
+    roots = spark.createDataFrame([(5, 2), (6, 3), (7, 3), (9, 8)], "node long, root long")
+    links = spark.createDataFrame([(3, 2), (2, 3), (1, 2), (8, 8)], "one long, other long")
+    assert_same_rows(united(roots, links), [(2, 1), (3, 1), (5, 1), (6, 1), (7, 1), (9, 8)])
+
+
 def test_job_equals_all_pairs_on_the_sample(spark, sample_root):
     folder = sample_root / "sf0.01"
     assert_same_rows(near_duplicate_groups(spark, str(folder)), by_all_pairs(sample_texts(folder), 4))

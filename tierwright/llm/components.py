@@ -25,6 +25,12 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         edges = next(steps)(edges, nodes.drop("is_leaf"))
 
 
+def united(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """A result of `smallest_reachable` after further links between its roots. Only those links take more steps."""
+    moved = smallest_reachable(links)
+    return moved.union(_large_star(roots, moved))
+
+
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Each node that has a smaller neighbour: its `smallest` one, and whether that is its only neighbour."""
     is_leaf = F.min("neighbour") == F.max("neighbour")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwright.llm.batches import map_texts
-from tierwright.llm.components import smallest_reachable
+from tierwright.llm.components import smallest_reachable, united
 from tierwright.llm.corpus import SPACED_WORD, fingerprint, origin, text_or_empty, with_origin
 from tierwright.llm.shingles import bottom_k_sketches, shared_shingles
 from tierwright.llm.staging import leaving_only_result, staged
@@ -102,20 +102,23 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = _sketches(docs, similarity)
     needed = similarity.least_agreement(F.col("n_shingles"))
     postings = _rarest_postings(sketches.select("text_id", "n_shingles", F.explode("sketch").alias("value")), needed)
-    listed = sketches.join(postings, "text_id", "left_semi").drop("content")
-    texts = staged(docs.select(origin(), "text").join(listed, "origin").dropDuplicates(["text_id"]), "listed-texts")
+    node = F.struct("origin", "text_id")
+    listed = sketches.join(postings, "text_id", "left_semi").drop("content").withColumn("node", node)
+    fetched = docs.select(origin(), "text").join(listed, "origin").drop("origin")
+    texts = staged(fetched.dropDuplicates(["text_id"]), "listed-texts")
 
     hubs = _hubs(postings)
-    pairs = postings.join(hubs, "value").select("text_id", F.explode("hubs").alias("other_id"))
-    roots = smallest_reachable(_confirmed_links(pairs.where("text_id != other_id").distinct(), texts, similarity))
-    unsettled = _unsettled(postings, hubs, _with_first(texts, roots))
+    roots = smallest_reachable(_confirmed_links(_pairs_with_hubs(postings, hubs), texts, similarity))
+    unsettled = _with_group(texts, roots).join(_unsettled(postings, hubs, roots), "text_id", "left_semi")
     all_hashes = _sketch(docs.sparkSession, similarity.shingle_words, k=maxsize).sketch
     unsettled = staged(unsettled.withColumn("hashes", all_hashes), "unsettled-texts")
     if not unsettled.isEmpty():
         pairs = staged(_pairs_across_groups(unsettled, similarity).distinct(), "further-pairs")
         if not pairs.isEmpty():
-            roots = smallest_reachable(roots.union(_confirmed_links(pairs, unsettled, similarity)))
-    return _with_first(sketches.select("content", "n_shingles", "origin"), roots)
+            under_roots = unsettled.withColumn("node", F.coalesce("root", "node"))
+            roots = united(roots, _confirmed_links(pairs, under_roots, similarity))
+    first = F.coalesce("root.origin", "origin")
+    return _with_group(sketches, roots).select("content", "n_shingles", "origin", first.alias("first"))
 
 
 def _sketch(spark: SparkSession, shingle_words: int, k: int) -> Column:
@@ -154,9 +157,16 @@ def _hubs(postings: DataFrame) -> DataFrame:
     return staged(postings.groupBy("value").agg(F.array(shortest, plainest).alias("hubs")), "hubs")
 
 
+def _pairs_with_hubs(postings: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each text with the hubs of its lists, of which it has at most two for each value of its sketch."""
+    met = postings.join(hubs, "value").select("text_id", F.explode("hubs").alias("hub")).where("text_id != hub")
+    partners = met.groupBy("text_id").agg(F.collect_set("hub").alias("hubs"))
+    return partners.select("text_id", F.explode("hubs").alias("other_id"))
+
+
 def _confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The origins of the pairs that pass the estimate from their sketches and then the test on their full sets."""
-    own = texts.select("text_id", "origin", "n_shingles", "sketch", "text")
+    """The nodes of the pairs that pass the estimate from their sketches and then the test on their full sets."""
+    own = texts.select("text_id", "node", "n_shingles", "sketch", "text")
     other = own.toDF("other_id", *(f"other_{name}" for name in own.columns[1:]))
     size, other_size = F.col("n_shingles"), F.col("other_n_shingles")
     union_sketch = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, similarity.sketch_size)
@@ -167,21 +177,21 @@ def _confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity)
     kernel = partial(shared_shingles, shingle_words=similarity.shingle_words)
     overlap = map_texts(pairs.sparkSession, lambda: kernel, "long", columns=("text", "other_text"))
     links = likely.withColumn("overlap", overlap).where(similarity.is_reached(F.col("overlap"), size, other_size))
-    return links.select("origin", "other_origin")
+    return links.select("node", "other_node")
 
 
-def _with_first(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = texts.join(roots.toDF("origin", "first"), "origin", "left")
-    return joined.withColumn("first", F.coalesce("first", "origin"))
+def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the `root` of each text's group, which is null for that text itself, and its id as `group_id`."""
+    joined = rows.join(roots.select("node.text_id", "root"), "text_id", "left")
+    return joined.withColumn("group_id", F.coalesce("root.text_id", "text_id"))
 
 
-def _unsettled(postings: DataFrame, hubs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts that share a list with a text of another group to which they have not been compared."""
+def _unsettled(postings: DataFrame, hubs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The postings of texts that share that list with a text of another group to which they have not been compared."""
     is_spoke = ~F.array_contains("hubs", F.col("text_id"))
-    others = postings.join(hubs, "value").where(is_spoke).join(texts, "text_id")
-    lists = others.groupBy("value", "hubs").agg((F.min("first") != F.max("first")).alias("is_mixed"))
-    members = postings.join(staged(lists.where("is_mixed"), "mixed-lists"), "value").where(is_spoke)
-    return texts.join(members, "text_id", "left_semi")
+    spokes = _with_group(postings.join(hubs, "value").where(is_spoke), roots)
+    lists = spokes.groupBy("value", "hubs").agg((F.min("group_id") != F.max("group_id")).alias("is_mixed"))
+    return postings.join(staged(lists.where("is_mixed"), "mixed-lists"), "value").where(is_spoke)
 
 
 def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -191,11 +201,11 @@ def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Long lists are cut into tiles, and each outsider goes to every tile.
     """
     size, remaining = F.col("n_shingles"), F.col("remaining")
-    entries = texts.select("text_id", size, "first", F.explode("hashes").alias("value"))
+    entries = texts.select("text_id", size, "group_id", F.explode("hashes").alias("value"))
     members = _rarest_postings(entries, similarity.least_overlap(size))
-    groups = members.groupBy("value", "first").agg(F.count("*").alias("members"), F.min(size).alias("shortest"))
+    groups = members.groupBy("value", "group_id").agg(F.count("*").alias("members"), F.min(size).alias("shortest"))
     lists = groups.groupBy("value").agg(
-        F.max_by("first", "members").alias("largest"),
+        F.max_by("group_id", "members").alias("largest"),
         F.ceil(F.sum("members") / _TILE).alias("tiles"),
         F.min("shortest").alias("shortest"),
         F.count("*").alias("groups"),
@@ -203,14 +213,14 @@ def _pairs_across_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.join(staged(lists.where(F.col("groups") > 1), "refined-lists"), "value")
     members = members.where(similarity.is_reached(remaining, size, F.col("shortest")))
 
-    outsiders = members.where(F.col("first") != F.col("largest")).select(
+    outsiders = members.where(F.col("group_id") != F.col("largest")).select(
         "value",
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.struct("text_id", "first", size, remaining).alias("other"),
+        F.struct("text_id", "group_id", size, remaining).alias("other"),
     )
     other = F.col("other")
     met = members.withColumn("tile", F.pmod(F.xxhash64("text_id"), "tiles")).join(outsiders, ["value", "tile"])
     return met.where(
-        ((F.col("first") == F.col("largest")) | (F.col("first") < other.first))
+        ((F.col("group_id") == F.col("largest")) | (F.col("group_id") < other.group_id))
         & similarity.is_reached(F.least(remaining, other.remaining), size, other.n_shingles)
     ).select("text_id", other.text_id.alias("other_id"))
