@@ -2,6 +2,7 @@
 
 import hmac
 import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,16 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert " Later " in first.text and third.text == "Quill pens"
 
 
+def test_rare_letters_are_replaced_within_their_script(spark):
+    def scripts(text: str) -> list[str]:
+        return [unicodedata.name(character).split()[0] for character in text]
+
+    text = "Dr Васильєв, Dr Ђорђевић, Dr Ζαΐμης, Dr Պետրոսյան, Dr Weiß, ნინო@ფოსტა.ge"
+    (row,) = replaced(spark, [text])
+    assert len(row.entities) == 6 and not [surrogate for surrogate in surrogates_in(row) if surrogate in text]
+    assert scripts(row.text) == scripts(text)
+
+
 def test_one_entity_has_one_surrogate_under_one_key(spark):
     texts = ["4111-1111-1111-1111 a@b.org", "A@B.ORG 4111111111111111"]
     with as_if_huge(spark):

@@ -29,6 +29,13 @@ _SOUNDS = [
     "βγδζθκλμνξπρστφχψ",
     "ς",
 ]
+# What replaces a letter that those alphabets lack, by its script. A letter of any other script gets a Latin one.
+_SCRIPT_LETTERS = {
+    "Cyrillic": "абвгдезиклмнопрстуф",
+    "Greek": "αβγδεζηικλμνοπρτυφ",
+    "Armenian": "աբգդեզիլխկհմնոպսվտր",
+    "Georgian": "აბგდევზთიკლმნოპრსტუ",
+}
 _HEXADECIMAL = [digits, "abcdef", "ABCDEF"]
 _ALPHANUMERIC = [digits, ascii_lowercase, ascii_uppercase]
 # The start and the end that a surrogate shares with its original.
@@ -107,7 +114,7 @@ def _redrawn(kind: Column, value: Column, seed: Column, extra: Column) -> Column
     def from_alphabets(choices: Column) -> Column:
         def replaced(character: Column, place: Column) -> Column:
             own = F.get(F.filter(choices, lambda alphabet: alphabet.contains(character)), 0)
-            alphabet = F.coalesce(own, F.when(character.rlike(r"[\p{L}\p{N}]"), ascii_lowercase), character)
+            alphabet = F.coalesce(own, _letters_of_script(character), character)
             return let(alphabet, lambda each: each.substr(_draw(seed, place, F.length(each)) + 1, F.lit(1)))
 
         filler = F.repeat(F.regexp_extract(body, r"[\p{L}\p{N}]", 0), extra)
@@ -116,6 +123,12 @@ def _redrawn(kind: Column, value: Column, seed: Column, extra: Column) -> Column
     return F.concat(head, let(alphabets, from_alphabets), tail)
 
 
+def _letters_of_script(character: Column) -> Column:
+    """Null for a character that is no letter or digit."""
+    known = (F.when(character.rlike(rf"\p{{Is{script}}}"), letters) for script, letters in _SCRIPT_LETTERS.items())
+    return F.when(character.rlike(r"[\p{L}\p{N}]"), F.coalesce(*known, F.lit(ascii_lowercase)))
+
+
 def _with_check_digits(kind: Column, drawn: Column) -> Column:
     """A plain account number gets a wrong digit on purpose, so that it cannot be anybody's card."""
     payload, country, account = F.left(drawn, F.length(drawn) - 1), drawn.substr(1, 2), F.substr(drawn, F.lit(5))
