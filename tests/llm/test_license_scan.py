@@ -24,6 +24,13 @@ STATEMENTS = {
     "the BSD 3-Clause License": ["bsd-3-clause"],
     "This is free and unencumbered software released into the public domain.": ["unlicense"],
     "© 2020. Alle Rechte vorbehalten.": ["all-rights-reserved"],
+    "© 2020. Все права защищены.": ["all-rights-reserved"],
+    "SPDX-License-Identifier: BSD-2-Clause": ["bsd-2-clause"],
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["apache-2", "llvm-exception"],
+    'GPLv2, subject to the "Classpath" exception': ["gpl-2", "classpath-exception"],
+    "It incorporates the terms and conditions of version 3 of the GNU General Public License": ["lgpl-3"],
+    "2. Altered source versions must be plainly marked as such": ["zlib"],
+    "https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html": ["lgpl-2.1"],
     "Er kam mit Apache-Hubschraubern; the general public needs a driving license.": [],
     "thunder the mit licenses, occ by ncx": [],
 }

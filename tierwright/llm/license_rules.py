@@ -66,6 +66,75 @@ _WORDINGS = {
     "zlib": ["the origin of this software must not be misrepresented you must not claim that you wrote"],
 }
 
+# Single conditions from further down in a licence, which identify an excerpt that lacks its opening.
+_CLAUSES = {
+    "agpl-3": ["your modified version must prominently offer all users interacting with it remotely"],
+    "apache-1.1": ["the end user documentation included with the redistribution if any must include"],
+    "apache-2": ["the asf licenses this file to you", "if the work includes a notice text file as part of its"],
+    "apsl": ["this file contains original code and or modifications of original code as defined in"],
+    "artistic-1": ["you may charge a reasonable copying fee for any distribution of this package"],
+    "blessing": ["may you find forgiveness for yourself and forgive others"],
+    "blueoak-1": ["this license gives everyone as much permission to work with this software as possible"],
+    "bsd-2-clause-patent": ["except for failure to satisfy the conditions of this license patent license to make"],
+    "bsd-3-clause-clear": ["no express or implied licenses to any party s patent rights are granted by this license"],
+    "bsd-3-clause-no-nuclear": ["in the design construction operation or maintenance of any nuclear facility"],
+    "bsl-1": ["solely in the form of machine executable object code generated by a source language processor"],
+    "busl-1.1": ["effective on the change date or the fourth anniversary of the first publicly available"],
+    "cddl": ["include this cddl header( notice)? in each file"],
+    "cecill": ["under french law and abiding by the rules of distribution of free software"],
+    "commons-clause": ["the license does not grant to you the right to sell the software"],
+    "cpl-1": ["ibm is the initial agreement steward"],
+    "elastic-2": ["you may not move change disable or circumvent the license key functionality"],
+    "epl-2": ["this source code may also be made available under the following secondary licenses"],
+    "epl": ["the eclipse foundation is the initial agreement steward"],
+    "eupl": ["as soon( as)? they will be approved by the european commission subsequent versions"],
+    "fair": ["usage of the works is permitted provided that this instrument is retained with the works"],
+    "fsl": ["a permitted purpose is any purpose other than a competing use"],
+    "ftl": ["this file is part of the freetype project and may only be used modified and distributed"],
+    "lgpl-2.1": ["we call this license the lesser general public license because it does less to protect"],
+    "lgpl-3": ["incorporates the terms and conditions of version 3 of the gnu general public license"],
+    "libpng": ["the png reference library is supplied as is"],
+    "lppl": ["this work has the lppl maintenance status"],
+    "mit": ["this permission notice shall be included in all copies or substantial portions of the software"],
+    "mpl-1.1": ["the initial developer of the original code is"],
+    "ms-rl": ["for any file you distribute that contains code from the software"],
+    "mulanpsl-2": ["you can use this software according to the terms and conditions of the mulan psl v2"],
+    "odbl-1": ["intended to allow users to freely share modify and use this database"],
+    "ofl": ["neither the font software nor any of its individual components"],
+    "openldap": ["the openldap foundation may revise this license from time to time"],
+    "openssl": ["includes software developed by the openssl project for use in the openssl toolkit"],
+    "php": ["this product includes php( software)? freely available from"],
+    "polyform-noncommercial": ["any noncommercial purpose is a permitted purpose"],
+    "ruby": ["you may make and give away verbatim copies of the source form of the software without restriction"],
+    "sleepycat": ["in any form must be accompanied by information on how to obtain complete source code"],
+    "sspl-1": ["you must make the service source code available via network download to everyone at no charge"],
+    "tcl": ["no written agreement license or royalty fee is required for any of the authorized uses"],
+    "unicode": ["to any person obtaining a copy of( the unicode)? data files and any associated documentation"],
+    "unlicense": ["we make this dedication for the benefit of the public at large and to the detriment of our heirs"],
+    "upl-1": ["any piece of software and or hardware listed in the lrgrwrks txt file"],
+    "vim": ["there are no restrictions on distributing unmodified copies of vim"],
+    "w3c": ["the full text of this notice in a location viewable to users of the redistributed or derivative work"],
+    "wtfpl": ["changing it is allowed as long as the name is changed"],
+    "zlib": ["altered source versions must be plainly marked as such"],
+    "zpl": ["this license has been certified as open source it has also been designated as gpl compatible"],
+}
+
+# Permissions that are added to a licence, and reported beside it.
+_EXCEPTIONS = {
+    "autoconf-exception": ["as part of a program that contains a configuration script generated by autoconf"],
+    "bison-exception": ["you may create a larger work that contains part or all of the bison parser skeleton"],
+    "classpath-exception": [
+        "permission to link this library with independent modules to produce an executable",
+        "(with|subject to)( the)? classpath exception",
+    ],
+    "font-exception": ["this font does not by itself cause the resulting document to be covered"],
+    "gcc-exception": ["gcc runtime library exception", "with gcc exception"],
+    "libtool-exception": ["as part of a program or library that is built using gnu libtool"],
+    "linux-syscall-note": ["with linux syscall note"],
+    "llvm-exception": ["with llvm exceptions?"],
+    "openssl-exception": ["permission to link the code of portions of this program with the openssl library"],
+}
+
 # Licences that come in versions: the versions, the full names, and the short name that needs a version or "license".
 _FAMILIES = {
     "afl": ("1.2 2 2.1 3", [f"academic free {_LICENSE}"], "afl"),
@@ -121,16 +190,40 @@ _NAMES = {
     "bsd-4-clause": ["bsd (4|four) clause", "(4|four) clause bsd", f"original bsd {_LICENSE}"],
     "bsd": [f"bsd( style)? {_LICENSE}d?"],
     "cc0-1": ["cc0( 1 0)?( universal)?", "creative commons zero"],
+    "commons-clause": [f"commons clause {_LICENSE} condition"],
+    "cpal": [f"common public attribution {_LICENSE}"],
+    "cpol": [f"code project open {_LICENSE}"],
+    "dl-de": ["datenlizenz deutschland", f"data {_LICENSE} germany"],
+    "edl": [f"eclipse distribution {_LICENSE}"],
+    "etalab": ["licence ouverte (open licence|etalab)", f"etalab open {_LICENSE}"],
+    "fal": [f"free art {_LICENSE}", "licence art libre"],
+    "fsl": [f"functional source {_LICENSE}"],
+    "ftl": [f"freetype( project)? {_LICENSE}"],
+    "hippocratic": [f"hippocratic {_LICENSE}"],
+    "ipl": [f"ibm public {_LICENSE}"],
     "isc": [f"isc {_LICENSE}d?"],
     "mit-0": ["mit no attribution", f"mit 0 {_LICENSE}"],
     "mit": [f"mit( style)? {_LICENSE}d?", f"expat {_LICENSE}", "(licensed|released) under mit", "licen(ce|cia) mit"],
     "ms-pl": [f"microsoft public {_LICENSE}"],
     "ms-rl": [f"microsoft reciprocal {_LICENSE}"],
+    "mulanpsl": [f"mulan permissive software {_LICENSE}", "licensed under( the)? mulan psl"],
+    "nasa": ["nasa open source agreement"],
     "ncsa": [f"ncsa open source {_LICENSE}"],
+    "nlod": [f"norwegian {_LICENSE} for open government data"],
+    "npl": [f"netscape public {_LICENSE}"],
+    "openldap": [f"openldap public {_LICENSE}"],
     "openrail": ["(creativeml|bigscience|bigcode) openrail( m)?", f"responsible ai {_LICENSE}"],
     "openssl": [f"openssl {_LICENSE}"],
+    "opl": [f"open publication {_LICENSE}"],
+    "php": [f"(under|of) the php {_LICENSE}"],
     "polyform-noncommercial": [f"polyform noncommercial {_LICENSE}"],
+    "polyform-shield": [f"polyform shield {_LICENSE}"],
+    "polyform-small-business": [f"polyform small business {_LICENSE}"],
     "postgresql": [f"postgresql {_LICENSE}"],
+    "qpl": [f"q public {_LICENSE}"],
+    "rpl": [f"reciprocal public {_LICENSE}"],
+    "sissl": [f"sun industry standards source {_LICENSE}"],
+    "sleepycat": [f"sleepycat( public)? {_LICENSE}"],
     "unicode": [f"unicode( inc)? {_LICENSE}"],
     "unlicense": ["the unlicense"],
     "w3c": [f"w3c software( and document)?( notice and)? {_LICENSE}"],
@@ -140,15 +233,27 @@ _NAMES = {
 }
 
 _ADDRESSES = {
-    "apache-2": ["apache org licenses license 2 0"],
+    "agpl-3": ["gnu org licenses agpl 3 0"],
+    "apache-2": ["apache org licenses license 2 0", "opensource org licenses? apache 2 0"],
+    "blueoak-1": ["blueoakcouncil org license 1 0 0"],
+    "bsd-2-clause": ["opensource org licenses? bsd 2 clause"],
+    "bsd-3-clause": ["opensource org licenses? bsd 3 clause"],
     "bsl-1": ["boost org license 1 0"],
     "cc0-1": ["creativecommons org publicdomain zero 1 0"],
     "epl-1": ["eclipse org legal epl v10"],
     "epl-2": ["eclipse org legal epl (2 0|v20)"],
+    "gfdl": ["gnu org (licenses|copyleft) fdl"],
+    "gpl-2": ["gnu org licenses( old licenses)? gpl 2 0"],
+    "gpl-3": ["gnu org licenses gpl 3 0"],
     "isc": ["opensource org licenses? isc"],
+    "lgpl-2.1": ["gnu org licenses( old licenses)? lgpl 2 1"],
+    "lgpl-3": ["gnu org licenses lgpl 3 0"],
     "mit": ["opensource org licenses? mit", "choosealicense com licenses mit"],
     "mpl-2": ["mozilla org mpl 2 0"],
-    "ofl": ["scripts sil org ofl"],
+    "odbl": ["opendatacommons org licenses odbl"],
+    "odc-by": ["opendatacommons org licenses by"],
+    "ofl": ["scripts sil org ofl", "openfontlicense org"],
+    "pddl": ["opendatacommons org licenses pddl"],
     "public-domain": ["creativecommons org publicdomain mark 1 0"],
     "unlicense": ["unlicense org"],
 }
@@ -176,6 +281,14 @@ _NOTICES = {
         "todos os direitos reservados",
         "tutti i diritti( sono)? riservati",
         "alle rechten voorbehouden",
+        "alla rättigheter förbehållna",
+        "kaikki oikeudet pidätetään",
+        "wszelkie prawa zastrzeżone",
+        "všechna práva vyhrazena",
+        "minden jog fenntartva",
+        "toate drepturile rezervate",
+        "tüm hakları saklıdır",
+        "[Вв]се права защищены",
     ],
     "creative-commons": [f"creative commons {_LICENSE}", "(licence|licencia) creative commons"],
 }
@@ -197,6 +310,9 @@ def _tags() -> Iterator[tuple[str, str]]:
             yield f"{family}-{version}", f"{family.replace('-', ' ')} ({_number(version)})( only)?"
             if family in _WITH_LATER_VERSIONS:
                 yield f"{family}-{version}-or-later", f"{family} ({_number(version)}) or later"
+    for clauses in "234":
+        yield f"bsd-{clauses}-clause", f"bsd {clauses} clause"
+    yield "cc0-1", "cc0 1 0"
     for label in ("0bsd", "isc", "mit", "mit-0", "ms-pl", "ms-rl", "ncsa", "postgresql", "unlicense", "x11", "zlib"):
         yield label, label.replace("-", " ")
 
@@ -251,8 +367,10 @@ def _rules() -> list[Rule]:
         (1.0, False, ((label, f"spdx license identifier {tag}") for label, tag in _tags())),
         (0.95, False, _listed(_WORDINGS)),
         (0.9, False, _listed(_ADDRESSES)),
+        (0.85, False, _listed(_EXCEPTIONS)),
         (0.85, False, _versioned_names()),
         (0.8, True, BASE_PHRASES.items()),
+        (0.7, False, _listed(_CLAUSES)),
         (0.6, False, _plain_names()),
         (0.4, False, _listed(_NOTICES)),
     ]
