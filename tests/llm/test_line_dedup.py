@@ -52,6 +52,34 @@ def test_equals_comparing_every_line_with_every_earlier_one(spark, max_edits):
         assert_same_rows(dedup_lines(documents(spark, list(enumerate(texts))[::-1]), max_edits, 6), expected)
 
 
+@pytest.mark.parametrize(("max_word_edits", "min_words"), [(1, 5), (2, 1)])
+def test_word_edits_equal_comparing_every_line_with_every_earlier_one(spark, max_word_edits, min_words):
+    draw, vocabulary = random.Random(max_word_edits), [*prose(0, 8), "é😀", "no\xa0break"]
+    stems, lines = [draw.choices(vocabulary, k=draw.randint(1, 12)) for _ in range(25)], []
+    for _ in range(150):
+        words = list(draw.choice(stems))
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(words) + 1)
+            words[at : at + draw.randrange(2)] = draw.choices(vocabulary, k=draw.randrange(2))
+        lines.append(words or vocabulary[:1])
+    texts, expected = [draw.choice([" ", " ", "\t "]).join(words) for words in lines], []
+    for at, own in enumerate(lines):
+        near = (other for other in lines[:at] if min(len(own), len(other)) >= min_words)
+        goes = texts[at] in texts[:at] or any(distance(own, other) <= max_word_edits for other in near)
+        expected.append((at, "", 1, [0]) if goes else (at, texts[at], 1, []))
+    with as_if_huge(spark):
+        found = dedup_lines(documents(spark, texts), 0, max_word_edits=max_word_edits, min_words=min_words)
+        assert_same_rows(found, expected)
+
+
+def test_a_copy_with_one_word_replaced_added_or_left_out_goes(spark):
+    # The lines and their altered copies are made up for the test.
+    first = "the parcel left our store on a rainy morning"
+    copies = [first.replace("parcel", "letter"), first.replace("our", "our northern"), first.replace("rainy ", "")]
+    kept = [first, "the parcel left our depot on a sunny morning", "open on Monday", "open on Saturday"]
+    assert_keeps_columns(without_repeated_lines(documents(spark, kept + copies)), list(enumerate(kept)))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows("one\ntwo\none"))
     assert_same_rows(
@@ -67,8 +95,10 @@ def test_odd_rows(spark):
 def test_very_long_lines_and_very_many_lines(spark):
     long_line = " ".join(prose(1, 10_000))
     rows = [long_line, long_line[:-9] + "#" + long_line[-8:], "#" + long_line[2:], "again\n" * 50_000]
+    rows.append("#" + long_line[1:-1])
     found = dedup_lines(documents(spark, rows)).selectExpr("doc_id", "length(text)", "size(removed)")
-    assert_same_rows(found, [(0, len(long_line), 0), (1, 0, 1), (2, len(long_line) - 1, 0), (3, 6, 49_999)])
+    # Rows 2 and 4 are both two characters from row 0, but only row 4 has them in two words.
+    assert_same_rows(found, [(0, len(long_line), 0), (1, 0, 1), (2, 0, 1), (3, 6, 49_999), (4, len(long_line) - 1, 0)])
 
 
 def test_empty_table(spark):

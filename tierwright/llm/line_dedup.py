@@ -1,12 +1,14 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edited characters.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edited characters or words.
 
 Near repeats are found by a deletion-neighbourhood join. A variant of a line has `max_edits` gaps, each left by
 deleting one character or none, and the gaps keep their places. Two lines are within the bound exactly if they
 share a variant. So all lines under one variant are near each other, and comparing each with the earliest of them
-loses nothing: no group is ever expanded into pairs.
+loses nothing: no group is ever expanded into pairs. The same join runs again with words in place of characters.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from operator import or_
 from os.path import commonprefix
 
 import numpy as np
@@ -14,44 +16,58 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from tierwright.llm.arrays import SpanHashes, code_points
 from tierwright.llm.batches import ship_package, valid_text
-from tierwright.llm.corpus import fingerprint, let, origin, with_origin
+from tierwright.llm.corpus import SPACED_WORD, fingerprint, let, origin, with_origin
 from tierwright.llm.staging import leaving_only_result, staged
 
+# What is edited: the characters of a line, or its words.
+Units = str | list[bytes]
+# From a start, counted from 1, and a length to those units of a line.
+Span = Callable[[Column, Column], Column]
+
 # What stands for a gap in a variant's hash. No character has this value.
 _GAP = np.uint64(0x110001)
+# About so many variants are handed to Spark at once. A batch for each line would cost more than hashing it.
+_BATCH_VARIANTS = 1 << 16
 _MARGINS = " \t\r"
 _PLACE = ["unnamed", "id", "text_hash", "line_number"]
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 20, max_word_edits: int = 1, min_words: int = 8
+) -> DataFrame:
     """`doc_id`, `text` without its repeated lines, `n_lines` before, and the `removed` line numbers, for each row.
 
     A line goes if any earlier line, even one that goes itself, equals it or is within `max_edits` inserted, deleted
-    or replaced characters. Lines of fewer than `min_chars` characters only match exactly. Lines are compared without
+    or replaced characters, or within `max_word_edits` such words. Words are what ASCII white space separates. Short
+    lines are often that close without being copies, so character edits count only between lines of at least
+    `min_chars` characters, and word edits only between lines of at least `min_words` words. Lines are compared without
     the blanks, tabs and carriage returns at their ends, and blank lines always stay. Earlier means by document (see
     `corpus.origin`, also for null and repeated ids) and then by line number, from 0.
 
     Rows that agree in id and text are one document and get the same result. A null text stays null and has no
     lines; an empty one has one blank line. Lines of any length are compared whole, and one of `n` characters that
-    may have a near repeat costs about ``(2n) ** max_edits`` keys.
+    may have a near repeat costs about ``(2n) ** max_edits`` keys, and likewise for its words.
     """
-    rewritten = _rewritten(docs.select("doc_id", "text"), max_edits, min_chars)
+    rewritten = _rewritten(docs.select("doc_id", "text"), max_edits, min_chars, max_word_edits, min_words)
     n_lines = F.coalesce(F.regexp_count("row.text", F.lit("\n")) + 1, F.lit(0)).cast("long")
     return rewritten.select("row.doc_id", "text", n_lines.alias("n_lines"), "removed")
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 20, max_word_edits: int = 1, min_words: int = 8
+) -> DataFrame:
     """The rows with the text that `dedup_lines` leaves, but for those that it leaves nothing except blank lines."""
-    rewritten = _rewritten(docs, max_edits, min_chars)
+    rewritten = _rewritten(docs, max_edits, min_chars, max_word_edits, min_words)
     kept = rewritten.where((F.size("removed") == 0) | F.col("text").rlike(f"[^{_MARGINS}\n]"))
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _rewritten(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    repeats = _repeated_lines(docs, max_edits, min_chars)
+def _rewritten(docs: DataFrame, max_edits: int, min_chars: int, max_word_edits: int, min_words: int) -> DataFrame:
+    repeats = _repeated_lines(docs, max_edits, min_chars, max_word_edits, min_words)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_numbers")
@@ -63,11 +79,13 @@ def _rewritten(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 
 @leaving_only_result
-def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int, max_word_edits: int, min_words: int) -> DataFrame:
     """The lines that each document loses. Only hashes are shuffled until a line is suspected of a near repeat."""
     numbered = docs.select(origin(), F.posexplode(_compared_lines()).alias("line_number", "line"))
-    sized = numbered.where(F.col("line") != "").withColumn("n_chars", F.length("line"))
-    segments = F.when(F.col("n_chars") >= min_chars, _segment_keys(F.col("line"), F.col("n_chars"), max_edits))
+    sized, n_chars, n_words = _sized(numbered.where(F.col("line") != "")), F.col("n_chars"), F.size("words")
+    by_chars = F.when(n_chars >= min_chars, _segment_keys(F.col("line").substr, n_chars, max_edits))
+    by_words = F.when(n_words >= min_words, _segment_keys(partial(F.slice, "words"), n_words, max_word_edits))
+    segments = F.concat(by_chars.otherwise(F.array()), by_words.otherwise(F.array())) if max_word_edits else by_chars
     lines = staged(
         sized.select("origin.*", "line_number", fingerprint("line").alias("content"), segments.alias("segments")),
         "line-hashes",
@@ -78,8 +96,15 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     marked = lines.join(copied, "content", "left").select(*_PLACE, "segments", is_copy.alias("is_copy"))
     lines = staged(marked, "marked-lines")
     repeats = lines.where("is_copy").select(*_PLACE)
+    if not max_edits and not max_word_edits:
+        return _by_document(repeats)
+    suspects = _sized(_suspects(docs, lines.where("NOT is_copy")))
     if max_edits:
-        repeats = repeats.unionByName(_near_repeats(_suspects(docs, lines.where("NOT is_copy")), max_edits))
+        likely = _sharing_characters(suspects, by_chars).select(*_PLACE, "line")
+        repeats = repeats.unionByName(_near_repeats(likely, max_edits, str, _with_earliest_of_few))
+    if max_word_edits:
+        likely = suspects.where(n_words >= min_words).select(*_PLACE, "line")
+        repeats = repeats.unionByName(_near_repeats(likely, max_word_edits, _words, _with_earliest_of_many))
     return _by_document(repeats)
 
 
@@ -87,12 +112,20 @@ def _compared_lines() -> Column:
     return F.transform(F.split(valid_text(), "\n"), lambda line: F.btrim(line, F.lit(_MARGINS)))
 
 
+def _sized(lines: DataFrame) -> DataFrame:
+    """With `n_chars` and `words`. Most lines have only single blanks, and splitting at those is far cheaper."""
+    line = F.col("line")
+    is_irregular = reduce(or_, map(line.contains, ["  ", *"\t\v\f\r"]))
+    words = F.when(is_irregular, F.regexp_extract_all(line, F.lit(SPACED_WORD), 0)).otherwise(F.split(line, " "))
+    return lines.withColumns({"n_chars": F.length(line), "words": words})
+
+
 def _by_document(places: DataFrame) -> DataFrame:
     document = F.struct(*_PLACE[:-1]).alias("origin")
     return places.groupBy(document).agg(F.array_sort(F.collect_set("line_number")).alias("line_numbers"))
 
 
-def _segment_keys(line: Column, n_chars: Column, max_edits: int) -> Column:
+def _segment_keys(span: Span, n_units: Column, max_edits: int) -> Column:
     """Keys of which any two lines within the bound share at least one.
 
     Cut the shorter line into ``max_edits + 1`` segments. One of them has no edit in it, and no more edits on either
@@ -100,53 +133,97 @@ def _segment_keys(line: Column, n_chars: Column, max_edits: int) -> Column:
     """
     keys = []
     for excess in range(max_edits + 1):
-        shorter = (n_chars - excess).cast("long")
+        shorter = F.greatest(n_units - excess, F.lit(0)).cast("long")
         cuts = [F.floor(shorter * number / (max_edits + 1)).cast("int") for number in range(max_edits + 2)]
         for before in range(max_edits + 1):
             after = max_edits - before
             for shift in range(max(-before, excess - after), min(before, excess + after) + 1):
-                segment = line.substr(cuts[before] + shift + 1, cuts[before + 1] - cuts[before])
+                segment = span(F.greatest(cuts[before] + shift + 1, F.lit(1)), cuts[before + 1] - cuts[before])
                 keys.append(F.xxhash64(shorter, F.lit(before), segment))
     return F.array(*keys)
 
 
+def _shared(segments: DataFrame) -> DataFrame:
+    shared = staged(segments.groupBy("segment").count().where(F.col("count") > 1), "shared-segments")
+    return segments.join(shared, "segment", "left_semi").select(*_PLACE)
+
+
 def _suspects(docs: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     """The lines, with their text, that share a segment with another. The variants of the rest could match nothing."""
     segments = distinct_lines.select(*_PLACE, F.explode("segments").alias("segment"))
-    shared = staged(segments.groupBy("segment").count().where(F.col("count") > 1), "shared-segments")
-    wanted = staged(_by_document(segments.join(shared, "segment", "left_semi")), "suspect-places")
+    wanted = staged(_by_document(_shared(segments)), "suspect-places")
     fetched = docs.select(origin(), "text").join(wanted, "origin")
     chosen = let(_compared_lines(), lambda lines: F.transform("line_numbers", lambda number: lines[number]))
     fetched = fetched.select("origin.*", F.inline(F.arrays_zip("line_numbers", chosen)).alias("line_number", "line"))
     return staged(fetched.distinct(), "suspect-lines")
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _sharing_characters(suspects: DataFrame, segment_keys: Column) -> DataFrame:
+    """Without the suspects that only share a segment of words. Their many character variants could match nothing."""
+    segments = suspects.select(*_PLACE, F.explode(segment_keys).alias("segment"))
+    return suspects.join(staged(_shared(segments), "character-suspects"), _PLACE, "left_semi")
+
+
+def _words(line: str) -> list[bytes]:
+    """The matches of SPACED_WORD. Unlike text, bytes split only at ASCII white space."""
+    return line.encode().split()
+
+
+def _near_repeats(
+    suspects: DataFrame, max_edits: int, units: Callable[[str], Units], with_earliest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Pair each line with the earliest one under each of its variants, and keep it if the edit distance agrees."""
     ship_package(suspects.sparkSession)
 
     def emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.select(_PLACE)
-            for row, line in enumerate(batch["line"]):
-                for hashes in variant_hashes(line.as_py(), max_edits):
-                    yield places.take(np.full(len(hashes), row)).append_column("variant", pa.array(hashes))
+            for rows, hashes in _variant_batches((units(line.as_py()) for line in batch["line"]), max_edits):
+                yield places.take(rows).append_column("variant", pa.array(hashes))
 
     @F.arrow_udf("boolean")
     def are_near(lines: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([within_edits(one.as_py(), other.as_py(), max_edits) for one, other in zip(lines, others)])
+        compared = ((units(one.as_py()), units(other.as_py())) for one, other in zip(lines, others))
+        return pa.array([within_edits(one, other, max_edits) for one, other in compared])
 
     dealt = suspects.repartition(int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_PLACE)
     variants = dealt.mapInArrow(emit_variants, StructType([*suspects.select(*_PLACE).schema]).add("variant", "long"))
-    # The lines under one variant differ only in its gaps, so their number is bounded by the alphabet.
-    earliest = F.min(F.struct(*_PLACE)).over(Window.partitionBy("variant"))
-    pairs = variants.withColumn("earlier", earliest).where(F.struct(*_PLACE) > F.col("earlier"))
+    pairs = with_earliest(variants).where(F.struct(*_PLACE) > F.col("earlier"))
     pairs = staged(pairs.drop("variant").distinct(), "line-pairs")
     earlier = suspects.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("earlier_line"))
     return pairs.join(suspects, _PLACE).join(earlier, "earlier").where(are_near("line", "earlier_line")).select(*_PLACE)
 
 
-def within_edits(left: str, right: str, edits: int) -> bool:
+def _with_earliest_of_few(variants: DataFrame) -> DataFrame:
+    """For characters. The lines under one variant differ only in its gaps, so the alphabet bounds their number."""
+    return variants.withColumn("earlier", F.min(F.struct(*_PLACE)).over(Window.partitionBy("variant")))
+
+
+def _with_earliest_of_many(variants: DataFrame) -> DataFrame:
+    """For words. Any number of lines can fill one gap, as in a form letter, so they must not meet in one task."""
+    variants = staged(variants, "word-variants")
+    shared = staged(variants.groupBy("variant").count().where(F.col("count") > 1), "shared-variants")
+    matched = staged(variants.join(shared, "variant", "left_semi"), "matched-variants")
+    firsts = matched.groupBy("variant").agg(F.min(F.struct(*_PLACE)).alias("earlier"))
+    return matched.join(staged(firsts, "first-lines"), "variant")
+
+
+def _variant_batches(lines: Iterator[Units], gaps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For all variants of the lines, a batch at a time: the number of the line, and the hash."""
+    rows, hashes, size = [], [], 0
+    for row, line in enumerate(lines):
+        for some in variant_hashes(line, gaps):
+            rows.append(np.full(len(some), row))
+            hashes.append(some)
+            size += len(some)
+            if size >= _BATCH_VARIANTS:
+                yield np.concatenate(rows), np.concatenate(hashes)
+                rows, hashes, size = [], [], 0
+    if size:
+        yield np.concatenate(rows), np.concatenate(hashes)
+
+
+def within_edits(left: Units, right: Units, edits: int) -> bool:
     """Whether the edit distance is at most `edits`. Spark's own function takes quadratic time on long lines."""
     if not edits or left == right:
         return left == right
@@ -155,9 +232,10 @@ def within_edits(left: str, right: str, edits: int) -> bool:
     return any(within_edits(left[same + one :], right[same + other :], edits - 1) for one, other in skips)
 
 
-def variant_hashes(line: str, gaps: int) -> Iterator[np.ndarray]:
+def variant_hashes(line: Units, gaps: int) -> Iterator[np.ndarray]:
     """The hashes of all variants with so many gaps. Each costs constant time, however long the line is."""
-    spans, end = SpanHashes(code_points(line), spare_powers=gaps), len(line)
+    values = code_points(line) if isinstance(line, str) else np.fromiter(map(xxh64_intdigest, line), np.uint64)
+    spans, end = SpanHashes(values, spare_powers=gaps), len(line)
 
     def continued(head: np.ndarray, written: int, read: int, gaps_left: int) -> Iterator[np.ndarray]:
         for deleted in (0, 1):

@@ -85,9 +85,12 @@ def token_shards(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, max_edits: int = 1, max_word_edits: int = 1, min_words: int = 8
+) -> DataFrame:
     """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
-    return line_dedup.dedup_lines(_documents(spark, data_dir), max_edits)
+    docs = _documents(spark, data_dir)
+    return line_dedup.dedup_lines(docs, max_edits, max_word_edits=max_word_edits, min_words=min_words)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
