@@ -7,6 +7,7 @@ import pytest
 from tests.llm.support import assert_keeps_columns, documents, odd_rows, prose
 from tests.support import as_if_huge, assert_same_rows
 from tierwright.llm.line_dedup import dedup_lines, variant_hashes, within_edits, without_repeated_lines
+from tierwright.llm.queries import deduplicated_lines
 
 
 def distance(left: str, right: str) -> int:
@@ -80,6 +81,15 @@ def test_a_copy_with_one_word_replaced_added_or_left_out_goes(spark):
     assert_keeps_columns(without_repeated_lines(documents(spark, kept + copies)), list(enumerate(kept)))
 
 
+@pytest.mark.parametrize(("options", "gone"), [({}, []), ({"min_chars": 12}, [1, 3]), ({"min_chars": 1}, [1, 3, 5, 6])])
+def test_the_job_can_lower_the_floor_for_short_lines(spark, tmp_path, options, gone):
+    # The footers are made up for the test.
+    texts = ["Page 1 of 12", "Page 2 of 12", "All rights reserved", "All rights reserved.", "a", "b", "ax"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = deduplicated_lines(spark, str(tmp_path), **options)
+    assert sorted(row.doc_id for row in found.collect() if row.removed) == gone
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows("one\ntwo\none"))
     assert_same_rows(

@@ -86,11 +86,19 @@ def token_shards(
 
 
 def deduplicated_lines(
-    spark: SparkSession, data_dir: str, max_edits: int = 1, max_word_edits: int = 1, min_words: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    max_edits: int = 1,
+    min_chars: int = 20,
+    max_word_edits: int = 1,
+    min_words: int = 8,
 ) -> DataFrame:
-    """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
-    docs = _documents(spark, data_dir)
-    return line_dedup.dedup_lines(docs, max_edits, max_word_edits=max_word_edits, min_words=min_words)
+    """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus.
+
+    Character edits count between lines of at least `min_chars` characters, and word edits between lines of at least
+    `min_words` words. With 1, they count between all lines.
+    """
+    return line_dedup.dedup_lines(_documents(spark, data_dir), max_edits, min_chars, max_word_edits, min_words)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
