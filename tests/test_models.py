@@ -287,3 +287,23 @@ def test_the_missing_item_of_a_range_is_recommended_whatever_is_ordered_later(sp
     orders = accepted(frame(spark, "shop_orders", earlier + later))
     result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 1)
     assert {int(row.customerAccount): row.itemId for row in result.collect()} == missing
+
+
+def test_recommendations_count_every_pair_of_items_bought_together(spark):
+    random, catalogue = Random(1), [f"item{n}" for n in range(90)]
+    bought = [set(random.sample(catalogue, size)) for size in [80, 60, 40, 25, 1, *[6] * 30]]
+    buyers, shared = Counter(item for own in bought for item in own), Counter()
+    for own in bought:
+        shared.update({(item, offer): 10**9 // (len(own) - 1) for item in own for offer in own - {item}})
+    deliveries, expected = [], []
+    for n, own in enumerate(bought):
+        lines, weights = [{"sku": sku} for sku in sorted(own)], Counter()
+        deliveries.append(delivery(n, {"id": n, "customer": {"id": n}, "line_items": lines}, "2022-11-01"))
+        for (item, offer), total in shared.items():
+            if item in own and offer not in own:
+                weights[offer] += total // buyers[item]
+        best = sorted((-weight, offer) for offer, weight in weights.items())[:5]
+        expected += [(str(n), place, offer) for place, (_, offer) in enumerate(best, start=1)]
+    orders = accepted(frame(spark, "shop_orders", deliveries))
+    result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5)
+    assert_same_rows(result.select("customerAccount", "place", "itemId"), expected)

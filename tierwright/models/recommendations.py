@@ -1,7 +1,7 @@
 """Recommending items from what else their buyers bought, in joins and aggregations only.
 
-Each item gets a short list of related items. A customer's candidates are the lists of what they own, so the work
-grows with the purchases, never with customers times items. Best sellers fill the places that are left.
+Each item is related to every item that shares a buyer with it. A customer's candidates are all items related to what
+they own, so the work is each purchase times the partners of its item. Best sellers fill the places that are left.
 """
 
 from datetime import datetime
@@ -13,15 +13,13 @@ from tierwright.functions import order_map
 from tierwright.functions.times import local_time
 from tierwright.operators.orders import current_versions
 from tierwright.operators.ranking import running_totals, top_per_group
-from tierwright.operators.skew import join_lookup
+from tierwright.operators.skew import join_lookup, spread_if_small
 from tierwright.scratch import materialize
 
 CUSTOMER = ["marketCode", "customerAccount"]
-# A customer's items are dealt into baskets of about this many, and related within those. Every purchase counts, and
-# one of a customer who owns the whole catalogue costs no more than any other.
+# A customer's items are dealt into baskets of about this many, and each item meets every basket. That spreads the
+# pairs of a customer who owns the whole catalogue over many tasks, and has no effect on the result.
 BASKET_ITEMS = 24
-# The length of each item's list: the size of the model, like the rank of a factorisation.
-RELATED_ITEMS = 30
 
 
 def recommend_items(orders: DataFrame, before: datetime, count: int) -> DataFrame:
@@ -38,7 +36,7 @@ def recommend_items(orders: DataFrame, before: datetime, count: int) -> DataFram
         unbought = scores.join(purchases, [*CUSTOMER, "itemId"], "left_anti")
         return top_per_group(unbought, CUSTOMER, [F.desc("weight"), "itemId"], count)
 
-    offers = join_lookup(purchases, _related_items(purchases, customers), ["itemId"])
+    offers = join_lookup(spread_if_small(purchases, *CUSTOMER), _related_items(purchases, customers), ["itemId"])
     personal = materialize(best_unbought(offers).selectExpr(*CUSTOMER, "itemId AS offer", "weight", "place"), "offers")
     short = customers.join(personal.where(F.col("place") == count), CUSTOMER, "left_anti")
     filled = personal.drop("place").unionByName(_best_sellers(purchases, short, count))
@@ -50,17 +48,19 @@ def _related_items(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 
     Weights are whole billionths, so that their sums do not depend on the order of the rows.
     """
-    basket = F.pmod(F.xxhash64(*CUSTOMER, "itemId"), F.ceil(F.col("owned") / BASKET_ITEMS))
-    baskets = join_lookup(purchases, customers, CUSTOMER).groupBy(*CUSTOMER, basket)
+    sized, n_baskets = join_lookup(purchases, customers, CUSTOMER), F.ceil(F.col("owned") / BASKET_ITEMS)
+    basket = F.pmod(F.xxhash64(*CUSTOMER, "itemId"), n_baskets).alias("basket")
+    baskets = sized.groupBy(*CUSTOMER, basket).agg(F.collect_list("itemId").alias("items"))
+    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     together = (
-        baskets.agg(F.collect_list("itemId").alias("items"))
-        .select("items", F.explode("items").alias("itemId"))
+        sized.withColumn("basket", F.explode(F.sequence(F.lit(0), n_baskets - 1)))
+        .repartition(tasks, *CUSTOMER, "basket")
+        .join(baskets, [*CUSTOMER, "basket"])
         .withColumn("offer", F.explode(F.array_remove("items", F.col("itemId"))))
         .groupBy("itemId", "offer")
-        .agg(F.expr("sum(1000000000 div (size(items) - 1)) AS shared"))
+        .agg(F.expr("sum(1000000000 div (owned - 1)) AS shared"))
     )
-    closest = top_per_group(together, ["itemId"], [F.desc("shared"), "offer"], RELATED_ITEMS)
-    related = closest.join(purchases.groupBy("itemId").count(), "itemId")
+    related = together.join(purchases.groupBy("itemId").count(), "itemId")
     return materialize(related.selectExpr("itemId", "offer", "shared div count AS weight"), "related-items")
 
 
