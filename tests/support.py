@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -116,6 +117,22 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def stages_run(spark: SparkSession):
+    """A list that, after the block, holds the totals which the session has kept of each stage run in it."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = (number for number in numbers if tracker.getStageInfo(number))
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, known))
+
+
 def make_unreadable(files: list[Path]) -> None:
     """Corrupt files on purpose, so that a job fails if it opens one of them."""
     assert files

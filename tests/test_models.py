@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import booking, delivery, frame, ladder, padded, purchase, write_tables
-from tests.support import as_if_huge, assert_same_rows, run_sql
+from tests.support import as_if_huge, assert_same_rows, run_sql, stages_run
 from tierwright import defaults
 from tierwright.domain import Campaign
 from tierwright.models import lapse, recommendations, sales_outlook
@@ -307,3 +307,28 @@ def test_recommendations_count_every_pair_of_items_bought_together(spark):
     orders = accepted(frame(spark, "shop_orders", deliveries))
     result = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5)
     assert_same_rows(result.select("customerAccount", "place", "itemId"), expected)
+
+
+def orders_of(spark, bought: list[set[str]]):
+    """One order before the cut for each customer, who is numbered by their place in the list."""
+    lines = [[{"sku": sku} for sku in sorted(own)] for own in bought]
+    details = [{"id": n, "customer": {"id": n}, "line_items": own} for n, own in enumerate(lines)]
+    return accepted(frame(spark, "shop_orders", [delivery(n, each, "2022-11-01") for n, each in enumerate(details)]))
+
+
+def test_recommendations_shuffle_no_row_for_each_customer_and_offer(spark):
+    random, catalogue = Random(2), [f"item{n}" for n in range(60)]
+    orders = orders_of(spark, [set(random.sample(catalogue, 4)) for _ in range(2000)])
+    with as_if_huge(spark), stages_run(spark) as stages:
+        assert recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5).count() == 2000 * 5
+    assert 0 < max(stage.shuffleWriteRecords() for stage in stages) < 2000 * len(catalogue) / 4
+
+
+def test_recommendations_and_their_ties_do_not_depend_on_the_size_of_the_tiles(spark, monkeypatch):
+    random, catalogue = Random(3), [f"{letter}{n}" for letter in "aZé😀\uffee" for n in range(6)]
+    bought = [set(random.sample(catalogue, size)) for size in [30, 28, *[1, 2, 3] * 8]] + [{"lone"}, {"x", "y"}, {"x"}]
+    orders = orders_of(spark, bought)
+    in_one_tile = recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5).collect()
+    monkeypatch.setattr(recommendations, "BLOCK_PURCHASES", 3)
+    monkeypatch.setattr(recommendations, "SHELF_PAIRS", 100)
+    assert_same_rows(recommendations.recommend_items(orders, defaults.RECOMMENDATION_CUT, 5), in_one_tile)

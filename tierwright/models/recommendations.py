@@ -1,25 +1,39 @@
-"""Recommending items from what else their buyers bought, in joins and aggregations only.
+"""Recommending items from what else their buyers bought.
 
 Each item is related to every item that shares a buyer with it. A customer's candidates are all items related to what
 they own, so the work is each purchase times the partners of its item. Best sellers fill the places that are left.
+
+Those products are far too many to become rows. Customers are dealt into blocks and offers onto shelves, and each
+block meets each shelf in a tile, which adds up its scores in memory and hands on only each customer's best.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from math import ceil
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.functions import order_map
 from tierwright.functions.times import local_time
 from tierwright.operators.orders import current_versions
 from tierwright.operators.ranking import running_totals, top_per_group
-from tierwright.operators.skew import join_lookup, spread_if_small
+from tierwright.operators.skew import join_lookup
 from tierwright.scratch import materialize
 
 CUSTOMER = ["marketCode", "customerAccount"]
 # A customer's items are dealt into baskets of about this many, and each item meets every basket. That spreads the
 # pairs of a customer who owns the whole catalogue over many tasks, and has no effect on the result.
 BASKET_ITEMS = 24
+# A task counts about so many pairs. The more it sees, the more of them it can add up before the shuffle.
+PAIRS_PER_TASK = 4_000_000
+# About so many purchases make a block, and so many related pairs a shelf. They bound a tile, and change no result.
+BLOCK_PURCHASES = 250_000
+SHELF_PAIRS = 500_000
+_SCORED_OFFER = "marketCode string, customerAccount string, offer string, weight long"
 
 
 def recommend_items(orders: DataFrame, before: datetime, count: int) -> DataFrame:
@@ -36,8 +50,8 @@ def recommend_items(orders: DataFrame, before: datetime, count: int) -> DataFram
         unbought = scores.join(purchases, [*CUSTOMER, "itemId"], "left_anti")
         return top_per_group(unbought, CUSTOMER, [F.desc("weight"), "itemId"], count)
 
-    offers = join_lookup(spread_if_small(purchases, *CUSTOMER), _related_items(purchases, customers), ["itemId"])
-    personal = materialize(best_unbought(offers).selectExpr(*CUSTOMER, "itemId AS offer", "weight", "place"), "offers")
+    offers = _best_of_each_shelf(purchases, _related_items(purchases, customers), count)
+    personal = materialize(top_per_group(offers, CUSTOMER, [F.desc("weight"), "offer"], count), "offers")
     short = customers.join(personal.where(F.col("place") == count), CUSTOMER, "left_anti")
     filled = personal.drop("place").unionByName(_best_sellers(purchases, short, count))
     return best_unbought(filled).select(*CUSTOMER, "place", "itemId")
@@ -49,9 +63,14 @@ def _related_items(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     Weights are whole billionths, so that their sums do not depend on the order of the rows.
     """
     sized, n_baskets = join_lookup(purchases, customers, CUSTOMER), F.ceil(F.col("owned") / BASKET_ITEMS)
-    basket = F.pmod(F.xxhash64(*CUSTOMER, "itemId"), n_baskets).alias("basket")
-    baskets = sized.groupBy(*CUSTOMER, basket).agg(F.collect_list("itemId").alias("items"))
-    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pairs = customers.select(F.sum(F.col("owned") * F.col("owned"))).first()[0] or 0
+    tasks = max(purchases.sparkSession.sparkContext.defaultParallelism, ceil(n_pairs / PAIRS_PER_TASK))
+    baskets = (
+        sized.withColumn("basket", F.pmod(F.xxhash64(*CUSTOMER, "itemId"), n_baskets))
+        .repartition(tasks, *CUSTOMER, "basket")
+        .groupBy(*CUSTOMER, "basket")
+        .agg(F.collect_list("itemId").alias("items"))
+    )
     together = (
         sized.withColumn("basket", F.explode(F.sequence(F.lit(0), n_baskets - 1)))
         .repartition(tasks, *CUSTOMER, "basket")
@@ -64,6 +83,68 @@ def _related_items(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     return materialize(related.selectExpr("itemId", "offer", "shared div count AS weight"), "related-items")
 
 
+def _dealt(rows: DataFrame, per_part: int) -> Callable[..., Column]:
+    """From key columns to one of as many parts as the rows need."""
+    n_parts = max(1, ceil(rows.count() / per_part))
+    return lambda *key: F.pmod(F.xxhash64(*key), F.lit(n_parts))
+
+
+def _best_of_each_shelf(purchases: DataFrame, related: DataFrame, count: int) -> DataFrame:
+    """Each customer's best `count` unbought offers on every shelf, with their whole `weight`.
+
+    An item's partners travel once to each block that bought it, however many of the block's customers did. A purchase
+    goes to the shelves that hold its partners, and to its own so that it is not offered.
+    """
+    shelf_of = _dealt(related, SHELF_PAIRS)
+    purchases = purchases.withColumn("block", _dealt(purchases, BLOCK_PURCHASES)(*CUSTOMER))
+    by_shelf = related.groupBy(F.col("itemId").alias("source"), shelf_of("offer").alias("source_shelf"))
+    partners = materialize(by_shelf.agg(F.collect_list(F.struct("offer", "weight")).alias("partners")), "partners")
+    reach = partners.groupBy(F.col("source").alias("itemId")).agg(F.collect_list("source_shelf").alias("shelves"))
+    shelf = F.explode(F.array_union("shelves", F.array(shelf_of("itemId")))).alias("shelf")
+    bought = join_lookup(purchases, materialize(reach, "item-shelves"), ["itemId"])
+    bought = bought.select(*CUSTOMER, "itemId", "block", shelf)
+    needed = purchases.selectExpr("itemId AS source", "block AS source_block").distinct()
+    # The lists are much larger in memory than in their files, whose size would invite a broadcast.
+    needed = needed.join(partners.hint("merge"), "source")
+    tiles = bought.groupBy("block", "shelf").cogroup(needed.groupBy("source_block", "source_shelf"))
+    return tiles.applyInArrow(_tile_scorer(count), _SCORED_OFFER)
+
+
+def _tile_scorer(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function is nested so that it travels whole, and executors need not have this package."""
+
+    def best_offers(bought: pa.Table, lists: pa.Table) -> pa.Table:
+        pairs = pc.list_flatten(lists["partners"].combine_chunks())
+        shelf = pc.unique(pairs.field("offer")).sort()
+        # Cutting at every end leaves an empty last piece, which serves the items that have no partners here.
+        ends = np.cumsum(pc.list_value_length(lists["partners"]).to_numpy())
+        offers = np.split(pc.index_in(pairs.field("offer"), shelf).to_numpy().astype(np.intp), ends)
+        weights = np.split(pairs.field("weight").to_numpy(), ends)
+        bought = bought.append_column("source", pc.index_in(bought["itemId"], lists["source"]).fill_null(-1))
+        bought = bought.append_column("own", pc.index_in(bought["itemId"], shelf).fill_null(len(shelf)))
+        customers = bought.group_by(CUSTOMER, use_threads=False).aggregate([("source", "list"), ("own", "list")])
+
+        scores, last_seen = np.zeros((2, len(shelf) + 1), np.int64)
+        best, best_scores = np.full((2, len(customers), min(count, len(shelf))), -1)
+        for row, (sources, own) in enumerate(zip(*customers.select(["source_list", "own_list"]).to_pydict().values())):
+            reached = np.concatenate([offers[source] for source in sources])
+            np.add.at(scores, reached, np.concatenate([weights[source] for source in sources]))
+            last_seen[reached] = turns = np.arange(len(reached))
+            last_seen[own] = -1
+            unbought = reached[last_seen[reached] == turns]
+            if len(unbought) > count:
+                unbought = unbought[scores[unbought] >= np.partition(scores[unbought], -count)[-count]]
+            top = unbought[np.lexsort((unbought, -scores[unbought]))[:count]]
+            best[row, : len(top)], best_scores[row, : len(top)] = top, scores[top]
+            scores[reached] = 0
+
+        found = best >= 0
+        result = customers.select(CUSTOMER).take(np.nonzero(found)[0]).append_column("offer", shelf.take(best[found]))
+        return result.append_column("weight", pa.array(best_scores[found]))
+
+    return best_offers
+
+
 def _best_sellers(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
     """For each customer, so many best sellers that `count` of them must be new, weighted below any related item."""
     items = purchases.groupBy(F.col("itemId").alias("offer")).agg((-F.count("*")).alias("order"))
