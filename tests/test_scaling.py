@@ -11,11 +11,12 @@ from tests.builders import booking, frame, padded, purchase, write_tables
 from tests.support import as_if_huge, assert_matches_sql, assert_same_rows, configured, make_unreadable, physical_plan
 from tierwright.operators.hierarchy import unit_ancestors
 from tierwright.operators.journal import with_layout
+from tierwright.operators.merge import upsert
 from tierwright.operators.ranking import amount_distribution, running_totals
-from tierwright.operators.skew import join_lookup
+from tierwright.operators.skew import ROWS_PER_TASK_SETTING, join_lookup
 from tierwright.plans.catalog import all_jobs
 from tierwright.plans.statements import statement
-from tierwright.sources.outputs import HISTORY
+from tierwright.sources.outputs import HISTORY, SNAPSHOT
 from tierwright.sources.store import Store
 from tierwright.sources.tables import read_table
 
@@ -67,6 +68,45 @@ def test_a_large_change_to_one_campaign_is_written_by_several_tasks(spark, tmp_p
     assert len(store.read(HISTORY).inputFiles()) >= 4
 
 
+def tiers_in(spark, market: str, n_accounts: int, tier: int = 1):
+    return spark.range(n_accounts, numPartitions=1).selectExpr(
+        f"'{market}' AS dataset",
+        "string(id) AS accountnumber",
+        "'SEGMENT' AS kpi_cd",
+        f"CAST({tier} AS decimal(18,2)) AS kpi_val_nr",
+        "'' AS kpi_val_txt",
+        "'2022-12' AS campaign",
+    )
+
+
+@pytest.mark.parametrize(("n_accounts", "is_broadcast"), [(100, True), (500, False)])
+def test_an_upsert_broadcasts_its_keys_only_if_they_are_really_few(spark, n_accounts, is_broadcast):
+    def kpis(n: int, value: str):
+        return spark.range(n).selectExpr("id", "explode(sequence(1, 6)) AS kpi", f"'{value}' AS value")
+
+    with configured(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        merged = upsert(kpis(800, "old"), kpis(n_accounts, "new"), ["id", "kpi"])
+        assert ("Broadcast" in physical_plan(merged)) == is_broadcast
+    assert_same_rows(merged.groupBy("value").count(), [("new", 6 * n_accounts), ("old", 6 * (800 - n_accounts))])
+
+
+def test_no_task_writes_a_whole_large_market(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with as_if_huge(spark), configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.publish({SNAPSHOT: tiers_in(spark, "M1", 8000)})
+    sizes = Counter(store.read(SNAPSHOT).select(F.input_file_name()).collect()).values()
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 3
+
+
+def test_counting_the_changes_of_one_market_opens_no_other(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for tier in (1, 2):
+        store.publish({SNAPSHOT: tiers_in(spark, "M1", 50, tier).union(tiers_in(spark, "M2", 50, tier))})
+    make_unreadable(list(tmp_path.glob("*/*/dataset=M2/*.parquet")))
+    with configured(spark, {ROWS_PER_TASK_SETTING: "12"}):
+        assert_same_rows(Store(spark, str(tmp_path), market="M1").read(SNAPSHOT), tiers_in(spark, "M1", 50, 2))
+
+
 def test_ranks_carry_over_from_band_to_band(spark):
     amounts = [-1000, "-0.01", 0, 0, "999.99", 1000, 1000, "1000.01", 5000]
     amounts += ["9999999999999999.98", "9999999999999999.99"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.operators.ranking import top_per_group
+from tierwright.operators.skew import shuffled_if_many
 from tierwright.scratch import materialize
 
 
@@ -42,7 +43,7 @@ def newer_than_stored(
 
 def untouched(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key no change has."""
-    return stored.join(changes.select(*key), list(key), "left_anti").select(*stored.columns)
+    return stored.join(shuffled_if_many(changes.select(*key)), list(key), "left_anti").select(*stored.columns)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -27,6 +27,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+
+
+def shuffled_if_many(keys: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting more keys than one task should hold, however small Spark takes them to be.
+
+    Its estimate comes from compressed files and does not grow where one row is made into several, so a few megabytes
+    can stand for a hash table of a gigabyte. Keys that would be few even at a bit each are not counted.
+    """
+    limit = _rows_per_task(keys)
+    is_in_doubt = fits_broadcast(keys) and estimated_bytes(keys) * 8 > limit
+    return keys.hint("merge") if is_in_doubt and keys.count() > limit else keys
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the rows whose key is not wanted, if that can be done before any shuffle.
 
@@ -41,7 +56,7 @@ class HotKeys:
     """The keys of a table that have too many rows for one task, found by one counting pass. False if none."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+        rows_per_task = _rows_per_task(rows)
         counts = rows.groupBy(*key).count().where(F.col("count") > rows_per_task)
         self._key = list(key)
         self._largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()

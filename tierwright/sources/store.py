@@ -26,6 +26,9 @@ from tierwright.sources.files import Folder
 
 # A table that is read from more folders than this is consolidated by the write that exceeds the number.
 MAX_FOLDERS = 8
+# Each partition of a large table is dealt into so many shares, so that no task has to sort and write a whole market.
+# Shares reach their tasks by hash, and a handful would often land together.
+PARTITION_SHARES = 32
 # The entry of a store's progress that names the folder which its last job read.
 SOURCE_DIR = "source_dir"
 
@@ -97,7 +100,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         if self.holds(table):
-            return in_market(self._combine(table, self._in_reach(self.folders[table.name])), self.market)
+            return self._combine(table, self._in_reach(self.folders[table.name]), self.market)
         if table in self._initial:
             return in_market(self._initial[table], self.market)
         return self.spark.createDataFrame([], table.schema).limit(0)
@@ -184,8 +187,8 @@ class Store:
         restored = {name: f"coalesce({name}, '') AS {name}" for name in table.partition_by}
         return rows.selectExpr(*(restored.get(name, name) for name in table.schema.names))
 
-    def _combine(self, table: Table, folders: list[str]) -> DataFrame:
-        oldest, *later = [self._scan(table, folder) for folder in folders]
+    def _combine(self, table: Table, folders: list[str], market: str | None = None) -> DataFrame:
+        oldest, *later = [in_market(self._scan(table, folder), market) for folder in folders]
         if table.mode is not Mode.UPSERT or not later:
             return union_all([oldest, *later])
         if len(later) == 1:
@@ -214,7 +217,8 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
         # A rebalance would leave a single task to write the partitions of a tiny table one after another.
         gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
     else:
-        gathered = rebalanced(rows, *layout)
+        share = F.pmod(F.xxhash64(*(table.key or rows.columns)), F.lit(PARTITION_SHARES))
+        gathered = rebalanced(rows.withColumn("_share", share), *layout, "_share").drop("_share")
     return gathered.sortWithinPartitions(*layout)
 
 
