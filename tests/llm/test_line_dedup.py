@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import assert_keeps_columns, documents, odd_rows, prose
-from tests.support import as_if_huge, assert_same_rows
+from tests.support import as_if_huge, assert_same_rows, stages_run
 from tierwright.llm.line_dedup import dedup_lines, variant_hashes, within_edits, without_repeated_lines
 from tierwright.llm.queries import deduplicated_lines
 
@@ -111,5 +111,16 @@ def test_very_long_lines_and_very_many_lines(spark):
     assert_same_rows(found, [(0, len(long_line), 0), (1, 0, 1), (2, 0, 1), (3, 6, 49_999), (4, len(long_line) - 1, 0)])
 
 
+def test_finding_a_few_near_repeats_shuffles_far_less_than_the_texts(spark):
+    # The lines are random words, made up for the test so that they hardly compress.
+    draw = random.Random(0)
+    lines = [" ".join(draw.randbytes(8).hex() for _ in range(100)) for _ in range(1200)]
+    texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)] + [lines[6] + "s", lines[9] + " more"]
+    with as_if_huge(spark), stages_run(spark) as stages:
+        found = dedup_lines(documents(spark, texts))
+    assert_same_rows(found.where("size(removed) > 0").select("doc_id", "removed"), [(300, [0]), (301, [0])])
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 2
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 from tierwright.llm.arrays import SpanHashes, code_points
 from tierwright.llm.batches import ship_package, valid_text
 from tierwright.llm.corpus import SPACED_WORD, fingerprint, let, origin, with_origin
+from tierwright.llm.sieve import only_wanted, sieved, sift
 from tierwright.llm.staging import leaving_only_result, staged
 
 # What is edited: the characters of a line, or its words.
@@ -53,7 +54,8 @@ def dedup_lines(
     may have a near repeat costs about ``(2n) ** max_edits`` keys, and likewise for its words.
     """
     rewritten = _rewritten(docs.select("doc_id", "text"), max_edits, min_chars, max_word_edits, min_words)
-    n_lines = F.coalesce(F.regexp_count("row.text", F.lit("\n")) + 1, F.lit(0)).cast("long")
+    n_breaks = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
+    n_lines = F.coalesce(n_breaks + 1, F.lit(0)).cast("long")
     return rewritten.select("row.doc_id", "text", n_lines.alias("n_lines"), "removed")
 
 
@@ -81,26 +83,30 @@ def _rewritten(docs: DataFrame, max_edits: int, min_chars: int, max_word_edits:
 @leaving_only_result
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int, max_word_edits: int, min_words: int) -> DataFrame:
     """The lines that each document loses. Only hashes are shuffled until a line is suspected of a near repeat."""
-    numbered = docs.select(origin(), F.posexplode(_compared_lines()).alias("line_number", "line"))
-    sized, n_chars, n_words = _sized(numbered.where(F.col("line") != "")), F.col("n_chars"), F.size("words")
+    # In one step with the split, the whole text would be hashed again for each of its lines.
+    texts = docs.select(origin(), "text").select("origin.*", "text")
+    sized = _sized(_numbered_lines(texts).where(F.col("line") != ""))
+    n_chars, n_words = F.col("n_chars"), F.size("words")
     by_chars = F.when(n_chars >= min_chars, _segment_keys(F.col("line").substr, n_chars, max_edits))
     by_words = F.when(n_words >= min_words, _segment_keys(partial(F.slice, "words"), n_words, max_word_edits))
     segments = F.concat(by_chars.otherwise(F.array()), by_words.otherwise(F.array())) if max_word_edits else by_chars
     lines = staged(
-        sized.select("origin.*", "line_number", fingerprint("line").alias("content"), segments.alias("segments")),
+        sized.select(*_PLACE, fingerprint("line").alias("content"), segments.alias("segments")),
         "line-hashes",
     )
     firsts = lines.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
     copied = staged(firsts.where(F.col("copies") > 1), "copied-lines")
     is_copy = F.coalesce(F.struct(*_PLACE) > F.col("first"), F.lit(False))
-    marked = lines.join(copied, "content", "left").select(*_PLACE, "segments", is_copy.alias("is_copy"))
-    lines = staged(marked, "marked-lines")
-    repeats = lines.where("is_copy").select(*_PLACE)
+    maybe_copied, single = sift(lines, copied, ["content"])
+    marked = maybe_copied.join(copied, "content", "left").select(*_PLACE, "segments", is_copy.alias("is_copy"))
+    marked = staged(marked, "marked-lines")
+    repeats = marked.where("is_copy").select(*_PLACE)
     if not max_edits and not max_word_edits:
         return _by_document(repeats)
-    suspects = _sized(_suspects(docs, lines.where("NOT is_copy")))
+    distinct_lines = single.drop("content").unionByName(marked.where("NOT is_copy").drop("is_copy"))
+    suspects = _sized(_suspects(texts, distinct_lines))
     if max_edits:
-        likely = _sharing_characters(suspects, by_chars).select(*_PLACE, "line")
+        likely = _sharing_characters(suspects, by_chars, max_edits).select(*_PLACE, "line")
         repeats = repeats.unionByName(_near_repeats(likely, max_edits, str, _with_earliest_of_few))
     if max_word_edits:
         likely = suspects.where(n_words >= min_words).select(*_PLACE, "line")
@@ -108,8 +114,10 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int, max_word_ed
     return _by_document(repeats)
 
 
-def _compared_lines() -> Column:
-    return F.transform(F.split(valid_text(), "\n"), lambda line: F.btrim(line, F.lit(_MARGINS)))
+def _numbered_lines(texts: DataFrame) -> DataFrame:
+    """Each `line` as it is compared, with its place."""
+    lines = F.transform(F.split(valid_text(), "\n"), lambda line: F.btrim(line, F.lit(_MARGINS)))
+    return texts.select(*_PLACE[:-1], F.posexplode(lines).alias("line_number", "line"))
 
 
 def _sized(lines: DataFrame) -> DataFrame:
@@ -145,22 +153,36 @@ def _segment_keys(span: Span, n_units: Column, max_edits: int) -> Column:
 
 def _shared(segments: DataFrame) -> DataFrame:
     shared = staged(segments.groupBy("segment").count().where(F.col("count") > 1), "shared-segments")
-    return segments.join(shared, "segment", "left_semi").select(*_PLACE)
+    return only_wanted(segments, shared, ["segment"]).select(*_PLACE)
 
 
-def _suspects(docs: DataFrame, distinct_lines: DataFrame) -> DataFrame:
+def _suspects(texts: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     """The lines, with their text, that share a segment with another. The variants of the rest could match nothing."""
     segments = distinct_lines.select(*_PLACE, F.explode("segments").alias("segment"))
-    wanted = staged(_by_document(_shared(segments)), "suspect-places")
-    fetched = docs.select(origin(), "text").join(wanted, "origin")
-    chosen = let(_compared_lines(), lambda lines: F.transform("line_numbers", lambda number: lines[number]))
-    fetched = fetched.select("origin.*", F.inline(F.arrays_zip("line_numbers", chosen)).alias("line_number", "line"))
-    return staged(fetched.distinct(), "suspect-lines")
+    wanted = staged(_shared(segments).distinct(), "suspect-places")
+    # Texts are cut into lines where they are read, so that no whole text is shuffled for the sake of one line.
+    lines = _numbered_lines(sieved(texts, wanted, ["id"]))
+    return staged(only_wanted(lines, wanted, _PLACE).distinct(), "suspect-lines")
 
 
-def _sharing_characters(suspects: DataFrame, segment_keys: Column) -> DataFrame:
-    """Without the suspects that only share a segment of words. Their many character variants could match nothing."""
-    segments = suspects.select(*_PLACE, F.explode(segment_keys).alias("segment"))
+def _sharing_characters(suspects: DataFrame, segment_keys: Column, max_edits: int) -> DataFrame:
+    """Without most suspects that differ from the others by whole words. Their many character variants match nothing.
+
+    Characters are dealt into ``2 * max_edits + 1`` classes. An edit touches at most two of them, so lines within the
+    bound share a segment and also agree in the sum of the characters of one class.
+    """
+    ship_package(suspects.sparkSession)
+    n_classes = 2 * max_edits + 1
+
+    @F.arrow_udf("array<long>")
+    def class_sums(lines: pa.Array) -> pa.Array:
+        points = (code_points(line.as_py()).astype(np.int64) for line in lines)
+        sums = [np.bincount(each % n_classes, each, n_classes).astype(np.int64) for each in points]
+        return pa.array(sums, pa.list_(pa.int64()))
+
+    summed = staged(suspects.select(*_PLACE, segment_keys.alias("keys"), class_sums("line").alias("sums")), "line-sums")
+    keyed = summed.withColumn("key", F.explode("keys")).select(*_PLACE, "key", F.posexplode("sums").alias("at", "sum"))
+    segments = keyed.select(*_PLACE, F.xxhash64("key", "at", "sum").alias("segment"))
     return suspects.join(staged(_shared(segments), "character-suspects"), _PLACE, "left_semi")
 
 
@@ -203,7 +225,7 @@ def _with_earliest_of_many(variants: DataFrame) -> DataFrame:
     """For words. Any number of lines can fill one gap, as in a form letter, so they must not meet in one task."""
     variants = staged(variants, "word-variants")
     shared = staged(variants.groupBy("variant").count().where(F.col("count") > 1), "shared-variants")
-    matched = staged(variants.join(shared, "variant", "left_semi"), "matched-variants")
+    matched = staged(only_wanted(variants, shared, ["variant"]), "matched-variants")
     firsts = matched.groupBy("variant").agg(F.min(F.struct(*_PLACE)).alias("earlier"))
     return matched.join(staged(firsts, "first-lines"), "variant")
 
