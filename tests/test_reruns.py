@@ -147,6 +147,40 @@ def test_a_stopped_market_resumes_after_others_and_a_finished_day_changes_nothin
     assert Store(spark, out_dir).version == version
 
 
+def test_a_day_refreshes_each_market_from_its_own_mark_as_its_own_run_would(spark, tmp_path):
+    marks = {"M1": datetime(2023, 1, 10), "": datetime(2023, 1, 8), "m1": datetime(2023, 1, 12)}
+
+    def in_each_market(*rows: dict) -> list[dict]:
+        return [row | {"dataset": market} for market in marks for row in rows]
+
+    queued = {"loatoassign": 9, "currcamp": "2023-02", "lastcampend": "2023-01"}
+    repeated = purchase(2, 2, "2023-01-11", 7, purpose="2023-02")
+    data_dir = write_tables(
+        tmp_path / "in",
+        worklist=in_each_market(*({"accountnumber": padded(n)} | queued for n in (1, 2, 2)), {"accountnumber": "3"}),
+        kpi_snapshot=in_each_market(*stored(1, current_cycle=1), *stored(2, current_cycle=6)),
+        campaign_sales=in_each_market(booking(1, "2023-01", 100), booking(2, "2023-01", 100), booking(2, "", None)),
+        invoices=in_each_market(
+            purchase(1, 1, "2023-01-10", None),
+            repeated,
+            repeated,
+            purchase(3, 3, "2023-01-09", invoiceaccount="3", purpose=None),
+            purchase(4, 4, "2023-01-12", invoiceaccount=None),
+        ),
+    )
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    for out_dir in (together, apart):
+        Store(spark, out_dir).publish({}, **{f"posted_through of {name}": str(mark) for name, mark in marks.items()})
+    changes = review.market_by_market_run(spark, data_dir, closing_markets=[], out_dir=together)
+    for market in sorted(marks):
+        live.incremental_sales_refresh(spark, data_dir, out_dir=apart, market=market)
+    achieved = changes.where("kpi_cd = 'ACHVD_SLS_AMT'").select("dataset", "accountnumber", "kpi_value")
+    assert_same_rows(achieved, [("", "1", 100), ("", "2", 14), ("", "3", 0), ("M1", "2", 14)])
+    together, apart = Store(spark, together), Store(spark, apart)
+    assert (together.version, together.progress) == (apart.version, apart.progress)
+    assert_same_rows(together.read(SNAPSHOT), apart.read(SNAPSHOT))
+
+
 def test_a_run_for_one_market_opens_no_stored_file_of_another(spark, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("tierwright.sources.store.MAX_FOLDERS", 2)
     for _ in range(2):

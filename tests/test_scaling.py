@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import booking, frame, padded, purchase, write_tables
-from tests.support import as_if_huge, assert_matches_sql, assert_same_rows, configured, make_unreadable, physical_plan
+from tests.support import (
+    as_if_huge,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    make_unreadable,
+    physical_plan,
+    stages_run,
+)
 from tierwright.operators.hierarchy import unit_ancestors
 from tierwright.operators.journal import with_layout
 from tierwright.operators.merge import upsert
@@ -145,6 +153,7 @@ def test_ancestors_of_long_chains_and_loops(spark):
         "campaign_rollover",
         "first_time_tier_manual",
         "live_tier_stream",
+        "market_by_market_run",
         "order_amendments",
         "order_id_register",
         "order_payment_stream",
@@ -182,6 +191,18 @@ def test_a_close_reads_only_its_market_and_campaigns(spark, messy_dir):
         assert condition in pushed
 
 
+def test_a_day_of_several_markets_does_not_read_the_journal_for_each(spark, tmp_path):
+    markets = ["M1", "M2", "M3", "M4"]
+    invoices = [purchase(n, 1, "2023-01-09", dataset=markets[n % 4]) for n in range(4000)]
+    worklist = [{"dataset": market, "accountnumber": padded(1), "currcamp": "2023-01"} for market in markets]
+    data_dir = write_tables(tmp_path, worklist=worklist, invoices=invoices)
+    with stages_run(spark) as stages:
+        changes = JOBS["market_by_market_run"](spark, data_dir, closing_markets=["M1", "M3"])
+    assert sum(stage.inputRecords() for stage in stages) < 5 * len(invoices)
+    achieved = changes.where("kpi_cd = 'ACHVD_SLS_AMT'").select("dataset", "kpi_value")
+    assert_same_rows(achieved, [(market, 10_000) for market in markets])
+
+
 def test_a_market_scan_opens_no_other_market(spark, messy_dir, tmp_path):
     result = JOBS["market_scan"](spark, messy_dir, "M02", str(tmp_path))
     make_unreadable([file for file in tmp_path.rglob("*.parquet") if file.parent.name != "dataset=M02"])

@@ -1,5 +1,6 @@
 """Laying out, pruning, checking and tagging the rows of the invoice journal."""
 
+from collections.abc import Mapping
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,12 @@ def posted_after(invoices: DataFrame, mark: datetime) -> DataFrame:
     return recent.where(F.col("posted_day") >= mark.date()) if "posted_day" in recent.columns else recent
 
 
+def posted_after_marks(invoices: DataFrame, marks: Mapping[str, datetime]) -> DataFrame:
+    """The invoices of these markets posted after their own market's mark. The earliest mark reaches the scan."""
+    by_market = F.create_map(*(part for market, mark in marks.items() for part in (F.lit(market), local_time(mark))))
+    return posted_after(invoices, min(marks.values())).where(F.col("postedat") > by_market[F.col("dataset")])
+
+
 def with_reject_reason(invoices: DataFrame) -> DataFrame:
     """Add the first thing that keeps an invoice from counting toward any KPI, or null."""
     reason = (

@@ -42,9 +42,16 @@ def with_previous_cycle(rows: DataFrame) -> DataFrame:
 
 def with_closed_sales(rows: DataFrame, queue: DataFrame, campaign_sales: DataFrame) -> DataFrame:
     """Attach `closed_sales`. They are summed from the bare `queue`, so need not wait for the cycle."""
-    joined = rows.join(sales.closed_sales_in_window(queue, campaign_sales), LEDGER_ACCOUNT, "left")
+    return _counted_in_cycle(_with_booked_sales(rows, queue, campaign_sales))
+
+
+def _with_booked_sales(rows: DataFrame, queue: DataFrame, campaign_sales: DataFrame) -> DataFrame:
+    return rows.join(sales.closed_sales_in_window(queue, campaign_sales), LEDGER_ACCOUNT, "left")
+
+
+def _counted_in_cycle(rows: DataFrame) -> DataFrame:
     counted = F.when(~cycles.starts_over("current_cycle"), F.col("closed_sales"))
-    return joined.withColumn("closed_sales", or_zero(counted))
+    return rows.withColumn("closed_sales", or_zero(counted))
 
 
 def with_open_sales(rows: DataFrame, queue: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -162,12 +169,24 @@ def touched_accounts(worklist: DataFrame, postings: DataFrame) -> DataFrame:
     return narrowed_to(queued(worklist), postings, LEDGER_ACCOUNT).distinct().join(postings, LEDGER_ACCOUNT)
 
 
+def with_ledger_sums(touched: DataFrame, campaign_sales: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Attach all that `refreshed_sales` takes from the two ledgers. None of it depends on a stored KPI."""
+    return with_open_sales(_with_booked_sales(touched, touched, campaign_sales), touched, invoices)
+
+
 def refreshed_sales(
     touched: DataFrame, snapshot: DataFrame, campaign_sales: DataFrame, invoices: DataFrame, tier_ladder: DataFrame
 ) -> DataFrame:
-    """Sales, tier and gap of `touched_accounts`, summed anew over their stored cycle."""
+    """Sales, tier and gap of `touched_accounts`, summed anew over their stored cycle.
+
+    The ledgers are not read again for accounts that come `with_ledger_sums`.
+    """
     rows = with_stored_kpis(touched, snapshot, Kpi.CURRENT_CYCLE)
-    rows = with_tier_progress(_with_cycle_sales(rows, touched, campaign_sales, invoices), tier_ladder)
+    if "closed_sales" in touched.columns:
+        rows = with_achieved_sales(_counted_in_cycle(rows))
+    else:
+        rows = _with_cycle_sales(rows, touched, campaign_sales, invoices)
+    rows = with_tier_progress(rows, tier_ladder)
     return rows.select(*ACCOUNT, "campaign", "new_invoices", *(kpi.column for kpi in SALES_KPIS))
 
 

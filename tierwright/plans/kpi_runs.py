@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tierwright.concurrency import map_concurrently
 from tierwright.domain import ACCOUNT, BY_ACCOUNT, HISTORY_KEY, LIVE_KPIS, REVIEW_KPIS, SNAPSHOT_KEY, Campaign, Kpi
 from tierwright.operators import live, review
-from tierwright.operators.journal import posted_after
+from tierwright.operators.journal import posted_after, posted_after_marks
 from tierwright.operators.merge import new_or_changed, require_unique_key
 from tierwright.operators.population import mailplan_accounts
 from tierwright.operators.sales import is_queued_campaign
 from tierwright.operators.skew import narrowed_to
 from tierwright.operators.snapshot import snapshot_rows
-from tierwright.scratch import materialize
+from tierwright.scratch import materialize, new_folder
 from tierwright.sources.outputs import HISTORY, SNAPSHOT
-from tierwright.sources.store import Table, in_market, open_store
+from tierwright.sources.store import Store, Table, in_market, open_store
 from tierwright.sources.tables import read_tables
 
 STANDING_INPUTS = ("worklist", "invoices", "campaign_sales", "tier_ladder", "market_params")
@@ -29,6 +29,13 @@ CLOSE_INPUTS = ("accounts", "org_units", "campaign_sales", "tier_ladder", "kpi_s
 CAMPAIGN_END_INPUTS = (*REFRESH_INPUTS, *CLOSE_INPUTS)
 
 
+class NewSales(NamedTuple):
+    """The accounts with invoices posted after a mark, and the latest posting time, if there is a later one."""
+
+    touched: DataFrame
+    next_mark: str | None
+
+
 class KpiRun:
     """Source tables and a store of KPIs, seen for all markets or for one.
 
@@ -65,10 +72,30 @@ class KpiRun:
 
         map_concurrently(self.store.spark, check, (SNAPSHOT, HISTORY))
 
-    def scorecards(self, run_date: date) -> DataFrame:
-        standings = live.standing(*map(self.source, STANDING_INPUTS), run_date)
+    def scorecards(self, run_date: date, markets: Sequence[str] | None = None) -> DataFrame:
+        standings = live.standing(*(_among(self.source(name), markets) for name in STANDING_INPUTS), run_date)
         return live.scorecard(standings, self.source("campaign_calendar"))
 
+    def scorecards_by_market(self, markets: Sequence[str], run_date: date, campaign: Campaign) -> dict[str, DataFrame]:
+        """For `end_campaign` of each market that has still to refresh, from one pass over the ledgers for all."""
+        run_name = _run_name(campaign, run_date)
+        due = [market for market in markets if "refresh" not in self._finished_stages(run_name, market)]
+        return _divided(self.scorecards(run_date, due), due, "scorecards") if due else {}
+
+    def new_sales_by_market(self, markets: Sequence[str], first_mark: datetime) -> dict[str, NewSales]:
+        """For `refresh_sales` of each market from its own mark, from one pass over the ledgers for all."""
+        if not markets:
+            return {}
+        marks = {market: self._mark(first_mark, market) for market in markets}
+        worklist, invoices, campaign_sales = (
+            _among(self.source(name), markets) for name in ("worklist", "invoices", "campaign_sales")
+        )
+        postings = materialize(live.postings_per_account(posted_after_marks(invoices, marks)), "new-postings")
+        next_marks = dict(postings.groupBy("dataset").agg(F.max("last_posted").cast("string")).collect())
+        touched = materialize(live.touched_accounts(worklist, postings), "touched-accounts")
+        summed = _divided(live.with_ledger_sums(touched, campaign_sales, invoices), markets, "touched-sales")
+        return {market: NewSales(summed[market], next_marks.get(market)) for market in markets}
+
     def reset_rows(self) -> DataFrame:
         """What the review between closes emits."""
         return review.reset_newcomers(self.source("worklist").distinct(), self.snapshot(), *REVIEW_KPIS)
@@ -102,13 +129,10 @@ class KpiRun:
         self.store.publish(changes, **progress)
         return rows
 
-    def refresh_sales(self, first_mark: datetime) -> DataFrame:
+    def refresh_sales(self, first_mark: datetime, new_sales: NewSales | None = None) -> DataFrame:
         """Refresh the accounts with invoices posted after the mark, move the mark, and return those accounts."""
-        marks = filter(None, map(self.store.progress.get, ("posted_through", self._own("posted_through"))))
-        mark, invoices = max(map(datetime.fromisoformat, marks), default=first_mark), self.source("invoices")
-        postings = materialize(live.postings_per_account(posted_after(invoices, mark)), "new-postings")
-        (next_mark,) = postings.select(F.max("last_posted").cast("string")).first()
-        touched = materialize(live.touched_accounts(self.source("worklist"), postings), "touched-accounts")
+        mark, invoices = self._mark(first_mark, self._market), self.source("invoices")
+        touched, next_mark = new_sales or self._new_sales(invoices, mark)
         refreshed = live.refreshed_sales(
             touched, self.snapshot(), self.source("campaign_sales"), invoices, self.source("tier_ladder")
         )
@@ -116,18 +140,20 @@ class KpiRun:
             return refreshed
         return self.record_live(refreshed, live.SALES_KPIS, **{self._own("posted_through"): next_mark or str(mark)})
 
-    def end_campaign(self, run_date: date, campaign: Campaign, mailplans: Sequence[str]) -> None:
+    def end_campaign(
+        self, run_date: date, campaign: Campaign, mailplans: Sequence[str], scorecards: DataFrame | None = None
+    ) -> None:
         """Refresh, reset and close, leaving out the stages that this run has finished before."""
         self.require_unique_keys()
-        run_name = f"{campaign} on {run_date}"
-        finished = self._finished_stages(run_name)
+        run_name = _run_name(campaign, run_date)
+        finished = self._finished_stages(run_name, self._market)
 
         def finishing(*stages: str) -> dict:
             finished.extend(stages)
             return {self._own("campaign_end"): run_name, self._own("finished_stages"): finished}
 
         if "refresh" not in finished:
-            self.record_live(self.scorecards(run_date), **finishing("refresh"))
+            self.record_live(self.scorecards(run_date) if scorecards is None else scorecards, **finishing("refresh"))
         if "reset" not in finished:
             self.record_review(self.reset_rows(), **finishing("reset"))
         if closes := {plan: f"close {plan}" for plan in mailplans if f"close {plan}" not in finished}:
@@ -153,14 +179,44 @@ class KpiRun:
 
     def _own(self, entry: str) -> str:
         """The name under which this run keeps an entry of the store's progress."""
-        return entry if self._market is None else f"{entry} of {self._market}"
+        return _entry_of(self._market, entry)
+
+    def _mark(self, first_mark: datetime, market: str | None) -> datetime:
+        marks = filter(None, map(self.store.progress.get, ("posted_through", _entry_of(market, "posted_through"))))
+        return max(map(datetime.fromisoformat, marks), default=first_mark)
 
-    def _finished_stages(self, run_name: str) -> list[str]:
+    def _new_sales(self, invoices: DataFrame, mark: datetime) -> NewSales:
+        postings = materialize(live.postings_per_account(posted_after(invoices, mark)), "new-postings")
+        (next_mark,) = postings.select(F.max("last_posted").cast("string")).first()
+        touched = materialize(live.touched_accounts(self.source("worklist"), postings), "touched-accounts")
+        return NewSales(touched, next_mark)
+
+    def _finished_stages(self, run_name: str, market: str | None) -> list[str]:
         """A market takes over what a run for all markets has finished, but that run cannot take over from it."""
         progress = self.store.progress
         begun_apart = any(entry.startswith("campaign_end of ") and progress[entry] == run_name for entry in progress)
-        if self._market is None and begun_apart:
+        if market is None and begun_apart:
             raise ValueError(f"the end of {run_name} was begun market by market, and must be finished that way")
-        if progress.get(self._own("campaign_end")) == run_name:
-            return list(progress[self._own("finished_stages")])
+        if progress.get(_entry_of(market, "campaign_end")) == run_name:
+            return list(progress[_entry_of(market, "finished_stages")])
         return list(progress["finished_stages"]) if progress.get("campaign_end") == run_name else []
+
+
+def _run_name(campaign: Campaign, run_date: date) -> str:
+    return f"{campaign} on {run_date}"
+
+
+def _entry_of(market: str | None, entry: str) -> str:
+    return entry if market is None else f"{entry} of {market}"
+
+
+def _among(rows: DataFrame, markets: Sequence[str] | None) -> DataFrame:
+    return rows if markets is None else rows.where(F.col("dataset").isin(*markets))
+
+
+def _divided(rows: DataFrame, markets: Sequence[str], purpose: str) -> dict[str, DataFrame]:
+    """Compute the rows once, into a working table from which each market reads only its own files."""
+    spark, table = rows.sparkSession, Table(purpose, rows.schema, partition_by=("dataset",))
+    working = Store(spark, new_folder(spark, purpose))
+    written = working.read_written(table, working.write(table, rows))
+    return {market: in_market(written, market) for market in markets}

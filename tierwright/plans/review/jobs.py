@@ -13,7 +13,14 @@ from tierwright.operators import population, review
 from tierwright.operators.backfill import replay_closes
 from tierwright.operators.sales import in_campaigns
 from tierwright.plans.inputs import close_inputs
-from tierwright.plans.kpi_runs import CAMPAIGN_END_INPUTS, CLOSE_INPUTS, RESET_INPUTS, SALES_INPUTS, KpiRun
+from tierwright.plans.kpi_runs import (
+    CAMPAIGN_END_INPUTS,
+    CLOSE_INPUTS,
+    REFRESH_INPUTS,
+    RESET_INPUTS,
+    SALES_INPUTS,
+    KpiRun,
+)
 from tierwright.sources.outputs import REPLAYED_HISTORY
 from tierwright.sources.store import open_store
 from tierwright.sources.tables import read_table, read_tables
@@ -163,16 +170,24 @@ def market_by_market_run(
 
     Each closing market gets a `campaign_end_run`, and every other queued one an `incremental_sales_refresh`. A market
     that stopped resumes whatever the others have done since. Returns the stored rows that differ from the source's.
+
+    The ledgers hold all markets, so the sums for the refreshes are taken from them beforehand and divided by market.
+    Whatever reads or changes a stored KPI is left to the market's own run.
     """
     closing, out_dir = Campaign.parse(campaign), open_store(spark, data_dir, out_dir).root
     queued = read_table(spark, data_dir, "worklist").select("dataset").distinct().take(MAX_MARKETS + 1)
     if len(queued) > MAX_MARKETS:
         raise ValueError(f"the worklist names more than {MAX_MARKETS} markets; run them together")
-    for market in sorted({*closing_markets, *(row.dataset for row in queued)}):
+    markets = sorted({*closing_markets, *(row.dataset for row in queued)})
+    day = KpiRun(spark, data_dir, REFRESH_INPUTS if closing_markets else SALES_INPUTS, out_dir)
+    scorecards = day.scorecards_by_market(closing_markets, run_date, closing)
+    new_sales = day.new_sales_by_market([market for market in markets if market not in closing_markets], first_mark)
+    for market in markets:
         if market in closing_markets:
-            KpiRun(spark, data_dir, CAMPAIGN_END_INPUTS, out_dir, market).end_campaign(run_date, closing, mailplans)
+            run = KpiRun(spark, data_dir, CAMPAIGN_END_INPUTS, out_dir, market)
+            run.end_campaign(run_date, closing, mailplans, scorecards.get(market))
         else:
-            KpiRun(spark, data_dir, SALES_INPUTS, out_dir, market).refresh_sales(first_mark)
+            KpiRun(spark, data_dir, SALES_INPUTS, out_dir, market).refresh_sales(first_mark, new_sales[market])
     return KpiRun(spark, data_dir, RESET_INPUTS, out_dir).changes_since_source(closing)
 
 
