@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import booking, frame, padded, purchase, write_tables
+from tests.builders import booking, frame, ladder, padded, past_tiers, purchase, stored, write_tables
 from tests.support import (
     as_if_huge,
     assert_matches_sql,
@@ -98,6 +98,36 @@ def test_an_upsert_broadcasts_its_keys_only_if_they_are_really_few(spark, n_acco
     assert_same_rows(merged.groupBy("value").count(), [("new", 6 * n_accounts), ("old", 6 * (800 - n_accounts))])
 
 
+def test_a_first_close_shuffles_the_history_of_other_campaigns_only_to_lay_it_out(spark, tmp_path):
+    history = [row for n in range(3000) for row in past_tiers(n, {"2020-06": 2})]
+    data_dir = write_tables(
+        tmp_path / "in",
+        accounts=[{"accountnumber": padded(1), "removalreason": 0, "grouplevel": 1, "groupcode": "U"}],
+        org_units=[{"unitlevel": 1, "levelcode": "U", "status": 0, "mailplan": "A"}],
+        tier_ladder=ladder(0, 250),
+        kpi_snapshot=stored(1, current_cycle=5),
+        kpi_history=history + past_tiers(1, {"2022-12": 3}) + past_tiers(2, {"2022-12": 3}),
+    )
+    with as_if_huge(spark), stages_run(spark) as stages:
+        JOBS["campaign_review"](spark, data_dir, out_dir=str(tmp_path / "out"))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(history)
+    tiers = Store(spark, str(tmp_path / "out")).read(HISTORY).where("kpi_cd = 'SEGMENT'")
+    expected = [("2020-06", 2, 3000), ("2022-12", 1, 1), ("2022-12", 3, 1)]
+    assert_same_rows(tiers.groupBy("campaign", "kpi_value").count(), expected)
+
+
+@pytest.mark.parametrize("changed", [[], [None], ["a", None], ["a", ""], ["a", "", "new"]])
+def test_an_upsert_by_section_keeps_null_and_repeated_keys_like_any_other(spark, monkeypatch, changed):
+    def rows(numbers: list, campaigns: list, note: str):
+        keys = [{"accountnumber": number, "campaign": campaign} for number in numbers for campaign in campaigns]
+        return frame(spark, "kpi_history", [key | {"kpi_cd": "SEGMENT", "kpi_log": note} for key in keys])
+
+    monkeypatch.setattr("tierwright.operators.merge.MAX_LISTED_SECTIONS", 2)
+    old, new = rows(["1", "1", "2", "2", None], ["a", "A", "", None], "old"), rows(["1", "3", None], changed, "new")
+    with as_if_huge(spark):
+        assert_same_rows(upsert(old, new, HISTORY.key, "campaign"), upsert(old, new, HISTORY.key))
+
+
 def test_no_task_writes_a_whole_large_market(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with as_if_huge(spark), configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

campaign_review: keep unaffected stored rows out of the upsert join

Symptom: The first write shuffled the whole history and snapshot twice, by key to find the replaced rows and then by market for the layout, although a close changes one campaign and three KPI codes.
Evidence: On 0.03 GB of input the job wrote and read 220 MB of shuffle, and 83 MB of it was stored rows on their way into the two anti joins.
Fix: When the changed keys are too many to broadcast, the upsert lists the campaigns or KPI codes they name and joins only those stored rows; the others go straight to the write, and nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 418 s, shuffle 2.08 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.54 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 489 -> 489 MB; at 6 GB of input CPU 2038 -> 1393 s, shuffle 12.46 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.21 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 770 -> 770 MB; with hot keys, at 1 GB of input CPU 569 -> 490 s, shuffle 2.08 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.54 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 489 -> 489 MB.

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwright.operators.ranking import top_per_group
-from tierwright.operators.skew import shuffled_if_many
+from tierwright.operators.skew import fits_broadcast, shuffled_if_many
 from tierwright.scratch import materialize
 
+# Changes that name more sections of a table than this are compared with all of its rows.
+MAX_LISTED_SECTIONS = 200
+
 
 class RepeatedKeyError(ValueError):
     """Rows that should have one row per key do not."""
@@ -41,14 +44,30 @@ def newer_than_stored(
     )
 
 
-def untouched(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key no change has."""
-    return stored.join(shuffled_if_many(changes.select(*key)), list(key), "left_anti").select(*stored.columns)
+def untouched(stored: DataFrame, changes: DataFrame, key: Sequence[str], section: str | None = None) -> DataFrame:
+    """The stored rows whose key no change has.
+
+    `section` is a column of the key, such as the campaign, of which the changes name only a few values. Stored rows
+    with other values then go around the join if it has to shuffle them, at the price of a second, filtered scan.
+    """
+    keys = changes.select(*key)
+    hinted = shuffled_if_many(keys)
+
+    def unmatched(rows: DataFrame) -> DataFrame:
+        return rows.join(hinted, list(key), "left_anti").select(*stored.columns)
+
+    if section is None or (hinted is keys and fits_broadcast(keys)):
+        return unmatched(stored)
+    named = keys.select(section).where(F.isnotnull(section)).distinct().take(MAX_LISTED_SECTIONS + 1)
+    if len(named) > MAX_LISTED_SECTIONS:
+        return unmatched(stored)
+    is_named = F.col(section).isin(sorted(value for (value,) in named))
+    return stored.where(~is_named | F.isnull(section)).unionByName(unmatched(stored.where(is_named)))
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], section: str | None = None) -> DataFrame:
     """Each change replaces the whole stored row with its key, nulls included, or is added."""
-    return untouched(stored, changes, key).unionByName(changes)
+    return untouched(stored, changes, key, section).unionByName(changes)
 
 
 def new_or_changed(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from tierwright.operators.skew import narrowed_to
 from tierwright.operators.snapshot import snapshot_rows
 from tierwright.scratch import materialize, new_folder
 from tierwright.sources.outputs import HISTORY, SNAPSHOT
-from tierwright.sources.store import Store, Table, in_market, open_store
+from tierwright.sources.store import Confined, Store, Table, in_market, open_store
 from tierwright.sources.tables import read_tables
 
 STANDING_INPUTS = ("worklist", "invoices", "campaign_sales", "tier_ladder", "market_params")
@@ -125,7 +125,10 @@ class KpiRun:
         """
         rows = materialize(rows, "review-kpis")
         require_unique_key(rows, SNAPSHOT_KEY, "review KPIs")
-        changes = {SNAPSHOT: review.as_snapshot_rows(rows), HISTORY: rows.where("campaign IS NOT NULL")}
+        changes = {
+            SNAPSHOT: Confined(review.as_snapshot_rows(rows), "kpi_cd"),
+            HISTORY: Confined(rows.where("campaign IS NOT NULL"), "campaign"),
+        }
         self.store.publish(changes, **progress)
         return rows
 

@@ -60,6 +60,14 @@ class Written:
     folder: str
 
 
+@dataclass(frozen=True, eq=False)
+class Confined:
+    """Rows to upsert that have few values in the key column `section`, so that most stored rows cannot match."""
+
+    rows: DataFrame
+    section: str
+
+
 class Store:
     """Tables under one folder that change together.
 
@@ -128,7 +136,7 @@ class Store:
     def read_written(self, table: Table, written: Written) -> DataFrame:
         return self._scan(table, written.folder)
 
-    def publish(self, changes: Mapping[Table, DataFrame | Written], **progress: Any) -> None:
+    def publish(self, changes: Mapping[Table, DataFrame | Written | Confined], **progress: Any) -> None:
         """Make all changes and the notes on progress visible at once. Upserted keys must not repeat."""
         written = map_concurrently(self.spark, lambda table: self._apply(table, changes[table]), changes)
         self._commit({table.name: folders for table, folders in zip(changes, written)}, progress)
@@ -145,12 +153,13 @@ class Store:
         self._files.create_text(_manifest(self.version + 1), text)
         self.version, self.folders, self.progress = self.version + 1, folders, progress
 
-    def _apply(self, table: Table, change: DataFrame | Written) -> list[str]:
+    def _apply(self, table: Table, change: DataFrame | Written | Confined) -> list[str]:
         """Write one table's change and return the folders that make up the table with it."""
+        change, section = (change.rows, change.section) if isinstance(change, Confined) else (change, None)
         is_first_upsert = table.mode is Mode.UPSERT and table in self._initial and not self.holds(table)
         if is_first_upsert:
             rows = self.read_written(table, change) if isinstance(change, Written) else change
-            change = upsert(self._initial[table], rows.select(*table.schema.names), table.key)
+            change = upsert(self._initial[table], rows.select(*table.schema.names), table.key, section)
         written = change if isinstance(change, Written) else self.write(table, change)
         if table.mode is Mode.REPLACE or is_first_upsert:
             return [written.folder]
