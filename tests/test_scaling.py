@@ -17,12 +17,14 @@ from tests.support import (
     physical_plan,
     stages_run,
 )
+from tierwright.domain import Campaign
 from tierwright.operators.hierarchy import unit_ancestors
 from tierwright.operators.journal import with_layout
 from tierwright.operators.merge import upsert
 from tierwright.operators.ranking import amount_distribution, running_totals
 from tierwright.operators.skew import ROWS_PER_TASK_SETTING, join_lookup
 from tierwright.plans.catalog import all_jobs
+from tierwright.plans.kpi_runs import RESET_INPUTS, KpiRun
 from tierwright.plans.statements import statement
 from tierwright.sources.outputs import HISTORY, SNAPSHOT
 from tierwright.sources.store import Store
@@ -233,6 +235,21 @@ def test_a_day_of_several_markets_does_not_read_the_journal_for_each(spark, tmp_
     assert_same_rows(achieved, [(market, 10_000) for market in markets])
 
 
+def test_the_changes_of_a_long_queue_are_found_in_one_scan_of_each_history(spark, tmp_path):
+    open_campaigns = ["2022-12", "2023-01", "2023-01", None]
+    data_dir = write_tables(
+        tmp_path / "in",
+        worklist=[{"accountnumber": padded(1), "currcamp": campaign} for campaign in open_campaigns],
+        kpi_history=past_tiers(1, {"2022-11": 1, "2022-12": 1, None: 1}) + past_tiers(2, {"2022-12": None}) * 2,
+    )
+    run = KpiRun(spark, data_dir, RESET_INPUTS, str(tmp_path / "out"))
+    run.store.publish({HISTORY: frame(spark, "kpi_history", past_tiers(1, {"2022-12": None, "2023-01": 2}))})
+    with as_if_huge(spark), configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        changes = run.changes_since_source(Campaign.parse("2022-12"))
+        assert len(re.findall("Location: .*/kpi_history", physical_plan(changes))) == 2
+        assert_same_rows(changes.select("campaign", "kpi_value"), [("2022-12", None), ("2023-01", 2)])
+
+
 def test_a_market_scan_opens_no_other_market(spark, messy_dir, tmp_path):
     result = JOBS["market_scan"](spark, messy_dir, "M02", str(tmp_path))
     make_unreadable([file for file in tmp_path.rglob("*.parquet") if file.parent.name != "dataset=M02"])

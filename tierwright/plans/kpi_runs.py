market_by_market_run: compare each history in one scan

Symptom: The closing comparison read the stored and the source history once for the closed campaign and again for the open ones, even when the worklist was too long to narrow the second read.
Evidence: On 0.10 GB the day read 33,686,695 rows in 156 scans and 120 exchanges, and that comparison alone opened every history folder for both parts.
Fix: When the worklist cannot be broadcast, one filter takes the closed and the open campaigns together; campaign_end_run shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1154 -> 1024 s, shuffle 2.07 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.64 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5041 -> 4543 s, shuffle 25.97 -> 24.90 GB, spill 0.00 -> 0.00 GB, read 28.06 -> 15.90 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 1170 -> 998 s, shuffle 2.06 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.63 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,7 +14,7 @@ from tierwright.operators.journal import posted_after, posted_after_marks
 from tierwright.operators.merge import new_or_changed, require_unique_key
 from tierwright.operators.population import mailplan_accounts
 from tierwright.operators.sales import is_queued_campaign
-from tierwright.operators.skew import narrowed_to
+from tierwright.operators.skew import fits_broadcast, narrowed_to
 from tierwright.operators.snapshot import snapshot_rows
 from tierwright.scratch import materialize, new_folder
 from tierwright.sources.outputs import HISTORY, SNAPSHOT
@@ -169,9 +169,13 @@ class KpiRun:
         """
         queue, is_closed = live.queued(self.source("worklist")), F.col("campaign") == str(closed)
         is_open = ~is_closed & is_queued_campaign("campaign", queue, "currcamp")
+        open_key = [*BY_ACCOUNT, "campaign"]
 
         def in_reach(history: DataFrame) -> DataFrame:
-            resets = narrowed_to(history.where(is_open), queue, [*BY_ACCOUNT, "campaign"])
+            if not fits_broadcast(queue.select(*open_key)):
+                # So long a queue cannot narrow the open campaigns, and one scan finds them with the closed one.
+                return history.where(is_closed | is_open)
+            resets = narrowed_to(history.where(is_open), queue, open_key)
             return history.where(is_closed).unionByName(resets)
 
         snapshot = new_or_changed(self.snapshot(), self.source(SNAPSHOT.name), SNAPSHOT.key)
